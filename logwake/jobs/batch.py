@@ -161,9 +161,14 @@ def check_log_files(spark: SparkSession, *, input_path: str, table: str, quarant
     """Count each file's usable and failing lines; the latter go to ``quarantine`` with file and reason."""
     quarantine = quarantine or beside(table, "quarantine")
     require_locations(input_path=input_path, quarantine=quarantine, table=table)
-    lines = read_lines(spark, input_path)
-    replace_table(rejected(parse_timed_records(lines)).select("source_file", "problem", "value"), quarantine)
-    replace_table(file_quality(lines, read_table(spark, quarantine)), table)
+    replace_table(quarantine_lines(read_lines(spark, input_path), quarantine), table)
+
+
+def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Replace the quarantine table by the failing lines, and return the counts per file."""
+    failing = rejected(parse_timed_records(lines)).select("source_file", "problem", "value")
+    replace_table(failing.hint("rebalance"), quarantine)
+    return file_quality(lines, read_table(lines.sparkSession, quarantine))
 
 
 def _control_totals(output: str, rows: DataFrame, amount: Column) -> DataFrame:

@@ -28,7 +28,7 @@ def usable_records(parsed: DataFrame, columns: Sequence[str], rejects: str, stri
     with cached(parsed.select(*columns, "problem", reject.alias("reject"))) as checked:
         set_aside = rejected(checked).select("reject.*")
         if not strict:
-            replace_table(set_aside, rejects)
+            replace_table(set_aside.hint("rebalance"), rejects)
         elif example := set_aside.first():
             raise UnusableInputError(f"{example.source_file} holds an unusable line ({example.problem})")
         yield accepted(checked).select(*columns)

@@ -14,7 +14,7 @@ from logwake.operators.repairs import repaired
 from logwake.operators.traffic import USER_STATISTICS, minute_views, user_byte_stats
 from logwake.options import OptionError, beside, require_locations
 from logwake.schemas import MESSAGE, RECORD, RECORD_FIELDS
-from logwake.sources.folders import checkpointed, exists
+from logwake.sources.folders import exists, materialised
 from logwake.sources.keyed_table import KeyedTable
 from logwake.sources.tables import (
     append_to_days,
@@ -75,7 +75,7 @@ def merge_logs(spark: SparkSession, *, input_path: str, table: str, rejects: str
         # An aggregation instead of an anti-join: nulls are equal, and repeats collapse before the shuffle.
         both = incoming.withColumn("stored", F.lit(False)).unionByName(same_days.withColumn("stored", F.lit(True)))
         found = both.groupBy(*incoming.columns).agg(F.max("stored").alias("stored"))
-        missing = checkpointed(found.where(~F.col("stored")).drop("stored"))
+        missing = materialised(found.where(~F.col("stored")).drop("stored"))
     append_to_days(missing, table)
     return missing.drop("day")
 

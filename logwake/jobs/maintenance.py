@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logwake.options import beside, require_at_least, require_locations
 from logwake.schemas import RECORD_FIELDS
-from logwake.sources.folders import checkpointed, make_folder
+from logwake.sources.folders import make_folder, materialised
 from logwake.sources.tables import days_of, empty_days, read_log_table, read_table, replace_days, replace_table, with_log_day
 
 RETENTION_DAYS = 14
@@ -28,7 +28,7 @@ def compact_logs(spark: SparkSession, *, table: str, source: str | None = None)
         require_locations(table=table, source=source)
         records = with_log_day(read_table(spark, source).select(*RECORD_FIELDS))
 
-    before = checkpointed(records.groupBy("day").agg(F.count("*").alias("rows_before")))
+    before = materialised(records.groupBy("day").agg(F.count("*").alias("rows_before")))
     replace_days(records.distinct(), table)
     written = read_log_table(spark, table).groupBy("day")
     return before.join(written.agg(F.count("*").alias("rows_after"), F.sum("num_bytes").alias("total_bytes")), "day")

@@ -10,7 +10,7 @@ from logwake.functions.pseudonyms import hmac_sha256
 from logwake.functions.requests import is_placeholder, request_path
 from logwake.operators.parsing import parse_records
 from logwake.options import OptionError, require_locations
-from logwake.sources.folders import checkpointed, make_folder
+from logwake.sources.folders import make_folder, materialised
 from logwake.sources.tables import days_of, empty_days, read_log_table, read_table, replace_days, replace_table
 from logwake.sources.text_files import read_archive, replace_archive_days
 
@@ -59,8 +59,8 @@ def erase_closed_accounts(spark: SparkSession, *, table: str, archive: str, clos
     def listed() -> DataFrame:
         return spark.read.schema("user_id string").parquet(make_folder(spark, closed_accounts))
 
-    in_table = checkpointed(_census(read_log_table(spark, table)))
-    in_archive = checkpointed(_census(_archived_records(spark, archive)))
+    in_table = materialised(_census(read_log_table(spark, table)))
+    in_archive = materialised(_census(_archived_records(spark, archive)))
     closing = in_table.unionByName(in_archive).where("closes").select("user_id").distinct()
     closing.join(listed(), "user_id", "left_anti").hint("rebalance").write.mode("append").parquet(closed_accounts)
     closed = listed()
@@ -72,7 +72,7 @@ def erase_closed_accounts(spark: SparkSession, *, table: str, archive: str, clos
         in_archive.withColumnRenamed("rows", "lines_removed"), allowMissingColumns=True
     )
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("records_removed", "lines_removed")]
-    return checkpointed(removed.join(closed, "user_id", "left_semi").groupBy("user_id").agg(*totals))
+    return materialised(removed.join(closed, "user_id", "left_semi").groupBy("user_id").agg(*totals))
 
 
 def _archived_records(spark: SparkSession, archive: str) -> DataFrame:

@@ -10,7 +10,7 @@ from logwake.functions.times import utc_day
 from logwake.operators.ranking import top_per_group
 from logwake.operators.records import timed
 from logwake.options import require_at_least
-from logwake.sources.folders import checkpointed
+from logwake.sources.folders import materialised
 
 MEASURES = ("requests", "total_bytes", "errors", "places")
 
@@ -27,7 +27,7 @@ def unusual_days(records: DataFrame, top: int = 100) -> DataFrame:
     least. Placeholder ids stand for many people at once and are left out.
     """
     require_at_least(1, top=top)
-    days = checkpointed(user_days(records))
+    days = materialised(user_days(records))
     logarithms = [F.log1p(measure) for measure in MEASURES]
     means, covariances = days.agg(
         F.array(*(F.zeroifnull(F.avg(log)) for log in logarithms)),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logwake.functions.requests import is_client_error
 from logwake.functions.times import HOUR, MINUTE, window_start
 from logwake.operators.records import with_event_time
-from logwake.sources.folders import checkpointed
+from logwake.sources.folders import materialised
 
 # Keeps the weights modest when there are few verdicts, some of which are wrong.
 REGULARISATION = 0.05
@@ -30,7 +30,7 @@ def bot_scores(records: DataFrame, verdicts: DataFrame, train_before: datetime)
         F.when(F.isnull("is_bot"), "unlabelled").when(F.col("reviewed_at") < train_before, "train").otherwise("test")
     )
     labelled = behaviour(records).join(latest_verdicts(verdicts), "user_id", "left").withColumn("split", split)
-    users = checkpointed(labelled).withColumn("features", array_to_vector("features"))
+    users = materialised(labelled).withColumn("features", array_to_vector("features"))
     training = users.where(F.col("split") == "train").withColumn("label", F.col("is_bot").cast("double"))
 
     if training.select("label").distinct().count() < 2:

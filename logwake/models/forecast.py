@@ -46,4 +46,5 @@ def forecast_next_week(records: DataFrame, first_day: date, training_weeks: int
     rhythm = typical(F.col("day_total"), "weekday") * share
     same_hour = typical(F.col("actual"), "weekday", "hour_of_day")
     forecast = (1 - SAME_HOUR_WEIGHT) * rhythm + SAME_HOUR_WEIGHT * same_hour
-    return hours.select("hour", "actual", forecast.alias("forecast"))
+    next_week = hours.withColumn("forecast", forecast).where(F.col("week") == training_weeks)
+    return next_week.select("hour", "actual", "forecast")

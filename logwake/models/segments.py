@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logwake.functions.requests import bytes_served, request_path
 from logwake.operators.ranking import with_running_sums
 from logwake.options import require_at_least
-from logwake.sources.folders import checkpointed
+from logwake.sources.folders import materialised
 
 MEASURES = ("records", "total_bytes", "paths")
 
@@ -28,7 +28,7 @@ def user_segments(records: DataFrame, segments: int = 5) -> DataFrame:
     segments roughly from light to heavy users, and is a simple split that the result can only improve on.
     """
     require_at_least(1, segments=segments)
-    users = checkpointed(_measures(records))
+    users = materialised(_measures(records))
     points, size = _standardised(users)
     if size == 0:
         return users.withColumn("segment", F.lit(0))

@@ -1,86 +1,89 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Nodes are the values of a ``node`` column and edges are rows of ``src`` and ``dst``. No step gathers a node's
-neighbours in one place. Each pass ends in a checkpoint on shared storage, so plans stay short and a lost
-executor costs at most that pass.
+neighbours in one place. Each pass is written to a scratch folder on shared storage, so plans stay short and
+a lost executor costs at most that pass.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.operators.joins import join_summary
-from logwake.sources.folders import checkpointed
+from logwake.sources.folders import materialised, scratch_folder
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each node with an edge to another; the label is one of the component's nodes.
+    """``node`` and ``component``, one of the component's nodes, for each node with an edge to another.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020). In each pass a node merges into the neighbour, or itself, with the smallest hash. That shrinks the
     graph by a constant factor whatever its shape, so even a long chain takes logarithmically many passes.
     """
-    merges = []
-    remaining = checkpointed(_simple(edges))
-    while not remaining.isEmpty():
-        merge = checkpointed(_merge_targets(remaining, seed=len(merges)))
-        merges.append(merge)
-        remaining = checkpointed(_simple(_relabelled(_relabelled(remaining, "src", merge), "dst", merge)))
+    with scratch_folder(edges.sparkSession) as scratch:
+        merges = []
+        remaining = materialised(_simple(edges), scratch)
+        while not remaining.isEmpty():
+            merge = materialised(_merge_targets(remaining, seed=len(merges)), scratch)
+            merges.append(merge)
+            contracted = _relabelled(_relabelled(remaining, "src", merge), "dst", merge)
+            remaining = materialised(_simple(contracted), scratch)
 
-    labels = merges.pop() if merges else remaining.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = _relabelled(merge, "component", labels)
-    return labels
+        labels = merges.pop() if merges else remaining.toDF("node", "component")
+        for merge in reversed(merges):
+            labels = _relabelled(merge, "component", labels)
+        return materialised(labels)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``node`` and ``score``: PageRank over distinct edges with a ``weight``, none from a node to itself.
 
-    A walker on a node without edges jumps to any node. The scores add up to 1, and each is within the relative
-    ``tolerance`` of its limit: if one more step changes no score by more than ``e`` times the share that jumps
-    bring to a node, then every score is right to a factor between ``1 - e`` and ``1 + e``, up to a common scale.
+    A walker on a node without edges jumps to any node. The scores add up to 1, and the walk goes on until each
+    is within the relative ``tolerance`` of its limit.
     """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    moves = join_summary(edges, leaving, ["src"]).select(
-        "src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    )
+    chance = damping * F.col("weight") / F.col("leaving")
+    moves = join_summary(edges, leaving, ["src"]).select("src", "dst", chance.alias("chance"))
     # A loop that carries no score keeps every node, and its previous score, in each step's result.
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("chance"))
-    links = checkpointed(moves.unionByName(loops))
-
-    scores = links.groupBy(F.col("src").alias("node")).agg(F.lit(1.0).alias("score"), F.sum("chance").alias("follows"))
-    size = scores.count()
-    if size == 0:
-        return scores.drop("follows")
-
-    jump = 1 - damping
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _walk(scores, links, jump)
-        scores = checkpointed(scores)
-        change, total, jumping = scores.agg(
-            F.max(F.abs(F.col("score") - F.col("previous"))),
-            F.sum("score"),
-            F.sum(F.col("score") * (1 - F.col("follows"))),
-        ).first()
-        if change <= jump * tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / total).alias("score"))
-        jump = jumping / size
+
+    with scratch_folder(edges.sparkSession) as scratch:
+        links = materialised(moves.unionByName(loops), scratch)
+        scores = links.groupBy(F.col("src").alias("node")).agg(
+            F.lit(1.0).alias("score"), F.sum("chance").alias("follows")
+        )
+        jump = 1 - damping
+        while True:
+            for _ in range(_STEPS_PER_PASS):
+                scores = _walk(scores, links, jump)
+            scores = materialised(scores, scratch)
+            size, change, total, jumping = scores.agg(
+                F.count("*"),
+                F.max(F.abs(F.col("previous") / F.col("score") - 1)),
+                F.sum("score"),
+                F.sum(F.col("score") * (1 - F.col("follows"))),
+            ).first()
+            if size == 0 or change * _error_per_change(size, damping) <= tolerance:
+                return materialised(scores.select("node", (F.col("score") / total).alias("score")))
+            jump = jumping / size
 
 
 def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node`` and ``depth``, the fewest edges from any of the origins, for the nodes that can be reached."""
-    reached = origins.select("node", F.lit(0).alias("depth"))
-    for depth in count(1):
-        frontier = reached.where(F.col("depth") == depth - 1).select(F.col("node").alias("src"))
-        if frontier.isEmpty():
-            break
-        found = edges.join(frontier, "src", "left_semi").select(F.col("dst").alias("node"), F.lit(depth).alias("depth"))
-        reached = checkpointed(reached.unionByName(found).groupBy("node").agg(F.min("depth").alias("depth")))
-    return reached
+    with scratch_folder(edges.sparkSession) as scratch:
+        reached = materialised(origins.select("node", F.lit(0).alias("depth")), scratch)
+        for depth in count(1):
+            frontier = reached.where(F.col("depth") == depth - 1).select(F.col("node").alias("src"))
+            if frontier.isEmpty():
+                break
+            found = edges.join(frontier, "src", "left_semi").select("dst", F.lit(depth))
+            nearest = reached.union(found).groupBy("node").agg(F.min("depth").alias("depth"))
+            reached = materialised(nearest, scratch)
+        return materialised(reached)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -101,10 +104,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _walk(scores: DataFrame, links: DataFrame, jump: float) -> DataFrame:
+    """One step: scores flow along the links, and every node gets ``jump`` from the walkers who jump."""
     is_loop = F.col("src") == F.col("dst")
     sent = join_summary(links, scores.select(F.col("node").alias("src"), "score", "follows"), ["src"])
     return sent.groupBy(F.col("dst").alias("node")).agg(
@@ -112,3 +116,13 @@ def _walk(scores: DataFrame, links: DataFrame, jump: float) -> DataFrame:
         F.max(F.when(is_loop, F.col("score"))).alias("previous"),
         F.max(F.when(is_loop, F.col("follows"))).alias("follows"),
     )
+
+
+def _error_per_change(size: int, damping: float) -> float:
+    """By what factor a score's relative error can exceed the largest relative change in the last step.
+
+    A node's error adds up that change over the steps that its walkers have made since their last jump. Walks
+    die out geometrically, which bounds their mean age at any node. Scaling the scores to 1 can double it.
+    """
+    mean_age = math.log(size / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    return 2 * mean_age

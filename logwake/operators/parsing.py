@@ -40,6 +40,11 @@ _PLAIN_VALUES = {
 _PLAIN_LINE = r"\A\{" + ", ?".join(f'"{f.name}": ?{_PLAIN_VALUES[f.dataType]}' for f in RECORD) + r"\}\z"
 
 
+def is_plain(text: Column) -> Column:
+    """Whether the text has just the nine fields, in order, each of its own JSON kind or a null position."""
+    return text.rlike(_PLAIN_LINE)
+
+
 def validate(rows: DataFrame) -> DataFrame:
     """Add ``problem``: why the text in ``value`` is invalid, or null if it is valid."""
     return with_computed(rows, problem=_general_reading("value")["problem"])
@@ -77,7 +82,10 @@ def accepted(checked: DataFrame, strict: bool = False) -> DataFrame:
     """The rows without a problem. If ``strict``, any other row fails the query instead of being left out."""
     keep = F.col("problem").isNull()
     if strict:
-        keep = F.assert_true(keep, F.concat(F.lit("strict mode met unusable input: "), "problem")).isNull()
+        # Naming the partition also makes the check non-deterministic in Catalyst's eyes, so that no later
+        # filter is moved ahead of it and drops the row unnoticed.
+        complaint = F.format_string("unusable input (%s) in partition %d", "problem", F.spark_partition_id())
+        keep = F.assert_true(keep, complaint).isNull()
     return checked.where(keep).drop("problem")
 
 
@@ -108,7 +116,7 @@ def _general_reading(column: str) -> Column:
         )
 
     text = F.col(column)
-    return F.when(~text.rlike(_PLAIN_LINE), let(object_members(text, RECORD_FIELDS), read))
+    return F.when(~is_plain(text), let(object_members(text, RECORD_FIELDS), read))
 
 
 def _typed(marked: Column, field: StructField) -> Column:

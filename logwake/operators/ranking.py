@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.operators.joins import join_summary
-from logwake.sources.folders import checkpointed
+from logwake.sources.folders import materialised
 
 # Bands are about 4% wide, which makes at most some two thousand of them for all 64-bit numbers.
 _BANDS_PER_DOUBLING = 16
@@ -29,7 +29,7 @@ def with_running_sums(rows: DataFrame, order: Sequence[Column], **amounts: Colum
     """
     ranged = rows.withColumns(amounts).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # The ranges come from a sample, so both passes must read one stored result.
-    ranged = checkpointed(ranged)
+    ranged = materialised(ranged)
     sums = [F.sum(name).alias(name) for name in amounts]
     totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
 

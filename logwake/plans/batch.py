@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logwake.jobs import batch as jobs
 from logwake.operators.traffic import flatten_user_stats
 from logwake.plans.staging import log_files
+from logwake.sources.dataset import log_lines
 from logwake.sources.folders import new_folder
 from logwake.sources.tables import read_table
 from logwake.sources.text_files import read_archive
@@ -59,7 +60,7 @@ def fan_out_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the failing lines and return, per file, how many lines fail for each reason."""
-    return _table_of(spark, data_dir, jobs.check_log_files)
+    return jobs.quarantine_lines(log_lines(spark, data_dir), f"{new_folder(spark, 'quarantine')}/table")
 
 
 def _table_of(spark: SparkSession, data_dir: str, job: Callable[..., None]) -> DataFrame:

@@ -27,13 +27,13 @@ def all_plans() -> dict[str, Plan]:
 def expected_sql() -> dict[str, str]:
     """Per plan that has one, a DuckDB statement over the data folder's tables that gives the same result."""
     statements = (entry for entry in _SQL.iterdir() if entry.name.endswith(".sql"))
-    return dict(sorted((entry.name.removesuffix(".sql"), _expanded(entry.read_text())) for entry in statements))
+    return dict(sorted((entry.name.removesuffix(".sql"), with_shared_sql(entry.read_text())) for entry in statements))
 
 
-def _expanded(sql: str) -> str:
+def with_shared_sql(sql: str) -> str:
     """Replace each ``@name`` by the subquery or expression in ``sql/shared/<name>.sql``."""
 
     def shared(match: re.Match[str]) -> str:
-        return "(\n" + _expanded((_SQL / "shared" / f"{match[1]}.sql").read_text()) + ")"
+        return "(\n" + with_shared_sql((_SQL / "shared" / f"{match[1]}.sql").read_text()) + ")"
 
     return re.sub(r"@(\w+)", shared, sql)

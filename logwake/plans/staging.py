@@ -10,7 +10,7 @@ from logwake.sources.dataset import log_lines, log_messages, request_logs
 from logwake.sources.folders import scratch_folder
 from logwake.sources.replay import land_messages
 from logwake.sources.tables import append_to_days, with_log_day
-from logwake.sources.text_files import write_log_files
+from logwake.sources.text_files import write_lines
 from logwake.streaming.runner import StreamRunner, await_all
 
 
@@ -18,7 +18,7 @@ from logwake.streaming.runner import StreamRunner, await_all
 def log_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """A folder that holds the stored lines as text files until the block ends."""
     with scratch_folder(spark) as scratch:
-        write_log_files(log_lines(spark, data_dir), f"{scratch}/files")
+        write_lines(log_lines(spark, data_dir), f"{scratch}/files")
         yield f"{scratch}/files"
 
 

@@ -13,7 +13,7 @@ from logwake.sources.dataset import log_lines, request_logs
 from logwake.sources.folders import new_folder
 from logwake.sources.keyed_table import KeyedTable
 from logwake.sources.tables import read_table, replace_table
-from logwake.sources.text_files import read_lines, write_log_files
+from logwake.sources.text_files import read_lines, write_named_lines
 from logwake.streaming.dead_letters import read_dead_letters
 from logwake.streaming.ingest import collect_dead_letters
 from logwake.streaming.late_traffic import open_window_totals, within_lateness
@@ -24,7 +24,7 @@ from logwake.streaming.traffic import closed_minutes_by_sql, closed_window_count
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the log files, read as text, with its file's name."""
     files = f"{new_folder(spark, 'log_files')}/files"
-    write_log_files(log_lines(spark, data_dir), files)
+    write_named_lines(log_lines(spark, data_dir), files)
     return read_lines(spark, files).select("source_file", "value")
 
 

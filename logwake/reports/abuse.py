@@ -10,7 +10,7 @@ from logwake.operators.graphs import connected_components
 from logwake.operators.joins import join_summary
 from logwake.operators.records import timed
 from logwake.operators.timelines import time_slice, with_previous
-from logwake.sources.folders import checkpointed
+from logwake.sources.folders import materialised
 
 RATE_SPAN_SECONDS = MINUTE
 
@@ -71,10 +71,10 @@ def linked_users(records: DataFrame) -> DataFrame:
     to its smallest user only, which connects the same groups as linking every pair.
     """
     address = F.when(~is_placeholder("ip"), F.col("ip")).alias("ip")
-    uses = checkpointed(records.where(~is_placeholder("user_id")).select("user_id", address).distinct())
+    uses = materialised(records.where(~is_placeholder("user_id")).select("user_id", address).distinct())
     anchors = uses.groupBy("ip").agg(F.min("user_id").alias("dst"), F.count("*").alias("users"))
     links = join_summary(uses, anchors.where(F.col("users") > 1), ["ip"]).select(F.col("user_id").alias("src"), "dst")
-    components = checkpointed(connected_components(links)).withColumnRenamed("node", "user_id")
+    components = materialised(connected_components(links)).withColumnRenamed("node", "user_id")
 
     groups = components.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
     members = join_summary(components, groups, ["component"])

@@ -70,14 +70,12 @@ def heavy_hitters(records: DataFrame, min_share: float = 0.0045) -> DataFrame:
             *(F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in dimensions),
         )
     )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"),
-        *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in dimensions),
-    )
     # One place more than can reach the share, since the rows without a path take one.
     places = F.lit(min(int(1 / min_share) + 1, TRACKED_ITEMS))
     return (
-        merged.unpivot("rows", list(dimensions), "dimension", "sketch")
+        partial.unpivot("rows", list(dimensions), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
         .select("dimension", "rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), places)))
         .where(F.isnotnull("item") & (F.col("count") >= min_share * F.col("rows")))
         .select("dimension", "item", F.col("count").alias("requests"))

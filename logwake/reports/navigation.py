@@ -11,7 +11,7 @@ from logwake.operators.joins import with_share
 from logwake.operators.records import page_requests, timed
 from logwake.operators.timelines import time_slice, with_previous
 from logwake.operators.traffic import SESSION_GAP_SECONDS
-from logwake.sources.folders import checkpointed
+from logwake.sources.folders import materialised
 
 HOME_PATH = "/"
 
@@ -30,7 +30,7 @@ def arrivals(records: DataFrame) -> DataFrame:
     came_from = F.when(same_visit, F.col("previous.path"))
     # Of equal requests the first follows the previous request, and each of the others one of its own kind.
     first_and_repeats = F.stack(F.lit(2), came_from, F.lit(1).cast("bigint"), F.col("path"), F.col("copies") - 1)
-    return checkpointed(
+    return materialised(
         with_previous(views, "user_id", "event_ts", ["path"])
         .select(F.col("path").alias("to_path"), first_and_repeats.alias("from_path", "transitions"))
         .where(F.col("transitions") > 0)

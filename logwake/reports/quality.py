@@ -1,13 +1,22 @@
 """How good the input is: broken lines, drifting schemas, and what the files and the topic disagree on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from logwake.functions.json_values import kind_of, object_members
 from logwake.functions.times import MINUTE, window_start
-from logwake.operators.parsing import LINE_PROBLEMS, accepted, parse_records, parse_timed_records, validate_messages
+from logwake.operators.columns import with_computed
+from logwake.operators.parsing import (
+    LINE_PROBLEMS,
+    accepted,
+    is_plain,
+    parse_records,
+    parse_timed_records,
+    validate_messages,
+)
 from logwake.operators.traffic import is_on_time
-from logwake.schemas import RECORD_FIELDS
+from logwake.schemas import RECORD, RECORD_FIELDS
 
 
 def file_quality(lines: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -26,19 +35,17 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     Every line that is one JSON object counts, valid or not. Of a repeated name only the last counts.
     """
-    layout = F.transform(
-        F.map_entries(object_members(F.col("value"))),
-        lambda member: F.struct(member["key"].alias("field"), kind_of(member["value"]).alias("kind")),
-    )
+    value, plain = F.col("value"), F.col("plain")
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    # Lines share few layouts, so they are counted by layout before any is taken apart.
+    # Lines share few layouts, so they are counted by layout before any layout is taken apart.
     layouts = (
-        lines.select(layout.alias("layout"), F.col("file_time").alias("first_seen"), F.col("file_time").alias("last_seen"))
-        .groupBy("layout")
+        with_computed(lines, plain=is_plain(value))
+        .withColumns({"first_seen": F.col("file_time"), "last_seen": F.col("file_time")})
+        .groupBy(F.when(plain, _plain_layout(value)).otherwise(_layout(value)).alias("layout"))
         .agg(F.count("*").alias("lines"), *seen)
         .withColumn("layout", F.reverse("layout"))
     )
-    counted = F.filter("layout", lambda member, index: F.array_position("layout.field", member["field"]) == index + 1)
+    counted = F.filter("layout", lambda member, at: F.array_position("layout.field", member["field"]) == at + 1)
     return (
         layouts.select("*", F.inline(counted))
         .groupBy("field", "kind")
@@ -73,3 +80,23 @@ def one_sided_records(lines: DataFrame, messages: DataFrame) -> DataFrame:
         .where((F.col("in_files") == 0) | (F.col("in_files") == F.col("copies")))
         .select(*RECORD_FIELDS, F.when(F.col("in_files") > 0, "files").otherwise("topic").alias("only_in"), "copies")
     )
+
+
+def _layout(text: Column) -> Column:
+    """The ``field`` and ``kind`` of each member of a JSON object, in written order."""
+    members = F.map_entries(object_members(text))
+    return F.transform(members, lambda member: _member(member["key"], kind_of(member["value"])))
+
+
+def _plain_layout(text: Column) -> Column:
+    """``_layout`` without reading the JSON: in a plain line only the optional fields can vary."""
+
+    def kind(field: StructField) -> Column:
+        usual = F.lit("string" if field.dataType == StringType() else "number")
+        return F.when(text.rlike(f'"{field.name}": ?null'), "null").otherwise(usual) if field.nullable else usual
+
+    return F.array(*(_member(F.lit(field.name), kind(field)) for field in RECORD))
+
+
+def _member(field: Column, kind: Column) -> Column:
+    return F.struct(field.alias("field"), kind.alias("kind"))

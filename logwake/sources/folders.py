@@ -59,7 +59,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Create a fresh folder on shared storage. It stays, so results can be read from it later."""
-    return make_folder(spark, f"{shared_root(spark)}/logwake/{purpose}-{uuid.uuid4().hex}")
+    return make_folder(spark, f"{shared_root(spark)}/logwake-{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -73,10 +73,16 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them on shared storage, where a lost executor cannot take them along."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+def materialised(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute the rows now and read them back from shared storage, where no lost executor can take them along.
+
+    Unlike ``DataFrame.checkpoint``, a written table tells the optimiser its true size and can be pruned by
+    column. It goes into the given scratch folder or else into a new folder that stays.
+    """
+    spark = rows.sparkSession
+    table = f"{scratch or shared_root(spark)}/logwake-rows-{uuid.uuid4().hex}"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def _locate(spark: SparkSession, path: str):

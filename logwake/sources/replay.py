@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logwake.options import require_at_least
 from logwake.sources.folders import exists, make_folder, move, scratch_folder
-from logwake.sources.text_files import write_log_files
+from logwake.sources.text_files import write_named_lines
 from logwake.sources.topics import close_topic
 
 INSTALMENTS = 2
@@ -30,7 +30,7 @@ def land_messages(messages: DataFrame, topic: str, instalments: int = INSTALMENT
 
 def land_log_files(lines: DataFrame, inbox: str, instalments: int = INSTALMENTS) -> Iterator[int]:
     """Land lines in a folder as text files by file time, pausing after each instalment."""
-    return _land(lines, "file_time", write_log_files, inbox, instalments)
+    return _land(lines, "file_time", write_named_lines, inbox, instalments)
 
 
 def _land(

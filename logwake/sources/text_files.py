@@ -9,7 +9,7 @@ from logwake.functions.times import utc_day
 _PARTS_COLUMN = "log_file"
 _PARTS_SUFFIX = ".parts"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # By default a file stream skips files a week older than the newest, but copies often keep their old dates.
 _ANY_AGE = "36500d"
@@ -25,12 +25,16 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(spark.readStream.option("maxFileAge", _ANY_AGE).text(path))
 
 
-def write_log_files(lines: DataFrame, folder: str, *outer_partitions: str) -> None:
-    """Write lines back out as text files, such that ``read_lines`` finds each one's ``source_file``."""
-    name = F.concat(F.url_encode("source_file"), F.lit(_PARTS_SUFFIX))
-    partitions = (*outer_partitions, _PARTS_COLUMN)
-    named = lines.withColumn(_PARTS_COLUMN, name).hint("rebalance", *partitions)
-    _text_writer(named, *partitions).text(folder)
+def write_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
+    """Write lines out as text files in a new folder, without a shuffle."""
+    _text_writer(lines, *partitions).text(folder)
+
+
+def write_named_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
+    """Like ``write_lines``, but such that ``read_lines`` finds each line's ``source_file`` again."""
+    named = lines.withColumn(_PARTS_COLUMN, F.concat(F.url_encode("source_file"), F.lit(_PARTS_SUFFIX)))
+    # Ranges keep a small file in one task and cut a large one into even parts.
+    write_lines(named.repartitionByRange(_PARTS_COLUMN, F.xxhash64("value")), folder, *partitions, _PARTS_COLUMN)
 
 
 def write_archive(lines: DataFrame, folder: str) -> None:
@@ -46,7 +50,9 @@ def replace_archive_days(lines: DataFrame, folder: str) -> None:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived lines, as ``value`` and ``day``."""
-    return spark.read.schema("value string, day string").text(folder)
+    lines = spark.read.text(folder)
+    # An empty archive has no folders to take the column from.
+    return lines.withColumn("day", (F.col("day") if "day" in lines.columns else F.lit(None)).cast("string"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A job with several outputs runs one query per output, each with a checkpoint of
 exactly-once: a micro-batch that is run again after a failure replaces what its first attempt wrote.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -72,34 +75,37 @@ class StreamRunner:
         self, name: str, rows: DataFrame, table: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> StreamingQuery:
         """Append each row to a table once it is final, creating the table if it is missing."""
-        writer = self._writer(name, rows, "append").format(file_format)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        with self._state_settings(rows.sparkSession):
+        with self._starting(name, rows, "append") as writer:
+            writer.format(file_format)
+            if partition_by:
+                writer.partitionBy(*partition_by)
             return writer.toTable(table) if in_catalog(table) else writer.start(table)
 
-    def on_final(self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def on_final(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call ``write(rows, batch_id)`` with the rows that each micro-batch made final."""
-        with self._state_settings(rows.sparkSession):
-            return self._writer(name, rows, "append").foreachBatch(write).start()
+        with self._starting(name, rows, "append") as writer:
+            return writer.foreachBatch(write).start()
 
-    def on_change(self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def on_change(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call ``write(rows, batch_id)`` with the current rows of the groups that each micro-batch touched."""
-        with self._state_settings(rows.sparkSession):
-            return self._writer(name, rows, "update").foreachBatch(write).start()
+        with self._starting(name, rows, "update") as writer:
+            return writer.foreachBatch(write).start()
 
-    def _writer(self, name: str, rows: DataFrame, mode: str) -> DataStreamWriter:
+    @contextmanager
+    def _starting(self, name: str, rows: DataFrame, mode: str) -> Iterator[DataStreamWriter]:
+        """A writer to be started inside the block, as a query copies the session's settings when it starts."""
         # Watermark metadata would otherwise be stored in the table and confuse a stream that reads it.
         bare = rows.select(*(F.col(column).alias(column, metadata={}) for column in rows.columns))
-        writer = bare.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/{name}")
-        if self.available_now:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-
-    def _state_settings(self, spark: SparkSession):
-        # A query copies the session's settings as it starts, so they are needed only for that moment.
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        return session_settings(spark, _STATE_SETTINGS | partitions)
+        trigger = {"availableNow": True} if self.available_now else {"processingTime": f"{self.trigger_seconds} seconds"}
+        writer = bare.writeStream.outputMode(mode).trigger(**trigger)
+
+        # A micro-batch without input emits the windows that have closed. In update mode it could only drop
+        # old state, which may as well wait for the next input.
+        settings = {**_STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(rows.sparkSession, settings):
+            yield writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from logwake.plans.catalog import all_plans, expected_sql
+from logwake.plans.catalog import expected_sql, with_shared_sql
 
 TABLES = ("request_logs", "log_lines", "log_messages", "bot_reviews")
 
@@ -32,9 +32,13 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_plan_matches_sql(spark, name: str, data_dir: str) -> None:
-    """The plan and its SQL must give the same columns, types and rows."""
-    actual = all_plans()[name](spark, data_dir).toArrow()
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement over a data folder. It may use the plans' shared subqueries."""
+    return rows_of(database(data_dir).sql(with_shared_sql(sql)).to_arrow_table())
+
+
+def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
+    """A plan's result and its SQL must have the same columns, types and rows."""
     expected = database(data_dir).sql(expected_sql()[name]).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows

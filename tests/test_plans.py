@@ -1,15 +1,45 @@
-"""Every plan that has SQL is compared with it."""
+"""Every plan runs on sample, awkward and empty data, and gives what its SQL gives if it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from logwake.plans.catalog import all_plans, expected_sql
-from tests.comparing import assert_plan_matches_sql
+from tests.awkward import write_awkward_folder
+from tests.comparing import assert_matches_sql
+from tests.samples import write_data_folder
+
+
+@pytest.fixture(scope="module")
+def folders(data_dir, tmp_path_factory):
+    return {
+        "sample": data_dir,
+        "awkward": write_awkward_folder(tmp_path_factory.mktemp("awkward")),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected plans' results, as futures. On small data a plan mostly waits, so several run at once."""
+
+    def run(name, data):
+        return all_plans()[name](spark, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_plan"]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_every_statement_belongs_to_a_plan():
     assert set(expected_sql()) <= set(all_plans())
 
 
-@pytest.mark.parametrize("name", expected_sql())
-def test_plan_matches_sql_on_sample_data(spark, data_dir, name):
-    assert_plan_matches_sql(spark, name, data_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", all_plans())
+def test_plan(results, folders, name, data):
+    result = results[name, data].result()
+    assert result.num_rows > 0 or data == "empty"
+    if name in expected_sql():
+        assert_matches_sql(result, name, folders[data])
