@@ -116,7 +116,8 @@ def read_minutes(spark: SparkSession, table: str) -> DataFrame:
 
 def store_minutes(views: DataFrame, origin: str, table: str) -> None:
     """Replace the days of a minute table that these page views fall on, marking them with their origin."""
-    replace_days(views.select("minute", "pageviews", F.lit(origin).alias("origin"), utc_day("minute").alias("day")), table)
+    rows = views.select("minute", "pageviews", F.lit(origin).alias("origin"), utc_day("minute").alias("day"))
+    replace_days(rows, table)
 
 
 def backfill_minutes(

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from logwake.options import beside, require_at_least, require_locations
 from logwake.schemas import RECORD_FIELDS
 from logwake.sources.folders import make_folder, materialised
-from logwake.sources.tables import days_of, empty_days, read_log_table, read_table, replace_days, replace_table, with_log_day
+from logwake.sources.tables import (
+    days_of,
+    empty_days,
+    read_log_table,
+    read_table,
+    replace_days,
+    replace_table,
+    with_log_day,
+)
 
 RETENTION_DAYS = 14
 

@@ -11,7 +11,7 @@ from logwake.functions.requests import is_placeholder, request_path
 from logwake.operators.parsing import parse_records
 from logwake.options import OptionError, require_locations
 from logwake.sources.folders import make_folder, materialised
-from logwake.sources.tables import days_of, empty_days, read_log_table, read_table, replace_days, replace_table
+from logwake.sources.tables import empty_days, read_log_table, read_table, replace_days, replace_table
 from logwake.sources.text_files import read_archive, replace_archive_days
 
 
@@ -100,10 +100,13 @@ def _erase(
     replace: Callable[[DataFrame, str], None],
     file_format: str,
 ) -> None:
+    """Rewrite the days on which the census shows a closed account, and check the outcome."""
     spark = census.sparkSession
     marked = census.join(closed.withColumn("goes", F.lit(True)), "user_id", "left")
     days = marked.groupBy("day").agg(F.count("goes").alias("going"), F.count("*").alias("users"))
     affected = days.where(F.col("going") > 0).collect()
+    if not affected:
+        return
 
     def affected_rows() -> DataFrame:
         return read(spark, folder).where(F.col("day").isin([row.day for row in affected]))

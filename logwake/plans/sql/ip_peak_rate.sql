@@ -4,6 +4,9 @@ WITH loads AS (
     ) AS recent
     FROM @timed_requests
 )
-SELECT ip, count(*) AS requests, max(recent) AS peak_requests, first(event_ts ORDER BY recent DESC, event_ts) AS peak_time
+SELECT ip,
+       count(*) AS requests,
+       max(recent) AS peak_requests,
+       first(event_ts ORDER BY recent DESC, event_ts) AS peak_time
 FROM loads
 GROUP BY ip

@@ -126,12 +126,13 @@ def processing_time_flush(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of one stream reached each output of the live traffic job."""
     out = new_folder(spark, "live_traffic")
-    replay(spark, data_dir, live_traffic, table=f"{out}/traffic", audit_table=f"{out}/audit", dead_letters=f"{out}/rejects")
+    counts, audit, rejects = f"{out}/traffic", f"{out}/audit", f"{out}/rejects"
+    replay(spark, data_dir, live_traffic, table=counts, audit_table=audit, dead_letters=rejects)
     reached = (
-        read_table(spark, f"{out}/traffic")
+        read_table(spark, counts)
         .select(F.lit("traffic").alias("output"), F.col("pageviews").alias("messages"))
-        .union(read_table(spark, f"{out}/audit").select(F.lit("audit"), F.lit(1)))
-        .union(read_dead_letters(spark, f"{out}/rejects").select(F.lit("dead_letters"), F.lit(1)))
+        .union(read_table(spark, audit).select(F.lit("audit"), F.lit(1)))
+        .union(read_dead_letters(spark, rejects).select(F.lit("dead_letters"), F.lit(1)))
     )
     return reached.groupBy("output").agg(F.sum("messages").alias("messages"))
 

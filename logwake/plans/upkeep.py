@@ -25,8 +25,9 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log files as they land, over several runs; return what was loaded per file and event day."""
     table = f"{new_folder(spark, 'load_new_files')}/table"
     with scratch_folder(spark) as scratch:
-        for _ in land_log_files(log_lines(spark, data_dir), f"{scratch}/inbox"):
-            loading.load_new_files(spark, input_path=f"{scratch}/inbox", table=table, checkpoint=f"{scratch}/checkpoint")
+        inbox, checkpoint = f"{scratch}/inbox", f"{scratch}/checkpoint"
+        for _ in land_log_files(log_lines(spark, data_dir), inbox):
+            loading.load_new_files(spark, input_path=inbox, table=table, checkpoint=checkpoint)
     loaded = spark.read.schema(loading.LOADED_TABLE).parquet(table)
     return _records_and_bytes(loaded, "source_file", "event_day")
 

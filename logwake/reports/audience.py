@@ -9,7 +9,6 @@ from logwake.operators.joins import with_share
 from logwake.operators.ranking import with_running_sums
 from logwake.operators.records import timed
 from logwake.operators.traffic import SESSION_GAP_SECONDS
-from logwake.sources.folders import materialised
 
 ACTIVE_SPANS_IN_DAYS = (1, 7, 28)
 
@@ -22,10 +21,10 @@ def agent_share(records: DataFrame) -> DataFrame:
 
 def bandwidth_ranking(records: DataFrame) -> DataFrame:
     """All users by bytes served, heaviest first and ties by id, with the share of all bytes up to each."""
-    users = materialised(records.groupBy("user_id").agg(F.sum(bytes_served()).alias("total_bytes")))
+    users = records.groupBy("user_id").agg(F.sum(bytes_served()).alias("total_bytes"))
     order = [F.desc("total_bytes"), F.asc("user_id")]
     ranked = with_running_sums(users, order, rank=F.lit(1), so_far=F.col("total_bytes"))
-    share = F.try_divide("so_far", users.select(F.sum("total_bytes")).scalar())
+    share = F.try_divide("so_far", ranked.select(F.sum("total_bytes")).scalar())
     return ranked.select("user_id", "total_bytes", "rank", share.alias("cumulative_share"))
 
 

@@ -52,24 +52,8 @@ def rollup(records: DataFrame) -> DataFrame:
 def minute_trend(records: DataFrame) -> DataFrame:
     """Every minute of each day with traffic: its views, the mean of the hour before, and a ``state``.
 
-    The state is 'spike', 'silent' or 'normal'. Each day is worked out on its own, with a lead-in of the
-    previous day's last hour.
+    The state is 'spike', 'silent' or 'normal'.
     """
-    counts = minute_views(timed(records))
-    in_days = F.array_distinct(
-        F.array(window_start("minute", DAY), window_start(plus_seconds("minute", BASELINE_MINUTES * MINUTE), DAY))
-    )
-    days = (
-        counts.withColumn("midnight", F.explode(in_days))
-        .groupBy("midnight")
-        .agg(F.map_from_entries(F.collect_list(F.struct("minute", "pageviews"))).alias("views"), F.max("minute").alias("last"))
-        .where(F.col("last") >= F.col("midnight"))
-    )
-    minute = plus_seconds("midnight", F.col("offset") * MINUTE)
-    series = days.withColumn("offset", F.explode(F.sequence(F.lit(-BASELINE_MINUTES), F.lit(DAY // MINUTE - 1)))).select(
-        "midnight", minute.alias("minute"), F.zeroifnull(F.try_element_at("views", minute)).alias("pageviews")
-    )
-
     views, recent = F.col("pageviews"), F.col("recent")
     hour_before = Window.partitionBy("midnight").orderBy("minute").rowsBetween(-BASELINE_MINUTES, -1)
     state = (
@@ -78,7 +62,8 @@ def minute_trend(records: DataFrame) -> DataFrame:
         .otherwise("normal")
     )
     return (
-        series.withColumn("recent", F.sum(views).over(hour_before))
+        _whole_days(minute_views(timed(records)), lead_in=BASELINE_MINUTES)
+        .withColumn("recent", F.sum(views).over(hour_before))
         .where(F.col("minute") >= F.col("midnight"))
         .select("minute", "pageviews", (recent / BASELINE_MINUTES).alias("baseline"), state.alias("state"))
     )
@@ -128,3 +113,21 @@ def peak_bandwidth(records: DataFrame) -> DataFrame:
         F.when(F.col("peak_bytes") > 0, F.col("busiest")).otherwise(F.col("midnight")).alias("peak_start"),
         F.zeroifnull(F.get("volumes", larger_than_billed)).alias("p95_bytes"),
     )
+
+
+def _whole_days(views: DataFrame, lead_in: int) -> DataFrame:
+    """Per ``midnight`` of a day with views: all its minutes, and so many before it, with 0 for the empty ones.
+
+    The lead-in lets each day be worked on by itself.
+    """
+    midnights = F.array(window_start("minute", DAY), window_start(plus_seconds("minute", lead_in * MINUTE), DAY))
+    by_minute = F.map_from_entries(F.collect_list(F.struct("minute", "pageviews")))
+    minute = plus_seconds("midnight", F.col("offset") * MINUTE)
+    return (
+        views.withColumn("midnight", F.explode(F.array_distinct(midnights)))
+        .groupBy("midnight")
+        .agg(by_minute.alias("views"), F.max("minute").alias("last"))
+        .where(F.col("last") >= F.col("midnight"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(-lead_in), F.lit(DAY // MINUTE - 1))))
+        .select("midnight", minute.alias("minute"), F.zeroifnull(F.try_element_at("views", minute)).alias("pageviews"))
+    )

@@ -61,5 +61,5 @@ class KeyedTable:
         return spark.read.option("basePath", self.folder).parquet(*folders).drop("generation")
 
     def _latest(self, history: DataFrame) -> DataFrame:
-        row = F.struct(*history.drop("version").columns)
-        return history.groupBy(*self.keys).agg(F.max_by(row, "version").alias("row")).select("row.*")
+        latest = F.max_by(F.struct(*history.drop("version").columns), F.col("version").cast("bigint"))
+        return history.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")

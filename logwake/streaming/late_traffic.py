@@ -156,6 +156,7 @@ def _one_per_late_message(panes: DataFrame) -> DataFrame:
     total = F.col("pageviews")
     first = F.when(F.col("timing") == "late", total - F.col("added") + 1).otherwise(total)
     runs = panes.withColumn("start", F.explode(F.sequence(first, total, F.lit(_PANES_PER_RUN))))
-    spread = runs.repartition(panes.sparkSession.sparkContext.defaultParallelism, F.floor(F.col("start") / _PANES_PER_RUN))
+    tasks = panes.sparkSession.sparkContext.defaultParallelism
+    spread = runs.repartition(tasks, F.floor(F.col("start") / _PANES_PER_RUN))
     last = F.least(F.col("start") + _PANES_PER_RUN - 1, total)
     return spread.withColumn("pageviews", F.explode(F.sequence("start", last)))

@@ -96,8 +96,11 @@ class StreamRunner:
         """A writer to be started inside the block, as a query copies the session's settings when it starts."""
         # Watermark metadata would otherwise be stored in the table and confuse a stream that reads it.
         bare = rows.select(*(F.col(column).alias(column, metadata={}) for column in rows.columns))
-        trigger = {"availableNow": True} if self.available_now else {"processingTime": f"{self.trigger_seconds} seconds"}
-        writer = bare.writeStream.outputMode(mode).trigger(**trigger)
+        writer = bare.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/{name}")
+        if self.available_now:
+            writer.trigger(availableNow=True)
+        else:
+            writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
 
         # A micro-batch without input emits the windows that have closed. In update mode it could only drop
         # old state, which may as well wait for the next input.
@@ -105,7 +108,7 @@ class StreamRunner:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with session_settings(rows.sparkSession, settings):
-            yield writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
+            yield writer
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -36,27 +36,29 @@ def new_users_table(folder: str) -> KeyedTable:
 def new_users(
     spark: SparkSession, runner: StreamRunner, *, source: str, history: str, table: str
 ) -> list[StreamingQuery]:
-    """Record the first message of each user whom the ``history`` table had not seen when the job first ran."""
+    """Record the first message of each user whom the ``history`` table had not seen when the job first ran.
+
+    The known users enter the state with the first micro-batch, so later ones need no join with the history.
+    """
     require_locations(source=source, history=history, table=table)
     known_users = f"{runner.checkpoint}/known_users"
     if not exists(spark, f"{known_users}/_SUCCESS"):
         replace_table(read_table(spark, history).select("user_id").distinct(), known_users)
-    known = read_table(spark, known_users)
-
-    def keep_unknown(firsts: DataFrame, batch_id: int) -> None:
-        new_users_table(table).upsert(firsts.join(known, "user_id", "left_anti"), batch_id)
+    known = spark.readStream.schema("user_id string").parquet(known_users).withColumn("is_known", F.lit(True))
 
-    # ``current_timestamp`` identifies the micro-batch, so a user is looked up only when their first message
-    # arrives and not with every later one.
-    records = accepted(parse_records(runner.messages(spark, source))).withColumn("batch", F.current_timestamp())
-    message = F.struct(F.col("publish_time").alias("first_published"), "message_id", "ip", "batch")
+    # ``current_timestamp`` identifies the micro-batch, so a user is written only when their first message
+    # arrives and not again with every later one.
+    batch = F.current_timestamp().alias("batch")
+    message = F.struct(F.col("publish_time").alias("first_published"), "message_id", "ip", batch)
+    seen = accepted(parse_records(runner.messages(spark, source))).select("user_id", message.alias("message"))
     firsts = (
-        records.groupBy("user_id")
-        .agg(F.min(message).alias("first"), F.max("batch").alias("latest_batch"))
-        .where(F.col("first.batch") == F.col("latest_batch"))
+        seen.unionByName(known, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.max("is_known").alias("is_known"), F.min("message").alias("first"), F.max("message.batch").alias("now"))
+        .where(F.isnull("is_known") & (F.col("first.batch") == F.col("now")))
         .select("user_id", "first.first_published", "first.message_id", "first.ip")
     )
-    return [runner.on_change("users", firsts, keep_unknown)]
+    return [runner.on_change("users", firsts, new_users_table(table).upsert)]
 
 
 def live_sessions(

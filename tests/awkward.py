@@ -23,6 +23,7 @@ SIZES = [-1, 0, 150, 151, 400, 401, 2_500_000, 5_000_000, 1, 5_000_000_000]
 BAD_TIMES = ["", "-", "2025-02-30T00:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01 00:00:00", "2025-03-01T00:00Z"]
 OFFSETS = [-3600, -1800, -900, -300, -60, -30, 0, 30, 60, 300, 900, 1800, 3600, 5400]
 DELAYS = [0, 0, 0, 1, 39.999, 40, 69.999, 70, 86400, 86400.001, 86469.999, 86470, -86400, -86400.001, 700_000]
+CLOSING = {"http_request": "DELETE /account?sure HTTP/1.1", "http_response": 204}
 
 REWRITES = [
     lambda text: text.replace(", ", ",").replace('": ', '":'),
@@ -47,25 +48,28 @@ REWRITES = [
 
 def write_awkward_folder(folder: Path, seed: int = 0) -> str:
     draw = random.Random(seed)
-    history = [_record(draw, _instant(draw, 2, [1, 2, 8, 15, 28])) for _ in range(900)]
-    history += [_record(draw, datetime(year, 1, 1, tzinfo=UTC)) | {"num_bytes": 0} for year in (1969, 1970, 2035)]
-    history += [history[0] | {"user_id": f"chain{n // 2}", "ip": f"198.51.100.{(n + 1) // 2}"} for n in range(24)]
-    history += [history[1] | {"user_id": user, "http_request": "DELETE /account?a HTTP/1.1", "http_response": 204}
-                for user in ("a", "-")]
-    history += draw.choices(history, k=100)
+    history = _history(draw)
 
     instants = [_instant(draw, 3, [1, 2, 4, 6]) for _ in range(700)]
     recent = [_record(draw, instant) for instant in instants]
     recent[::25] = [fields | {"user_id": f"new{draw.randrange(5)}"} for fields in recent[::25]]
-    recent[1:9] = [fields | {"user_id": "b", "http_request": "DELETE /account X", "http_response": 200}
-                   for fields in recent[1:9]]
+    recent[1:9] = [fields | CLOSING | {"user_id": "b"} for fields in recent[1:9]]
 
     lines = [_line(draw, fields) for fields in draw.choices(recent, k=700) + history[:40]]
-    messages = [_message(draw, number, *sent) for number, sent in enumerate(draw.choices(list(zip(instants, recent)), k=800))]
+    sent = draw.choices(list(zip(instants, recent)), k=800)
+    messages = [_message(draw, number, *request) for number, request in enumerate(sent)]
     messages += draw.choices(messages, k=80)
     return write_data_folder(folder, request_logs=history, log_lines=lines, log_messages=messages)
 
 
+def _history(draw: random.Random) -> list[dict]:
+    history = [_record(draw, _instant(draw, 2, [1, 2, 8, 15, 28])) for _ in range(900)]
+    history += [_record(draw, datetime(year, 1, 1, tzinfo=UTC)) | {"num_bytes": 0} for year in (1969, 1970, 2035)]
+    history += [history[0] | {"user_id": f"chain{n // 2}", "ip": f"198.51.100.{(n + 1) // 2}"} for n in range(24)]
+    history += [history[1] | CLOSING | {"user_id": user} for user in ("a", "-")]
+    return history + draw.choices(history, k=100)
+
+
 def _instant(draw: random.Random, month: int, days: list[int]) -> datetime:
     offset = timedelta(seconds=draw.choice(OFFSETS), microseconds=draw.choice([0, 0, 0, 0, 1, -1]))
     return datetime(2025, month, draw.choice(days), tzinfo=UTC) + offset

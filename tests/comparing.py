@@ -47,7 +47,8 @@ def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, without a timestamp's zone."""
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def _in_utc(value):

@@ -23,7 +23,8 @@ def test_every_job_has_help(job, capsys):
 def test_a_batch_job_gets_typed_options(spark, tmp_path):
     files = write_log_file(tmp_path / "in" / "a.json", [line(0, num_bytes=7), line(1, num_bytes=8), line(2)])
     outputs = f"--archive {tmp_path}/archive --table {tmp_path}/table"
-    run(f"archive-and-filter --input-path {files} {outputs} --bytes-above 0 --bytes-up-to 9 --after 2025-03-01T00:00:00")
+    limits = "--bytes-above 0 --bytes-up-to 9 --after 2025-03-01T00:00:00"
+    run(f"archive-and-filter --input-path {files} {outputs} {limits}")
     assert rows_of(read_table(spark, f"{tmp_path}/table").select("num_bytes")) == [(8,)]
 
 

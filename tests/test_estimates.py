@@ -57,11 +57,12 @@ def test_size_quantiles_are_right_to_half_a_percent_in_rank(spark, data_root):
 
 def test_heavy_hitters(spark, data_dir):
     ((rows,),) = query(data_dir, "SELECT count(*) FROM request_logs")
-    sql = "SELECT dimension, item, count(*) FROM @requests UNPIVOT (item FOR dimension IN (user_id, ip, path)) GROUP BY ALL"
+    sql = "SELECT kind, item, count(*) FROM @requests UNPIVOT (item FOR kind IN (user_id, ip, path)) GROUP BY ALL"
     exact = {row[:2]: row[2] for row in query(data_dir, sql)}
     found = {row[:2]: row[2] for row in rows_of(reports.approx_heavy_hitters(spark, data_dir))}
     assert {item for item, count in exact.items() if count >= 0.005 * rows} <= set(found)
-    assert all(exact[item] >= 0.004 * rows and abs(count - exact[item]) <= 0.001 * rows for item, count in found.items())
+    assert all(exact[item] >= 0.004 * rows for item in found)
+    assert all(abs(count - exact[item]) <= 0.001 * rows for item, count in found.items())
 
 
 def test_heavy_hitters_among_far_more_items_than_counters(spark):

@@ -47,8 +47,8 @@ def test_message_time(spark):
 
 def test_times_are_cut_downwards_also_before_the_epoch(spark):
     instant = F.lit(datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC))
-    cut = spark.range(1).select(window_start(instant, 7), window_end(instant, 7), whole_millis(instant), utc_day(instant))
-    assert rows_of(cut) == [
+    cuts = [window_start(instant, 7), window_end(instant, 7), whole_millis(instant), utc_day(instant)]
+    assert rows_of(spark.range(1).select(*cuts)) == [
         (
             datetime(1969, 12, 31, 23, 59, 53, tzinfo=UTC),
             datetime(1970, 1, 1, tzinfo=UTC),

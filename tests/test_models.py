@@ -82,8 +82,11 @@ def test_bot_scores_separate_the_held_out_users(spark, data_root):
 def test_held_out_verdicts_do_not_influence_the_scores(spark, data_dir):
     records, verdicts, cutoff = request_logs(spark, data_dir), bot_reviews(spark, data_dir), at(5 * DAY)
     flipped = verdicts.withColumn("is_bot", F.col("is_bot") == (F.col("reviewed_at") < cutoff))
-    scores, other = (dict(rows_of(bot_scores(records, v, cutoff).select("user_id", "score"))) for v in (verdicts, flipped))
-    assert scores == pytest.approx(other)
+
+    def scores(given):
+        return dict(rows_of(bot_scores(records, given, cutoff).select("user_id", "score")))
+
+    assert scores(flipped) == pytest.approx(scores(verdicts))
 
 
 def test_without_verdicts_of_both_kinds_all_scores_are_undecided(spark):

@@ -69,13 +69,18 @@ INVALID = {
         f"{BASE},{{}}]}}",
         f"[{BASE}]",
         f"web[1]: {BASE}",
-        f"﻿{BASE}",
+        "\N{BYTE ORDER MARK}" + BASE,
         json.dumps(BASE),
         BASE.replace("Agent", "Ag\tent"),
         ending_in(""),
         *(ending_in(f'"lat":{value}') for value in ("NaN", "01", "1.", "+1", ".5", r'"\x"', "north", "[1}")),
     ],
-    "missing_field": ["{}", BASE.replace("user_id", "USER_ID"), ending_in('"ip":null'), ending_in('"ip":null,"lat":[]')],
+    "missing_field": [
+        "{}",
+        BASE.replace("user_id", "USER_ID"),
+        ending_in('"ip":null'),
+        ending_in('"ip":null,"lat":[]'),
+    ],
     "wrong_type": [
         *(ending_in(f'"user_id":{value}') for value in ('{"x":1}', "[]")),
         *(ending_in(f'"lat":{value}') for value in ('"n/a"', '""', '"NaN"', '"1d"', "1e999", "true")),

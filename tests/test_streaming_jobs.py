@@ -70,7 +70,9 @@ def test_a_strict_job_fails_also_on_a_bad_message_that_it_would_not_count(spark,
         job.deliver(message(0), message(1, value="junk"))
 
 
-@pytest.mark.parametrize("changed", [{"window_seconds": 0}, {"grace_seconds": -1}, {"lateness_days": 0.5}, {"table": ""}])
+@pytest.mark.parametrize(
+    "changed", [{"window_seconds": 0}, {"grace_seconds": -1}, {"lateness_days": 0.5}, {"table": ""}]
+)
 def test_options_are_checked_before_anything_starts(spark, tmp_path, changed):
     job = LiveJob(spark, tmp_path, late_traffic.late_traffic, dead_letters=str(tmp_path / "dead"), **changed)
     with pytest.raises(OptionError):
@@ -112,7 +114,7 @@ def test_the_pane_history_has_a_total_for_each_message_of_a_flood(spark, tmp_pat
 def test_dead_letters_come_back_exactly_from_at_most_ten_files(spark, tmp_path):
     job = LiveJob(spark, tmp_path, ingest.parse_topic, dead_letters=str(tmp_path / "dead"))
     # Payloads damaged on purpose.
-    bad = [message(0.000001, value=text) for text in ("", " a\r\nb\n", '"\\n"', "﻿é \0")] * 10
+    bad = [message(0.000001, value=text) for text in ("", " a\r\nb\n", '"\\n"', "\N{BYTE ORDER MARK}é \0")] * 10
     bad.append(message(1) | {"timestamp_attr": None})
     job.deliver(message(0, published=YEAR, timestamp="bad"), *bad)
     assert rows_of(read_dead_letters(spark, str(tmp_path / "dead")).drop("problem")) == in_order(

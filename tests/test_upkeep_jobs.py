@@ -154,7 +154,8 @@ def test_expiry_counts_each_record_once_across_a_crash_and_late_arrivals(spark,
 
 def test_erasure_is_finished_after_a_crash_and_then_removes_nothing(spark, tmp_path, table, monkeypatch):
     closing = {"http_request": "DELETE /account HTTP/1.1", "http_response": 204}
-    kept = [record(user_id="-", **closing), record(user_id="gone "), record(2 * DAY, **closing | {"http_response": 403})]
+    refused = closing | {"http_response": 403}
+    kept = [record(user_id="-", **closing), record(user_id="gone "), record(2 * DAY, **refused)]
     store(spark, table, [*kept, record(user_id="gone"), record(DAY, user_id="gone", **closing)])
     untouched = data_files(table, "2025-03-03")
     # The second line is invalid on purpose, so it belongs to nobody.
