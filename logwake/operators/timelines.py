@@ -1,36 +1,53 @@
 """Looking back along each key's timeline without sorting a whole key in one task.
 
-A plain window per user would put a crawler's entire history into a single task. These steps cut every
-timeline into slices of clock time, work inside each slice, and then connect the slices through a row or two
-apiece. So a task holds either one slice of a key or a list as long as the calendar.
+A plain window per user would put a crawler's entire history into a single task. Here time is first cut into
+slices that hold about equally many records, so that a burst is cut finely and a quiet night hardly at all. The
+steps work inside each slice of a key and then connect the slices through a row or two apiece. They expect the
+rows to have a ``slice``; any column will do that never falls as time goes on.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logwake.functions.times import MINUTE, window_start
+from logwake.operators.records import timed
 
-SLICE_SECONDS = 15 * MINUTE
+_SLICES_PER_CORE = 8
+_MAX_SLICES = 20_000
+_SAMPLES_PER_SLICE = 50
 
 
-def time_slice(time: Column | str) -> Column:
-    """The start of the slice that holds the instant. No slice reaches across midnight."""
-    return window_start(time, SLICE_SECONDS)
+def time_cuts(records: DataFrame) -> list[int]:
+    """Instants, in epoch microseconds, that cut the records into slices of about equal size.
 
+    They come from a sample. That affects only how evenly the work is spread, never a result.
+    """
+    slices = min(records.sparkSession.sparkContext.defaultParallelism * _SLICES_PER_CORE, _MAX_SLICES)
+    wanted = slices * _SAMPLES_PER_SLICE
+    sample = timed(records.select("timestamp").sample(fraction=wanted / max(records.count(), wanted), seed=1))
+    shares = [number / slices for number in range(1, slices)]
+    return sample.agg(F.percentile_approx(F.unix_micros("event_ts"), shares, 2 * slices)).first()[0] or []
+
+
+def with_slice(rows: DataFrame, time: str, cuts: Iterable[int]) -> DataFrame:
+    """Add ``slice``: the number of the stretch between two cuts that the row's time falls into."""
+    # ``Bucketizer`` is Spark's binary search. It needs at least one finite cut.
+    search = Bucketizer(splits=sorted({-math.inf, 0.0, *map(float, cuts), math.inf}), inputCol="_at", outputCol="_in")
+    found = search.transform(rows.withColumn("_at", F.unix_micros(time)))
+    return found.select(*rows.columns, F.zeroifnull(F.col("_in").cast("int")).alias("slice"))
 
-def with_previous(rows: DataFrame, key: str, time: str, tie_breakers: Sequence[str]) -> DataFrame:
-    """Add ``previous``: the time and tie-breakers of the key's preceding row, null for its first.
 
-    The rows must be distinct in key, time and tie-breakers.
+def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the key's preceding row, null for its first.
+
+    The order starts with the time and must leave no ties within a key.
     """
-    order = [time, *tie_breakers]
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    linked = rows.withColumn("_slice", time_slice(time)).select(
-        *rows.columns,
-        F.lag(F.struct(*order)).over(in_slice).alias("previous"),
-        F.lead(time).over(in_slice).isNull().alias("_ends_slice"),
+    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
+    linked = rows.withColumns(
+        {"previous": F.lag(F.struct(*order)).over(in_slice), "_ends_slice": F.lead("slice").over(in_slice).isNull()}
     )
     starts_slice = F.col("previous").isNull()
 
@@ -46,13 +63,25 @@ def with_previous(rows: DataFrame, key: str, time: str, tie_breakers: Sequence[s
 
 def carried_forward(rows: DataFrame, key: str, time: str, column: str) -> DataFrame:
     """Replace each null in ``column`` by the key's latest earlier value. Rows must be distinct in key and time."""
-    sliced = rows.withColumn("_slice", time_slice(time))
-    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
-        sliced.groupBy(key, "_slice")
+        rows.groupBy(key, "slice")
         .agg(F.max_by(column, F.when(F.isnotnull(column), F.col(time))).alias("_last"))
-        .select(key, "_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_inherited"))
+        .select(key, "slice", F.last("_last", ignorenulls=True).over(_earlier_slices([key])).alias("_inherited"))
     )
-    own = F.last(column, ignorenulls=True).over(Window.partitionBy(key, "_slice").orderBy(time))
-    filled = sliced.join(inherited, [key, "_slice"]).withColumn(column, F.coalesce(own, "_inherited"))
-    return filled.select(*rows.columns)
+    own = F.last(column, ignorenulls=True).over(Window.partitionBy(key, "slice").orderBy(time))
+    return rows.join(inherited, [key, "slice"]).withColumn(column, F.coalesce(own, "_inherited")).select(*rows.columns)
+
+
+def with_total_so_far(rows: DataFrame, keys: Sequence[str], time: str, amount: str) -> DataFrame:
+    """Add ``so_far``: the sum of the amounts of the key's rows up to and including the row's instant."""
+    offsets = (
+        rows.groupBy(*keys, "slice")
+        .agg(F.sum(amount).alias("_sum"))
+        .select(*keys, "slice", F.sum("_sum").over(_earlier_slices(keys)).alias("_offset"))
+    )
+    own = F.sum(amount).over(Window.partitionBy(*keys, "slice").orderBy(time))
+    return rows.join(offsets, [*keys, "slice"]).select(*rows.columns, (F.zeroifnull("_offset") + own).alias("so_far"))
+
+
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,6 +1,6 @@
 """Signs of abuse: request floods, shared accounts and account farms."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions.geo import great_circle_km, is_located
@@ -9,41 +9,32 @@ from logwake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, micros_betw
 from logwake.operators.graphs import connected_components
 from logwake.operators.joins import join_summary
 from logwake.operators.records import timed
-from logwake.operators.timelines import time_slice, with_previous
+from logwake.operators.timelines import time_cuts, with_previous, with_slice, with_total_so_far
 from logwake.sources.folders import materialised
 
-RATE_SPAN_SECONDS = MINUTE
-
 # Shorter jumps can be errors of the position lookup, and no airliner is faster.
 MIN_JUMP_KM = 500
 MAX_SPEED_KMH = 1000
 
 
-def peak_rates(records: DataFrame) -> DataFrame:
-    """Per address: its requests, the most it made in any 60 seconds, and when it first reached that number.
+def peak_rates(records: DataFrame, span_seconds: int = MINUTE) -> DataFrame:
+    """Per address: its requests, the most it made in any span of that length, and when it first did.
 
-    A request raises the address's load at its own time and lowers it 60 seconds later, so the load is a
-    running sum and costs the same however high it is. The sum runs within slices of time; a request whose
-    span reaches into the next slice is entered there as well.
+    A request raises the address's load at its own time and lowers it one span later. So the load is a running
+    sum, which costs the same however high it gets.
     """
-    begins, ends = F.col("event_ts"), plus_seconds("event_ts", RATE_SPAN_SECONDS)
     requests = F.col("count")
-    changes = (
-        timed(records)
-        .groupBy("ip", "event_ts")
-        .count()
-        .withColumn("slice", F.explode(F.array_distinct(F.array(time_slice(begins), time_slice(ends)))))
-        .select("ip", "slice", F.stack(F.lit(2), begins, requests, ends, -requests).alias("time", "change"))
-    )
-    # The default frame takes in all changes of the same instant.
-    loads = changes.withColumn("load", F.sum("change").over(Window.partitionBy("ip", "slice").orderBy("time")))
+    rise_and_fall = F.stack(F.lit(2), F.col("event_ts"), requests, plus_seconds("event_ts", span_seconds), -requests)
+    changes = timed(records).groupBy("ip", "event_ts").count().select("ip", rise_and_fall.alias("time", "change"))
+    cuts = [cut + shift for cut in time_cuts(records) for shift in (0, span_seconds * MICROS_PER_SECOND)]
     return (
-        loads.where((F.col("change") > 0) & (F.col("time") >= F.col("slice")))
+        with_total_so_far(with_slice(changes, "time", cuts), ["ip"], "time", "change")
+        .where(F.col("change") > 0)
         .groupBy("ip")
         .agg(
             F.sum("change").alias("requests"),
-            F.max("load").alias("peak_requests"),
-            F.min_by("time", F.struct(-F.col("load"), "time")).alias("peak_time"),
+            F.max("so_far").alias("peak_requests"),
+            F.min_by("time", F.struct(-F.col("so_far"), "time")).alias("peak_time"),
         )
     )
 
@@ -51,8 +42,8 @@ def peak_rates(records: DataFrame) -> DataFrame:
 def impossible_trips(records: DataFrame) -> DataFrame:
     """A user's consecutive located requests that lie too far apart for the time between them."""
     located = timed(records.where(is_located() & ~is_placeholder("user_id")))
-    stops = located.select("user_id", "event_ts", "lat", "lng").distinct()
-    trips = with_previous(stops, "user_id", "event_ts", ["lat", "lng"]).select(
+    stops = with_slice(located.select("user_id", "event_ts", "lat", "lng").distinct(), "event_ts", time_cuts(records))
+    trips = with_previous(stops, "user_id", ["event_ts", "lat", "lng"]).select(
         "user_id",
         F.col("previous.event_ts").alias("from_time"),
         F.col("event_ts").alias("to_time"),

@@ -9,7 +9,7 @@ from logwake.functions.times import plus_seconds, utc_day
 from logwake.operators.graphs import distances, page_rank
 from logwake.operators.joins import with_share
 from logwake.operators.records import page_requests, timed
-from logwake.operators.timelines import time_slice, with_previous
+from logwake.operators.timelines import time_cuts, with_previous, with_slice
 from logwake.operators.traffic import SESSION_GAP_SECONDS
 from logwake.sources.folders import materialised
 
@@ -31,7 +31,7 @@ def arrivals(records: DataFrame) -> DataFrame:
     # Of equal requests the first follows the previous request, and each of the others one of its own kind.
     first_and_repeats = F.stack(F.lit(2), came_from, F.lit(1).cast("bigint"), F.col("path"), F.col("copies") - 1)
     return materialised(
-        with_previous(views, "user_id", "event_ts", ["path"])
+        with_previous(with_slice(views, "event_ts", time_cuts(records)), "user_id", ["event_ts", "path"])
         .select(F.col("path").alias("to_path"), first_and_repeats.alias("from_path", "transitions"))
         .where(F.col("transitions") > 0)
         .groupBy("from_path", "to_path")
@@ -66,15 +66,28 @@ def funnel(records: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFr
     having done k steps leaves having done ``progress[k]``", and the tables are then applied in order.
     """
     matches = F.array(*(F.col("path").like(pattern) for pattern in steps))
-    visits = (
-        timed(page_requests(records).where(F.array_contains(matches, True)))
-        .select("user_id", time_slice("event_ts").alias("slice"), "event_ts", matches.alias("matches"))
-        .distinct()
+    visits = timed(page_requests(records).where(F.array_contains(matches, True)))
+    visits = visits.select("user_id", "event_ts", matches.alias("matches")).distinct()
+    sliced = with_slice(visits.withColumn("day", utc_day("event_ts")), "event_ts", time_cuts(records))
+
+    in_turn = F.sort_array(F.collect_list(F.struct("slice", "progress")))
+    reached = F.aggregate(in_turn, F.lit(0), lambda done, part: part["progress"][done])
+    return (
+        _progress_tables(sliced, len(steps))
+        .groupBy("user_id", "day")
+        .agg(reached.alias("reached"))
+        .where(F.col("reached") > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(steps)))))
+        .groupBy("day", "step")
+        .agg(F.count_if(F.col("reached") >= F.col("step")).alias("users"))
     )
 
+
+def _progress_tables(visits: DataFrame, steps: int) -> DataFrame:
+    """The ``progress`` of each user, day and slice, from requests whose ``matches`` tell which steps they are."""
     # Column ``at_k_s`` is the earliest time of step s (from 0) for someone who entered with k steps done.
-    in_slice = Window.partitionBy("user_id", "slice")
-    for step in range(len(steps)):
+    in_slice = Window.partitionBy("user_id", "day", "slice")
+    for step in range(steps):
         earliest = {}
         for done in range(step + 1):
             in_order = F.col("event_ts") > F.col(f"at_{done}_{step - 1}") if done < step else F.lit(True)
@@ -82,18 +95,7 @@ def funnel(records: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFr
             earliest[f"at_{done}_{step}"] = F.min(time).over(in_slice)
         visits = visits.withColumns(earliest)
     progress = [
-        sum((F.isnotnull(f"at_{done}_{step}").cast("int") for step in range(done, len(steps))), F.lit(done))
-        for done in range(len(steps) + 1)
+        sum((F.isnotnull(f"at_{done}_{step}").cast("int") for step in range(done, steps)), F.lit(done))
+        for done in range(steps + 1)
     ]
-    slices = visits.select("user_id", "slice", F.array(*progress).alias("progress")).distinct()
-
-    in_turn = F.sort_array(F.collect_list(F.struct("slice", "progress")))
-    reached = F.aggregate(in_turn, F.lit(0), lambda done, part: part["progress"][done])
-    return (
-        slices.groupBy("user_id", utc_day("slice").alias("day"))
-        .agg(reached.alias("reached"))
-        .where(F.col("reached") > 0)
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(steps)))))
-        .groupBy("day", "step")
-        .agg(F.count_if(F.col("reached") >= F.col("step")).alias("users"))
-    )
+    return visits.select("user_id", "day", "slice", F.array(*progress).alias("progress")).distinct()

@@ -7,7 +7,7 @@ from logwake.functions.geo import grid_cell, is_located
 from logwake.functions.requests import is_placeholder
 from logwake.operators.joins import join_summary
 from logwake.operators.records import timed, with_event_time
-from logwake.operators.timelines import carried_forward
+from logwake.operators.timelines import carried_forward, time_cuts, with_slice
 
 
 def grid_traffic(records: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def filled_positions(records: DataFrame) -> DataFrame:
         .groupBy("ip", "event_ts")
         .agg(F.min(position).alias("position"), F.bool_or(~is_located()).alias("wanted"))
     )
-    known = carried_forward(instants, "ip", "event_ts", "position").where("wanted")
+    sliced = with_slice(instants, "event_ts", time_cuts(records))
+    known = carried_forward(sliced, "ip", "event_ts", "position").where("wanted")
     unlocated = with_event_time(records.where(~is_located()))
     filled = join_summary(unlocated, known, ["ip", "event_ts"], "left")
     return filled.select("user_id", "ip", "timestamp", "position.lat", "position.lng")

@@ -32,9 +32,10 @@ def write_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
 
 def write_named_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
     """Like ``write_lines``, but such that ``read_lines`` finds each line's ``source_file`` again."""
-    named = lines.withColumn(_PARTS_COLUMN, F.concat(F.url_encode("source_file"), F.lit(_PARTS_SUFFIX)))
+    name = F.concat(F.url_encode("source_file"), F.lit(_PARTS_SUFFIX))
+    named = lines.withColumns({_PARTS_COLUMN: name, "_line": F.monotonically_increasing_id()})
     # Ranges keep a small file in one task and cut a large one into even parts.
-    write_lines(named.repartitionByRange(_PARTS_COLUMN, F.xxhash64("value")), folder, *partitions, _PARTS_COLUMN)
+    write_lines(named.repartitionByRange(_PARTS_COLUMN, "_line"), folder, *partitions, _PARTS_COLUMN)
 
 
 def write_archive(lines: DataFrame, folder: str) -> None:

@@ -1,14 +1,14 @@
 """Alerts for users who are served more bytes in a day than a quota allows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwake.functions.requests import bytes_served
-from logwake.functions.times import utc_day
+from logwake.functions.times import MINUTE, utc_day, window_start
 from logwake.operators.caching import cached
 from logwake.operators.joins import join_summary
-from logwake.operators.timelines import time_slice
+from logwake.operators.timelines import with_total_so_far
 from logwake.options import require_at_least, require_locations
 from logwake.sources.keyed_table import KeyedTable
 from logwake.sources.tables import days_of
@@ -17,12 +17,13 @@ from logwake.streaming.state import HORIZON_SECONDS, closing_at, sightings, time
 
 QUOTA_BYTES = 10_000_000
 
+_USER_DAY = ("user_id", "day")
 _LEDGER = "user_id string, message_ts timestamp, bytes bigint, day date, batch bigint"
 
 
 def quota_alerts_table(folder: str) -> KeyedTable:
     """The table of ``quota_alerts``: ``user_id``, ``day``, ``crossed_at`` and ``day_bytes``."""
-    return KeyedTable(folder, ("user_id", "day"))
+    return KeyedTable(folder, _USER_DAY)
 
 
 def quota_alerts(
@@ -53,8 +54,9 @@ def quota_alerts(
             writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("day", "batch").parquet(ledger)
         usage = spark.read.schema(_LEDGER).option("basePath", ledger).parquet(*(f"{ledger}/day={d}" for d in days))
-        touched = usage.where(F.col("batch") == batch_id).select("user_id", "day").distinct()
-        affected = join_summary(usage, touched, ["user_id", "day"], "left_semi")
+        totals = usage.groupBy(*_USER_DAY).agg(F.sum("bytes").alias("total"), F.max("batch").alias("touched"))
+        changed = totals.where((F.col("total") > quota_bytes) & (F.col("touched") == batch_id))
+        affected = join_summary(usage, changed, _USER_DAY, "left_semi")
         quota_alerts_table(table).upsert(quota_crossings(affected, quota_bytes), batch_id)
 
     records = timely_records(runner.messages(spark, source), horizon_seconds)
@@ -65,28 +67,12 @@ def quota_alerts(
 
 
 def quota_crossings(usage: DataFrame, quota_bytes: int) -> DataFrame:
-    """Per user and day over the quota: the day's bytes and the first instant at which their sum passed it.
-
-    The running sum goes over slices of the day first, and request by request only in the slice that crosses.
-    """
-    sliced = usage.withColumn("slice", time_slice("message_ts"))
-    keys = ["user_id", "day", "slice"]
-    whole_day = Window.partitionBy("user_id", "day")
-    crossing = (
-        sliced.groupBy(*keys)
-        .agg(F.sum("bytes").alias("slice_bytes"))
-        .withColumn("day_bytes", F.sum("slice_bytes").over(whole_day))
-        .withColumn("before", F.sum("slice_bytes").over(whole_day.orderBy("slice")) - F.col("slice_bytes"))
-        .where((F.col("before") <= quota_bytes) & (F.col("before") + F.col("slice_bytes") > quota_bytes))
-    )
-    so_far = F.col("before") + F.sum("bytes").over(Window.partitionBy(*keys).orderBy("message_ts"))
+    """Per user and day over the quota: the first instant at which their bytes passed it, and the day's sum."""
+    instants = usage.groupBy(*_USER_DAY, "message_ts").agg(F.sum("bytes").alias("bytes"))
+    sliced = instants.withColumn("slice", window_start("message_ts", MINUTE))
     return (
-        join_summary(sliced, crossing, keys)
-        .groupBy(*keys, "before", "day_bytes", "message_ts")
-        .agg(F.sum("bytes").alias("bytes"))
-        .withColumn("so_far", so_far)
+        with_total_so_far(sliced, _USER_DAY, "message_ts", "bytes")
         .where(F.col("so_far") > quota_bytes)
-        .groupBy(*keys, "day_bytes")
-        .agg(F.min("message_ts").alias("crossed_at"))
-        .select("user_id", "day", "crossed_at", "day_bytes")
+        .groupBy(*_USER_DAY)
+        .agg(F.min("message_ts").alias("crossed_at"), F.max("so_far").alias("day_bytes"))
     )

@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 from logwake.operators.columns import drop_fields
 from logwake.operators.graphs import connected_components, distances, page_rank
 from logwake.operators.ranking import exact_percentiles, with_running_sums
-from logwake.operators.timelines import SLICE_SECONDS, carried_forward, with_previous
+from logwake.operators.records import timed
+from logwake.operators.timelines import carried_forward, time_cuts, with_previous, with_slice, with_total_so_far
 from logwake.session import session_settings
 from tests.comparing import in_order, rows_of
-from tests.samples import at
+from tests.samples import at, frame, record
 
 
 def table(spark, columns: str, rows):
     return spark.createDataFrame(pa.table(dict(zip(columns.split(), map(list, zip(*rows))))))
 
 
+def sliced(spark, rows):
+    """(key, time, value) rows, cut every 100 seconds."""
+    cuts = [int(at(seconds).timestamp()) * 10**6 for seconds in range(0, 60_000, 100)]
+    return with_slice(table(spark, "key time value", rows), "time", cuts)
+
+
 @pytest.fixture
 def timeline():
     """Distinct (key, time, value) rows around the edges of slices, with many empty slices between."""
     draw = random.Random(2)
-    seconds = [SLICE_SECONDS * number + offset for number in (-1, 0, 1, 2, 9, 500) for offset in (-1, 0, 1, 60)]
+    seconds = [100 * number + offset for number in (-1, 0, 1, 2, 9, 500) for offset in (-1, 0, 1, 60)]
     return sorted({(draw.choice("aaaabcde"), at(draw.choice(seconds)), draw.randrange(3)) for _ in range(150)})
 
 
@@ -38,7 +45,7 @@ def test_with_previous(spark, timeline):
         for row in rows:
             expected.append(row + previous)
             previous = row[1:]
-    linked = with_previous(table(spark, "key time value", timeline), "key", "time", ["value"])
+    linked = with_previous(sliced(spark, timeline), "key", ["time", "value"])
     assert rows_of(linked.select("key", "time", "value", "previous.*").toDF(*"abcde")) == in_order(expected)
 
 
@@ -48,8 +55,23 @@ def test_carried_forward(spark, timeline):
     for (key, time), value in sparse.items():
         latest[key] = latest.get(key) if value is None else value
         expected.append((key, time, latest[key]))
-    rows = table(spark, "key time value", [(*instant, value) for instant, value in sparse.items()])
-    assert rows_of(carried_forward(rows, "key", "time", "value")) == in_order(expected)
+    rows = sliced(spark, [(*instant, value) for instant, value in sparse.items()])
+    assert rows_of(carried_forward(rows, "key", "time", "value").drop("slice")) == in_order(expected)
+
+
+def test_total_so_far_includes_the_whole_instant(spark, timeline):
+    def total(key, time):
+        return sum(row[2] for row in timeline if row[0] == key and row[1] <= time)
+
+    totals = with_total_so_far(sliced(spark, timeline), ["key"], "time", "value")
+    assert rows_of(totals.drop("slice")) == [(*row, total(*row[:2])) for row in timeline]
+
+
+def test_a_burst_within_one_second_is_cut_into_many_slices(spark):
+    burst = [record(5000 + number / 10**4) for number in range(10**4)]
+    records = frame(spark, burst + [record(number * 100) for number in range(2 * 10**4)])
+    sizes = with_slice(timed(records), "event_ts", time_cuts(records)).groupBy("slice").count()
+    assert max(size for _, size in rows_of(sizes)) < len(burst) / 2
 
 
 def test_running_sums_continue_across_partitions(spark):
