@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
@@ -15,6 +16,7 @@ from logwake.plans.catalog import all_plans
 from logwake.session import get_session
 from logwake.sources.tables import replace_table
 from logwake.streaming import ingest, late_traffic, monitors, quotas, recovery, traffic, users
+from logwake.streaming.progress import ProgressLog
 from logwake.streaming.runner import StreamRunner, await_all
 
 # Secrets are not taken as arguments, which other users of the machine can see.
@@ -49,6 +51,7 @@ JOBS = (
     loading.update_user_totals,
     loading.backfill_minutes,
     loading.recover_dead_letters,
+    loading.republish,
     maintenance.compact_logs,
     maintenance.expire_logs,
     privacy.export_for_analysts,
@@ -81,6 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job to its end. A streaming job runs until it is stopped, unless given ``--available-now``."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("logwake").setLevel(logging.INFO)
     try:
         _run(options.pop("job"), options)
     except OptionError as error:
@@ -93,17 +98,23 @@ def _run(job: Callable, options: dict[str, object]) -> None:
         options["secret"] = os.environ.get(SECRET_VARIABLE)
         if not options["secret"]:
             raise OptionError(f"set the environment variable {SECRET_VARIABLE}")
+    spark = get_session(f"logwake {_dashed(job.__name__)}")
     if "runner" in parameters:
-        settings = {name: options.pop(name) for name in inspect.signature(StreamRunner).parameters}
-        options["runner"] = StreamRunner(**settings)
-
-    result = job(get_session(f"logwake {_dashed(job.__name__)}"), **options)
-    if "runner" in parameters:
-        await_all(result)
-    elif result is not None:
+        _run_stream(spark, job, options)
+    elif (result := job(spark, **options)) is not None:
         result.show(truncate=60)
 
 
+def _run_stream(spark: SparkSession, job: Callable, options: dict[str, object]) -> None:
+    runner = StreamRunner(**{name: options.pop(name) for name in inspect.signature(StreamRunner).parameters})
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        await_all(job(spark, runner, **options))
+    finally:
+        spark.streams.removeListener(listener)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logwake", description="Analytics for web-server logs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)

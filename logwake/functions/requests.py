@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logwake.schemas import RECORD_FIELDS
+
 # What servers write for a user or an address they do not know.
 PLACEHOLDERS = ("", "-", "unknown")
 
@@ -46,3 +48,10 @@ def is_server_error() -> Column:
 def bytes_served() -> Column:
     """The response size, with an unknown (negative) size counting as nothing."""
     return F.greatest(F.col("num_bytes"), F.lit(0))
+
+
+def record_digest() -> Column:
+    """32 bytes that stand for the whole record: the SHA-256 digest of its nine fields."""
+    # Adding zero turns -0.0 into 0.0, which is the same number but different text.
+    fields = [(F.col(name) + 0.0).alias(name) if name in ("lat", "lng") else name for name in RECORD_FIELDS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))

@@ -13,6 +13,9 @@ DAY = 24 * HOUR
 
 MICROS_PER_SECOND = 1_000_000
 
+# Options under which Spark's JSON writer and reader keep an instant exactly.
+ISO_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _WITH_ZONE = _DATE_AND_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"
 _WITHOUT_ZONE = _DATE_AND_TIME + r"\z"

@@ -16,7 +16,9 @@ class UnusableInputError(ValueError):
 
 
 @contextmanager
-def usable_records(parsed: DataFrame, columns: Sequence[str], rejects: str, strict: bool) -> Iterator[DataFrame]:
+def usable_records(
+    parsed: DataFrame, columns: Sequence[str], rejects: str, strict: bool = False
+) -> Iterator[DataFrame]:
     """Write the lines with a problem to the ``rejects`` table and provide ``columns`` of the others.
 
     If ``strict``, such a line raises ``UnusableInputError`` instead, before anything is written.

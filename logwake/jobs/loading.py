@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from logwake.functions.times import utc_day
+from logwake.functions.times import MINUTE, plus_seconds, utc_day
 from logwake.jobs.intake import usable_records
 from logwake.operators.caching import cached
 from logwake.operators.parsing import accepted, parse_records, parse_timed_records, rejected
@@ -14,8 +14,9 @@ from logwake.operators.repairs import repaired
 from logwake.operators.traffic import USER_STATISTICS, minute_views, user_byte_stats
 from logwake.options import OptionError, beside, require_locations
 from logwake.schemas import MESSAGE, RECORD, RECORD_FIELDS
-from logwake.sources.folders import exists, materialised
+from logwake.sources.folders import exists, materialised, partition_values
 from logwake.sources.keyed_table import KeyedTable
+from logwake.sources.replay import as_messages
 from logwake.sources.tables import (
     append_to_days,
     days_of,
@@ -27,6 +28,7 @@ from logwake.sources.tables import (
     with_log_day,
 )
 from logwake.sources.text_files import read_lines, stream_lines
+from logwake.sources.topics import close_topic
 from logwake.streaming.dead_letters import read_dead_letters
 from logwake.streaming.runner import StreamRunner, await_all
 
@@ -69,7 +71,7 @@ def merge_logs(spark: SparkSession, *, input_path: str, table: str, rejects: str
     rejects = rejects or beside(table, "rejects")
     require_locations(input_path=input_path, table=table, rejects=rejects)
     parsed = with_log_day(parse_records(read_lines(spark, input_path)))
-    with usable_records(parsed, [*RECORD_FIELDS, "day"], rejects, strict=False) as incoming:
+    with usable_records(parsed, [*RECORD_FIELDS, "day"], rejects) as incoming:
         stored = read_log_table(spark, table) if exists(spark, table) else incoming.limit(0)
         same_days = stored.where(F.col("day").isin(days_of(incoming)))
         # An aggregation instead of an anti-join: nulls are equal, and repeats collapse before the shuffle.
@@ -101,7 +103,7 @@ def update_user_totals(
 
     def apply(lines: DataFrame, batch_id: int) -> None:
         parsed = parse_records(lines)
-        with usable_records(parsed, ["user_id", "num_bytes"], f"{rejects}/batch={batch_id}", strict=False) as records:
+        with usable_records(parsed, ["user_id", "num_bytes"], f"{rejects}/batch={batch_id}") as records:
             fresh = user_byte_stats(records)
             totals.upsert(_added_to(totals.before(batch_id + 1, like=fresh), fresh), batch_id + 1)
 
@@ -114,18 +116,21 @@ def read_minutes(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema("minute timestamp, pageviews bigint, origin string, day date").parquet(table)
 
 
-def store_minutes(views: DataFrame, origin: str, table: str) -> None:
-    """Replace the days of a minute table that these page views fall on, marking them with their origin."""
-    rows = views.select("minute", "pageviews", F.lit(origin).alias("origin"), utc_day("minute").alias("day"))
-    replace_days(rows, table)
-
-
 def backfill_minutes(
-    spark: SparkSession, *, input_path: str, table: str, first_day: date, last_day: date, rejects: str | None = None
+    spark: SparkSession,
+    *,
+    input_path: str,
+    table: str,
+    first_day: date,
+    last_day: date,
+    live_table: str | None = None,
+    rejects: str | None = None,
 ) -> None:
     """Replace a range of UTC days in a minute table by complete counts from the log files.
 
-    Both days are included. Minutes of those days without a line disappear; other days are not rewritten.
+    Both days are included. Minutes of those days without a line disappear; other days are not rewritten. Each
+    row's ``origin`` is 'files' or 'stream': a table that does not exist yet is first filled from ``live_table``,
+    the one-minute counts of ``streaming.traffic.live_traffic``.
     """
     rejects = rejects or beside(table, "rejects")
     require_locations(input_path=input_path, table=table, rejects=rejects)
@@ -133,10 +138,14 @@ def backfill_minutes(
         raise OptionError(f"last_day ({last_day}) is before first_day ({first_day})")
     chosen = {str(first_day + timedelta(offset)) for offset in range((last_day - first_day).days + 1)}
 
+    if live_table and not partition_values(spark, table, "day"):
+        by_start = read_table(spark, live_table).withColumn("minute", plus_seconds("minute", -MINUTE))
+        _store_minutes(by_start, "stream", table)
+
     parsed = parse_timed_records(read_lines(spark, input_path)).withColumn("day", utc_day("event_ts"))
-    with usable_records(parsed, ["event_ts", "day"], rejects, strict=False) as records:
+    with usable_records(parsed, ["event_ts", "day"], rejects) as records:
         in_range = records.where(F.col("day").between(first_day, last_day))
-        store_minutes(minute_views(in_range), "files", table)
+        _store_minutes(minute_views(in_range), "files", table)
         empty_days(spark, table, chosen.difference(days_of(in_range)))
 
 
@@ -161,6 +170,18 @@ def recover_dead_letters(spark: SparkSession, *, dead_letters: str, table: str,
     recover_messages(read_dead_letters(spark, dead_letters), table, unrecovered)
 
 
+def republish(spark: SparkSession, *, table: str, topic: str) -> None:
+    """Copy a landing table into a new, closed topic folder, on which any streaming job can be run again."""
+    require_locations(table=table, topic=topic)
+    as_messages(read_table(spark, table)).write.parquet(topic)
+    close_topic(spark, topic)
+
+
+def _store_minutes(views: DataFrame, origin: str, table: str) -> None:
+    rows = views.select("minute", "pageviews", F.lit(origin).alias("origin"), utc_day("minute").alias("day"))
+    replace_days(rows, table)
+
+
 def _added_to(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The new rows of the users in ``fresh``."""
     count, total, largest, smallest = USER_STATISTICS

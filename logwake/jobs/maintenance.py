@@ -23,11 +23,12 @@ RETENTION_DAYS = 14
 _FOLDED_FILES = "day string, file string, http_response bigint, pageviews bigint, total_bytes bigint"
 
 
-def compact_logs(spark: SparkSession, *, table: str, source: str | None = None) -> DataFrame:
+def compact_logs(spark: SparkSession, *, table: str, source: str | None = None, since: date | None = None) -> DataFrame:
     """Rewrite the log table in few files per day, with one copy of each record.
 
-    With ``source``, the records come from that typed table instead of from ``table`` itself. A run that
-    fails leaves the previous table readable. Returns ``rows_before``, ``rows_after`` and ``total_bytes`` per day.
+    With ``source``, the records come from that typed table instead of from ``table`` itself. With ``since``,
+    only that day and later ones are rewritten. A run that fails leaves the previous table readable. Returns
+    ``rows_before``, ``rows_after`` and ``total_bytes`` per day.
     """
     if source is None:
         require_locations(table=table)
@@ -35,10 +36,12 @@ def compact_logs(spark: SparkSession, *, table: str, source: str | None = None)
     else:
         require_locations(table=table, source=source)
         records = with_log_day(read_table(spark, source).select(*RECORD_FIELDS))
+    chosen = F.col("day").try_cast("date") >= since if since else F.lit(True)
+    records = records.where(chosen)
 
     before = materialised(records.groupBy("day").agg(F.count("*").alias("rows_before")))
     replace_days(records.distinct(), table)
-    written = read_log_table(spark, table).groupBy("day")
+    written = read_log_table(spark, table).where(chosen).groupBy("day")
     return before.join(written.agg(F.count("*").alias("rows_after"), F.sum("num_bytes").alias("total_bytes")), "day")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions.requests import is_client_error
-from logwake.functions.times import HOUR, MINUTE, window_start
-from logwake.operators.records import with_event_time
+from logwake.functions.times import HOUR, MINUTE, utc_day, window_start
+from logwake.operators.records import timed, with_event_time
 from logwake.sources.folders import materialised
 
 # Keeps the weights modest when there are few verdicts, some of which are wrong.
@@ -39,6 +39,20 @@ def bot_scores(records: DataFrame, verdicts: DataFrame, train_before: datetime)
     return model.transform(users).select("user_id", "is_bot", "split", vector_to_array("probability")[1].alias("score"))
 
 
+def views_by_kind(records: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per day: the page views of people and of bots, a bot being a user whose score exceeds the threshold."""
+    per_user = timed(records).groupBy("user_id", utc_day("event_ts").alias("day")).count()
+    is_bot, views = F.col("score") > threshold, F.col("count")
+    return (
+        per_user.join(scores, "user_id")
+        .groupBy("day")
+        .agg(
+            F.sum(F.when(is_bot, 0).otherwise(views)).alias("human_views"),
+            F.sum(F.when(is_bot, views).otherwise(0)).alias("bot_views"),
+        )
+    )
+
+
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     """Each user's newest decided verdict, ties going to the highest id."""
     latest = F.max(F.struct("reviewed_at", "review_id", "is_bot")).alias("latest")

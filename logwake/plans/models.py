@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logwake.models.anomalies import unusual_days
-from logwake.models.bots import bot_scores
+from logwake.models.bots import bot_scores, views_by_kind
 from logwake.models.forecast import forecast_next_week
 from logwake.models.segments import user_segments
 from logwake.sources.dataset import bot_reviews, request_logs
@@ -28,6 +28,11 @@ def classify_bots(
     return bot_scores(request_logs(spark, data_dir), bot_reviews(spark, data_dir), train_before)
 
 
+def human_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's page views, split into those of people and those of likely bots."""
+    return views_by_kind(request_logs(spark, data_dir), classify_bots(spark, data_dir))
+
+
 def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred user-days that depart most from normal behaviour."""
     return unusual_days(request_logs(spark, data_dir))

@@ -28,6 +28,21 @@ def allowed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lateness_profile(log_messages(spark, data_dir))
 
 
+def grace_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each choice of grace period would count on time."""
+    return delivery.grace_profile(log_messages(spark, data_dir))
+
+
+def repeated_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much redeliveries and retries inflate the live counts, per day."""
+    return delivery.repeated_deliveries(log_messages(spark, data_dir))
+
+
+def file_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes until a day's records have all landed in files."""
+    return delivery.file_delays(log_lines(spark, data_dir))
+
+
 def delivery_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the delay from request to publication, per hour."""
     return delivery.delivery_lag(log_messages(spark, data_dir))
@@ -93,6 +108,11 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.sessions(request_logs(spark, data_dir))
 
 
+def entry_page_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages on which visits begin, and how often they also end there."""
+    return audience.entry_pages(user_sessions(spark, data_dir))
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, 7-day and 28-day active users and first-time users."""
     return audience.active_users(request_logs(spark, data_dir))
@@ -108,6 +128,11 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.transitions(request_logs(spark, data_dir))
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages from which visitors go on to a path that is not found."""
+    return navigation.dead_ends(request_logs(spark, data_dir))
+
+
 def path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many users get from the catalogue through to a completed checkout."""
     return navigation.funnel(request_logs(spark, data_dir))

@@ -1,5 +1,6 @@
 """Plans that load into, tidy up or export from stored tables. They work on copies of the data folder's."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,11 @@ from logwake.plans.staging import log_files, log_table
 from logwake.sources.dataset import history_path, log_lines, log_messages
 from logwake.sources.folders import new_folder, scratch_folder
 from logwake.sources.replay import land_log_files
-from logwake.sources.tables import read_table
+from logwake.sources.tables import read_table, replace_table
 from logwake.sources.text_files import write_archive
 
+log = logging.getLogger(__name__)
+
 EXPORT_SECRET_SETTING = "spark.logwake.export.secret"
 
 # Public, so pseudonyms made with it protect nobody. It only makes trial runs repeatable.
@@ -54,11 +57,14 @@ def backfill_minute_traffic(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 2), last_day: date = date(2025, 3, 5)
 ) -> DataFrame:
     """Store the stream's on-time counts, replace some days by counts from the log files, and return the table."""
-    table = f"{new_folder(spark, 'backfill_minutes')}/table"
+    out = new_folder(spark, "backfill_minutes")
+    live_table, table = f"{out}/live", f"{out}/table"
     on_time = accepted(validate_messages(log_messages(spark, data_dir))).where(is_on_time("message_ts"))
-    loading.store_minutes(labelled(count_per_window(on_time, "message_ts"), "window_start"), "stream", table)
+    replace_table(labelled(count_per_window(on_time, "message_ts"), "window_end"), live_table)
     with log_files(spark, data_dir) as files:
-        loading.backfill_minutes(spark, input_path=files, table=table, first_day=first_day, last_day=last_day)
+        loading.backfill_minutes(
+            spark, input_path=files, table=table, first_day=first_day, last_day=last_day, live_table=live_table
+        )
     return loading.read_minutes(spark, table).drop("day")
 
 
@@ -87,6 +93,8 @@ def export_without_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history for analysts and return the export. Set ``spark.logwake.export.secret`` for a real one."""
     table = f"{new_folder(spark, 'export_for_analysts')}/table"
     secret = spark.conf.get(EXPORT_SECRET_SETTING, TRIAL_SECRET)
+    if secret == TRIAL_SECRET:
+        log.warning("%s is not set, so anyone can undo this export's pseudonyms", EXPORT_SECRET_SETTING)
     privacy.export_for_analysts(spark, source=history_path(data_dir), table=table, secret=secret)
     return read_table(spark, table)
 

@@ -63,6 +63,21 @@ def sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
     )
 
 
+def entry_pages(visits: DataFrame) -> DataFrame:
+    """Per first path of the ``sessions``: how many visits began there, how many went no further, and their depth."""
+    bounces = F.count_if(F.col("pageviews") == 1)
+    return (
+        visits.where(F.isnotnull("entry_path"))
+        .groupBy("entry_path")
+        .agg(
+            F.count("*").alias("visits"),
+            bounces.alias("bounces"),
+            (bounces / F.count("*")).alias("bounce_rate"),
+            F.avg("pageviews").alias("pageviews_per_visit"),
+        )
+    )
+
+
 def active_users(records: DataFrame) -> DataFrame:
     """Per day with traffic: the exact distinct users of the last 1, 7 and 28 days, and the first-time users.
 

@@ -1,14 +1,17 @@
-"""How messages reach the topic: evidence for choosing the streaming jobs' options."""
+"""How messages and files arrive: evidence for choosing the jobs' options."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwake.functions.requests import record_digest
 from logwake.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, micros_between, utc_day, window_start
 from logwake.operators.joins import with_share
-from logwake.operators.parsing import accepted, parse_messages, parse_timed_records, validate_messages
+from logwake.operators.parsing import accepted, parse_messages, parse_records, parse_timed_records, validate_messages
 from logwake.operators.ranking import exact_percentiles
 from logwake.operators.records import timed
-from logwake.operators.traffic import deadline
+from logwake.operators.traffic import deadline, is_on_time
 
 
 def lateness_profile(messages: DataFrame, max_days: int = 7) -> DataFrame:
@@ -45,6 +48,70 @@ def lateness_profile(messages: DataFrame, max_days: int = 7) -> DataFrame:
     return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def grace_profile(messages: DataFrame, choices: Sequence[int] = (0, 1, 2, 5, 10, 30, 60, 300)) -> DataFrame:
+    """For each grace period, in seconds: how many messages would be on time, and how many windows complete.
+
+    A longer grace makes the first figure of a window truer, and delays it by as much.
+    """
+    windows = (
+        accepted(validate_messages(messages))
+        .groupBy(window_start("message_ts", MINUTE))
+        .agg(
+            F.count("*").alias("messages"),
+            F.array(*(F.count_if(is_on_time("message_ts", MINUTE, grace)) for grace in choices)).alias("on_time"),
+        )
+    )
+    per_choice = F.explode(F.map_from_arrays(F.lit(list(choices)), "on_time")).alias("grace_seconds", "on_time")
+    late = F.col("messages") - F.col("on_time")
+    return (
+        windows.select("messages", per_choice)
+        .groupBy("grace_seconds")
+        .agg(
+            F.sum("on_time").alias("on_time"),
+            F.sum(late).alias("late"),
+            F.count_if(late == 0).alias("complete_windows"),
+            F.count_if(late > 0).alias("short_windows"),
+        )
+    )
+
+
+def repeated_deliveries(messages: DataFrame) -> DataFrame:
+    """Per day on which they were first published: the distinct requests, and by how much repeats inflate them.
+
+    The broker's ``redeliveries`` keep their message id; a sender's ``retries`` bring the record under a new one.
+    """
+    requests = (
+        accepted(parse_records(messages))
+        .groupBy(record_digest())
+        .agg(
+            utc_day(F.min("publish_time")).alias("day"),
+            F.count("*").alias("deliveries"),
+            F.count_distinct("message_id").alias("ids"),
+        )
+    )
+    return requests.groupBy("day").agg(
+        F.count("*").alias("requests"),
+        F.sum(F.col("ids") - 1).alias("retries"),
+        F.sum(F.col("deliveries") - F.col("ids")).alias("redeliveries"),
+        F.avg(F.col("deliveries") - 1).alias("overcount"),
+    )
+
+
+def file_delays(lines: DataFrame) -> DataFrame:
+    """Per event day: the share of its records that had landed in files 0, 1, 2, ... days later.
+
+    It shows how long to wait before a day's batch figures can be called final, or a backfill is worth running.
+    """
+    landed = (
+        accepted(parse_timed_records(lines))
+        .withColumn("day", utc_day("event_ts"))
+        .groupBy("day", F.date_diff(utc_day("file_time"), "day").alias("days_later"))
+        .agg(F.count("*").alias("records"))
+    )
+    day = Window.partitionBy("day")
+    return landed.withColumn("complete", F.sum("records").over(day.orderBy("days_later")) / F.sum("records").over(day))
+
+
 def delivery_lag(messages: DataFrame) -> DataFrame:
     """Per hour of publish time: exact percentiles of the microseconds from request to publication.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.times import plus_seconds, utc_day
@@ -26,10 +26,8 @@ def arrivals(records: DataFrame) -> DataFrame:
     visit, so every path occurs as a ``to_path``. The result is computed now and stored.
     """
     views = timed(page_requests(records)).groupBy("user_id", "event_ts", "path").agg(F.count("*").alias("copies"))
-    same_visit = F.col("event_ts") <= plus_seconds("previous.event_ts", SESSION_GAP_SECONDS)
-    came_from = F.when(same_visit, F.col("previous.path"))
     # Of equal requests the first follows the previous request, and each of the others one of its own kind.
-    first_and_repeats = F.stack(F.lit(2), came_from, F.lit(1).cast("bigint"), F.col("path"), F.col("copies") - 1)
+    first_and_repeats = F.stack(F.lit(2), _came_from(), F.lit(1).cast("bigint"), F.col("path"), F.col("copies") - 1)
     return materialised(
         with_previous(with_slice(views, "event_ts", time_cuts(records)), "user_id", ["event_ts", "path"])
         .select(F.col("path").alias("to_path"), first_and_repeats.alias("from_path", "transitions"))
@@ -59,6 +57,18 @@ def click_depth(records: DataFrame, home: str = HOME_PATH) -> DataFrame:
     return paths.join(depths, "node", "left").withColumnRenamed("node", "path")
 
 
+def dead_ends(records: DataFrame) -> DataFrame:
+    """The moves to another path that ended in "not found", which point at the pages that hold broken links."""
+    views = timed(page_requests(records)).select("user_id", "event_ts", "path", "http_response").distinct()
+    order = ["event_ts", "path", "http_response"]
+    return (
+        with_previous(with_slice(views, "event_ts", time_cuts(records)), "user_id", order)
+        .where((F.col("http_response") == 404) & (_came_from() != F.col("path")))
+        .groupBy(_came_from().alias("from_path"), F.col("path").alias("missing_path"))
+        .agg(F.count("*").alias("failures"), F.count_distinct("user_id").alias("users"))
+    )
+
+
 def funnel(records: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
     """Per day and step: the users who that day passed through all steps up to it, strictly in order of time.
 
@@ -83,6 +93,12 @@ def funnel(records: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFr
     )
 
 
+def _came_from() -> Column:
+    """The path of the ``previous`` request, if that belongs to the same visit."""
+    same_visit = F.col("event_ts") <= plus_seconds("previous.event_ts", SESSION_GAP_SECONDS)
+    return F.when(same_visit, F.col("previous.path"))
+
+
 def _progress_tables(visits: DataFrame, steps: int) -> DataFrame:
     """The ``progress`` of each user, day and slice, from requests whose ``matches`` tell which steps they are."""
     # Column ``at_k_s`` is the earliest time of step s (from 0) for someone who entered with k steps done.

@@ -48,13 +48,12 @@ def shared_root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise OptionError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="logwake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise OptionError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="logwake-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwake.functions.times import ISO_JSON_OPTIONS
 from logwake.options import require_at_least
 from logwake.sources.folders import exists, make_folder, move, scratch_folder
 from logwake.sources.text_files import write_named_lines
@@ -28,6 +29,13 @@ def land_messages(messages: DataFrame, topic: str, instalments: int = INSTALMENT
         yield instalment
 
 
+def as_messages(landed: DataFrame) -> DataFrame:
+    """The rows of a table that ``streaming.ingest.land_topic`` wrote, as messages with the same message times."""
+    iso_text = F.btrim(F.to_json(F.array("message_ts"), ISO_JSON_OPTIONS), F.lit('["]'))
+    attribute = F.when(F.isnotnull("message_ts"), iso_text).alias("timestamp_attr")
+    return landed.select("message_id", "publish_time", attribute, "value")
+
+
 def land_log_files(lines: DataFrame, inbox: str, instalments: int = INSTALMENTS) -> Iterator[int]:
     """Land lines in a folder as text files by file time, pausing after each instalment."""
     return _land(lines, "file_time", write_named_lines, inbox, instalments)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from logwake.functions.times import ISO_JSON_OPTIONS
 from logwake.operators.parsing import rejected
 from logwake.schemas import MESSAGE
 from logwake.streaming.runner import StreamRunner
@@ -19,12 +20,10 @@ FILES_PER_FLUSH = 10
 
 DEAD_LETTER = StructType([*MESSAGE, StructField("problem", StringType())])
 
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def flush_dead_letters(checked: DataFrame, location: str, runner: StreamRunner) -> StreamingQuery:
     """Write the messages with a problem to ``<location>/deadletter``, each once."""
-    lines = rejected(checked).select(F.to_json(F.struct(*DEAD_LETTER.names), _JSON_OPTIONS).alias("value"))
+    lines = rejected(checked).select(F.to_json(F.struct(*DEAD_LETTER.names), ISO_JSON_OPTIONS).alias("value"))
     # A shuffle of the few rejects; ``coalesce`` would squeeze the validation itself into ten tasks.
     sharded = lines.repartition(FILES_PER_FLUSH)
     prompt = replace(runner, trigger_seconds=FLUSH_SECONDS)
@@ -33,4 +32,4 @@ def flush_dead_letters(checked: DataFrame, location: str, runner: StreamRunner)
 
 def read_dead_letters(spark: SparkSession, location: str) -> DataFrame:
     """The messages in ``<location>/deadletter`` exactly as they arrived, each with its ``problem``."""
-    return spark.read.schema(DEAD_LETTER).options(**_JSON_OPTIONS).json(f"{location}/deadletter")
+    return spark.read.schema(DEAD_LETTER).options(**ISO_JSON_OPTIONS).json(f"{location}/deadletter")

@@ -6,11 +6,11 @@ time, and forgets a window once no such message can come. The ``*_table`` functi
 
 import logging
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwake.functions.requests import is_server_error
+from logwake.functions.requests import is_server_error, record_digest
 from logwake.functions.sketches import distinct_sketch
 from logwake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, micros_between, plus_seconds, window_start
 from logwake.operators.caching import cached
@@ -18,7 +18,7 @@ from logwake.operators.parsing import accepted, parse_timed_records, validate_me
 from logwake.operators.ranking import top_per_group
 from logwake.operators.records import page_requests
 from logwake.options import require_at_least, require_locations
-from logwake.schemas import AUDIT, RECORD_FIELDS
+from logwake.schemas import AUDIT
 from logwake.sources.keyed_table import KeyedTable
 from logwake.streaming.runner import StreamRunner
 from logwake.streaming.state import HORIZON_SECONDS, closing_at, sightings, timely_records, within_horizon
@@ -50,7 +50,7 @@ def distinct_traffic(
 
     records = accepted(parse_timed_records(runner.messages(spark, source)))
     requests = within_horizon(records, "event_ts", horizon_seconds).select(
-        "publish_time", window_start("event_ts", MINUTE).alias("minute"), _record_digest().alias("request")
+        "publish_time", window_start("event_ts", MINUTE).alias("minute"), record_digest().alias("request")
     )
     remembered = closing_at(requests, plus_seconds("minute", MINUTE + horizon_seconds))
     return [runner.on_change("requests", sightings(remembered), add_new_requests)]
@@ -201,9 +201,3 @@ def processing_lag(
 def _by_hour(records: DataFrame, horizon_seconds: int, *keys: str) -> GroupedData:
     hourly = records.withColumn("hour", window_start("message_ts", HOUR))
     return closing_at(hourly, plus_seconds("hour", HOUR + horizon_seconds)).groupBy("hour", *keys, "closes_at")
-
-
-def _record_digest() -> Column:
-    # Adding zero turns -0.0 into 0.0, which is the same number but different text.
-    fields = [(F.col(name) + 0.0).alias(name) if name in ("lat", "lng") else name for name in RECORD_FIELDS]
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))

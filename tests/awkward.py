@@ -18,7 +18,7 @@ NO_POSITIONS = [(None, None), (None, 3.0), (0.0, 0.0), (90.5, 0.0), (1.0, -180.5
 PATHS = ["/", "/?x=1", "/catalog/", "/catalog/a", "/cart", "/Cart", "/checkout", "/checkout/done", "/é", "/\U0001f600"]
 REQUESTS = [f"GET {path} HTTP/1.1" for path in PATHS] * 2 + ["", "GET /", "GET  /cart HTTP/1.1", "GET * HTTP/1.1"]
 AGENTS = ["Name/1.0 (x)", " NAME /2", "Ünï/1", "", " - ", "/1", 'say "{hi}": 1', "tab\tand\\slash"]
-STATUSES = [200] * 4 + [500] * 3 + [199, 299, 399, 400, 499, 599, 600, 0]
+STATUSES = [200] * 4 + [500] * 3 + [199, 299, 399, 400, 404, 404, 499, 599, 600, 0]
 SIZES = [-1, 0, 150, 151, 400, 401, 2_500_000, 5_000_000, 1, 5_000_000_000]
 BAD_TIMES = ["", "-", "2025-02-30T00:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01 00:00:00", "2025-03-01T00:00Z"]
 OFFSETS = [-3600, -1800, -900, -300, -60, -30, 0, 30, 60, 300, 900, 1800, 3600, 5400]

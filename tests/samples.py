@@ -89,7 +89,7 @@ class LiveJob:
     def __init__(self, spark, folder: Path, job, **options):
         self.spark, self.job = spark, job
         self.topic = folder / "topic"
-        self.topic.mkdir()
+        self.topic.mkdir(parents=True)
         self.options = {"source": str(self.topic), "table": str(folder / "table")} | options
         self.table = self.options["table"]
         self.runner = StreamRunner(str(folder / "checkpoint"), available_now=True, state_partitions=2)

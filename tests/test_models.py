@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logwake.functions.times import DAY, HOUR
 from logwake.models.anomalies import unusual_days
-from logwake.models.bots import bot_scores
+from logwake.models.bots import bot_scores, views_by_kind
 from logwake.models.forecast import forecast_next_week
 from logwake.models.segments import user_segments
 from logwake.plans import models, reports
@@ -95,6 +95,12 @@ def test_without_verdicts_of_both_kinds_all_scores_are_undecided(spark):
     assert rows_of(scores) == [("", None, "unlabelled", 0.5), ("u1", True, "train", 0.5)]
 
 
+def test_views_are_split_by_score(spark):
+    records = frame(spark, [record(0), record(1), record(2, user_id=""), record(DAY), record(timestamp="bad")])
+    scores = spark.sql("SELECT * FROM VALUES ('u1', 0.9), ('', 0.5) AS scores(user_id, score)")
+    assert rows_of(views_by_kind(records, scores)) == [(date(2025, 3, 1), 1, 2), (date(2025, 3, 2), 0, 1)]
+
+
 def test_planted_oddities_are_the_most_unusual_days(spark):
     ordinary = [
         record(user_id=str(user), num_bytes=500 + 37 * user % 900) for user in range(300) for _ in range(2 + user % 7)

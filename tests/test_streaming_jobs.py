@@ -7,12 +7,14 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from logwake.functions.times import DAY, HOUR
 from logwake.options import OptionError
 from logwake.sources.tables import read_table
 from logwake.streaming import ingest, late_traffic, monitors, quotas, recovery, traffic, users
 from logwake.streaming.dead_letters import read_dead_letters
+from logwake.streaming.progress import ProgressLog
 from logwake.streaming.runner import StreamRunner, await_all
 from tests.comparing import in_order, rows_of
 from tests.samples import LiveJob, at, frame, line, message, record
@@ -57,6 +59,18 @@ def test_a_running_job_picks_up_messages_by_itself(spark, tmp_path):
     assert rows_of(read_table(spark, job.table)) == [(1, at(0))]
 
 
+@pytest.mark.parametrize(("disorder_seconds", "counted"), [(1, 1), (200, 2)])
+def test_disorder_is_tolerated_up_to_the_setting_and_else_reported(spark, tmp_path, caplog, disorder_seconds, counted):
+    job = LiveJob(spark, tmp_path, traffic.live_traffic_sql, strict=True, with_minute=True)
+    job.runner = replace(job.runner, disorder_seconds=disorder_seconds)
+    job.deliver(message(0), message(200))
+    job.deliver(message(1), message(1000))
+    for progress in job.queries[0].recentProgress:
+        ProgressLog().onQueryProgress(QueryProgressEvent(progress))
+    assert (counted, at(0)) in rows_of(read_table(spark, job.table))
+    assert ("raise disorder_seconds" in caplog.text) == (counted == 1)
+
+
 def test_a_strict_job_fails_on_a_bad_message(spark, tmp_path):
     job = LiveJob(spark, tmp_path, traffic.live_traffic, audit_table=str(tmp_path / "audit"), strict=True)
     with pytest.raises(StreamingQueryException, match="no_message_time"):

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from logwake.functions.times import DAY
 from logwake.jobs import batch, loading, maintenance, privacy
-from logwake.operators.records import timed
-from logwake.operators.traffic import minute_views
 from logwake.options import OptionError
 from logwake.plans import upkeep
 from logwake.sources.tables import append_to_days, read_log_table, read_table, replace_days, with_log_day
 from logwake.sources.text_files import read_archive
-from logwake.streaming.ingest import parse_topic
+from logwake.streaming.ingest import land_topic, parse_topic
+from logwake.streaming.traffic import live_traffic
 from tests.comparing import query, rows_of
 from tests.samples import LiveJob, at, frame, line, message, record, write_log_file
 
@@ -85,13 +84,14 @@ def test_user_totals_take_each_file_once_and_the_history_only_at_first(spark, tm
 
 
 def test_backfill_replaces_only_the_chosen_days(spark, tmp_path, table):
-    streamed = frame(spark, [record(day * DAY) for day in range(4)])
-    loading.store_minutes(minute_views(timed(streamed)), "stream", table)
-    untouched = data_files(table, "2025-03-01")
+    live = LiveJob(spark, tmp_path, live_traffic, table=str(tmp_path / "live"), audit_table=str(tmp_path / "audit"))
+    live.publish(*(message(day * DAY) for day in range(4)))
+    live.close()
     files = write_log_file(tmp_path / "in" / "a.json", [line(0), line(DAY + 60), line(DAY + 61)])
-    for _ in range(2):
-        days = {"first_day": date(2025, 3, 2), "last_day": date(2025, 3, 3)}
-        loading.backfill_minutes(spark, input_path=files, table=table, **days)
+    options = {"first_day": date(2025, 3, 2), "last_day": date(2025, 3, 3), "live_table": live.table}
+    loading.backfill_minutes(spark, input_path=files, table=table, **options)
+    untouched = data_files(table, "2025-03-01")
+    loading.backfill_minutes(spark, input_path=files, table=table, **options)
     assert rows_of(loading.read_minutes(spark, table).drop("day")) == [
         (at(0), 1, "stream"),
         (at(DAY + 60), 2, "files"),
@@ -117,6 +117,22 @@ def test_dead_letters_are_recovered_once(spark, tmp_path):
     assert rows_of(read_table(spark, f"{recovered}_unrecovered")) == [tuple(cut_off.values())]
 
 
+def test_a_republished_landing_table_lands_the_same_again(spark, tmp_path):
+    first = LiveJob(spark, tmp_path, land_topic)
+    attributes = [None, "pending", "5", "2025-11-02T01:30:00.000001-03:30"]
+    first.deliver(*(message(0, value="a\nb") | {"timestamp_attr": attribute} for attribute in attributes))
+    loading.republish(spark, table=first.table, topic=str(tmp_path / "republished"))
+    again = LiveJob(spark, tmp_path / "again", land_topic, source=str(tmp_path / "republished"))
+    again.run()
+    assert rows_of(read_table(spark, again.table)) == rows_of(read_table(spark, first.table))
+
+
+def test_compacting_recent_days_leaves_the_others_alone(spark, table):
+    store(spark, table, [record(0), record(DAY)] * 2)
+    assert rows_of(maintenance.compact_logs(spark, table=table, since=date(2025, 3, 2))) == [("2025-03-02", 2, 1, 200)]
+    assert read_log_table(spark, table).count() == 3
+
+
 def test_compacting_in_place_leaves_one_file_and_one_copy(spark, table):
     for _ in range(3):
         store(spark, table, [record(lat=None), record(timestamp="bad", num_bytes=-1)])
