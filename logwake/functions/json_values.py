@@ -15,11 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHITE_SPACE = " \t\r\n"
+
+# The repetitions are possessive, so Java neither backtracks nor recurses on long values.
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _IN_DOUBLE_QUOTES = r'(?:[^"\\]++|\\.)*+'
 _IN_SINGLE_QUOTES = r"(?:[^'\\]++|\\.)*+"
 _QUOTE = "[\"']"
-_STRING = f""""{_IN_DOUBLE_QUOTES}"|'{_IN_SINGLE_QUOTES}'"""
+_STRING = f"""(?:"{_IN_DOUBLE_QUOTES}"|'{_IN_SINGLE_QUOTES}')"""
 _STRING_AFTER_QUOTE = f"""(?<="){_IN_DOUBLE_QUOTES}"|(?<='){_IN_SINGLE_QUOTES}'"""
 
 _STRING_MARK = "s"
@@ -109,7 +111,10 @@ def decoded_string(text: Column) -> Column:
 
 
 def _mark(text: Column) -> Column:
-    """Put a mark inside each string member and quotes on each number member. Malformed text stays so."""
+    """Mark strings and quote numbers: ``{"a":"x","b":1.50}`` becomes ``{"a":"sx","b":"1.50"}``.
+
+    Names are left alone, and malformed text stays malformed.
+    """
     strings = f"{_up_to_member(_QUOTE)}({_QUOTE})({_STRING_AFTER_QUOTE})"
     numbers = f"{_up_to_member(_NUMBER)}({_NUMBER})"
     return F.regexp_replace(F.regexp_replace(text, strings, f"$1$2{_STRING_MARK}$3"), numbers, '$1"$2"')

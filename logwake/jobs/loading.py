@@ -14,7 +14,7 @@ from logwake.operators.repairs import repaired
 from logwake.operators.traffic import USER_STATISTICS, minute_views, user_byte_stats
 from logwake.options import OptionError, beside, require_locations
 from logwake.schemas import MESSAGE, RECORD, RECORD_FIELDS
-from logwake.sources.folders import exists, materialised, partition_values
+from logwake.sources.folders import make_folder, materialised, partition_values
 from logwake.sources.keyed_table import KeyedTable
 from logwake.sources.replay import as_messages
 from logwake.sources.tables import (
@@ -22,6 +22,7 @@ from logwake.sources.tables import (
     days_of,
     empty_days,
     read_log_table,
+    read_so_far,
     read_table,
     replace_days,
     replace_table,
@@ -72,8 +73,7 @@ def merge_logs(spark: SparkSession, *, input_path: str, table: str, rejects: str
     require_locations(input_path=input_path, table=table, rejects=rejects)
     parsed = with_log_day(parse_records(read_lines(spark, input_path)))
     with usable_records(parsed, [*RECORD_FIELDS, "day"], rejects) as incoming:
-        stored = read_log_table(spark, table) if exists(spark, table) else incoming.limit(0)
-        same_days = stored.where(F.col("day").isin(days_of(incoming)))
+        same_days = read_log_table(spark, make_folder(spark, table)).where(F.col("day").isin(days_of(incoming)))
         # An aggregation instead of an anti-join: nulls are equal, and repeats collapse before the shuffle.
         both = incoming.withColumn("stored", F.lit(False)).unionByName(same_days.withColumn("stored", F.lit(True)))
         found = both.groupBy(*incoming.columns).agg(F.max("stored").alias("stored"))
@@ -158,9 +158,8 @@ def recover_messages(messages: DataFrame, table: str, unrecovered: str) -> None:
     with cached(repaired(messages)) as attempts:
         replace_table(rejected(attempts).select(*MESSAGE.names), unrecovered)
         recovered = accepted(attempts).select("message_id", "repair", *RECORD_FIELDS)
-        if exists(spark, table):
-            recovered = recovered.join(spark.read.schema(recovered.schema).parquet(table), "message_id", "left_anti")
-        recovered.hint("rebalance").write.mode("append").parquet(table)
+        earlier = read_so_far(spark, table, "message_id bigint")
+        recovered.join(earlier, "message_id", "left_anti").hint("rebalance").write.mode("append").parquet(table)
 
 
 def recover_dead_letters(spark: SparkSession, *, dead_letters: str, table: str, unrecovered: str | None = None) -> None:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from logwake.options import beside, require_at_least, require_locations
 from logwake.schemas import RECORD_FIELDS
-from logwake.sources.folders import make_folder, materialised
+from logwake.sources.folders import materialised
 from logwake.sources.tables import (
     days_of,
     empty_days,
     read_log_table,
+    read_so_far,
     read_table,
     replace_days,
     replace_table,
@@ -60,18 +61,16 @@ def expire_logs(
     require_locations(table=table, summary_table=summary_table, folded_files=folded_files)
     require_at_least(0, retention_days=retention_days)
 
-    def folded() -> DataFrame:
-        return spark.read.schema(_FOLDED_FILES).parquet(make_folder(spark, folded_files))
-
     records = read_log_table(spark, table)
     expired = records.where(F.col("day").try_cast("date") < as_of - timedelta(retention_days))
     per_file = expired.groupBy("day", F.col("_metadata.file_name").alias("file"), "http_response").agg(
         F.count("*").alias("pageviews"), F.sum("num_bytes").alias("total_bytes")
     )
     # All totals of one data file go into one output file, so they are recorded together or not at all.
-    unrecorded = per_file.join(folded(), ["day", "file"], "left_anti").repartition("day", "file")
-    unrecorded.write.mode("append").parquet(folded_files)
+    unrecorded = per_file.join(read_so_far(spark, folded_files, _FOLDED_FILES), ["day", "file"], "left_anti")
+    unrecorded.repartition("day", "file").write.mode("append").parquet(folded_files)
 
-    summary = folded().groupBy(F.col("day").cast("date").alias("day"), "http_response")
+    folded = read_so_far(spark, folded_files, _FOLDED_FILES)
+    summary = folded.groupBy(F.col("day").cast("date").alias("day"), "http_response")
     replace_table(summary.agg(*(F.sum(name).alias(name) for name in ("pageviews", "total_bytes"))), summary_table)
     empty_days(spark, table, days_of(expired))

@@ -10,8 +10,8 @@ from logwake.functions.pseudonyms import hmac_sha256
 from logwake.functions.requests import is_placeholder, request_path
 from logwake.operators.parsing import parse_records
 from logwake.options import OptionError, require_locations
-from logwake.sources.folders import make_folder, materialised
-from logwake.sources.tables import empty_days, read_log_table, read_table, replace_days, replace_table
+from logwake.sources.folders import materialised
+from logwake.sources.tables import empty_days, read_log_table, read_so_far, read_table, replace_days, replace_table
 from logwake.sources.text_files import read_archive, replace_archive_days
 
 
@@ -41,6 +41,7 @@ def sample_users(spark: SparkSession, *, source: str, table: str, fraction: floa
     require_locations(source=source, table=table)
     if not 0 <= fraction <= 1:
         raise OptionError(f"fraction must be between 0 and 1, got {fraction}")
+    # The top 53 bits of the hash make a double from 0 up to 1.
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "user_id"), 11) / 2**53
     replace_table(read_table(spark, source).where(lot < fraction), table)
 
@@ -56,14 +57,12 @@ def erase_closed_accounts(spark: SparkSession, *, table: str, archive: str, clos
     """
     require_locations(table=table, archive=archive, closed_accounts=closed_accounts)
 
-    def listed() -> DataFrame:
-        return spark.read.schema("user_id string").parquet(make_folder(spark, closed_accounts))
-
     in_table = materialised(_census(read_log_table(spark, table)))
     in_archive = materialised(_census(_archived_records(spark, archive)))
     closing = in_table.unionByName(in_archive).where("closes").select("user_id").distinct()
-    closing.join(listed(), "user_id", "left_anti").hint("rebalance").write.mode("append").parquet(closed_accounts)
-    closed = listed()
+    newly_closed = closing.join(read_so_far(spark, closed_accounts, "user_id string"), "user_id", "left_anti")
+    newly_closed.hint("rebalance").write.mode("append").parquet(closed_accounts)
+    closed = spark.read.parquet(closed_accounts)
 
     _erase(in_table, closed, table, read_log_table, replace_days, "parquet")
     _erase(in_archive, closed, archive, _archived_records, replace_archive_days, "text")

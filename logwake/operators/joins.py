@@ -11,9 +11,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits a hot key's rows over
     several tasks. It can only split a join whose sides both come straight from a shuffle, which a summary
-    that is already partitioned by the key would not; the rebalance sees to that.
+    that is already partitioned by the key would not. The extra shuffle goes by a hash of the key, so a task
+    that is run again sends every row to the same place.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def with_share(counts: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:

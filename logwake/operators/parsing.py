@@ -6,9 +6,11 @@ A value is *valid* if it is exactly one JSON object whose top-level fields fit `
 * a string field holds a string, or a number or boolean, which is kept as written;
 * a number field holds a finite JSON number, quoted or not; a bigint must be whole and fit 64 bits.
 
-Almost every line is written the same way, with the nine fields in order and nothing escaped. One regular
-expression proves such a *plain* line valid and a split takes it apart. Only the other lines pay for the
-general reader; both ways give the same record.
+A line is read in the cheapest of three ways that a regular expression proves safe. All give the same record.
+
+1. Almost every line is *plain*: the nine fields in order, nothing escaped. A split takes it apart.
+2. A *flat* line has the same simple values, but some are moved, added or missing. Spark's JSON reader does.
+3. Anything else goes through ``functions.json_values``, which is exact on any text and several times slower.
 """
 
 from functools import cache
@@ -37,7 +39,13 @@ _PLAIN_VALUES = {
     LongType(): r"-?(?:0|[1-9]\d{0,17})",
     DoubleType(): r"(?:null|-?(?:0|[1-9]\d{0,17})(?:\.\d+)?)",
 }
-_PLAIN_LINE = r"\A\{" + ", ?".join(f'"{f.name}": ?{_PLAIN_VALUES[f.dataType]}' for f in RECORD) + r"\}\z"
+_MEMBERS = [f'"{field.name}": ?{_PLAIN_VALUES[field.dataType]}' for field in RECORD]
+_PLAIN_LINE = r"\A\{" + ", ?".join(_MEMBERS) + r"\}\z"
+
+_OTHER_NAME = r'"(?!(?:{})")\w+"'.format("|".join(RECORD_FIELDS))
+_EXTRA_MEMBER = f"{_OTHER_NAME}: ?(?:{_PLAIN_VALUES[StringType()]}|{_PLAIN_VALUES[DoubleType()]})"
+_ANY_MEMBER = "|".join([*_MEMBERS, _EXTRA_MEMBER])
+_FLAT_LINE = rf"\A\{{(?:{_ANY_MEMBER})(?:, ?(?:{_ANY_MEMBER}))*+\}}\n?\z"
 
 
 def is_plain(text: Column) -> Column:
@@ -98,25 +106,32 @@ def _require(checked: DataFrame, column: str, problem: str) -> DataFrame:
     return checked.withColumn("problem", F.coalesce("problem", F.when(F.isnull(column), problem)))
 
 
+# The two large expressions are built once per process: it takes thousands of calls into the JVM.
 @cache
 def _general_reading(column: str) -> Column:
     """A struct of ``problem`` and ``record`` for a line that is not plain; null for one that is."""
-
-    def read(members: Column) -> Column:
-        record = F.struct(*(_typed(members[field.name], field) for field in RECORD))
-        return let(record, lambda typed: F.struct(problem(members, typed), typed.alias("record")))
-
-    def problem(members: Column, record: Column) -> Column:
-        return (
-            F.when(F.btrim(column, F.lit(" \t")) == "", BLANK)
-            .when(members.isNull(), BAD_SYNTAX)
-            .when(_filled(members, REQUIRED_FIELDS) < len(REQUIRED_FIELDS), MISSING_FIELD)
-            .when(_filled(record, RECORD_FIELDS) < _filled(members, RECORD_FIELDS), WRONG_TYPE)
-            .alias("problem")
-        )
-
     text = F.col(column)
-    return F.when(~is_plain(text), let(object_members(text, RECORD_FIELDS), read))
+    return (
+        F.when(is_plain(text), None)
+        .when(text.rlike(_FLAT_LINE), let(F.from_json(text, RECORD), lambda record: _outcome(record, record)))
+        .when(F.btrim(text, F.lit(" \t")) == "", F.struct(F.lit(BLANK).alias("problem"), F.lit(None).alias("record")))
+        .otherwise(let(object_members(text, RECORD_FIELDS), _converted))
+    )
+
+
+def _converted(members: Column) -> Column:
+    record = F.struct(*(_typed(members[field.name], field) for field in RECORD))
+    return let(record, lambda typed: _outcome(members, typed))
+
+
+def _outcome(members: Column, record: Column) -> Column:
+    """``problem`` and ``record``, from an object's members as they were found and as far as they fit."""
+    problem = (
+        F.when(members.isNull(), BAD_SYNTAX)
+        .when(_filled(members, REQUIRED_FIELDS) < len(REQUIRED_FIELDS), MISSING_FIELD)
+        .when(_filled(record, RECORD_FIELDS) < _filled(members, RECORD_FIELDS), WRONG_TYPE)
+    )
+    return F.struct(problem.alias("problem"), record.alias("record"))
 
 
 def _typed(marked: Column, field: StructField) -> Column:

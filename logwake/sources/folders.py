@@ -18,13 +18,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly inside a folder; none if it is missing."""
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder, without those that Spark ignores; none if it is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders in a folder. Raises ``OptionError`` if it holds anything else."""
+    names = list_folder(spark, folder)
+    if not all(name.startswith(f"{column}=") for name in names):
+        raise OptionError(f"{folder} is not kept in folders by {column}")
+    return [name.removeprefix(f"{column}=") for name in names]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

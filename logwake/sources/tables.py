@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logwake.functions.times import event_time, utc_day
+from logwake.options import OptionError
 from logwake.schemas import RECORD
-from logwake.sources.folders import partition_values
+from logwake.sources.folders import exists, make_folder, partition_values
 
 # The stored log table keeps its records in one folder per UTC day of event time.
 LOG_TABLE = StructType([*RECORD, StructField("day", StringType())])
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table) if in_catalog(table) else spark.read.parquet(table)
 
 
+def read_so_far(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that earlier runs have appended to a folder, which is created if this run is the first."""
+    return spark.read.schema(schema).parquet(make_folder(spark, folder))
+
+
 def replace_table(rows: DataFrame, table: str) -> None:
     """Create the table if it is missing, else replace its rows."""
     writer = rows.write.format("parquet").mode("overwrite")
@@ -42,7 +48,14 @@ def with_log_day(records: DataFrame) -> DataFrame:
 
 def read_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the stored log table, with their ``day``."""
-    return spark.read.schema(LOG_TABLE).parquet(folder)
+    return spark.read.schema(LOG_TABLE).option("basePath", folder).parquet(*day_folders(spark, folder))
+
+
+def day_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a table's days. A table that is not kept by day is refused, as jobs would miss its rows."""
+    if not exists(spark, folder):
+        raise OptionError(f"{folder} does not exist")
+    return [f"{folder}/day={day}" for day in partition_values(spark, folder, "day")]
 
 
 def replace_days(rows: DataFrame, folder: str) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.functions.times import utc_day
+from logwake.sources.tables import day_folders
 
 # A log file that was written by many tasks is a folder ``log_file=<URL-encoded name>.parts``.
 _PARTS_COLUMN = "log_file"
@@ -51,9 +52,9 @@ def replace_archive_days(lines: DataFrame, folder: str) -> None:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived lines, as ``value`` and ``day``."""
-    lines = spark.read.text(folder)
-    # An empty archive has no folders to take the column from.
-    return lines.withColumn("day", (F.col("day") if "day" in lines.columns else F.lit(None)).cast("string"))
+    days = day_folders(spark, folder)
+    lines = spark.read.option("basePath", folder).text(days)
+    return lines.withColumn("day", (F.col("day") if days else F.lit(None)).cast("string"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        # The tests run thousands of tiny jobs, so quick starts count for more than peak speed.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # An awkward zone, half an hour off and with summer time: no result may depend on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

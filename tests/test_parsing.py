@@ -142,7 +142,11 @@ def test_invalid_lines_give_their_problem(spark, problem):
 
 def test_randomly_damaged_lines_are_judged_as_python_judges_them(spark):
     draw = random.Random(1)
-    originals = [BASE, json.dumps(record(user_agent='a"\\b', edge={"ip": [1.5, None, True]}, num_bytes="20"))]
+    originals = [
+        BASE,
+        json.dumps(record(lat=None, ipe="x", lat1=1.5), sort_keys=True),
+        json.dumps(record(user_agent='a"\\b', edge={"ip": [1.5, None, True]}, num_bytes="20")),
+    ]
     lines = set()
     for _ in range(30_000):
         text = draw.choice(originals)

@@ -29,7 +29,8 @@ def executed(capsys):
 
 def test_filters_do_not_repeat_the_parse(spark, data_dir, executed):
     plan = executed(filtered_records(accepted(parse_timed_records(log_lines(spark, data_dir)))))
-    assert (plan.count("from_json("), plan.count("split("), plan.count("as timestamp)")) == (1, 1, 1)
+    readers = ["split(", "from_json(StructField(user_id", "from_json(StructField(items", "as timestamp)"]
+    assert [plan.count(reader) for reader in readers] == [1, 1, 1, 1]
     assert "Python" not in plan and "Exchange" not in plan
 
 

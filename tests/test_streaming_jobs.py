@@ -138,6 +138,22 @@ def test_dead_letters_come_back_exactly_from_at_most_ten_files(spark, tmp_path):
     assert read_table(spark, job.table).count() == 1
 
 
+def test_dead_letters_are_flushed_promptly_whatever_the_trigger(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, ingest.collect_dead_letters)
+    hourly = replace(job.runner, available_now=False, trigger_seconds=HOUR)
+    (query,) = job.job(spark, hourly, source=str(job.topic), dead_letters=str(tmp_path / "dead"))
+    try:
+        for flushes in (1, 2):
+            job.publish(message(0, value="junk"))
+            give_up = time.monotonic() + 60
+            while sum(progress.numInputRows for progress in query.recentProgress) < flushes:
+                assert time.monotonic() < give_up
+                time.sleep(0.2)
+    finally:
+        query.stop()
+    assert read_dead_letters(spark, str(tmp_path / "dead")).count() == 2
+
+
 def test_audit_rows_keep_their_processing_time(spark, tmp_path):
     job = LiveJob(spark, tmp_path, ingest.audit_topic)
     started = datetime.now(UTC) - timedelta(milliseconds=1)

@@ -67,6 +67,11 @@ def test_merging_inserts_only_what_is_missing(spark, tmp_path, table):
     assert read_log_table(spark, table).count() == 4
 
 
+def test_merging_creates_a_missing_table(spark, tmp_path, table):
+    loading.merge_logs(spark, input_path=write_log_file(tmp_path / "in" / "a.json", [line(), line()]), table=table)
+    assert rows_of(read_log_table(spark, table)) == [(*record().values(), "2025-03-01")]
+
+
 def test_user_totals_take_each_file_once_and_the_history_only_at_first(spark, tmp_path, table):
     history = str(tmp_path / "history")
     frame(spark, [record(user_id="idle"), record(user_id="old")]).write.parquet(history)
@@ -200,6 +205,14 @@ def test_erasure_fails_if_records_remain(spark, tmp_path, table, monkeypatch):
         privacy.erase_closed_accounts(spark, table=table, archive=archive, closed_accounts=str(tmp_path / "closed"))
 
 
+def test_erasure_refuses_an_archive_that_is_missing_or_not_kept_by_day(spark, tmp_path, table):
+    store(spark, table, [record(http_request="DELETE /account HTTP/1.1")])
+    for archive in (str(tmp_path / "missing"), write_log_file(tmp_path / "flat" / "a.json", [line()])):
+        with pytest.raises(OptionError):
+            privacy.erase_closed_accounts(spark, table=table, archive=archive, closed_accounts=f"{table}_closed")
+    assert read_log_table(spark, table).count() == 1
+
+
 def test_the_export_keeps_every_row_and_tells_users_apart(spark, data_dir):
     export = upkeep.export_without_pii(spark, data_dir)
     assert export.columns == ["user_key", "lat_cell", "lng_cell", "timestamp", "path", "http_response", "num_bytes"]
