@@ -16,6 +16,10 @@ from logwake.sources.folders import materialised, scratch_folder
 
 _STEPS_PER_PASS = 4
 
+# Scores up to this measured size are broadcast, which saves three of a step's four shuffles.
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_SCORE = 48
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of the component's nodes, for each node with an edge to another.
@@ -56,18 +60,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         scores = links.groupBy(F.col("src").alias("node")).agg(
             F.lit(1.0).alias("score"), F.sum("chance").alias("follows")
         )
+        row_bytes = F.octet_length(F.col("node").cast("string")) + _BYTES_PER_SCORE
+        size, size_in_bytes = nodes.agg(F.count("*"), F.sum(row_bytes)).first()
+        if size == 0:
+            return nodes.withColumn("score", F.lit(0.0))
+
         jump = 1 - damping
         while True:
             for _ in range(_STEPS_PER_PASS):
-                scores = _walk(scores, links, jump)
+                scores = _walk(scores, links, jump, is_small=size_in_bytes <= BROADCAST_BYTES)
             scores = materialised(scores, scratch)
-            size, change, total, jumping = scores.agg(
-                F.count("*"),
+            change, total, jumping = scores.agg(
                 F.max(F.abs(F.col("previous") / F.col("score") - 1)),
                 F.sum("score"),
                 F.sum(F.col("score") * (1 - F.col("follows"))),
             ).first()
-            if size == 0 or change * _error_per_change(size, damping) <= tolerance:
+            if change * _error_per_change(size, damping) <= tolerance:
                 return materialised(scores.select("node", (F.col("score") / total).alias("score")))
             jump = jumping / size
 
@@ -107,10 +115,11 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _walk(scores: DataFrame, links: DataFrame, jump: float) -> DataFrame:
+def _walk(scores: DataFrame, links: DataFrame, jump: float, is_small: bool) -> DataFrame:
     """One step: scores flow along the links, and every node gets ``jump`` from the walkers who jump."""
     is_loop = F.col("src") == F.col("dst")
-    sent = join_summary(links, scores.select(F.col("node").alias("src"), "score", "follows"), ["src"])
+    sources = scores.select(F.col("node").alias("src"), "score", "follows")
+    sent = links.join(F.broadcast(sources), "src") if is_small else join_summary(links, sources, ["src"])
     return sent.groupBy(F.col("dst").alias("node")).agg(
         (F.sum(F.col("score") * F.col("chance")) + jump).alias("score"),
         F.max(F.when(is_loop, F.col("score"))).alias("previous"),

@@ -123,6 +123,13 @@ def test_page_rank_with_a_trap_a_dead_end_and_a_lone_node(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_page_rank_of_scores_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("logwake.operators.graphs.BROADCAST_BYTES", 0)
+    edges = table(spark, "src dst weight", [(0, 1, 1), (1, 2, 1), (2, 1, 1), (1, 0, 1), (0, 2, 1)])
+    scores = dict(rows_of(page_rank(spark.range(3).toDF("node"), edges, damping=0.5)))
+    assert scores == pytest.approx({0: 4 / 15, 1: 6 / 15, 2: 5 / 15}, rel=1e-3)
+
+
 def test_distances_follow_edges_one_way_and_take_the_shortest(spark):
     edges = table(spark, "src dst", [(0, 1), (1, 2), (2, 3), (0, 2), (3, 0), (3, 3), (3, 5), (5, 6), (4, 0)])
     assert rows_of(distances(edges, spark.range(1).toDF("node"))) == [(0, 0), (1, 1), (2, 1), (3, 2), (5, 3), (6, 4)]
