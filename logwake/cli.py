@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from typing import get_args
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logwake.jobs import batch, loading, maintenance, privacy
 from logwake.options import OptionError, require_locations
 from logwake.plans.catalog import all_plans
-from logwake.session import get_session
+from logwake.session import new_session
 from logwake.sources.tables import replace_table
 from logwake.streaming import ingest, late_traffic, monitors, quotas, recovery, traffic, users
 from logwake.streaming.progress import ProgressLog
@@ -98,21 +99,27 @@ def _run(job: Callable, options: dict[str, object]) -> None:
         options["secret"] = os.environ.get(SECRET_VARIABLE)
         if not options["secret"]:
             raise OptionError(f"set the environment variable {SECRET_VARIABLE}")
-    spark = get_session(f"logwake {_dashed(job.__name__)}")
     if "runner" in parameters:
-        _run_stream(spark, job, options)
-    elif (result := job(spark, **options)) is not None:
-        result.show(truncate=60)
+        settings = {name: options.pop(name) for name in inspect.signature(StreamRunner).parameters}
+        options["runner"] = StreamRunner(**settings)
 
+    with _session(f"logwake {_dashed(job.__name__)}") as spark:
+        result = job(spark, **options)
+        if "runner" in parameters:
+            await_all(result)
+        elif result is not None:
+            result.show(truncate=60)
 
-def _run_stream(spark: SparkSession, job: Callable, options: dict[str, object]) -> None:
-    runner = StreamRunner(**{name: options.pop(name) for name in inspect.signature(StreamRunner).parameters})
-    listener = ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        await_all(job(spark, runner, **options))
-    finally:
-        spark.streams.removeListener(listener)
+
+@contextmanager
+def _session(app_name: str) -> Iterator[SparkSession]:
+    """The caller's session if there is one, else a new one that logs its streams and is stopped afterwards."""
+    if running := SparkSession.getActiveSession():
+        yield running
+    else:
+        with new_session(app_name) as spark:
+            spark.streams.addListener(ProgressLog())
+            yield spark
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -120,12 +127,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            _dashed(job.__name__),
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         parameters = inspect.signature(job).parameters
         _add_options(command, (p for p in parameters.values() if p.kind is p.KEYWORD_ONLY and p.name != "secret"))
         if "runner" in parameters:
             _add_options(command, inspect.signature(StreamRunner).parameters.values())
+            command.epilog = inspect.getdoc(StreamRunner)
     return parser
 
 

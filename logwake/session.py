@@ -4,28 +4,20 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Used only where neither the cluster nor spark-submit says otherwise. No result depends on them.
-DEFAULT_SETTINGS = {
+# They make shown and stored times easy to read for people and other tools. No result depends on them.
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.ui.enabled": "false",
 }
 
 _SETTINGS_LOCK = threading.RLock()
 
 
-def get_session(app_name: str = "logwake") -> SparkSession:
-    """The running session if there is one, else a new one."""
-    running = SparkSession.getActiveSession()
-    if running:
-        return running
-    conf = SparkConf()
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+def new_session(app_name: str) -> SparkSession:
+    """A session for a command-line run. Master and resources are left to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 @contextmanager

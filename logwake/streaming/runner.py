@@ -45,8 +45,9 @@ class StreamRunner:
         trigger_seconds: Time between the starts of micro-batches.
         state_partitions: Partitions of state that grows with traffic, fixed by the first run. The default
             is the session's number of shuffle partitions.
-        disorder_seconds: See ``sources.topics.read_topic``.
-        max_per_batch: See ``sources.topics.read_topic``.
+        disorder_seconds: How far the stream's clock stays behind the latest publish time. It must exceed the
+            most by which the source can deliver out of order.
+        max_per_batch: The most files, or Kafka messages, that one micro-batch reads.
     """
 
     checkpoint: str
