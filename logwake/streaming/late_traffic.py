@@ -26,6 +26,11 @@ CORRECTION_SECONDS = 10
 
 _PANES_PER_RUN = 10_000
 
+_TOTALS = """
+    window_end timestamp, expires_at timestamp, timing string, closes_at timestamp,
+    added bigint, pageviews bigint, is_latest boolean
+"""
+
 
 def late_traffic(
     spark: SparkSession,
@@ -128,27 +133,27 @@ def _append_panes(additions: DataFrame, table: str, runner: StreamRunner, per_me
 
 def _write_panes(table: str, open_windows: str, per_message: bool, additions: DataFrame, batch_id: int) -> None:
     """Add a micro-batch to the totals that the one before it left. Each writes only folders of its own."""
-    spark = additions.sparkSession
+
+    def totals_of(batch: int) -> DataFrame:
+        return additions.sparkSession.read.schema(_TOTALS).parquet(f"{open_windows}/batch={batch}")
+
     if batch_id > 0:
-        carried = _unexpired_totals(spark.read.parquet(f"{open_windows}/batch={batch_id - 1}"))
-        additions = additions.unionByName(carried, allowMissingColumns=True)
+        additions = additions.unionByName(_carried_over(totals_of(batch_id - 1)), allowMissingColumns=True)
     in_order = Window.partitionBy("window_end").orderBy("closes_at")
-    totals = additions.withColumn("pageviews", F.sum("added").over(in_order))
-    totals.write.mode("overwrite").parquet(f"{open_windows}/batch={batch_id}")
+    running = {"pageviews": F.sum("added").over(in_order), "is_latest": F.lead("added").over(in_order).isNull()}
+    additions.withColumns(running).write.mode("overwrite").parquet(f"{open_windows}/batch={batch_id}")
 
-    panes = spark.read.schema(totals.schema).parquet(f"{open_windows}/batch={batch_id}").where(F.isnotnull("timing"))
+    panes = totals_of(batch_id).where(F.isnotnull("timing"))
     if per_message:
         panes = _one_per_late_message(panes)
     panes.select("pageviews", "window_end", "timing").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
-def _unexpired_totals(totals: DataFrame) -> DataFrame:
+def _carried_over(totals: DataFrame) -> DataFrame:
     """One addition without a ``timing`` per window that can still be corrected: its total so far."""
     clock = totals.select(F.max("closes_at")).scalar()
-    unexpired = totals.where(plus_seconds("expires_at", CORRECTION_SECONDS) > clock)
-    return unexpired.groupBy("window_end", "expires_at").agg(
-        F.max("closes_at").alias("closes_at"), F.max("pageviews").alias("added")
-    )
+    still_open = totals.where(F.col("is_latest") & (plus_seconds("expires_at", CORRECTION_SECONDS) > clock))
+    return still_open.select("window_end", "expires_at", "closes_at", F.col("pageviews").alias("added"))
 
 
 def _one_per_late_message(panes: DataFrame) -> DataFrame:
