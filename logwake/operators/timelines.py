@@ -61,15 +61,22 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return linked.where(~starts_slice).drop("_ends_slice").unionByName(bridged)
 
 
-def carried_forward(rows: DataFrame, key: str, time: str, column: str) -> DataFrame:
-    """Replace each null in ``column`` by the key's latest earlier value. Rows must be distinct in key and time."""
+def gaps_filled(rows: DataFrame, key: str, time: str, column: str) -> DataFrame:
+    """The rows whose ``column`` is null, with the key's latest value at or before their time in its place.
+
+    Of several values at one instant the smallest is taken.
+    """
+    value = F.col(column)
+    latest_first = F.when(value.isNotNull(), F.struct(-F.unix_micros(time), value))
     inherited = (
         rows.groupBy(key, "slice")
-        .agg(F.max_by(column, F.when(F.isnotnull(column), F.col(time))).alias("_last"))
+        .agg(F.min(latest_first)[column].alias("_last"))
         .select(key, "slice", F.last("_last", ignorenulls=True).over(_earlier_slices([key])).alias("_inherited"))
     )
-    own = F.last(column, ignorenulls=True).over(Window.partitionBy(key, "slice").orderBy(time))
-    return rows.join(inherited, [key, "slice"]).withColumn(column, F.coalesce(own, "_inherited")).select(*rows.columns)
+    in_slice = Window.partitionBy(key, "slice").orderBy(time, value.desc_nulls_last())
+    gaps = rows.withColumn("_own", F.last(value, ignorenulls=True).over(in_slice)).where(value.isNull())
+    filled = gaps.join(inherited, [key, "slice"]).withColumn(column, F.coalesce("_own", "_inherited"))
+    return filled.select(*rows.columns)
 
 
 def with_total_so_far(rows: DataFrame, keys: Sequence[str], time: str, amount: str) -> DataFrame:

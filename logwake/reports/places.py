@@ -7,7 +7,7 @@ from logwake.functions.geo import grid_cell, is_located
 from logwake.functions.requests import is_placeholder
 from logwake.operators.joins import join_summary
 from logwake.operators.records import timed, with_event_time
-from logwake.operators.timelines import carried_forward, time_cuts, with_slice
+from logwake.operators.timelines import gaps_filled, time_cuts, with_slice
 
 
 def grid_traffic(records: DataFrame) -> DataFrame:
@@ -26,14 +26,9 @@ def filled_positions(records: DataFrame) -> DataFrame:
     Of several positions at one instant the smallest wins. ``lat`` and ``lng`` are null if the address had no
     position yet or is a placeholder, or if the record has no event time.
     """
-    position = F.when(is_located(), F.struct("lat", "lng"))
-    instants = (
-        timed(records.where(~is_placeholder("ip")))
-        .groupBy("ip", "event_ts")
-        .agg(F.min(position).alias("position"), F.bool_or(~is_located()).alias("wanted"))
-    )
-    sliced = with_slice(instants, "event_ts", time_cuts(records))
-    known = carried_forward(sliced, "ip", "event_ts", "position").where("wanted")
+    position = F.when(is_located(), F.struct("lat", "lng")).alias("position")
+    sightings = timed(records.where(~is_placeholder("ip"))).select("ip", "event_ts", position).distinct()
+    known = gaps_filled(with_slice(sightings, "event_ts", time_cuts(records)), "ip", "event_ts", "position")
     unlocated = with_event_time(records.where(~is_located()))
     filled = join_summary(unlocated, known, ["ip", "event_ts"], "left")
     return filled.select("user_id", "ip", "timestamp", "position.lat", "position.lng")

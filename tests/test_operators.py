@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from datetime import timedelta
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -14,7 +15,7 @@ from logwake.operators.columns import drop_fields
 from logwake.operators.graphs import connected_components, distances, page_rank
 from logwake.operators.ranking import exact_percentiles, with_running_sums
 from logwake.operators.records import timed
-from logwake.operators.timelines import carried_forward, time_cuts, with_previous, with_slice, with_total_so_far
+from logwake.operators.timelines import gaps_filled, time_cuts, with_previous, with_slice, with_total_so_far
 from logwake.session import session_settings
 from tests.comparing import in_order, rows_of
 from tests.samples import at, frame, record
@@ -49,14 +50,15 @@ def test_with_previous(spark, timeline):
     assert rows_of(linked.select("key", "time", "value", "previous.*").toDF(*"abcde")) == in_order(expected)
 
 
-def test_carried_forward(spark, timeline):
-    sparse = {(key, time): number if number % 5 == 0 else None for number, (key, time, _) in enumerate(timeline)}
-    latest, expected = {}, []
-    for (key, time), value in sparse.items():
-        latest[key] = latest.get(key) if value is None else value
-        expected.append((key, time, latest[key]))
-    rows = sliced(spark, [(*instant, value) for instant, value in sparse.items()])
-    assert rows_of(carried_forward(rows, "key", "time", "value").drop("slice")) == in_order(expected)
+def test_gaps_take_the_smallest_of_the_latest_values(spark, timeline):
+    sparse = {(key, time, value if number % 9 < 3 else None) for number, (key, time, value) in enumerate(timeline)}
+
+    def latest(key, until):
+        known = [(until - time, value) for other, time, value in sparse if other == key and value is not None]
+        return min((pair for pair in known if pair[0] >= timedelta(0)), default=(None, None))[1]
+
+    filled = gaps_filled(sliced(spark, sparse), "key", "time", "value").drop("slice")
+    assert rows_of(filled) == in_order((key, time, latest(key, time)) for key, time, value in sparse if value is None)
 
 
 def test_total_so_far_includes_the_whole_instant(spark, timeline):
