@@ -25,7 +25,8 @@ def user_segments(records: DataFrame, segments: int = 5) -> DataFrame:
 
     The three measures are compared as standardised logarithms. Fitting starts from equal-sized groups of users
     in order of activity, which MLlib's k-means cannot be told to do. That start needs no seed, numbers the
-    segments roughly from light to heavy users, and is a simple split that the result can only improve on.
+    segments roughly from light to heavy users, and is a simple split that the result can only improve on. Among
+    very few distinct users, a segment may end up empty.
     """
     require_at_least(1, segments=segments)
     users = materialised(_measures(records))
@@ -37,6 +38,7 @@ def user_segments(records: DataFrame, segments: int = 5) -> DataFrame:
     start = ranked.groupBy(F.floor((F.col("rank") - 1) * segments / size).alias("segment")).avg(*_AXES)
     centres = {segment: centre for segment, *centre in start.collect()}
 
+    # ``centres`` are the means of the segments that ``previous`` gave, which are returned once few would move.
     previous = None
     while True:
         moved = F.col("segment") != _nearest(previous) if previous else F.lit(True)

@@ -34,6 +34,7 @@ BAD_TIME = "bad_time"
 NO_MESSAGE_TIME = "no_message_time"
 LINE_PROBLEMS = (BLANK, BAD_SYNTAX, MISSING_FIELD, WRONG_TYPE, BAD_TIME)
 
+# Values that need no decoding and no further check: 18 digits always fit a bigint.
 _PLAIN_VALUES = {
     StringType(): r'"[^"\\\x00-\x1f]*"',
     LongType(): r"-?(?:0|[1-9]\d{0,17})",
@@ -106,7 +107,7 @@ def _require(checked: DataFrame, column: str, problem: str) -> DataFrame:
     return checked.withColumn("problem", F.coalesce("problem", F.when(F.isnull(column), problem)))
 
 
-# The two large expressions are built once per process: it takes thousands of calls into the JVM.
+# The two large expressions are built once per process: building them takes many calls into the JVM.
 @cache
 def _general_reading(column: str) -> Column:
     """A struct of ``problem`` and ``record`` for a line that is not plain; null for one that is."""
