@@ -21,12 +21,13 @@ BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_SCORE = 48
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``node`` and ``component``, one of the component's nodes, for each node with an edge to another.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020). In each pass a node merges into the neighbour, or itself, with the smallest hash. That shrinks the
     graph by a constant factor whatever its shape, so even a long chain takes logarithmically many passes.
+    The result is stored in ``folder`` if one is given.
     """
     with scratch_folder(edges.sparkSession) as scratch:
         merges = []
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merges.pop() if merges else remaining.toDF("node", "component")
         for merge in reversed(merges):
             labels = _relabelled(merge, "component", labels)
-        return materialised(labels)
+        return materialised(labels, folder)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

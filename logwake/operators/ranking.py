@@ -21,15 +21,18 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("rank", rank).where(F.col("rank") <= places)
 
 
-def with_running_sums(rows: DataFrame, order: Sequence[Column], **amounts: Column) -> DataFrame:
+def with_running_sums(
+    rows: DataFrame, order: Sequence[Column], scratch: str | None = None, **amounts: Column
+) -> DataFrame:
     """Add, under each keyword, the running sum of that whole amount over all rows in a tie-free order.
 
     The running sum of 1 is the row's rank. The rows are cut into ranges of the order, each range is summed
-    by a task of its own, and the ranges' totals (one row per partition) give every range its offset.
+    by a task of its own, and the ranges' totals (one row per partition) give every range its offset. The result
+    reads a copy of the rows, which is kept in the ``scratch`` folder if one is given.
     """
     ranged = rows.withColumns(amounts).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # The ranges come from a sample, so both passes must read one stored result.
-    ranged = materialised(ranged)
+    ranged = materialised(ranged, scratch)
     sums = [F.sum(name).alias(name) for name in amounts]
     totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file, and return its path in full, with the file system."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, location = _locate(spark, source)
