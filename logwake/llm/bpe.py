@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from logwake.llm.batches import with_batch_columns
 from logwake.llm.expressions import text_of
 from logwake.llm.ragged import Ragged, python_values
-from logwake.llm.tokenizing import PieceEncoder, splits_like_byte_bpe
+from logwake.llm.tokenizing import PieceEncoder, as_ids, splits_like_byte_bpe
 from logwake.options import OptionError
 
 # Vocabularies spell a printable byte as itself and the other bytes, in order, from U+0100 on.
@@ -114,11 +114,11 @@ class BytePairCodec(PieceEncoder):
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+    def encode_pieces(self, pieces: list[str]) -> Ragged:
         split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         encode_word = self._backtracker.encode
-        rows = []
-        for piece in pieces:
+
+        def encode_piece(piece: str) -> list[int]:
             ids = []
             for part in self._special.split(piece):
                 if part in self.special_ids:
@@ -126,8 +126,9 @@ class BytePairCodec(PieceEncoder):
                 else:
                     for word, _ in split_words(part):
                         ids += encode_word(word)
-            rows.append(ids)
-        return rows
+            return ids
+
+        return as_ids(map(encode_piece, pieces))
 
     @cached_property
     def spellings(self) -> OffsetTable:

@@ -7,15 +7,18 @@ use, so that a Python worker keeps its tables and its memory of words from one t
 import json
 import os
 from abc import ABC, abstractmethod
+from array import array
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from logwake.llm.ragged import Ragged, is_white_space, offsets_of, python_values
+from logwake.llm.ragged import Ragged, is_white_space, python_values
 from logwake.options import OptionError
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -24,15 +27,18 @@ WORD_BPE = "word_bpe_49k.json"
 _MAX_DEFINITION_BYTES = 64 * 2**20
 _ID_BYTES = 4
 
-# The memory of words takes about 150 bytes an entry. It stops growing when full, and starts afresh after
-# ten times as many misses, so that it follows a corpus whose language changes.
-_REMEMBERED_PIECES = 340_000
-_LONGEST_REMEMBERED = 48
-_MISSES_UNTIL_RESET = 10 * _REMEMBERED_PIECES
-_PIECES_PER_CALL = 2048
+# The memory of words stops growing at this size. It starts afresh once four times as much has not fitted, so that
+# it follows a corpus whose language changes.
+_MEMORY_BYTES = 32 * 2**20
+_OVERFLOW_UNTIL_RESET = 4 * _MEMORY_BYTES
+
+# The library gets short pieces in runs, parted by a special token of their own, which spares it work per text.
+_SEPARATOR = "\x00"
+_PIECES_PER_RUN = 64
 
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Steps of a tokenizer that treat each word on its own, and a split pattern that never matches white space.
 _WORDWISE_NORMALIZERS = (
@@ -41,11 +47,7 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
+_WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 
 
 def tokenizer_file(name: str) -> str:
@@ -62,64 +64,97 @@ class PieceEncoder(ABC):
         if Path(path).stat().st_size > _MAX_DEFINITION_BYTES:
             raise OptionError(f"{path} is too large for a tokenizer file")
         self.definition = Path(path).read_text(encoding="utf-8")
-        self._begins_piece = _piece_beginnings(json.loads(self.definition))
-        self._memory: dict[bytes, bytes] = {}
-        self._misses = 0
+        self._begins_word, self._follows_word = _word_edges(json.loads(self.definition))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The 32-bit ids of each text. The string of a special token becomes that token, and none is added."""
         raw = Ragged.of_bytes(texts)
         cuts = self._cuts(raw)
         pieces = Ragged(raw.values, cuts).to_binary().dictionary_encode()
-        packed = pa.array(self._packed_ids(python_values(pieces.dictionary)), pa.large_binary())
-        ids = Ragged.of_bytes(packed.take(pieces.indices))
+        ids = Ragged.of_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return Ragged(ids.values.view("<i4"), ids.offsets[np.searchsorted(cuts, raw.offsets)] // _ID_BYTES)
 
     @abstractmethod
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """The ids of each piece, computed afresh."""
+    def encode_pieces(self, pieces: list[str]) -> Ragged:
+        """The 32-bit ids of each piece, computed afresh."""
 
     def _cuts(self, raw: Ragged) -> np.ndarray:
-        """Every text's bounds, and within a text the last white space before each word."""
-        spaces = np.flatnonzero(is_white_space(raw.values[:-1]))
-        is_cut = np.zeros(len(raw.values) + 1, bool)
-        is_cut[spaces] = self._begins_piece[raw.values[spaces + 1]]
+        """Every text's bounds, the last white space before each word, and a stop or comma after an ASCII letter."""
+        data = raw.values
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(is_white_space(data[:-1]))
+        is_cut[spaces] = self._begins_word[data[spaces + 1]]
         is_cut[raw.offsets - 1] = False
+        for mark in self._follows_word:
+            before = np.flatnonzero(data[1:] == mark)
+            is_cut[before + 1] = _IS_ASCII_LETTER[data[before]]
         is_cut[raw.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._memory.get, pieces))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            indices = missing[first : first + _PIECES_PER_CALL]
-            encoded = self.encode_pieces([pieces[index].decode() for index in indices])
-            for index, ids in zip(indices, _packed(encoded)):
-                packed[index] = ids
-                if len(self._memory) < _REMEMBERED_PIECES and len(pieces[index]) <= _LONGEST_REMEMBERED:
-                    self._memory[pieces[index]] = ids
-        self._misses += len(missing)
-        if self._misses > _MISSES_UNTIL_RESET:
-            self._memory, self._misses = {}, 0
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as one binary value each."""
+        places = np.full(len(pieces) + 1, -1)
+        # The batch is the smaller side, so it is the hash table. Known pieces that it lacks land in the last place.
+        places[pc.index_in(self._known, pieces).fill_null(-1).to_numpy()] = np.arange(len(self._known))
+        missing = np.flatnonzero(places[:-1] < 0)
+        places[missing] = len(self._known) + np.arange(len(missing))
+
+        new = pieces.take(missing)
+        ids = self.encode_pieces(python_values(new.cast(pa.large_string())))
+        packed = Ragged(ids.values.view(np.uint8), _ID_BYTES * ids.offsets).to_binary()
+        table = pa.concat_arrays([self._known_ids, packed])
+        if self._known.nbytes + table.nbytes <= _MEMORY_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), table
+        else:
+            self._overflow += new.nbytes + packed.nbytes
+            if self._overflow > _OVERFLOW_UNTIL_RESET:
+                self._forget()
+        return table.take(places[:-1])
+
+    def _forget(self) -> None:
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._overflow = 0
 
 
 class LibraryEncoder(PieceEncoder):
     """Any tokenizer file of the ``tokenizers`` library, run by that library without truncation or padding."""
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode_pieces(self, pieces: list[str]) -> Ragged:
+        if not self._begins_word.any() or _SEPARATOR in "".join(pieces):
+            return _encoded(self._tokenizer, pieces)
+        runs = (_SEPARATOR.join(run) + _SEPARATOR for run in batched(pieces, _PIECES_PER_RUN))
+        ids = _encoded(self._run_tokenizer, runs).values
+        is_separator = ids == self._run_tokenizer.token_to_id(_SEPARATOR)
+        return Ragged(ids, np.append(0, np.flatnonzero(is_separator) + 1)).where(~is_separator)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        return self._load()
+
+    @cached_property
+    def _run_tokenizer(self) -> Tokenizer:
+        return self._load(_SEPARATOR)
+
+    def _load(self, *special_tokens: str) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.add_special_tokens(list(special_tokens))
         return tokenizer
 
 
+def as_ids(rows: Iterable[list[int]]) -> Ragged:
+    """Lists of ids as 32-bit rows."""
+    ids, offsets = array("i"), [0]
+    for row in rows:
+        ids.fromlist(row)
+        offsets.append(len(ids))
+    return Ragged(np.frombuffer(ids, np.int32), np.array(offsets))
+
+
 def splits_like_byte_bpe(definition: dict) -> bool:
     """Whether a tokenizer takes the text as it is and splits it by the usual pattern of byte-level BPE."""
     splitter = definition.get("pre_tokenizer") or {}
@@ -131,16 +166,28 @@ def splits_like_byte_bpe(definition: dict) -> bool:
     )
 
 
-def _piece_beginnings(definition: dict) -> np.ndarray:
-    """For each byte, whether white space before it is a safe cut. Tokenizers of an unknown kind get whole texts."""
+def _encoded(tokenizer: Tokenizer, texts: Iterable[str]) -> Ragged:
+    return as_ids(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+
+
+def _word_edges(definition: dict) -> tuple[np.ndarray, bytes]:
+    """For each byte, whether white space before it is a safe cut; and the marks that are one after a letter.
+
+    Tokenizers of an unknown kind have no safe cuts, and so get whole texts.
+    """
     added = definition.get("added_tokens") or []
-    spans_words = any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
-    begins_piece = np.zeros(256, bool)
-    if not spans_words and (splits_like_byte_bpe(definition) or _drops_white_space(definition)):
-        begins_piece[0x21:] = True
-        # White space that runs on, or that ends at a special token, is split differently.
-        begins_piece[[*_SPACE_LEAD_BYTES, *(token["content"].encode()[0] for token in added)]] = False
-    return begins_piece
+    contents = [token["content"].encode() for token in added]
+    spans_words = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+        for token in added
+    )
+    begins_word = np.zeros(256, bool)
+    if spans_words or not (splits_like_byte_bpe(definition) or _drops_white_space(definition)):
+        return begins_word, b""
+    begins_word[0x21:] = True
+    # White space that runs on, or that ends at a special token, is split differently.
+    begins_word[[*_SPACE_LEAD_BYTES, *(content[0] for content in contents)]] = False
+    return begins_word, b".,".translate(None, b"".join(contents))
 
 
 def _drops_white_space(definition: dict) -> bool:
@@ -149,11 +196,6 @@ def _drops_white_space(definition: dict) -> bool:
     first_splitter, *others = splitter.get("pretokenizers") or [splitter]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in steps)
-        and first_splitter in _WORD_SPLITTERS
+        and first_splitter == _WORD_SPLITTER
         and all(other["type"] == "ByteLevel" for other in others)
     )
-
-
-def _packed(rows: list[list[int]]) -> list[bytes]:
-    data = np.fromiter(chain.from_iterable(rows), "<i4").view(np.uint8)
-    return python_values(Ragged(data, _ID_BYTES * offsets_of(list(map(len, rows)))).to_binary())

@@ -19,7 +19,7 @@ from logwake.llm.tokenizing import LibraryEncoder
 from logwake.options import OptionError
 from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, by_id, table
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u2028", "'s", "'", "a", "The", "é", "7", ".", "<", "<|endoftext|>", "\u0301"]
+FRAGMENTS = [*"  \n\t\u00a0\u2028'aé7.,<\u0301\x00", "'s", "The", "<|endoftext|>"]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=3)), max_size=14).map("".join)
 
 
