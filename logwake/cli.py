@@ -31,10 +31,11 @@ def run_plan(spark: SparkSession, *, name: str, data_dir: str, table: str | None
     plans = all_plans()
     if name not in plans:
         raise OptionError(f"there is no plan {name!r}; the plans are {', '.join(sorted(plans))}")
+    options = _secret_for(plans[name])
     if table is None:
-        return plans[name](spark, data_dir)
+        return plans[name](spark, data_dir, **options)
     require_locations(data_dir=data_dir, table=table)
-    replace_table(plans[name](spark, data_dir), table)
+    replace_table(plans[name](spark, data_dir, **options), table)
     return None
 
 
@@ -95,10 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(job: Callable, options: dict[str, object]) -> None:
     parameters = inspect.signature(job).parameters
-    if "secret" in parameters:
-        options["secret"] = os.environ.get(SECRET_VARIABLE)
-        if not options["secret"]:
-            raise OptionError(f"set the environment variable {SECRET_VARIABLE}")
+    options |= _secret_for(job)
     if "runner" in parameters:
         settings = {name: options.pop(name) for name in inspect.signature(StreamRunner).parameters}
         options["runner"] = StreamRunner(**settings)
@@ -111,6 +109,15 @@ def _run(job: Callable, options: dict[str, object]) -> None:
             result.show(truncate=60)
 
 
+def _secret_for(function: Callable) -> dict[str, str]:
+    """The secret as an option, if the job or plan takes one. A default is never used."""
+    if "secret" not in inspect.signature(function).parameters:
+        return {}
+    if not os.environ.get(SECRET_VARIABLE):
+        raise OptionError(f"set the environment variable {SECRET_VARIABLE}")
+    return {"secret": os.environ[SECRET_VARIABLE]}
+
+
 @contextmanager
 def _session(app_name: str) -> Iterator[SparkSession]:
     """The caller's session if there is one, else a new one that logs its streams and is stopped afterwards."""

@@ -1,8 +1,9 @@
 """The core batch jobs: from raw log files to the archive, the typed table and the traffic tables.
 
-``input_path`` is a file, folder or glob of text files with one JSON record per line. Each table is created
-if it is missing and otherwise replaced, so running a job twice is the same as running it once. Lines that a
-job cannot use go to ``rejects`` (by default ``<table>_rejects``); with ``strict`` they fail the run instead.
+``input_path`` is a file, folder or glob of text files with one JSON record per line. Subfolders are read too, and
+a path without any file is refused. Each table is created if it is missing and otherwise replaced, so running a job
+twice is the same as running it once. Lines that a job cannot use go to ``rejects`` (by default ``<table>_rejects``);
+with ``strict`` they fail the run instead.
 """
 
 from datetime import datetime
@@ -10,14 +11,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwake.jobs.intake import usable_records
-from logwake.operators.parsing import parse_records, parse_timed_records, rejected
+from logwake.jobs.intake import input_lines, set_aside, usable_records
+from logwake.operators.columns import columns_read
+from logwake.operators.parsing import accepted, parse_records, parse_timed_records, rejected, validate
 from logwake.operators.records import (
     BYTES_ABOVE,
     BYTES_UP_TO,
     FILTER_AFTER,
     FILTERED_FIELDS,
     filtered_records,
+    passes_filter,
     with_event_time,
     without_personal_fields,
 )
@@ -26,13 +29,13 @@ from logwake.options import beside, require_at_least, require_locations
 from logwake.reports.quality import file_quality
 from logwake.schemas import RECORD_FIELDS
 from logwake.sources.tables import read_table, replace_table
-from logwake.sources.text_files import read_archive, read_lines, write_archive
+from logwake.sources.text_files import read_archive, write_archive
 
 
 def archive_lines(spark: SparkSession, *, input_path: str, archive: str) -> None:
     """Copy every line of the log files, unparsed, to the archive folder."""
     require_locations(input_path=input_path, archive=archive)
-    write_archive(read_lines(spark, input_path), archive)
+    write_archive(input_lines(spark, input_path), archive)
 
 
 def load_logs(
@@ -40,12 +43,14 @@ def load_logs(
 ) -> None:
     """Load the log files into a typed table of the nine fields and ``event_ts``.
 
-    A record with an unreadable timestamp is kept, with a null ``event_ts``.
+    A record with an unreadable timestamp is kept, with a null ``event_ts``. The lines are read twice, first only to
+    find the unusable ones, as holding every record for a second output would take a third of the input's size.
     """
     rejects = rejects or beside(table, "rejects")
     require_locations(input_path=input_path, table=table, rejects=rejects)
-    with usable_records(parse_records(read_lines(spark, input_path)), RECORD_FIELDS, rejects, strict) as records:
-        replace_table(with_event_time(records), table)
+    lines = input_lines(spark, input_path)
+    set_aside(validate(lines), rejects, strict)
+    replace_table(with_event_time(accepted(parse_records(lines)).select(*RECORD_FIELDS)), table)
 
 
 def archive_and_filter(
@@ -68,11 +73,12 @@ def archive_and_filter(
     rejects = rejects or beside(table, "rejects")
     require_locations(input_path=input_path, archive=archive, table=table, rejects=rejects)
     require_at_least(bytes_above + 1, bytes_up_to=bytes_up_to)
-    lines = read_lines(spark, input_path)
+    lines = input_lines(spark, input_path)
     parsed = without_personal_fields(parse_timed_records(lines))
-    with usable_records(parsed, [*FILTERED_FIELDS, "event_ts"], rejects, strict) as records:
+    wanted = passes_filter(bytes_above, bytes_up_to, after)
+    with usable_records(parsed, FILTERED_FIELDS, rejects, strict, wanted) as records:
         write_archive(lines, archive)
-        replace_table(filtered_records(records, bytes_above, bytes_up_to, after), table)
+        replace_table(records, table)
 
 
 def user_traffic(
@@ -81,7 +87,7 @@ def user_traffic(
     """Write each user's request count and byte statistics, nested as ``key`` and ``value``."""
     rejects = rejects or beside(table, "rejects")
     require_locations(input_path=input_path, table=table, rejects=rejects)
-    parsed = parse_records(read_lines(spark, input_path))
+    parsed = parse_records(input_lines(spark, input_path))
     with usable_records(parsed, ["user_id", "num_bytes"], rejects, strict) as records:
         replace_table(nest_user_stats(user_byte_stats(records)), table)
 
@@ -92,7 +98,7 @@ def minute_traffic(
     """Write the page views of each minute of event time, labelled by the minute's start."""
     rejects = rejects or beside(table, "rejects")
     require_locations(input_path=input_path, table=table, rejects=rejects)
-    parsed = parse_timed_records(read_lines(spark, input_path))
+    parsed = parse_timed_records(input_lines(spark, input_path))
     with usable_records(parsed, ["event_ts"], rejects, strict) as records:
         replace_table(minute_views(records), table)
 
@@ -108,13 +114,17 @@ def minute_traffic_sql(
 ) -> None:
     """Write the page views of each minute as counted by a SQL statement.
 
-    The statement reads ``{logs}``, which has the nine fields and ``event_ts``.
+    The statement reads ``{logs}``, which has the nine fields and ``event_ts``. Only those that it uses are kept.
     """
     rejects = rejects or beside(table, "rejects")
     require_locations(input_path=input_path, table=table, rejects=rejects)
-    parsed = parse_timed_records(read_lines(spark, input_path))
-    with usable_records(parsed, [*RECORD_FIELDS, "event_ts"], rejects, strict) as records:
-        replace_table(spark.sql(statement, logs=records), table)
+    parsed = parse_timed_records(input_lines(spark, input_path))
+    offered = parsed.select(*RECORD_FIELDS, "event_ts")
+    used = columns_read(lambda logs: spark.sql(statement, logs=logs), offered)
+    # A statement may name a column and then make no use of it.
+    unused = {name: F.lit(None).cast(kind) for name, kind in offered.dtypes if name not in used}
+    with usable_records(parsed, used, rejects, strict) as records:
+        replace_table(spark.sql(statement, logs=records.withColumns(unused).select(*offered.columns)), table)
 
 
 def all_batch_outputs(
@@ -141,7 +151,7 @@ def all_batch_outputs(
         minute_table=minute_table,
         rejects=rejects,
     )
-    lines = read_lines(spark, input_path)
+    lines = input_lines(spark, input_path)
     parsed = with_event_time(parse_records(lines))
     with usable_records(parsed, ["user_id", *FILTERED_FIELDS, "event_ts"], rejects, strict) as records:
         write_archive(lines, archive)
@@ -161,7 +171,7 @@ def check_log_files(spark: SparkSession, *, input_path: str, table: str, quarant
     """Count each file's usable and failing lines; the latter go to ``quarantine`` with file and reason."""
     quarantine = quarantine or beside(table, "quarantine")
     require_locations(input_path=input_path, quarantine=quarantine, table=table)
-    replace_table(quarantine_lines(read_lines(spark, input_path), quarantine), table)
+    replace_table(quarantine_lines(input_lines(spark, input_path), quarantine), table)
 
 
 def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:

@@ -3,34 +3,49 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.operators.caching import cached
 from logwake.operators.parsing import accepted, rejected
+from logwake.options import OptionError
+from logwake.sources.folders import holds_files
 from logwake.sources.tables import replace_table
+from logwake.sources.text_files import read_lines
 
 
 class UnusableInputError(ValueError):
     """A strict job met a line that it cannot use."""
 
 
+def input_lines(spark: SparkSession, input_path: str) -> DataFrame:
+    """The lines of a job's input. A path without any file is refused, as the job would empty its outputs."""
+    if not holds_files(spark, input_path):
+        raise OptionError(f"there is no file at {input_path}")
+    return read_lines(spark, input_path)
+
+
+def set_aside(checked: DataFrame, rejects: str, strict: bool = False) -> None:
+    """Replace the ``rejects`` table by the lines with a problem or, if ``strict``, raise ``UnusableInputError``."""
+    unusable = rejected(checked).select("source_file", "problem", "value")
+    if not strict:
+        replace_table(unusable.hint("rebalance"), rejects)
+    elif example := unusable.first():
+        raise UnusableInputError(f"{example.source_file} holds an unusable line ({example.problem})")
+
+
 @contextmanager
 def usable_records(
-    parsed: DataFrame, columns: Sequence[str], rejects: str, strict: bool = False
+    parsed: DataFrame, columns: Sequence[str], rejects: str, strict: bool = False, wanted: Column | None = None
 ) -> Iterator[DataFrame]:
-    """Write the lines with a problem to the ``rejects`` table and provide ``columns`` of the others.
-
-    If ``strict``, such a line raises ``UnusableInputError`` instead, before anything is written.
+    """Set the lines with a problem aside, before anything else is written, and provide ``columns`` of the others.
 
-    The lines are parsed once however many outputs the block writes: only the wanted columns, and the text
-    of rejected lines, are cached until it ends.
+    The lines are parsed once however many outputs the block writes. Until it ends, only these columns of the
+    ``wanted`` records are cached, and the rejected lines.
     """
-    reject = F.when(F.isnotnull("problem"), F.struct("source_file", "problem", "value"))
-    with cached(parsed.select(*columns, "problem", reject.alias("reject"))) as checked:
-        set_aside = rejected(checked).select("reject.*")
-        if not strict:
-            replace_table(set_aside.hint("rebalance"), rejects)
-        elif example := set_aside.first():
-            raise UnusableInputError(f"{example.source_file} holds an unusable line ({example.problem})")
+    is_rejected = F.isnotnull("problem")
+    needed = parsed if wanted is None else parsed.where(is_rejected | wanted)
+    of_rejects = [F.when(is_rejected, F.col(name)).alias(name) for name in ("source_file", "value")]
+    with cached(needed.select(*columns, "problem", *of_rejects)) as checked:
+        set_aside(checked, rejects, strict)
         yield accepted(checked).select(*columns)

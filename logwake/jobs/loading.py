@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from logwake.functions.times import MINUTE, plus_seconds, utc_day
-from logwake.jobs.intake import usable_records
+from logwake.jobs.intake import input_lines, usable_records
 from logwake.operators.caching import cached
 from logwake.operators.parsing import accepted, parse_records, parse_timed_records, rejected
 from logwake.operators.repairs import repaired
 from logwake.operators.traffic import USER_STATISTICS, minute_views, user_byte_stats
 from logwake.options import OptionError, beside, require_locations
 from logwake.schemas import MESSAGE, RECORD, RECORD_FIELDS
-from logwake.sources.folders import make_folder, materialised, partition_values
+from logwake.sources.folders import exists, make_folder, partition_values
 from logwake.sources.keyed_table import KeyedTable
-from logwake.sources.replay import as_messages
+from logwake.sources.replay import as_messages, publish_in_order
 from logwake.sources.tables import (
     append_to_days,
     days_of,
     empty_days,
+    files_of_days,
+    finish_replacing,
     read_log_table,
     read_so_far,
     read_table,
@@ -28,8 +30,7 @@ from logwake.sources.tables import (
     replace_table,
     with_log_day,
 )
-from logwake.sources.text_files import read_lines, stream_lines
-from logwake.sources.topics import close_topic
+from logwake.sources.text_files import stream_lines
 from logwake.streaming.dead_letters import read_dead_letters
 from logwake.streaming.runner import StreamRunner, await_all
 
@@ -67,19 +68,22 @@ def load_new_files(
 def merge_logs(spark: SparkSession, *, input_path: str, table: str, rejects: str | None = None) -> DataFrame:
     """Insert each distinct record of the log files that the stored log table lacks, and return those.
 
-    Equal records have the same day, so only the table's days that the files touch are read.
+    Equal records have the same day, so only the table's days that the files touch are read. The result is
+    read from the table's new files, so no copy of a record is kept anywhere else.
     """
     rejects = rejects or beside(table, "rejects")
     require_locations(input_path=input_path, table=table, rejects=rejects)
-    parsed = with_log_day(parse_records(read_lines(spark, input_path)))
+    parsed = with_log_day(parse_records(input_lines(spark, input_path)))
     with usable_records(parsed, [*RECORD_FIELDS, "day"], rejects) as incoming:
-        same_days = read_log_table(spark, make_folder(spark, table)).where(F.col("day").isin(days_of(incoming)))
+        finish_replacing(spark, make_folder(spark, table))
+        days = days_of(incoming)
+        old_files = files_of_days(spark, table, days)
+        same_days = read_log_table(spark, table).where(F.col("day").isin(days))
         # An aggregation instead of an anti-join: nulls are equal, and repeats collapse before the shuffle.
         both = incoming.withColumn("stored", F.lit(False)).unionByName(same_days.withColumn("stored", F.lit(True)))
         found = both.groupBy(*incoming.columns).agg(F.max("stored").alias("stored"))
-        missing = materialised(found.where(~F.col("stored")).drop("stored"))
-    append_to_days(missing, table)
-    return missing.drop("day")
+        append_to_days(found.where(~F.col("stored")).drop("stored"), table)
+    return spark.read.schema(RECORD).parquet(*sorted(files_of_days(spark, table, days) - old_files))
 
 
 def user_totals_table(folder: str) -> KeyedTable:
@@ -138,11 +142,13 @@ def backfill_minutes(
         raise OptionError(f"last_day ({last_day}) is before first_day ({first_day})")
     chosen = {str(first_day + timedelta(offset)) for offset in range((last_day - first_day).days + 1)}
 
+    lines = input_lines(spark, input_path)
+    finish_replacing(spark, table)
     if live_table and not partition_values(spark, table, "day"):
         by_start = read_table(spark, live_table).withColumn("minute", plus_seconds("minute", -MINUTE))
         _store_minutes(by_start, "stream", table)
 
-    parsed = parse_timed_records(read_lines(spark, input_path)).withColumn("day", utc_day("event_ts"))
+    parsed = parse_timed_records(lines).withColumn("day", utc_day("event_ts"))
     with usable_records(parsed, ["event_ts", "day"], rejects) as records:
         in_range = records.where(F.col("day").between(first_day, last_day))
         _store_minutes(minute_views(in_range), "files", table)
@@ -172,8 +178,9 @@ def recover_dead_letters(spark: SparkSession, *, dead_letters: str, table: str,
 def republish(spark: SparkSession, *, table: str, topic: str) -> None:
     """Copy a landing table into a new, closed topic folder, on which any streaming job can be run again."""
     require_locations(table=table, topic=topic)
-    as_messages(read_table(spark, table)).write.parquet(topic)
-    close_topic(spark, topic)
+    if exists(spark, topic):
+        raise OptionError(f"{topic} exists already")
+    publish_in_order(as_messages(read_table(spark, table)), topic)
 
 
 def _store_minutes(views: DataFrame, origin: str, table: str) -> None:

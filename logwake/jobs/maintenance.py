@@ -11,6 +11,7 @@ from logwake.sources.folders import materialised
 from logwake.sources.tables import (
     days_of,
     empty_days,
+    finish_replacing,
     read_log_table,
     read_so_far,
     read_table,
@@ -28,11 +29,13 @@ def compact_logs(spark: SparkSession, *, table: str, source: str | None = None,
     """Rewrite the log table in few files per day, with one copy of each record.
 
     With ``source``, the records come from that typed table instead of from ``table`` itself. With ``since``,
-    only that day and later ones are rewritten. A run that fails leaves the previous table readable. Returns
+    only that day and later ones are rewritten. A run that fails, even while it swaps the days, loses no record:
+    ``read_log_table`` still finds them all, and the next job on the table finishes the swap. Returns
     ``rows_before``, ``rows_after`` and ``total_bytes`` per day.
     """
     if source is None:
         require_locations(table=table)
+        finish_replacing(spark, table)
         records = read_log_table(spark, table)
     else:
         require_locations(table=table, source=source)
@@ -61,6 +64,7 @@ def expire_logs(
     require_locations(table=table, summary_table=summary_table, folded_files=folded_files)
     require_at_least(0, retention_days=retention_days)
 
+    finish_replacing(spark, table)
     records = read_log_table(spark, table)
     expired = records.where(F.col("day").try_cast("date") < as_of - timedelta(retention_days))
     per_file = expired.groupBy("day", F.col("_metadata.file_name").alias("file"), "http_response").agg(

@@ -10,8 +10,16 @@ from logwake.functions.pseudonyms import hmac_sha256
 from logwake.functions.requests import is_placeholder, request_path
 from logwake.operators.parsing import parse_records
 from logwake.options import OptionError, require_locations
-from logwake.sources.folders import materialised
-from logwake.sources.tables import empty_days, read_log_table, read_so_far, read_table, replace_days, replace_table
+from logwake.sources.folders import materialised, scratch_folder
+from logwake.sources.tables import (
+    empty_days,
+    finish_replacing,
+    read_log_table,
+    read_so_far,
+    read_table,
+    replace_days,
+    replace_table,
+)
 from logwake.sources.text_files import read_archive, replace_archive_days
 
 
@@ -53,25 +61,30 @@ def erase_closed_accounts(spark: SparkSession, *, table: str, archive: str, clos
     to nobody and stay. Returns ``records_removed`` and ``lines_removed`` per user.
 
     The ids are first added to the ``closed_accounts`` folder. Erasure destroys the requests that call for it,
-    so without that list a stopped run could not be finished, nor logs that land later be cleaned.
+    so without that list a stopped run could not be finished, nor logs that land later be cleaned. The returned
+    counts are kept in that folder too, and no user id is left anywhere else.
     """
     require_locations(table=table, archive=archive, closed_accounts=closed_accounts)
-
-    in_table = materialised(_census(read_log_table(spark, table)))
-    in_archive = materialised(_census(_archived_records(spark, archive)))
-    closing = in_table.unionByName(in_archive).where("closes").select("user_id").distinct()
-    newly_closed = closing.join(read_so_far(spark, closed_accounts, "user_id string"), "user_id", "left_anti")
-    newly_closed.hint("rebalance").write.mode("append").parquet(closed_accounts)
-    closed = spark.read.parquet(closed_accounts)
-
-    _erase(in_table, closed, table, read_log_table, replace_days, "parquet")
-    _erase(in_archive, closed, archive, _archived_records, replace_archive_days, "text")
-
-    removed = in_table.withColumnRenamed("rows", "records_removed").unionByName(
-        in_archive.withColumnRenamed("rows", "lines_removed"), allowMissingColumns=True
-    )
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("records_removed", "lines_removed")]
-    return materialised(removed.join(closed, "user_id", "left_semi").groupBy("user_id").agg(*totals))
+    finish_replacing(spark, table)
+    finish_replacing(spark, archive, "text")
+
+    with scratch_folder(spark) as scratch:
+        in_table = materialised(_census(read_log_table(spark, table)), scratch)
+        in_archive = materialised(_census(_archived_records(spark, archive)), scratch)
+        closing = in_table.unionByName(in_archive).where("closes").select("user_id").distinct()
+        newly_closed = closing.join(read_so_far(spark, closed_accounts, "user_id string"), "user_id", "left_anti")
+        newly_closed.hint("rebalance").write.mode("append").parquet(closed_accounts)
+        closed = spark.read.parquet(closed_accounts)
+
+        _erase(in_table, closed, table, read_log_table, replace_days, "parquet")
+        _erase(in_archive, closed, archive, _archived_records, replace_archive_days, "text")
+
+        removed = in_table.withColumnRenamed("rows", "records_removed").unionByName(
+            in_archive.withColumnRenamed("rows", "lines_removed"), allowMissingColumns=True
+        )
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("records_removed", "lines_removed")]
+        report = removed.join(closed, "user_id", "left_semi").groupBy("user_id").agg(*totals)
+        return materialised(report, f"{closed_accounts}/_reports")
 
 
 def _archived_records(spark: SparkSession, archive: str) -> DataFrame:

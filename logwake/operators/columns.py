@@ -1,5 +1,7 @@
 """Adding, keeping and dropping columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,19 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
+def columns_read(query: Callable[[DataFrame], DataFrame], rows: DataFrame) -> list[str]:
+    """The columns of ``rows`` that Catalyst finds the query to need. Nothing is run.
+
+    The query is planned over an empty table of the same shape. PySpark has no public way to look at a plan.
+    """
+    plan = query(rows.sparkSession.read.schema(rows.schema).parquet())._jdf.queryExecution().sparkPlan()
+    if plan.subqueriesAll().nonEmpty():
+        return rows.columns
+    scans = plan.collectLeaves()
+    names = {name for index in range(scans.size()) for name in scans.apply(index).schema().fieldNames()}
+    return [name for name in rows.columns if name in names]
+
+
 def drop_fields(rows: DataFrame, *names: str) -> DataFrame:
     """Remove columns. Unlike ``DataFrame.drop`` it fails on an unknown name, so a typo cannot leak a field."""
     unknown = [name for name in names if name not in rows.columns]

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions.requests import request_path
@@ -34,12 +34,17 @@ def page_requests(records: DataFrame) -> DataFrame:
 
 def in_bytes_range(records: DataFrame, above: int = BYTES_ABOVE, up_to: int = BYTES_UP_TO) -> DataFrame:
     """The records with ``above < num_bytes <= up_to``."""
-    return records.where((F.col("num_bytes") > above) & (F.col("num_bytes") <= up_to))
+    return records.where(_is_in_range(above, up_to))
 
 
 def after_instant(records: DataFrame, instant: datetime = FILTER_AFTER) -> DataFrame:
     """The records whose ``event_ts`` is strictly after the instant. An instant without a zone is UTC."""
-    return records.where(F.col("event_ts") > instant.replace(tzinfo=instant.tzinfo or UTC))
+    return records.where(_is_after(instant))
+
+
+def passes_filter(above: int = BYTES_ABOVE, up_to: int = BYTES_UP_TO, after: datetime = FILTER_AFTER) -> Column:
+    """Whether a record belongs in the filtered table."""
+    return _is_in_range(above, up_to) & _is_after(after)
 
 
 def filtered_records(
@@ -49,8 +54,7 @@ def filtered_records(
 
     Address and position remain, so this does not anonymise; ``jobs.privacy.export_for_analysts`` does.
     """
-    kept = after_instant(in_bytes_range(records, above, up_to), after)
-    return kept.select(*FILTERED_FIELDS)
+    return records.where(passes_filter(above, up_to, after)).select(*FILTERED_FIELDS)
 
 
 def without_personal_fields(records: DataFrame) -> DataFrame:
@@ -58,13 +62,22 @@ def without_personal_fields(records: DataFrame) -> DataFrame:
     return drop_fields(records, *PERSONAL_FIELDS)
 
 
-def audit_rows(records: DataFrame) -> DataFrame:
+def audit_rows(records: DataFrame, clock: str | None = None) -> DataFrame:
     """Per record with an event time: its user, that time and the wall clock, in whole milliseconds.
 
     On a stream the wall clock is the start of the micro-batch, which Spark keeps when a batch is retried.
+    ``clock`` names a column in which that was noted earlier.
     """
     return timed(records).select(
         "user_id",
         whole_millis("event_ts").alias("event_timestamp"),
-        whole_millis(F.current_timestamp()).alias("processing_timestamp"),
+        whole_millis(clock or F.current_timestamp()).alias("processing_timestamp"),
     )
+
+
+def _is_in_range(above: int, up_to: int) -> Column:
+    return (F.col("num_bytes") > above) & (F.col("num_bytes") <= up_to)
+
+
+def _is_after(instant: datetime) -> Column:
+    return F.col("event_ts") > instant.replace(tzinfo=instant.tzinfo or UTC)

@@ -1,9 +1,15 @@
 """Checks that a job runs on its options before it reads or writes anything."""
 
+import os
+import posixpath
 import re
 from fnmatch import fnmatchcase
 from itertools import combinations
 
+from pyspark.sql import SparkSession
+
+_URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
+
 
 class OptionError(ValueError):
     """A job was given an option it cannot work with."""
@@ -13,6 +19,7 @@ def require_locations(**locations: str) -> None:
     """Every location must be given, and none may be, hold or lie inside another.
 
     Jobs replace their outputs, so an output that overlaps the input or another output would destroy it.
+    Locations are compared in full, so relative paths, ``..`` and local links do not hide an overlap.
     """
     for name, location in locations.items():
         if not isinstance(location, str) or not location.strip():
@@ -41,4 +48,21 @@ def _overlap(location: str, other: str) -> bool:
 
 
 def _steps(location: str) -> list[str]:
-    return re.split("/+", location.removeprefix("file:").removeprefix("./").rstrip("/"))
+    """A location's file system, and the names on the way down from its root."""
+    if uri := _URI.match(location):
+        scheme, host, path = uri.groups("")
+    else:
+        scheme, host, working_folder = _URI.match(_working_folder()).groups("")
+        path = posixpath.join(working_folder, location)
+    path = os.path.realpath(path) if scheme.lower() == "file" else posixpath.normpath(f"/{path}")
+    # A location without a host is on the default one, which could be any.
+    return [scheme.lower(), host.lower() or "*", *filter(None, path.split("/"))]
+
+
+def _working_folder() -> str:
+    """What Spark resolves a path without a file system against. PySpark has no public way to ask."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return f"file:{os.getcwd()}"
+    file_system = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration())
+    return file_system.getWorkingDirectory().toString()

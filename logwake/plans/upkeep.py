@@ -11,15 +11,13 @@ from logwake.operators.parsing import accepted, validate_messages
 from logwake.operators.traffic import count_per_window, is_on_time, labelled
 from logwake.plans.staging import log_files, log_table
 from logwake.sources.dataset import history_path, log_lines, log_messages
-from logwake.sources.folders import new_folder, scratch_folder
+from logwake.sources.folders import materialised, new_folder, scratch_folder
 from logwake.sources.replay import land_log_files
 from logwake.sources.tables import read_table, replace_table
 from logwake.sources.text_files import write_archive
 
 log = logging.getLogger(__name__)
 
-EXPORT_SECRET_SETTING = "spark.logwake.export.secret"
-
 # Public, so pseudonyms made with it protect nobody. It only makes trial runs repeatable.
 TRIAL_SECRET = "for trial runs only"
 
@@ -38,7 +36,8 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log files into the history and return the records that it lacked."""
     with log_table(spark, data_dir) as table, log_files(spark, data_dir) as files:
-        return loading.merge_logs(spark, input_path=files, table=table)
+        # The working copy goes when the block ends, so the plan's result is stored apart from it.
+        return materialised(loading.merge_logs(spark, input_path=files, table=table), new_folder(spark, "merge_logs"))
 
 
 def upsert_user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +88,11 @@ def expire_old_logs(spark: SparkSession, data_dir: str, as_of: date = date(2025,
     return read_table(spark, summary)
 
 
-def export_without_pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the history for analysts and return the export. Set ``spark.logwake.export.secret`` for a real one."""
+def export_without_pii(spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET) -> DataFrame:
+    """Export the history for analysts and return the export. Without a ``secret`` it is only a trial."""
     table = f"{new_folder(spark, 'export_for_analysts')}/table"
-    secret = spark.conf.get(EXPORT_SECRET_SETTING, TRIAL_SECRET)
     if secret == TRIAL_SECRET:
-        log.warning("%s is not set, so anyone can undo this export's pseudonyms", EXPORT_SECRET_SETTING)
+        log.warning("no secret was given, so anyone can undo this export's pseudonyms")
     privacy.export_for_analysts(spark, source=history_path(data_dir), table=table, secret=secret)
     return read_table(spark, table)
 

@@ -11,6 +11,13 @@ from logwake.options import OptionError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Options for a stream of files. By default it would skip those a week older than the newest, but copies often keep
+# their old dates.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+# Spark's readers ignore names that begin like this.
+_HIDDEN = ("_", ".")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -24,7 +31,18 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def holds_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob leads to a file that Spark would read, at any depth and of any size."""
+    file_system, location = _locate(spark, pattern)
+
+    def any_file(entries) -> bool:
+        visible = (entry for entry in entries if not entry.getPath().getName().startswith(_HIDDEN))
+        return any(entry.isFile() or any_file(file_system.listStatus(entry.getPath())) for entry in visible)
+
+    return any_file(file_system.globStatus(location) or [])
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
@@ -57,6 +75,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def set_file_time(spark: SparkSession, path: str, epoch_seconds: int) -> None:
+    """Date a file. Object stores ignore this, and date a file when it is moved."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, 1000 * epoch_seconds, -1)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

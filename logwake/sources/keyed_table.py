@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwake.options import OptionError
 from logwake.sources.folders import exists, partition_values
+from logwake.sources.tables import in_catalog
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,10 @@ class KeyedTable:
     keys: tuple[str, ...]
     versions_per_generation: int = 50
 
+    def __post_init__(self) -> None:
+        if in_catalog(self.folder):
+            raise OptionError(f"this table must be a folder, such as ./{self.folder}, and not a catalog name")
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether an upsert has completed."""
         return self._newest_version(spark) is not None
@@ -31,18 +37,23 @@ class KeyedTable:
         version = self._newest_version(spark)
         if version is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return self._latest(self._history(spark, version))
+        return self.merged(self._history(spark, version))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace the rows of ``changes``, one per key. Versions count up from 0 without gaps."""
         if version > 0 and version % self.versions_per_generation == 0:
             history = self._history(changes.sparkSession, version - 1)
-            changes = self._latest(history.unionByName(changes.withColumn("version", F.lit(version))))
+            changes = self.merged(history.unionByName(changes.withColumn("version", F.lit(version))))
         changes.write.mode("overwrite").parquet(self._folder_of(version))
 
     def before(self, version: int, like: DataFrame) -> DataFrame:
         """The rows as they were before that version. ``like`` supplies the columns while there are none."""
-        return self._latest(self._history(like.sparkSession, version - 1)) if version else like.limit(0)
+        return self.merged(self._history(like.sparkSession, version - 1)) if version else like.limit(0)
+
+    def merged(self, history: DataFrame) -> DataFrame:
+        """One row per key from the rows of several versions: the latest."""
+        latest = F.max_by(F.struct(*history.drop("version").columns), F.col("version").cast("bigint"))
+        return history.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")
 
     def _newest_version(self, spark: SparkSession) -> int | None:
         for generation in sorted(map(int, partition_values(spark, self.folder, "generation")), reverse=True):
@@ -59,7 +70,3 @@ class KeyedTable:
         first = version - version % self.versions_per_generation
         folders = map(self._folder_of, range(first, version + 1))
         return spark.read.option("basePath", self.folder).parquet(*folders).drop("generation")
-
-    def _latest(self, history: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*history.drop("version").columns), F.col("version").cast("bigint"))
-        return history.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")

@@ -3,6 +3,7 @@
 This lets a job that watches a folder be run over history. The rows are neither changed nor added to.
 """
 
+import time
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from logwake.functions.times import ISO_JSON_OPTIONS
 from logwake.options import require_at_least
-from logwake.sources.folders import exists, make_folder, move, scratch_folder
+from logwake.sources.folders import exists, list_folder, make_folder, move, scratch_folder, set_file_time
 from logwake.sources.text_files import write_named_lines
 from logwake.sources.topics import close_topic
 
 INSTALMENTS = 2
 
+# The end marker is dated by the store's clock and must come last even if that is behind.
+_CLOCK_SLACK_SECONDS = 3600
+
 
 def land_messages(messages: DataFrame, topic: str, instalments: int = INSTALMENTS) -> Iterator[int]:
     """Land messages in a topic folder by publish time, pausing after each instalment. The last closes it."""
@@ -29,6 +33,20 @@ def land_messages(messages: DataFrame, topic: str, instalments: int = INSTALMENT
         yield instalment
 
 
+def publish_in_order(messages: DataFrame, topic: str) -> None:
+    """Write messages to a topic folder as files that each hold one range of publish time, and close it.
+
+    A stream takes files by their dates, so they are dated in order. It may then read any number at a time.
+    """
+    spark, waiting = messages.sparkSession, f"{topic}/_waiting"
+    messages.repartitionByRange("publish_time", "message_id").write.option("maxRecordsPerFile", 0).parquet(waiting)
+    names = sorted(list_folder(spark, waiting), key=lambda name: int(name.split("-")[1]))
+    for second, name in enumerate(names, int(time.time()) - _CLOCK_SLACK_SECONDS - len(names)):
+        move(spark, f"{waiting}/{name}", f"{topic}/{name}")
+        set_file_time(spark, f"{topic}/{name}", second)
+    close_topic(spark, topic)
+
+
 def as_messages(landed: DataFrame) -> DataFrame:
     """The rows of a table that ``streaming.ingest.land_topic`` wrote, as messages with the same message times."""
     iso_text = F.btrim(F.to_json(F.array("message_ts"), ISO_JSON_OPTIONS), F.lit('["]'))
@@ -42,12 +60,12 @@ def land_log_files(lines: DataFrame, inbox: str, instalments: int = INSTALMENTS)
 
 
 def _land(
-    rows: DataFrame, time: str, write: Callable[[DataFrame, str, str], None], inbox: str, instalments: int
+    rows: DataFrame, arrival: str, write: Callable[[DataFrame, str, str], None], inbox: str, instalments: int
 ) -> Iterator[int]:
     """Cut the rows' time span into equal parts, write them all in one pass and move them in one by one."""
     require_at_least(1, instalments=instalments)
     spark = rows.sparkSession
-    seconds = F.unix_seconds(time)
+    seconds = F.unix_seconds(arrival)
     first, last = (bound or 0 for bound in rows.agg(F.min(seconds), F.max(seconds)).first())
     numbered = rows.withColumn("instalment", F.floor((seconds - first) * instalments / (last - first + 1)))
 

@@ -1,6 +1,6 @@
 """Parquet tables. A table is named by its folder or, if the name has no slash, by its catalog name."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from logwake.functions.times import event_time, utc_day
 from logwake.options import OptionError
 from logwake.schemas import RECORD
-from logwake.sources.folders import exists, make_folder, partition_values
+from logwake.sources.folders import exists, list_folder, make_folder, move, partition_values, write_bytes
 
 # The stored log table keeps its records in one folder per UTC day of event time.
 LOG_TABLE = StructType([*RECORD, StructField("day", StringType())])
 UNKNOWN_DAY = "unknown"
 
+# Hidden folders inside a table, where new days and appended files wait until they are complete.
+_NEW_DAYS = "_new_days"
+_NEW_FILES = "_new_files"
+
 
 def in_catalog(table: str) -> bool:
     """Whether the name is a catalog name such as ``logs.user_traffic`` and not a folder."""
@@ -22,8 +26,11 @@ def in_catalog(table: str) -> bool:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of a table."""
-    return spark.table(table) if in_catalog(table) else spark.read.parquet(table)
+    """The rows of a table, including those that a stream has appended since it was last read."""
+    if not in_catalog(table):
+        return spark.read.parquet(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def read_so_far(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -40,6 +47,23 @@ def replace_table(rows: DataFrame, table: str) -> None:
         writer.save(table)
 
 
+def append_once(spark: SparkSession, rows: DataFrame, table: str, batch_id: int, file_format: str = "parquet") -> None:
+    """Append a micro-batch to a table, which is created if it is missing. Repeating the call adds nothing.
+
+    The files are written aside and marked with the batch's number before any is moved in, so a call after a crash
+    either starts afresh or moves in the rest. ``spark`` is the session that should see the new rows.
+    """
+    folder = _catalog_folder(spark, table, rows.schema, file_format) if in_catalog(table) else table
+    waiting = f"{folder}/{_NEW_FILES}"
+    if not exists(spark, f"{waiting}/_batch_{batch_id}"):
+        rows.write.format(file_format).mode("overwrite").save(waiting)
+        write_bytes(spark, f"{waiting}/_batch_{batch_id}", b"")
+    for name in list_folder(spark, waiting):
+        move(spark, f"{waiting}/{name}", f"{folder}/{name}")
+    if in_catalog(table):
+        spark.catalog.refreshTable(table)
+
+
 def with_log_day(records: DataFrame) -> DataFrame:
     """Add ``day``: the folder of the log table that a record belongs in."""
     day = utc_day(event_time(F.col("timestamp"))).cast("string")
@@ -48,30 +72,67 @@ def with_log_day(records: DataFrame) -> DataFrame:
 
 def read_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the stored log table, with their ``day``."""
-    return spark.read.schema(LOG_TABLE).option("basePath", folder).parquet(*day_folders(spark, folder))
+    return read_days(spark, folder, "parquet", LOG_TABLE)
+
 
+def read_days(spark: SparkSession, folder: str, file_format: str, schema: StructType | str) -> DataFrame:
+    """A table that is kept by day. One that is not is refused, as jobs would miss its rows.
 
-def day_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of a table's days. A table that is not kept by day is refused, as jobs would miss its rows."""
+    Days whose replacement was interrupted are read from their complete new copy.
+    """
     if not exists(spark, folder):
         raise OptionError(f"{folder} does not exist")
-    return [f"{folder}/day={day}" for day in partition_values(spark, folder, "day")]
+
+    def load(base: str, days: Iterable[str]) -> DataFrame:
+        return spark.read.load([f"{base}/day={day}" for day in days], file_format, schema, basePath=base)
+
+    waiting = _waiting_days(spark, folder)
+    settled = load(folder, (day for day in partition_values(spark, folder, "day") if day not in waiting))
+    return settled.union(load(f"{folder}/{_NEW_DAYS}", waiting)) if waiting else settled
 
 
 def replace_days(rows: DataFrame, folder: str) -> None:
-    """Replace the days that ``rows`` has rows for, and leave the table's other days alone.
+    """Replace the days that ``rows`` has rows for, and leave the table's other days alone."""
+    swap_in_days(rows.sparkSession, folder, "parquet", _by_day(rows).mode("append").parquet)
 
-    Spark swaps the new files in only after every task has succeeded. So the rows may be read from the same
-    table, and a run that fails before that leaves the table as it was.
+
+def swap_in_days(spark: SparkSession, folder: str, file_format: str, append_to: Callable[[str], None]) -> None:
+    """Replace the days that ``append_to`` writes into an empty folder. They may be computed from the table itself.
+
+    Spark replaces a day by deleting it and then moving the new one in, so a crash in between would lose it. The new
+    days are therefore stored in full first, and stay until all are in place.
     """
-    _by_day(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    finish_replacing(spark, folder, file_format)
+    if not partition_values(spark, folder, "day"):
+        append_to(folder)
+        return
+    _clear_waiting_days(spark, folder)
+    append_to(f"{folder}/{_NEW_DAYS}")
+    write_bytes(spark, f"{folder}/{_NEW_DAYS}/_COMPLETE", b"")
+    finish_replacing(spark, folder, file_format)
+
+
+def finish_replacing(spark: SparkSession, folder: str, file_format: str = "parquet") -> None:
+    """Put in place the new days that are waiting, if any. A job calls this before it reads a table to change it."""
+    waiting = f"{folder}/{_NEW_DAYS}"
+    if days := _waiting_days(spark, folder):
+        rows = spark.read.load([f"{waiting}/day={day}" for day in days], file_format, basePath=waiting)
+        rows.write.save(folder, file_format, "overwrite", "day", partitionOverwriteMode="dynamic")
+        move(spark, f"{waiting}/_COMPLETE", f"{waiting}/_IN_PLACE")
+        _clear_waiting_days(spark, folder)
 
 
 def append_to_days(rows: DataFrame, folder: str) -> None:
     """Add rows to their days."""
+    finish_replacing(rows.sparkSession, folder)
     _by_day(rows).mode("append").parquet(folder)
 
 
+def files_of_days(spark: SparkSession, folder: str, days: Iterable[str]) -> set[str]:
+    """The paths of the data files of these days."""
+    return {f"{folder}/day={day}/{name}" for day in days for name in list_folder(spark, f"{folder}/day={day}")}
+
+
 def empty_days(spark: SparkSession, folder: str, days: Iterable[str], file_format: str = "parquet") -> None:
     """Replace the rows of the given days, where the table has them, by none: ``replace_days`` cannot say that."""
     paths = [f"{folder}/day={day}" for day in sorted(set(days) & set(partition_values(spark, folder, "day")))]
@@ -86,6 +147,24 @@ def days_of(rows: DataFrame) -> list[str]:
     return sorted(row.day for row in rows.select(F.col("day").cast("string")).distinct().collect())
 
 
+def _waiting_days(spark: SparkSession, folder: str) -> list[str]:
+    waiting = f"{folder}/{_NEW_DAYS}"
+    return partition_values(spark, waiting, "day") if exists(spark, f"{waiting}/_COMPLETE") else []
+
+
+def _clear_waiting_days(spark: SparkSession, folder: str) -> None:
+    """Replace the waiting rows by none, so that no second copy of a record outlives the swap."""
+    nothing = spark.range(0).withColumn("day", F.lit(UNKNOWN_DAY))
+    nothing.write.save(f"{folder}/{_NEW_DAYS}", "parquet", "overwrite", "day", partitionOverwriteMode="static")
+
+
+def _catalog_folder(spark: SparkSession, table: str, schema: StructType, file_format: str) -> str:
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, source=file_format, schema=schema)
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": table}).collect()
+    return [row.data_type for row in details if row.col_name == "Location"][-1]
+
+
 def _by_day(rows: DataFrame) -> DataFrameWriter:
     # Rebalancing gathers a quiet day into one file and splits a busy one over as many tasks as it needs.
     return rows.hint("rebalance", "day").write.partitionBy("day")

@@ -1,34 +1,45 @@
 """Raw log files, and the archive that keeps their lines."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.functions.times import utc_day
-from logwake.sources.tables import day_folders
+from logwake.sources.folders import EVERY_FILE
+from logwake.sources.tables import read_days, swap_in_days
 
 # A log file that was written by many tasks is a folder ``log_file=<URL-encoded name>.parts``.
 _PARTS_COLUMN = "log_file"
 _PARTS_SUFFIX = ".parts"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-# By default a file stream skips files a week older than the newest, but copies often keep their old dates.
-_ANY_AGE = "36500d"
+_MARKED_LINES_PER_FILE = 10_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at a path or glob, as ``source_file``, ``file_time`` and ``value``."""
-    return _with_origin(spark.read.text(path))
+    """The lines of the text files at or under a path or glob, as ``source_file``, ``file_time`` and ``value``."""
+    return _with_origin(spark.read.text(path, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` as a stream, which reads each file once."""
-    return _with_origin(spark.readStream.option("maxFileAge", _ANY_AGE).text(path))
+    return _with_origin(spark.readStream.options(**EVERY_FILE).text(path))
+
 
+def write_lines(lines: DataFrame, folder: str, *partitions: str, mode: str = "error") -> None:
+    """Write lines out as text files that read back exactly, without a shuffle.
 
-def write_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
-    """Write lines out as text files in a new folder, without a shuffle."""
-    _text_writer(lines, *partitions).text(folder)
+    Readers strip one byte order mark from the start of a file. If any lines begin with one, a second pass puts
+    them into files of their own, which start with a spare mark.
+    """
+    is_marked, seen = F.col("value").startswith(_BYTE_ORDER_MARK), Observation()
+    lines = lines.select(*partitions, "value")
+    ordinary = lines.observe(seen, F.count_if(is_marked).alias("marked")).where(~is_marked)
+    ordinary.write.partitionBy(*partitions).mode(mode).option("partitionOverwriteMode", "static").text(folder)
+    if seen.get["marked"]:
+        file_number = F.floor(F.monotonically_increasing_id() / _MARKED_LINES_PER_FILE)
+        content = F.concat(F.lit(_BYTE_ORDER_MARK), F.concat_ws("\n", F.collect_list("value"))).alias("value")
+        files = lines.where(is_marked).withColumn("file", file_number).groupBy(*partitions, "file").agg(content)
+        files.drop("file").write.partitionBy(*partitions).mode("append").option("maxRecordsPerFile", 1).text(folder)
 
 
 def write_named_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
@@ -41,30 +52,23 @@ def write_named_lines(lines: DataFrame, folder: str, *partitions: str) -> None:
 
 def write_archive(lines: DataFrame, folder: str) -> None:
     """Replace the archive by these lines, unparsed, in one folder per day on which their files landed."""
-    dated = lines.withColumn("day", utc_day("file_time"))
-    _text_writer(dated, "day").mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    write_lines(lines.withColumn("day", utc_day("file_time")), folder, "day", mode="overwrite")
 
 
 def replace_archive_days(lines: DataFrame, folder: str) -> None:
     """Replace only the days that ``lines`` has lines for. They may be read from the archive itself."""
-    _text_writer(lines, "day").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+    swap_in_days(lines.sparkSession, folder, "text", lambda target: write_lines(lines, target, "day", mode="append"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived lines, as ``value`` and ``day``."""
-    days = day_folders(spark, folder)
-    lines = spark.read.option("basePath", folder).text(days)
-    return lines.withColumn("day", (F.col("day") if days else F.lit(None)).cast("string"))
+    return read_days(spark, folder, "text", "value string, day string")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    if _PARTS_COLUMN in text.columns:
-        name = F.url_decode(F.left(_PARTS_COLUMN, F.length(_PARTS_COLUMN) - len(_PARTS_SUFFIX)))
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    in_parts = parent.startswith(f"{_PARTS_COLUMN}=") & parent.endswith(_PARTS_SUFFIX)
+    encoded = F.substring(F.left(parent, F.length(parent) - len(_PARTS_SUFFIX)), len(_PARTS_COLUMN) + 2, 2**31 - 1)
+    # The name was encoded here, again for the folder's name and once more for the file's URI.
+    name = F.when(in_parts, F.url_decode(F.url_decode(F.url_decode(encoded)))).otherwise(F.col("_metadata.file_name"))
     return text.select(name.alias("source_file"), F.col("_metadata.file_modification_time").alias("file_time"), "value")
-
-
-def _text_writer(lines: DataFrame, *partitions: str) -> DataFrameWriter:
-    # Readers strip a byte order mark from the start of a file, so lines that begin with one go last.
-    ordered = lines.sortWithinPartitions(*partitions, F.col("value").startswith(_BYTE_ORDER_MARK))
-    return ordered.select(*partitions, "value").write.partitionBy(*partitions)

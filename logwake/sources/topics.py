@@ -4,18 +4,19 @@ A stream's clock, its watermark, is the broker's publish time. Times that sender
 years ahead, and one message from the future would make all others late; publish times only move forward.
 """
 
-from datetime import UTC, datetime
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.schemas import MESSAGE
+from logwake.sources.folders import EVERY_FILE
 
 KAFKA_PREFIX = "kafka://"
 
-# The publish time of the marker that ``close_topic`` writes.
-END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
+# The publish time, in epoch seconds, of the marker that ``close_topic`` writes. It lies some 90,000 years beyond
+# the last time that a message can state, and so beyond the deadline of any window.
+_END_OF_INPUT = 3 * 10**12
 
 _TIME_HEADER = "timestamp"
 _OFFSET_BITS = 48
@@ -29,6 +30,12 @@ def read_topic(
     ``disorder_seconds`` must exceed the most by which a delivery's publish time can lie behind one that an
     earlier micro-batch has read. ``max_per_batch`` paces the reading, in files or Kafka messages.
     """
+    deliveries = read_deliveries(spark, source, max_per_batch)
+    return deliveries.withWatermark("publish_time", f"{disorder_seconds} seconds").where(is_message())
+
+
+def read_deliveries(spark: SparkSession, source: str, max_per_batch: int | None = None) -> DataFrame:
+    """The topic's rows without a watermark. The end marker is among them."""
     if source.startswith(KAFKA_PREFIX):
         address = urlsplit(source)
         options = {
@@ -38,12 +45,14 @@ def read_topic(
             "includeHeaders": "true",
         }
         pacing = {"maxOffsetsPerTrigger": max_per_batch} if max_per_batch else {}
-        messages = from_kafka(spark.readStream.format("kafka").options(**options, **pacing).load())
-    else:
-        pacing = {"maxFilesPerTrigger": max_per_batch} if max_per_batch else {}
-        messages = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **pacing).parquet(source)
-    clocked = messages.withWatermark("publish_time", f"{disorder_seconds} seconds")
-    return clocked.where(F.col("publish_time") < END_OF_INPUT)
+        return from_kafka(spark.readStream.format("kafka").options(**options, **pacing).load())
+    pacing = {"maxFilesPerTrigger": max_per_batch} if max_per_batch else {}
+    return spark.readStream.schema(MESSAGE).options(**EVERY_FILE, **pacing).parquet(source)
+
+
+def is_message() -> Column:
+    """Whether a row of the topic is a message and not the end marker."""
+    return F.col("publish_time") < F.timestamp_seconds(F.lit(_END_OF_INPUT))
 
 
 def from_kafka(deliveries: DataFrame) -> DataFrame:
@@ -62,5 +71,5 @@ def close_topic(spark: SparkSession, folder: str) -> None:
 
     The marker is not a message: ``read_topic`` lets it move the clock and then leaves it out.
     """
-    marker = spark.range(1, numPartitions=1).select(F.lit(END_OF_INPUT).alias("publish_time"))
+    marker = spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(_END_OF_INPUT)).alias("publish_time"))
     marker.write.mode("append").parquet(f"{folder}/end")

@@ -1,16 +1,18 @@
 """The core batch jobs, from files to tables. The damaged lines are made up for the tests."""
 
 import gzip
+import os
 from datetime import UTC, datetime
 
 import pytest
 
-from logwake.jobs import batch
+from logwake.jobs import batch, intake
 from logwake.jobs.intake import UnusableInputError
+from logwake.operators.caching import cached
 from logwake.operators.traffic import flatten_user_stats
 from logwake.options import OptionError
 from logwake.sources.tables import read_table
-from logwake.sources.text_files import read_archive
+from logwake.sources.text_files import read_archive, read_lines, write_named_lines
 from tests.comparing import rows_of
 from tests.samples import line, write_log_file
 
@@ -98,6 +100,52 @@ def test_the_archive_keeps_bytes_that_are_not_text(spark, tmp_path, out):
     assert archived == [(text,) for text in sorted(content.splitlines())]
 
 
+def test_a_lone_line_keeps_its_byte_order_mark(spark, tmp_path, out):
+    marked = [("a", "\N{BYTE ORDER MARK}alone"), *[("b", "\N{BYTE ORDER MARK}")] * 2, ("b", "plain")]
+    write_named_lines(spark.createDataFrame(marked, "source_file string, value string"), f"{tmp_path}/in")
+    assert rows_of(read_lines(spark, f"{tmp_path}/in").select("source_file", "value")) == sorted(marked)
+    batch.archive_lines(spark, input_path=f"{tmp_path}/in", archive=out)
+    assert rows_of(read_archive(spark, out).select("value")) == sorted((text,) for _, text in marked)
+
+
+def test_subfolders_are_read_and_an_input_without_files_changes_nothing(spark, tmp_path, out):
+    outputs = {"archive": f"{out}/archive", "table": f"{out}/table"}
+    write_log_file(tmp_path / "logs" / "2025-03-01" / "a.json", LINES)
+    write_log_file(tmp_path / "logs" / "b.json", [line()])
+    batch.archive_and_filter(spark, input_path=f"{tmp_path}/logs", **outputs)
+    write_log_file(tmp_path / "bare" / "day" / "_SUCCESS", [])
+    for nothing in ("bare", "missing", "logs/*.gz"):
+        with pytest.raises(OptionError, match="no file"):
+            batch.archive_and_filter(spark, input_path=f"{tmp_path}/{nothing}", **outputs)
+    assert read_archive(spark, outputs["archive"]).count() == len(LINES) + 1
+
+    batch.archive_and_filter(spark, input_path=write_log_file(tmp_path / "quiet" / "a.json", []), **outputs)
+    assert read_archive(spark, outputs["archive"]).isEmpty()
+
+
+def test_a_link_to_the_input_is_no_place_for_output(spark, files, tmp_path):
+    (tmp_path / "link").symlink_to(files)
+    with pytest.raises(OptionError, match="overlap"):
+        batch.archive_lines(spark, input_path=files, archive=f"{tmp_path}/link")
+
+
+def test_jobs_hold_only_the_rows_and_columns_that_they_need(spark, files, out, monkeypatch):
+    held = []
+
+    def note_and_cache(rows):
+        held.append((rows.drop("source_file", "problem", "value").columns, rows.where("problem IS NULL").count()))
+        return cached(rows)
+
+    monkeypatch.setattr(intake, "cached", note_and_cache)
+    batch.load_logs(spark, input_path=files, table=f"{out}/logs")
+    batch.archive_and_filter(spark, input_path=files, archive=f"{out}/archive", table=f"{out}/filtered")
+    batch.minute_traffic_sql(spark, input_path=files, table=f"{out}/minutes")
+    statement = "SELECT max(num_bytes) AS largest FROM (SELECT ip, num_bytes FROM {logs})"
+    batch.minute_traffic_sql(spark, input_path=files, table=f"{out}/largest", statement=statement)
+    assert held == [(["ip", "lat", "lng", "timestamp", "num_bytes"], 2), (["event_ts"], 6), (["num_bytes"], 6)]
+    assert rows_of(read_table(spark, f"{out}/largest")) == [(401,)]
+
+
 def test_file_quality(spark, files, out):
     batch.check_log_files(spark, input_path=files, table=out)
     assert rows_of(read_table(spark, out)) == [("a.json", 4, 0, 0, 0, 0, 0, 4), ("b.json", 5, 1, 1, 0, 0, 1, 2)]
@@ -120,6 +168,9 @@ def test_a_strict_run_fails_before_it_touches_the_table(spark, files, out):
         {"archive": "/data"},
         {"table": "file:///data/archive/table"},
         {"input_path": "/data/*/*.json"},
+        {"archive": "/data/other/../in"},
+        {"input_path": "logs", "archive": os.path.abspath("logs")},
+        {"input_path": "hdfs://NODE/a/./b", "archive": "hdfs:///a//b/c"},
         {"bytes_up_to": 150},
     ],
 )

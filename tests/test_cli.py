@@ -49,6 +49,7 @@ def test_a_plan_is_shown_or_stored(spark, data_dir, tmp_path, capsys):
         ("user-traffic --input-path /in --table /in/out", "must not overlap"),
         ("run-plan --name nothing --data-dir /in", "there is no plan"),
         ("export-for-analysts --source /in --table /out", SECRET_VARIABLE),
+        ("run-plan --name export_without_pii --data-dir /in", SECRET_VARIABLE),
     ],
 )
 def test_bad_options_end_in_a_message(spark, capsys, monkeypatch, command, complaint):

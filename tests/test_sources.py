@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from logwake.options import OptionError
 from logwake.schemas import MESSAGE
+from logwake.sources import tables
 from logwake.sources.dataset import log_messages
-from logwake.sources.folders import scratch_folder, shared_root
+from logwake.sources.folders import move, scratch_folder, shared_root
 from logwake.sources.keyed_table import KeyedTable
 from logwake.sources.replay import land_messages
 from logwake.sources.topics import from_kafka
@@ -39,6 +40,19 @@ def test_an_unfinished_upsert_is_not_read(spark, tmp_path):
     assert rows_of(table.read(spark)) == [(0,)]
 
 
+def test_an_interrupted_append_is_completed_and_not_repeated(spark, tmp_path, monkeypatch):
+    def move_and_crash(*arguments):
+        move(*arguments)
+        raise OSError
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables, "move", move_and_crash)
+        tables.append_once(spark, spark.range(3, numPartitions=3), str(tmp_path), 0)
+    for batch_id in (0, 0, 1):
+        tables.append_once(spark, spark.range(3 * batch_id, 3 * batch_id + 3), str(tmp_path), batch_id)
+    assert rows_of(tables.read_table(spark, str(tmp_path))) == [(number,) for number in range(6)]
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     with scratch_folder(spark) as scratch:
         assert Path(scratch).parent == Path(spark.conf.get("spark.checkpoint.dir"))

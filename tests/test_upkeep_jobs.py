@@ -1,6 +1,7 @@
 """Jobs that change stored tables: each must be safe to stop and to repeat."""
 
 import os
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -13,10 +14,12 @@ from logwake.functions.times import DAY
 from logwake.jobs import batch, loading, maintenance, privacy
 from logwake.options import OptionError
 from logwake.plans import upkeep
+from logwake.session import session_settings
+from logwake.sources import tables
 from logwake.sources.tables import append_to_days, read_log_table, read_table, replace_days, with_log_day
 from logwake.sources.text_files import read_archive
 from logwake.streaming.ingest import land_topic, parse_topic
-from logwake.streaming.traffic import live_traffic
+from logwake.streaming.traffic import live_traffic, live_traffic_sql
 from tests.comparing import query, rows_of
 from tests.samples import LiveJob, at, frame, line, message, record, write_log_file
 
@@ -132,6 +135,51 @@ def test_a_republished_landing_table_lands_the_same_again(spark, tmp_path):
     assert rows_of(read_table(spark, again.table)) == rows_of(read_table(spark, first.table))
 
 
+def test_a_republished_topic_can_be_read_one_file_at_a_time(spark, tmp_path):
+    first = LiveJob(spark, tmp_path, land_topic)
+    for start in range(4):
+        first.publish(*(message(100 * number) for number in range(start, 40, 4)))
+    first.run()
+    four_files = {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, four_files):
+        loading.republish(spark, table=first.table, topic=f"{tmp_path}/republished")
+    again = LiveJob(spark, tmp_path / "again", live_traffic_sql, source=f"{tmp_path}/republished", strict=True)
+    again.runner = replace(again.runner, max_per_batch=1)
+    again.run()
+    assert rows_of(read_table(spark, again.table)) == [(1,)] * 40
+    assert again.queries[0].lastProgress.batchId >= 4
+
+
+def test_a_crash_in_the_middle_of_a_swap_loses_no_record(spark, table, monkeypatch):
+    store(spark, table, [record(0), record(DAY)] * 2)
+
+    def lose_a_day_and_stop(spark, folder, file_format):
+        if list(Path(folder).glob("_*/day=*")):
+            for path in data_files(folder, "2025-03-01"):
+                path.unlink()
+            raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables, "finish_replacing", lose_a_day_and_stop)
+        maintenance.compact_logs(spark, table=table)
+    assert rows_of(read_log_table(spark, table).select("day")) == [("2025-03-01",), ("2025-03-02",)]
+
+    store(spark, table, [record(1)])
+    assert rows_of(maintenance.compact_logs(spark, table=table).select("rows_after")) == [(1,), (2,)]
+    assert not list(Path(table).glob("_*/day=*"))
+
+
+def test_merging_and_erasing_leave_nothing_in_the_shared_folder(spark, tmp_path, table, monkeypatch):
+    lines = [line(http_request="DELETE /account HTTP/1.1"), line(user_id="b")]
+    files = write_log_file(tmp_path / "in" / "a.json", lines)
+    monkeypatch.setattr("logwake.sources.folders.shared_root", lambda spark: f"{tmp_path}/shared")
+    batch.archive_lines(spark, input_path=files, archive=f"{tmp_path}/archive")
+    loading.merge_logs(spark, input_path=files, table=table)
+    privacy.erase_closed_accounts(spark, table=table, archive=f"{tmp_path}/archive", closed_accounts=f"{table}_ids")
+    assert not list(tmp_path.glob("shared/*"))
+    assert {row.user_id for row in read_log_table(spark, table).collect()} == {"b"}
+
+
 def test_compacting_recent_days_leaves_the_others_alone(spark, table):
     store(spark, table, [record(0), record(DAY)] * 2)
     assert rows_of(maintenance.compact_logs(spark, table=table, since=date(2025, 3, 2))) == [("2025-03-02", 2, 1, 200)]
