@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from logwake.functions.times import ISO_JSON_OPTIONS
 from logwake.operators.parsing import rejected
 from logwake.schemas import MESSAGE
+from logwake.sources.tables import append_once
 from logwake.streaming.runner import StreamRunner
 
 FLUSH_SECONDS = 10
@@ -23,13 +24,21 @@ DEAD_LETTER = StructType([*MESSAGE, StructField("problem", StringType())])
 
 def flush_dead_letters(checked: DataFrame, location: str, runner: StreamRunner) -> StreamingQuery:
     """Write the messages with a problem to ``<location>/deadletter``, each once."""
-    lines = rejected(checked).select(F.to_json(F.struct(*DEAD_LETTER.names), ISO_JSON_OPTIONS).alias("value"))
-    # A shuffle of the few rejects; ``coalesce`` would squeeze the validation itself into ten tasks.
-    sharded = lines.repartition(FILES_PER_FLUSH)
     prompt = replace(runner, trigger_seconds=FLUSH_SECONDS)
-    return prompt.append("dead_letters", sharded, f"{location}/deadletter", file_format="text")
+    return prompt.append("dead_letters", _lines(checked), f"{location}/deadletter", file_format="text")
+
+
+def append_dead_letters(checked: DataFrame, location: str, batch_id: int) -> None:
+    """The same for one micro-batch of a job that has other uses for it."""
+    append_once(checked.sparkSession, _lines(checked), f"{location}/deadletter", batch_id, "text")
 
 
 def read_dead_letters(spark: SparkSession, location: str) -> DataFrame:
     """The messages in ``<location>/deadletter`` exactly as they arrived, each with its ``problem``."""
     return spark.read.schema(DEAD_LETTER).options(**ISO_JSON_OPTIONS).json(f"{location}/deadletter")
+
+
+def _lines(checked: DataFrame) -> DataFrame:
+    lines = rejected(checked).select(F.to_json(F.struct(*DEAD_LETTER.names), ISO_JSON_OPTIONS).alias("value"))
+    # A shuffle of the few rejects; ``coalesce`` would squeeze the validation itself into ten tasks.
+    return lines.repartition(FILES_PER_FLUSH)

@@ -5,32 +5,31 @@ the deadline, then running totals as late messages come in. Summing a window's p
 current total is the largest. Once the allowed lateness has passed, its messages are dropped.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logwake.functions.times import DAY, MINUTE, plus_seconds, window_end
+from logwake.functions.times import DAY, MINUTE, plus_seconds
 from logwake.operators.parsing import accepted, validate_messages
 from logwake.operators.traffic import GRACE_SECONDS, deadline, is_on_time, with_window
 from logwake.options import require_at_least, require_locations
+from logwake.sources.tables import read_table
 from logwake.streaming.dead_letters import flush_dead_letters
 from logwake.streaming.runner import StreamRunner
-from logwake.streaming.state import closing_at
+from logwake.streaming.state import closing_at, combined_in_tasks
 
 LATENESS_DAYS = 1
 
-# A window's late messages from the same few seconds of publish time make one correction.
-CORRECTION_SECONDS = 10
+PANE_COLUMNS = ("pageviews", "window_end", "timing")
 
+# Neighbouring windows share a row of state, since each row costs a call into Python.
+_WINDOWS_PER_STATE = 128
 _PANES_PER_RUN = 10_000
 
-_TOTALS = """
-    window_end timestamp, expires_at timestamp, timing string, closes_at timestamp,
-    added bigint, pageviews bigint, is_latest boolean
-"""
-
 
 def late_traffic(
     spark: SparkSession,
@@ -45,13 +44,13 @@ def late_traffic(
 ) -> list[StreamingQuery]:
     """Append each window's on-time count and later corrected totals; unusable messages become dead letters.
 
-    ``table`` is a folder; read it with ``read_panes``. A corrected total may cover several late messages.
+    A correction is written with the micro-batch that brings the late messages, and covers all of those.
     """
     require_locations(source=source, table=table, dead_letters=dead_letters)
     checked = validate_messages(runner.messages(spark, source))
-    additions = window_additions(accepted(checked), window_seconds, grace_seconds, lateness_days)
+    panes = window_panes(accepted(checked), window_seconds, grace_seconds, lateness_days)
     return [
-        _append_panes(additions, table, runner, per_message=False),
+        runner.with_window_state().append("panes", panes.select(*PANE_COLUMNS), table),
         flush_dead_letters(checked, dead_letters, runner),
     ]
 
@@ -68,17 +67,17 @@ def pane_history(
 ) -> list[StreamingQuery]:
     """Append the full history of each window's count: the on-time figure, then one total per late message.
 
-    ``table`` is a folder; read it with ``read_panes``. Unusable messages are left out.
+    Unusable messages are left out.
     """
     require_locations(source=source, table=table)
     messages = accepted(validate_messages(runner.messages(spark, source)))
-    additions = window_additions(messages, window_seconds, grace_seconds, lateness_days)
-    return [_append_panes(additions, table, runner, per_message=True)]
+    panes = _one_per_late_message(window_panes(messages, window_seconds, grace_seconds, lateness_days))
+    return [runner.with_window_state().append("panes", panes.select(*PANE_COLUMNS), table)]
 
 
 def read_panes(spark: SparkSession, table: str) -> DataFrame:
     """All panes so far: ``pageviews``, ``window_end`` and ``timing``, which is 'on_time' or 'late'."""
-    return spark.read.parquet(table).select("pageviews", "window_end", "timing")
+    return read_table(spark, table)
 
 
 def current_totals(panes: DataFrame) -> DataFrame:
@@ -104,56 +103,64 @@ def open_window_totals(messages: DataFrame) -> DataFrame:
     return windows.agg(F.count("*").alias("pageviews")).drop("closes_at")
 
 
-def window_additions(
+def window_panes(
     messages: DataFrame,
     window_seconds: int = MINUTE,
     grace_seconds: int = GRACE_SECONDS,
     lateness_days: int = LATENESS_DAYS,
 ) -> DataFrame:
-    """How many messages each pane adds to its window, held back until the pane is due (``closes_at``).
+    """The stream of panes, each with the number of messages that it ``added``.
 
-    Due times depend on publish times alone, so the panes do not change with batch boundaries or restarts.
+    None of Spark's output modes waits for a deadline and then reports changes, so this keeps state of its own.
+    Messages are counted within each task first, and a busy window reaches it as a few rows.
     """
     require_at_least(1, window_seconds=window_seconds)
     require_at_least(0, grace_seconds=grace_seconds, lateness_days=lateness_days)
+    # From a window's end to its deadline and to its expiry. Times in the state are epoch milliseconds.
+    grace, life = 1000 * grace_seconds, 1000 * (grace_seconds + lateness_days * DAY)
+
+    def advance(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Per window's end: the total shown so far, and the late and the on-time messages not yet shown.
+        windows = {end: counts for end, *counts in (state.get[0] if state.exists else [])}
+        for batch in batches:
+            for end, is_punctual, copies in zip(*(batch[name].tolist() for name in ("end", "is_on_time", "copies"))):
+                windows.setdefault(end, [0, 0, 0])[2 if is_punctual else 1] += copies
+
+        clock, panes = state.getCurrentWatermarkMs(), []
+        for end, (total, late, on_time) in windows.items():
+            if clock >= end + grace:
+                panes += [(end, total + on_time, on_time, "on_time"), (end, total + on_time + late, late, "late")]
+                windows[end] = [total + on_time + late, 0, 0]
+
+        if remaining := [[end, *counts] for end, counts in windows.items() if clock < end + life]:
+            state.update((remaining,))
+            next_change = min(end + (grace if clock < end + grace else life) for end, *_ in remaining)
+            # A timeout fires once the clock is past it.
+            state.setTimeoutTimestamp(max(1, next_change - 1))
+        else:
+            state.remove()
+        if news := [pane for pane in panes if pane[2]]:
+            yield pd.DataFrame(news, columns=["end", "pageviews", "added", "timing"])
+
     on_time = is_on_time("message_ts", window_seconds, grace_seconds)
-    due = F.when(on_time, deadline("message_ts", window_seconds, grace_seconds)).otherwise(
-        window_end("publish_time", CORRECTION_SECONDS)
+    closes = F.when(on_time, plus_seconds("window_end", grace_seconds)).otherwise(F.col("expires_at"))
+    counted = within_lateness(messages, window_seconds, grace_seconds, lateness_days).withColumn("is_on_time", on_time)
+    narrow = closing_at(counted, F.unix_micros(closes)).select(
+        F.unix_millis("window_end").alias("end"), "is_on_time", "closes_at"
+    )
+    return (
+        combined_in_tasks(narrow)
+        .withColumn("stretch", F.floor(F.col("end") / (1000 * window_seconds * _WINDOWS_PER_STATE)))
+        .groupBy("stretch")
+        .applyInPandasWithState(
+            advance,
+            "end bigint, pageviews bigint, added bigint, timing string",
+            "windows array<array<bigint>>",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+        .withColumn("window_end", F.timestamp_millis("end"))
     )
-    counted = within_lateness(messages, window_seconds, grace_seconds, lateness_days)
-    timed = closing_at(counted.withColumn("timing", F.when(on_time, "on_time").otherwise("late")), due)
-    return timed.groupBy("window_end", "expires_at", "timing", "closes_at").agg(F.count("*").alias("added"))
-
-
-def _append_panes(additions: DataFrame, table: str, runner: StreamRunner, per_message: bool) -> StreamingQuery:
-    """Turn ``window_additions`` into running totals and append them to the table."""
-    write = partial(_write_panes, table, f"{runner.checkpoint}/open_windows", per_message)
-    return runner.with_window_state().on_final("panes", additions, write)
-
-
-def _write_panes(table: str, open_windows: str, per_message: bool, additions: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch to the totals that the one before it left. Each writes only folders of its own."""
-
-    def totals_of(batch: int) -> DataFrame:
-        return additions.sparkSession.read.schema(_TOTALS).parquet(f"{open_windows}/batch={batch}")
-
-    if batch_id > 0:
-        additions = additions.unionByName(_carried_over(totals_of(batch_id - 1)), allowMissingColumns=True)
-    in_order = Window.partitionBy("window_end").orderBy("closes_at")
-    running = {"pageviews": F.sum("added").over(in_order), "is_latest": F.lead("added").over(in_order).isNull()}
-    additions.withColumns(running).write.mode("overwrite").parquet(f"{open_windows}/batch={batch_id}")
-
-    panes = totals_of(batch_id).where(F.isnotnull("timing"))
-    if per_message:
-        panes = _one_per_late_message(panes)
-    panes.select("pageviews", "window_end", "timing").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-
-def _carried_over(totals: DataFrame) -> DataFrame:
-    """One addition without a ``timing`` per window that can still be corrected: its total so far."""
-    clock = totals.select(F.max("closes_at")).scalar()
-    still_open = totals.where(F.col("is_latest") & (plus_seconds("expires_at", CORRECTION_SECONDS) > clock))
-    return still_open.select("window_end", "expires_at", "closes_at", F.col("pageviews").alias("added"))
 
 
 def _one_per_late_message(panes: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ time, and forgets a window once no such message can come. The ``*_table`` functi
 """
 
 import logging
+import threading
+import time
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -157,7 +159,7 @@ def dead_letter_rate(
 
 
 def processing_lag_table(folder: str) -> KeyedTable:
-    """The table of ``processing_lag``: per ``minute`` its ``events``, their lag in seconds and ``behind``."""
+    """The table of ``processing_lag``: per ``minute`` its ``events``, their lag, ``behind`` and ``last_processed``."""
     return KeyedTable(folder, ("minute",))
 
 
@@ -168,24 +170,49 @@ def processing_lag(
 
     An event's lag is its processing time minus its own time. The job is behind in a minute of processing
     time whose median lag exceeds the limit; a few senders that are late or have wrong clocks cannot move that.
+    A job that has stalled writes nothing, so a timer also warns once the newest audit row is older than the limit.
     """
     require_locations(audit_table=audit_table, table=table)
     require_at_least(0, limit_seconds=limit_seconds)
+    stored = processing_lag_table(table)
+
+    def newest_minute(minutes: DataFrame) -> Row | None:
+        return minutes.withColumn("seconds", F.unix_seconds("last_processed")).orderBy(F.desc("minute")).first()
+
+    known = newest_minute(stored.read(spark)) if stored.exists(spark) else None
+    last_processed = known.seconds if known else time.time()
 
     def store_and_warn(changed: DataFrame, batch_id: int) -> None:
+        nonlocal last_processed
         with cached(changed):
-            processing_lag_table(table).upsert(changed, batch_id)
-            latest = changed.orderBy(F.desc("minute")).first()
+            stored.upsert(changed, batch_id)
+            latest = newest_minute(changed)
+        if latest:
+            last_processed = latest.seconds
         if latest and latest.behind:
             log.warning("%s is behind: events are processed after %.0f s", audit_table, latest.median_lag_seconds)
 
+    def warn_if_stalled() -> None:
+        if (silence := time.time() - last_processed) > limit_seconds:
+            log.warning("%s has stalled: no event was processed for %.0f s", audit_table, silence)
+
+    def keep_watch() -> None:
+        while query.isActive:
+            if query.lastProgress:
+                warn_if_stalled()
+            time.sleep(max(1, runner.trigger_seconds))
+
     lag = micros_between("event_timestamp", "processing_timestamp") / MICROS_PER_SECOND
     minutes = (
         spark.readStream.schema(AUDIT)
         .parquet(audit_table)
         .withWatermark("processing_timestamp", "1 minute")
         .groupBy(F.window("processing_timestamp", "1 minute"))
-        .agg(F.count("*").alias("events"), F.percentile_approx(lag, [0.5, 0.95, 1.0], 1000).alias("lags"))
+        .agg(
+            F.count("*").alias("events"),
+            F.percentile_approx(lag, [0.5, 0.95, 1.0], 1000).alias("lags"),
+            F.max("processing_timestamp").alias("last_processed"),
+        )
         .select(
             F.col("window.start").alias("minute"),
             "events",
@@ -193,9 +220,16 @@ def processing_lag(
             F.col("lags")[1].alias("p95_lag_seconds"),
             F.col("lags")[2].alias("max_lag_seconds"),
             (F.col("lags")[0] > limit_seconds).alias("behind"),
+            "last_processed",
         )
     )
-    return [runner.with_window_state().on_change("lag", minutes, store_and_warn)]
+    query = runner.with_window_state().on_change("lag", minutes, store_and_warn)
+    if runner.available_now:
+        query.awaitTermination()
+        warn_if_stalled()
+    else:
+        threading.Thread(target=keep_watch, daemon=True).start()
+    return [query]
 
 
 def _by_hour(records: DataFrame, horizon_seconds: int, *keys: str) -> GroupedData:

@@ -1,14 +1,52 @@
-"""Logging what the running queries do."""
+"""Watching what the running queries do."""
 
 import logging
 
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 log = logging.getLogger(__name__)
 
 
+class MessagesOutOfOrder(RuntimeError):
+    """Messages that should have counted arrived after their windows were closed."""
+
+
+class GuardedQuery(StreamingQuery):
+    """A query that fails, for whoever waits on it, where Spark would silently drop rows behind the watermark."""
+
+    def __init__(self, query: StreamingQuery) -> None:
+        super().__init__(query._jsq)
+        self._checked_at = None
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        if timeout is None:
+            while not self.awaitTermination(1):
+                pass
+            return None
+        has_ended = super().awaitTermination(timeout)
+        self._fail_on_dropped_rows()
+        return has_ended
+
+    def processAllAvailable(self) -> None:
+        super().processAllAvailable()
+        self._fail_on_dropped_rows()
+
+    def _fail_on_dropped_rows(self) -> None:
+        latest = self.lastProgress
+        if latest is None or latest.timestamp == self._checked_at:
+            return
+        for progress in self.recentProgress:
+            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                self.stop()
+                raise MessagesOutOfOrder(
+                    f"batch {progress.batchId} got messages for closed windows, which the output therefore lacks; "
+                    "raise disorder_seconds and run the job over the topic again, with a new checkpoint and tables"
+                )
+        self._checked_at = latest.timestamp
+
+
 class ProgressLog(StreamingQueryListener):
-    """Logs a line per micro-batch, and warns if messages were lost for arriving out of order."""
+    """Logs a line per micro-batch."""
 
     def onQueryStarted(self, event) -> None:
         log.info("query %s started", event.id)
@@ -16,8 +54,6 @@ class ProgressLog(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         progress = event.progress
         log.info("query %s, batch %d: %d rows read", progress.id, progress.batchId, progress.numInputRows)
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            log.warning("query %s got messages for closed windows; raise disorder_seconds", progress.id)
 
     def onQueryTerminated(self, event) -> None:
         log.info("query %s ended", event.id)

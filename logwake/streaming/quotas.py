@@ -1,29 +1,42 @@
 """Alerts for users who are served more bytes in a day than a quota allows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwake.functions.requests import bytes_served
-from logwake.functions.times import MINUTE, utc_day, window_start
+from logwake.functions.times import DAY, HOUR, MICROS_PER_SECOND, plus_seconds, utc_day, window_end
 from logwake.operators.caching import cached
-from logwake.operators.joins import join_summary
 from logwake.operators.timelines import with_total_so_far
 from logwake.options import require_at_least, require_locations
 from logwake.sources.keyed_table import KeyedTable
-from logwake.sources.tables import days_of
 from logwake.streaming.runner import StreamRunner
-from logwake.streaming.state import HORIZON_SECONDS, closing_at, sightings, timely_records
+from logwake.streaming.state import HORIZON_SECONDS, closing_at, combined_in_tasks, timely_records
 
 QUOTA_BYTES = 10_000_000
 
-_USER_DAY = ("user_id", "day")
-_LEDGER = "user_id string, message_ts timestamp, bytes bigint, day date, batch bigint"
+_USER_DAY = ["user_id", "day"]
+_HOURS = DAY // HOUR
+_MICROS_PER_HOUR = HOUR * MICROS_PER_SECOND
+
+# Instants are epoch microseconds, and hours count from the epoch too.
+_LEDGER = "user_id string, instant bigint, bytes bigint, hour bigint"
+
+# The ledger rows of one user are joined in this many parts.
+_SALTS = 32
+
+
+class _Alerts(KeyedTable):
+    """A crossing only ever moves earlier and a sum only grows, so an update need not know the stored row."""
+
+    def merged(self, history: DataFrame) -> DataFrame:
+        figures = F.min("crossed_at").alias("crossed_at"), F.max("day_bytes").alias("day_bytes")
+        return history.groupBy(*self.keys).agg(*figures)
 
 
 def quota_alerts_table(folder: str) -> KeyedTable:
     """The table of ``quota_alerts``: ``user_id``, ``day``, ``crossed_at`` and ``day_bytes``."""
-    return KeyedTable(folder, _USER_DAY)
+    return _Alerts(folder, tuple(_USER_DAY))
 
 
 def quota_alerts(
@@ -37,42 +50,86 @@ def quota_alerts(
 ) -> list[StreamingQuery]:
     """Raise one alert per user and UTC day of message time that passes the quota, and keep it current.
 
-    Each message id counts once. A late message can move the moment of crossing to any earlier request of
-    that day, so running totals are not enough: the requests go to a narrow ledger beside the checkpoint,
-    and each micro-batch settles the user-days it touched from the ledger's folders for those days.
+    Each message id counts once. The stream's state has each user-day's bytes by hour, which gives the day's sum
+    and the hour of the crossing. The exact moment comes from a narrow ledger beside the checkpoint. It is read only
+    when a new message lies in or before that hour, and then only within the hour and from that message on.
     """
     require_locations(source=source, table=table)
     require_at_least(0, quota_bytes=quota_bytes)
-    ledger = f"{runner.checkpoint}/ledger"
-
-    def settle(messages: DataFrame, batch_id: int) -> None:
-        entries = messages.where("is_first").select(
-            "user_id", "message_ts", "bytes", utc_day("message_ts").alias("day"), F.lit(batch_id).alias("batch")
-        )
-        with cached(entries):
-            days = days_of(entries)
-            writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("day", "batch").parquet(ledger)
-        usage = spark.read.schema(_LEDGER).option("basePath", ledger).parquet(*(f"{ledger}/day={d}" for d in days))
-        totals = usage.groupBy(*_USER_DAY).agg(F.sum("bytes").alias("total"), F.max("batch").alias("touched"))
-        changed = totals.where((F.col("total") > quota_bytes) & (F.col("touched") == batch_id))
-        affected = join_summary(usage, changed, _USER_DAY, "left_semi")
-        quota_alerts_table(table).upsert(quota_crossings(affected, quota_bytes), batch_id)
+    alerts, ledger = quota_alerts_table(table), f"{runner.checkpoint}/ledger"
+
+    def settle(sums: DataFrame, batch_id: int) -> None:
+        with cached(sums):
+            hour = F.floor(F.col("instant") / _MICROS_PER_HOUR).alias("hour")
+            entries = sums.where(F.isnotnull("instant")).select("user_id", "instant", "bytes", hour)
+            # An entry is its instant's sum so far, and readers take the largest, so a repeated batch does no harm.
+            entries.repartitionByRange("instant", "user_id").write.parquet(ledger, "append", "hour")
+            with cached(_over_quota(sums, quota_bytes)) as over:
+                changes = over.join(_crossings(over, ledger, quota_bytes), _USER_DAY, "left")
+                alerts.upsert(changes.select(*_USER_DAY, "crossed_at", "day_bytes"), batch_id)
 
     records = timely_records(runner.messages(spark, source), horizon_seconds)
+    return [runner.on_change("usage", _running_sums(records, horizon_seconds), settle)]
+
+
+def _running_sums(records: DataFrame, horizon_seconds: int) -> DataFrame:
+    """``bytes`` and ``by_hour`` for each user, day and ``instant``, and for the whole day where that is null."""
     usage = records.select("publish_time", "message_id", "user_id", "message_ts", bytes_served().alias("bytes"))
-    # A redelivery repeats the publish time, so an id can be forgotten as soon as the clock has passed that.
-    deliveries = closing_at(usage.where(F.col("bytes") > 0), F.col("publish_time"))
-    return [runner.on_change("usage", sightings(deliveries), settle)]
+    held = closing_at(usage.where(F.col("bytes") > 0), plus_seconds(window_end("message_ts", DAY), horizon_seconds))
+    hour_of_day = F.floor(F.pmod(F.unix_seconds("message_ts"), F.lit(DAY)) / HOUR)
+    by_hour = [F.sum(F.when(F.col("hour_of_day") == hour, F.col("bytes")).otherwise(0)) for hour in range(_HOURS)]
+    return (
+        combined_in_tasks(held)
+        .dropDuplicates(held.columns)
+        .withColumns({"day": utc_day("message_ts"), "hour_of_day": hour_of_day})
+        .withColumn("instant", F.explode(F.array(F.lit(None), F.unix_micros("message_ts"))))
+        .groupBy(*_USER_DAY, "instant", "closes_at")
+        .agg(F.sum("bytes").alias("bytes"), F.when(F.isnull("instant"), F.array(*by_hour)).alias("by_hour"))
+    )
 
 
-def quota_crossings(usage: DataFrame, quota_bytes: int) -> DataFrame:
-    """Per user and day over the quota: the first instant at which their bytes passed it, and the day's sum."""
-    instants = usage.groupBy(*_USER_DAY, "message_ts").agg(F.sum("bytes").alias("bytes"))
-    sliced = instants.withColumn("slice", window_start("message_ts", MINUTE))
+def _over_quota(sums: DataFrame, quota_bytes: int) -> DataFrame:
+    """The touched user-days over the quota, with the ``hour`` of the crossing and the bytes ``through`` its end.
+
+    ``earliest`` is the first instant that this micro-batch touched.
+    """
+
+    def add_hour(reached: Column, more: Column) -> Column:
+        return F.when(reached[1] > quota_bytes, reached).otherwise(F.array(reached[0] + 1, reached[1] + more))
+
+    before_midnight = F.array(F.unix_date("day") * _HOURS - 1, F.lit(0)).cast("array<bigint>")
+    crossing = F.aggregate("by_hour", before_midnight, add_hour)
+    days = sums.where(F.isnull("instant") & (F.col("bytes") > quota_bytes)).select(
+        *_USER_DAY, F.col("bytes").alias("day_bytes"), crossing[0].alias("hour"), crossing[1].alias("through")
+    )
+    return days.join(sums.groupBy(*_USER_DAY).agg(F.min("instant").alias("earliest")), _USER_DAY)
+
+
+def _crossings(over: DataFrame, ledger: str, quota_bytes: int) -> DataFrame:
+    """``crossed_at`` for the user-days whose crossing may be new. Sums before ``earliest`` have not changed."""
+    unsettled = over.where(F.col("earliest") < (F.col("hour") + 1) * _MICROS_PER_HOUR)
+    # One row per hour of the calendar.
+    starts = dict(unsettled.groupBy("hour").agg(F.min("earliest")).collect())
+    reader = over.sparkSession.read.schema(_LEDGER).option("basePath", ledger)
+    entries = reader.parquet(*(f"{ledger}/hour={hour}" for hour in starts))
+    if starts:
+        # Most crossings are in the newest hour, whose earlier files this lets Parquet skip.
+        newest = max(starts)
+        entries = entries.where((F.col("instant") < newest * _MICROS_PER_HOUR) | (F.col("instant") >= starts[newest]))
+
+    salted = unsettled.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    backwards = (
+        entries.withColumn("salt", F.pmod(F.hash("instant"), F.lit(_SALTS)))
+        .join(salted, ["user_id", "hour", "salt"])
+        .where(F.col("instant") >= F.col("earliest"))
+        .groupBy(*_USER_DAY, "through", "instant")
+        .agg(F.max("bytes").alias("bytes"))
+        .withColumns({"back": -F.col("instant"), "slice": F.floor(-F.col("instant") / MICROS_PER_SECOND)})
+    )
+    later_bytes = F.col("so_far") - F.col("bytes")
     return (
-        with_total_so_far(sliced, _USER_DAY, "message_ts", "bytes")
-        .where(F.col("so_far") > quota_bytes)
+        with_total_so_far(backwards, _USER_DAY, "back", "bytes")
+        .where(F.col("through") - later_bytes > quota_bytes)
         .groupBy(*_USER_DAY)
-        .agg(F.min("message_ts").alias("crossed_at"), F.max("so_far").alias("day_bytes"))
+        .agg(F.timestamp_micros(F.min("instant")).alias("crossed_at"))
     )

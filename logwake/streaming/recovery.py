@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwake.functions.requests import is_server_error, is_success
 from logwake.functions.times import MINUTE, plus_seconds, window_end
+from logwake.operators.caching import cached
 from logwake.operators.records import page_requests
 from logwake.options import require_at_least, require_locations
+from logwake.sources.tables import append_once, read_table
 from logwake.streaming.runner import StreamRunner
 from logwake.streaming.state import HORIZON_SECONDS, closing_at, timely_records
 
@@ -16,6 +18,9 @@ RETRY_SECONDS = 5 * MINUTE
 # A period's length in retry times. Longer periods hold fewer successes twice but make larger groups.
 _RETRIES_PER_PERIOD = 4
 
+# A period is sorted in slices of this length, so a flood from one user is spread over many tasks.
+_SLICE_MILLIS = 100
+
 
 def error_recovery(
     spark: SparkSession,
@@ -28,17 +33,17 @@ def error_recovery(
 ) -> list[StreamingQuery]:
     """Append each server error with the time of the same user's next success for that path, if one came soon.
 
-    ``table`` is a folder; read it with ``read_recoveries``. An error is written once, when no earlier
-    success can arrive any more.
+    An error is written once, when no earlier success can arrive any more.
 
     A join of two streams would pair each error of a busy user with each of their successes. Here the requests
-    wait in state until their period of time is complete, and one sorted pass then finds each next success.
+    wait in state until their period of time is complete, and a sorted pass then finds each next success.
     """
     require_locations(source=source, table=table)
     require_at_least(1, retry_seconds=retry_seconds)
 
     def write(requests: DataFrame, batch_id: int) -> None:
-        _recoveries(requests, retry_seconds).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        with cached(requests):
+            append_once(spark, recoveries(requests, retry_seconds), table, batch_id)
 
     records = page_requests(timely_records(runner.messages(spark, source), horizon_seconds))
     return [runner.on_final("requests", _complete_periods(records, retry_seconds, horizon_seconds), write)]
@@ -46,7 +51,40 @@ def error_recovery(
 
 def read_recoveries(spark: SparkSession, table: str) -> DataFrame:
     """``message_id``, ``user_id``, ``path``, ``failed_at`` and ``recovered_at``, null if there was no success."""
-    return spark.read.parquet(table).drop("batch")
+    return read_table(spark, table)
+
+
+def recoveries(requests: DataFrame, retry_seconds: int) -> DataFrame:
+    """Each error of complete periods with its next success: in its own slice of time, or the first of a later one.
+
+    Of a slice without an error only the first success matters, so it is never put in order of time.
+    """
+    period = ["user_id", "path", "closes_at"]
+    success = F.when(F.isnull("error_id"), F.col("message_ts"))
+    sliced = requests.withColumn("slice", F.floor(F.unix_millis("message_ts") / _SLICE_MILLIS))
+    later_slices = Window.partitionBy(*period).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    with_errors = (
+        sliced.groupBy(*period, "slice")
+        .agg(F.min(success).alias("first_success"), F.count("error_id").alias("errors"))
+        .withColumn("afterwards", F.min("first_success").over(later_slices))
+        .where(F.col("errors") > 0)
+    )
+
+    # Latest first, and errors before the successes of their own instant, which therefore do not count.
+    later = (
+        Window.partitionBy(*period, "slice")
+        .orderBy(F.desc("message_ts"), F.asc_nulls_last("error_id"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    next_success = F.coalesce(F.min(success).over(later), "afterwards")
+    settled = sliced.join(with_errors, [*period, "slice"]).select(
+        F.col("error_id").alias("message_id"),
+        "user_id",
+        "path",
+        F.col("message_ts").alias("failed_at"),
+        F.when(next_success <= plus_seconds("message_ts", retry_seconds), next_success).alias("recovered_at"),
+    )
+    return settled.where(F.isnotnull("message_id"))
 
 
 def _complete_periods(records: DataFrame, retry_seconds: int, horizon_seconds: int) -> DataFrame:
@@ -67,20 +105,3 @@ def _complete_periods(records: DataFrame, retry_seconds: int, horizon_seconds: i
     )
     held = closing_at(filed, plus_seconds("period_end", retry_seconds + horizon_seconds)).drop("period_end")
     return held.groupBy(*held.columns).count()
-
-
-def _recoveries(requests: DataFrame, retry_seconds: int) -> DataFrame:
-    # Latest first, and errors before the successes of their own instant, which therefore do not count.
-    later = (
-        Window.partitionBy("user_id", "path", "closes_at")
-        .orderBy(F.desc("message_ts"), F.asc_nulls_last("error_id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    next_success = F.min(F.when(F.isnull("error_id"), F.col("message_ts"))).over(later)
-    return requests.select(
-        F.col("error_id").alias("message_id"),
-        "user_id",
-        "path",
-        F.col("message_ts").alias("failed_at"),
-        F.when(next_success <= plus_seconds("message_ts", retry_seconds), next_success).alias("recovered_at"),
-    ).where(F.isnotnull("message_id"))

@@ -1,7 +1,7 @@
 """How a streaming job's queries are started: checkpoints, triggers, state and sinks.
 
-A job with several outputs runs one query per output, each with a checkpoint of its own. Every sink here is
-exactly-once: a micro-batch that is run again after a failure replaces what its first attempt wrote.
+A job may run several queries, each with a checkpoint of its own. Every sink here is exactly-once: a micro-batch
+that is run again after a failure replaces or completes what its first attempt wrote.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +16,7 @@ from logwake.options import require_at_least, require_locations
 from logwake.session import session_settings
 from logwake.sources.tables import in_catalog
 from logwake.sources.topics import read_topic
+from logwake.streaming.progress import GuardedQuery
 
 # Each partition costs a task and a commit in every micro-batch, and state that holds one row per window
 # stays small whatever the traffic.
@@ -46,7 +47,7 @@ class StreamRunner:
         state_partitions: Partitions of state that grows with traffic, fixed by the first run. The default
             is the session's number of shuffle partitions.
         disorder_seconds: How far the stream's clock stays behind the latest publish time. It must exceed the
-            most by which the source can deliver out of order.
+            most by which the source can deliver out of order; a job that loses a message to that fails.
         max_per_batch: The most files, or Kafka messages, that one micro-batch reads.
     """
 
@@ -80,17 +81,17 @@ class StreamRunner:
             writer.format(file_format)
             if partition_by:
                 writer.partitionBy(*partition_by)
-            return writer.toTable(table) if in_catalog(table) else writer.start(table)
+            return GuardedQuery(writer.toTable(table) if in_catalog(table) else writer.start(table))
 
     def on_final(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call ``write(rows, batch_id)`` with the rows that each micro-batch made final."""
         with self._starting(name, rows, "append") as writer:
-            return writer.foreachBatch(write).start()
+            return GuardedQuery(writer.foreachBatch(write).start())
 
     def on_change(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call ``write(rows, batch_id)`` with the current rows of the groups that each micro-batch touched."""
         with self._starting(name, rows, "update") as writer:
-            return writer.foreachBatch(write).start()
+            return GuardedQuery(writer.foreachBatch(write).start())
 
     @contextmanager
     def _starting(self, name: str, rows: DataFrame, mode: str) -> Iterator[DataStreamWriter]:

@@ -1,7 +1,11 @@
 """Building blocks for state that is closed by publish time and not by the time it is grouped on."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logwake.functions.times import DAY, MICROS_PER_SECOND, micros_between
 from logwake.operators.parsing import accepted, parse_messages
@@ -17,6 +21,7 @@ def closing_at(stream: DataFrame, time: Column) -> DataFrame:
     An aggregation that groups by ``closes_at`` emits (in append mode) and forgets each group when the
     publish-time watermark reaches it. Spark compares the watermark with whichever grouping column carries
     the watermark's metadata, as ``window()`` results do, so that metadata is handed on to the new column.
+    The time is a timestamp or, for state that passes through pandas, epoch microseconds.
     """
     watermark = stream.schema["publish_time"].metadata
     others = [column for column in stream.columns if column != "publish_time"]
@@ -37,6 +42,21 @@ def timely_records(messages: DataFrame, horizon_seconds: int) -> DataFrame:
     return within_horizon(accepted(parse_messages(messages)), "message_ts", horizon_seconds)
 
 
+def combined_in_tasks(stream: DataFrame) -> DataFrame:
+    """Equal rows combined within each task, with their number as ``copies``. Use it on narrow rows.
+
+    It spares a stateful step the flood of a hot key. A stream's own aggregations cannot: they all keep state.
+    """
+    columns = stream.columns
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from groups.rename_columns([*columns, "copies"]).to_batches()
+
+    return stream.mapInArrow(combine, StructType([*stream.schema.toNullable(), StructField("copies", LongType())]))
+
+
 def sightings(stream: DataFrame) -> DataFrame:
     """The distinct rows of each micro-batch, with ``is_first`` telling those that were never seen before.
 

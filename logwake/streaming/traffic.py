@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwake.functions.times import MINUTE
-from logwake.operators.parsing import accepted, parse_messages, parse_timed_records, validate_messages
+from logwake.functions.times import MINUTE, plus_seconds, window_end
+from logwake.operators.caching import cached
+from logwake.operators.parsing import accepted, parse_messages, parse_timed_records
 from logwake.operators.records import audit_rows
 from logwake.operators.traffic import GRACE_SECONDS, deadline, is_on_time, labelled, with_window
 from logwake.options import beside, require_at_least, require_locations
 from logwake.schemas import RECORD_FIELDS
-from logwake.streaming.dead_letters import flush_dead_letters
+from logwake.sources.folders import EVERY_FILE, make_folder
+from logwake.sources.tables import append_once
+from logwake.sources.topics import is_message, read_deliveries
+from logwake.streaming.dead_letters import append_dead_letters, flush_dead_letters
 from logwake.streaming.runner import StreamRunner
 from logwake.streaming.state import closing_at
 
@@ -24,6 +28,8 @@ FROM {logs}
 GROUP BY window(event_ts, '1 minute'), closes_at
 """
 
+_TALLIES = "window_end timestamp, messages bigint, publish_time timestamp"
+
 
 def live_traffic(
     spark: SparkSession,
@@ -41,22 +47,37 @@ def live_traffic(
 
     ``minute`` is the window's end. The audit table also gets the events that came too late to count.
     Unusable messages go to ``dead_letters`` (by default ``<table>_rejects``) or, if ``strict``, fail the job.
+
+    One query reads and parses each message, once. It writes the audit rows and the dead letters, and hands a few
+    tallies per micro-batch to a second query, which keeps the open windows.
     """
     dead_letters = dead_letters or beside(table, "rejects")
     require_locations(source=source, table=table, audit_table=audit_table, dead_letters=dead_letters)
     require_at_least(1, window_seconds=window_seconds)
     require_at_least(0, grace_seconds=grace_seconds)
 
-    messages = runner.messages(spark, source)
-    records = accepted(parse_messages(messages), strict)
-    counts = labelled(closed_window_counts(records, window_seconds, grace_seconds), "window_end")
-    queries = [
-        runner.with_window_state().append("counts", counts, table),
-        runner.append("audit", audit_rows(records), audit_table),
-    ]
-    if not strict:
-        queries.append(flush_dead_letters(validate_messages(messages), dead_letters, runner))
-    return queries
+    tallies = make_folder(spark, f"{runner.checkpoint}/tallies")
+
+    def distribute(deliveries: DataFrame, batch_id: int) -> None:
+        with cached(deliveries):
+            messages = deliveries.where(is_message())
+            append_once(spark, audit_rows(accepted(messages, strict), "processed_at"), audit_table, batch_id)
+            if not strict:
+                append_dead_letters(messages, dead_letters, batch_id)
+            append_once(spark, _tallies(deliveries, window_seconds, grace_seconds), tallies, batch_id)
+
+    intake = runner.on_final("intake", _narrowed(read_deliveries(spark, source, runner.max_per_batch)), distribute)
+    if runner.available_now:
+        intake.awaitTermination()
+
+    stream = spark.readStream.schema(_TALLIES).options(**EVERY_FILE).parquet(tallies)
+    clocked = stream.withWatermark("publish_time", f"{runner.disorder_seconds} seconds")
+    due = plus_seconds("window_end", grace_seconds)
+    # A filter on the window alone would be moved below the watermark, where the other rows could not advance it.
+    in_windows = clocked.where(F.col("publish_time") < F.coalesce(due, "publish_time"))
+    windows = closing_at(in_windows, due).groupBy("window_end", "closes_at")
+    counts = labelled(windows.agg(F.sum("messages").alias("pageviews")), "window_end")
+    return [runner.with_window_state().append("counts", counts, table), intake]
 
 
 def live_traffic_sql(
@@ -102,6 +123,23 @@ def closed_minutes_by_sql(records: DataFrame, grace_seconds: int = GRACE_SECONDS
     return records.sparkSession.sql(_CLOSED_MINUTES_SQL, logs=on_time.select(*RECORD_FIELDS, "event_ts", "closes_at"))
 
 
+def _narrowed(deliveries: DataFrame) -> DataFrame:
+    """What the outputs of ``live_traffic`` need of each delivery. Only a rejected one keeps its payload."""
+    of_rejects = [F.when(F.isnotnull("problem"), F.col(name)).alias(name) for name in ("timestamp_attr", "value")]
+    times = "publish_time", "message_ts", "timestamp", F.current_timestamp().alias("processed_at")
+    return parse_messages(deliveries).select("message_id", "user_id", "problem", *times, *of_rejects)
+
+
+def _tallies(deliveries: DataFrame, window_seconds: int, grace_seconds: int) -> DataFrame:
+    """A row per window with its on-time messages, and one without a window for the rest, which only moves the clock.
+
+    They form one file, so that the clock is never seen without the counts.
+    """
+    counts = F.isnull("problem") & is_on_time("message_ts", window_seconds, grace_seconds)
+    windows = deliveries.groupBy(F.when(counts, window_end("message_ts", window_seconds)).alias("window_end"))
+    return windows.agg(F.count("*").alias("messages"), F.max("publish_time").alias("publish_time")).coalesce(1)
+
+
 def _on_time(stream: DataFrame, time: str, window_seconds: int, grace_seconds: int) -> DataFrame:
     counted = stream.where(is_on_time(time, window_seconds, grace_seconds))
     return closing_at(counted, deadline(time, window_seconds, grace_seconds))

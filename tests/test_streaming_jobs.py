@@ -1,26 +1,41 @@
 """What the streaming jobs have written after each delivery. Every delivery is also a restart."""
 
 import logging
+import os
 import time
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming.listener import QueryProgressEvent
+from pyspark.sql import functions as F
 
 from logwake.functions.times import DAY, HOUR
 from logwake.options import OptionError
+from logwake.session import session_settings
 from logwake.sources.tables import read_table
 from logwake.streaming import ingest, late_traffic, monitors, quotas, recovery, traffic, users
 from logwake.streaming.dead_letters import read_dead_letters
-from logwake.streaming.progress import ProgressLog
+from logwake.streaming.progress import MessagesOutOfOrder
 from logwake.streaming.runner import StreamRunner, await_all
 from tests.comparing import in_order, rows_of
 from tests.samples import LiveJob, at, frame, line, message, record
 
 YEAR = 365 * DAY
 
+# The jobs that count page views, with the further locations that each needs.
+COUNTING_JOBS = {
+    traffic.live_traffic: ["audit_table"],
+    traffic.live_traffic_sql: [],
+    late_traffic.late_traffic: ["dead_letters"],
+}
+
+
+def counting_job(spark, folder: Path, job) -> LiveJob:
+    return LiveJob(spark, folder, job, **{name: str(folder / name) for name in COUNTING_JOBS[job]})
+
 
 def test_a_window_is_appended_once_at_its_deadline(spark, tmp_path):
     job = LiveJob(spark, tmp_path, traffic.live_traffic, audit_table=str(tmp_path / "audit"))
@@ -59,16 +74,51 @@ def test_a_running_job_picks_up_messages_by_itself(spark, tmp_path):
     assert rows_of(read_table(spark, job.table)) == [(1, at(0))]
 
 
-@pytest.mark.parametrize(("disorder_seconds", "counted"), [(1, 1), (200, 2)])
-def test_disorder_is_tolerated_up_to_the_setting_and_else_reported(spark, tmp_path, caplog, disorder_seconds, counted):
+def test_disorder_is_tolerated_up_to_the_setting(spark, tmp_path):
     job = LiveJob(spark, tmp_path, traffic.live_traffic_sql, strict=True, with_minute=True)
-    job.runner = replace(job.runner, disorder_seconds=disorder_seconds)
+    job.runner = replace(job.runner, disorder_seconds=200)
     job.deliver(message(0), message(200))
     job.deliver(message(1), message(1000))
-    for progress in job.queries[0].recentProgress:
-        ProgressLog().onQueryProgress(QueryProgressEvent(progress))
-    assert (counted, at(0)) in rows_of(read_table(spark, job.table))
-    assert ("raise disorder_seconds" in caplog.text) == (counted == 1)
+    assert (2, at(0)) in rows_of(read_table(spark, job.table))
+
+
+@pytest.mark.parametrize("counting", COUNTING_JOBS)
+def test_a_message_lost_to_disorder_fails_the_job(spark, tmp_path, counting):
+    job = counting_job(spark, tmp_path, counting)
+    job.deliver(message(0), message(200))
+    with pytest.raises(MessagesOutOfOrder, match="raise disorder_seconds"):
+        job.deliver(message(1), message(1000))
+
+
+@pytest.mark.parametrize("counting", COUNTING_JOBS)
+def test_the_end_of_the_input_closes_the_last_window_of_the_calendar(spark, tmp_path, counting):
+    job, last = counting_job(spark, tmp_path, counting), "9999-12-31T23:59:59-12:00"
+    job.publish(message(0), message(1, timestamp=last) | {"timestamp_attr": last})
+    job.close()
+    assert rows_of(read_table(spark, job.table).select("pageviews")) == [(1,), (1,)]
+
+
+def test_a_topic_file_with_an_old_date_is_read(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, ingest.land_topic)
+    job.deliver(message(0))
+    known = set(job.topic.iterdir())
+    job.publish(message(1))
+    (copied,) = set(job.topic.iterdir()) - known
+    os.utime(copied, (time.time() - 30 * DAY,) * 2)
+    job.run()
+    assert read_table(spark, job.table).count() == 2
+
+
+def test_live_traffic_parses_each_message_once_and_fills_catalog_tables(spark, tmp_path, capsys):
+    tables = {"table": "live_counts", "audit_table": "live_audit", "dead_letters": str(tmp_path / "dead")}
+    job = LiveJob(spark, tmp_path, traffic.live_traffic, **tables)
+    job.deliver(message(0), message(1))
+    assert read_table(spark, "live_audit").count() == 2
+    job.deliver(message(100))
+    for query in job.queries:
+        query.explain()
+    assert capsys.readouterr().out.count("from_json(StructField(user_id") == 1
+    assert (rows_of(read_table(spark, "live_counts")), spark.table("live_audit").count()) == ([(2, at(60))], 3)
 
 
 def test_a_strict_job_fails_on_a_bad_message(spark, tmp_path):
@@ -113,9 +163,27 @@ def test_late_messages_append_running_totals_until_the_window_expires(spark, tmp
     job.deliver(message(3 * DAY))
     job.close()
     assert first_window() == [(2, "on_time"), (4, "late"), (5, "late")]
+    assert job.state_rows() == 0
+
+
+def test_a_lone_late_message_is_corrected_at_once_in_a_catalog_table(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, late_traffic.late_traffic, table="late_views", dead_letters=str(tmp_path / "dead"))
 
-    remembered = spark.read.parquet(f"{job.runner.checkpoint}/open_windows/batch={job.queries[0].lastProgress.batchId}")
-    assert (at(60),) not in rows_of(remembered.select("window_end"))
+    def folders():
+        return {path for path in Path(job.runner.checkpoint).rglob("*") if path.is_dir()}
+
+    job.deliver(message(10), message(100))
+    assert rows_of(late_traffic.read_panes(spark, "late_views")) == [(1, at(60), "on_time")]
+    at_first = folders()
+    job.deliver(message(20, published=101))
+    assert rows_of(late_traffic.read_panes(spark, "late_views")) == [(1, at(60), "on_time"), (2, at(60), "late")]
+    assert folders() == at_first
+
+
+@pytest.mark.parametrize("keeping", [quotas.quota_alerts, users.live_user_traffic, monitors.error_rate])
+def test_tables_that_are_kept_current_refuse_a_catalog_name(spark, tmp_path, keeping):
+    with pytest.raises(OptionError, match="must be a folder"):
+        LiveJob(spark, tmp_path, keeping, table="some_name").run()
 
 
 def test_the_pane_history_has_a_total_for_each_message_of_a_flood(spark, tmp_path):
@@ -177,6 +245,21 @@ def test_the_lag_monitor_warns_only_if_most_events_are_old(spark, tmp_path, capl
     assert minute.max_lag_seconds == pytest.approx(max(ages), abs=120)
 
 
+def test_the_lag_monitor_warns_when_no_audit_rows_come_any_more(spark, tmp_path, caplog):
+    job = LiveJob(spark, tmp_path, ingest.audit_topic)
+    job.deliver(message(time.time() - at(0).timestamp() + HOUR))
+    running = replace(job.runner, available_now=False, trigger_seconds=1)
+    (query,) = monitors.processing_lag(spark, running, audit_table=job.table, table=f"{tmp_path}/lag", limit_seconds=2)
+    try:
+        give_up = time.monotonic() + 60
+        while "has stalled" not in caplog.text:
+            assert time.monotonic() < give_up
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert "is behind" not in caplog.text
+
+
 def test_a_request_counts_once_and_is_then_forgotten(spark, tmp_path):
     job = LiveJob(spark, tmp_path, monitors.distinct_traffic)
     first = message(0, lat=0.0)
@@ -246,6 +329,35 @@ def test_errors_wait_for_late_successes_and_are_written_once(spark, tmp_path):
     ]
 
 
+def test_a_flood_on_one_user_and_path_is_settled_by_many_tasks(spark):
+    requests = spark.range(30_000).select(
+        *(F.lit("-").alias(name) for name in ("user_id", "path", "closes_at")),
+        F.timestamp_millis(2 * F.col("id")).alias("message_ts"),
+        F.when(F.col("id") % 1000 < 999, F.col("id")).alias("error_id"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        settled = recovery.recoveries(requests, 300).withColumn("task", F.spark_partition_id())
+        rows = settled.select("message_id", F.unix_millis("recovered_at"), "task").collect()
+    assert len(rows) == 29_970 and all(millis == 2 * (error // 1000 * 1000 + 999) for error, millis, _ in rows)
+    assert max(Counter(task for *_, task in rows).values()) < len(rows) / 4
+
+
+def test_a_quota_message_out_of_order_counts_and_settled_hours_are_not_read_again(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, quotas.quota_alerts, quota_bytes=400)
+    job.deliver(message(10))
+    job.deliver(message(11))
+    job.deliver(message(7.5))
+    assert rows_of(quotas.quota_alerts_table(job.table).read(spark)) == [("u1", date(2025, 3, 1), at(11), 600)]
+    # The ledger is damaged on purpose, so reading it would fail the job.
+    for entries in Path(job.runner.checkpoint, "ledger").rglob("*.parquet"):
+        entries.write_bytes(b"unreadable")
+    job.deliver(message(HOUR), message(HOUR, user_id="u2", num_bytes=401))
+    assert rows_of(quotas.quota_alerts_table(job.table).read(spark)) == [
+        ("u1", date(2025, 3, 1), at(11), 800),
+        ("u2", date(2025, 3, 1), at(HOUR), 401),
+    ]
+
+
 def test_a_late_message_moves_an_alert_but_adds_none(spark, tmp_path):
     job = LiveJob(spark, tmp_path, quotas.quota_alerts, quota_bytes=400)
 
