@@ -82,17 +82,57 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 
 def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """``node`` and ``depth``, the fewest edges from any of the origins, for the nodes that can be reached."""
-    with scratch_folder(edges.sparkSession) as scratch:
-        reached = materialised(origins.select("node", F.lit(0).alias("depth")), scratch)
-        for depth in count(1):
-            frontier = reached.where(F.col("depth") == depth - 1).select(F.col("node").alias("src"))
+    """``node`` and ``depth``, the fewest edges from any of the origins, for the nodes that can be reached.
+
+    Chains are first replaced by single long edges, so the passes grow with the junctions on a route and not with
+    its length. Each pass writes only the nodes that it brought nearer.
+    """
+    spark = edges.sparkSession
+    with scratch_folder(spark) as scratch:
+        frontier = materialised(origins.select("node", F.lit(0).alias("depth")).distinct(), scratch)
+        shortcuts = _shortcuts(edges, frontier, scratch)
+        reader = spark.read.schema(frontier.schema).option("recursiveFileLookup", True)
+        for number in count():
+            frontier.write.parquet(f"{scratch}/reached/{number}")
+            frontier, reached = reader.parquet(f"{scratch}/reached/{number}"), reader.parquet(f"{scratch}/reached")
             if frontier.isEmpty():
-                break
-            found = edges.join(frontier, "src", "left_semi").select("dst", F.lit(depth))
-            nearest = reached.union(found).groupBy("node").agg(F.min("depth").alias("depth"))
-            reached = materialised(nearest, scratch)
-        return materialised(reached)
+                return materialised(reached.groupBy("node").agg(F.min("depth").alias("depth")))
+            offers = shortcuts.join(frontier.withColumnRenamed("node", "src"), "src")
+            found = offers.groupBy("dst").agg(F.min(F.col("depth") + F.col("length")).alias("offer"))
+            is_no_nearer = (F.col("dst") == F.col("node")) & (F.col("offer") >= F.col("depth"))
+            frontier = found.join(reached, is_no_nearer, "left_anti").toDF("node", "depth")
+
+
+def _shortcuts(edges: DataFrame, origins: DataFrame, scratch: str) -> DataFrame:
+    """The edges with a ``length``, each extended backwards for as long as a shortest route has no choice.
+
+    A shortest route never turns back. So if only one other node leads to an edge's start, and that is no origin,
+    the route came from there. This covers chains that are walked one way or both. Pointer jumping follows them in
+    logarithmically many passes: ``before`` is the edge that must precede a route, and is replaced by its route.
+    """
+    links = materialised(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), scratch)
+    entries = links.groupBy(F.col("dst").alias("node")).agg(
+        F.count("*").alias("n_entries"), F.array(F.min("src"), F.max("src")).alias("entries")
+    )
+    narrow = entries.where(F.col("n_entries") <= 2).join(origins, "node", "left_anti").withColumnRenamed("node", "src")
+    others = F.array_except("entries", F.array("dst"))
+    before = F.when(F.array_size(others) == 1, F.struct(F.get(others, 0).alias("src"), F.col("src").alias("dst")))
+    routes = join_summary(links, narrow, ["src"], "left").select(
+        F.struct("src", "dst").alias("edge"), "src", F.lit(1).alias("length"), before.alias("before")
+    )
+    routes = materialised(routes, scratch)
+
+    is_open = F.isnotnull("before")
+    direct, chained = routes.where(~is_open), routes.where(is_open)
+    # When a pass completes no route, those left run in rings that nothing leads into.
+    n_open = math.inf
+    while 0 < (still_open := chained.where(is_open).count()) < n_open:
+        n_open = still_open
+        earlier = direct.union(chained).select(F.col("edge").alias("before"), F.struct("*").alias("earlier"))
+        extended = chained.where(is_open).join(earlier, "before")
+        jumped = extended.select("edge", "earlier.src", F.col("length") + F.col("earlier.length"), "earlier.before")
+        chained = materialised(chained.where(~is_open).union(jumped), scratch)
+    return direct.union(chained.where(~is_open)).select("src", "edge.dst", "length")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

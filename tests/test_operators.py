@@ -9,6 +9,7 @@ from itertools import accumulate, groupby
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logwake.operators.columns import drop_fields
@@ -137,6 +138,22 @@ def test_distances_follow_edges_one_way_and_take_the_shortest(spark):
     assert rows_of(distances(edges, spark.range(1).toDF("node"))) == [(0, 0), (1, 1), (2, 1), (3, 2), (5, 3), (6, 4)]
 
 
+def test_long_chains_take_few_passes_and_give_exact_depths(spark, monkeypatch):
+    one_way = [(node, node + 1) for node in range(2000)]
+    both_ways = [edge for node in range(2000, 3000) for edge in ((node, node + 1), (node + 1, node))]
+    edges = [*one_way, *both_ways, (700, 2990), (2500, 0), (5000, 5001), (5001, 5002), (5002, 5000), (5002, 7)]
+    depths, queue = {0: 0}, [0]
+    for node in queue:
+        for _, neighbour in (edge for edge in edges if edge[0] == node and edge[1] not in depths):
+            depths[neighbour] = depths[node] + 1
+            queue.append(neighbour)
+
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *arguments: writes.append(write(*arguments)))
+    assert dict(distances(table(spark, "src dst", edges), spark.range(1).toDF("node")).collect()) == depths
+    assert len(writes) < 30
+
+
 def test_dropping_an_unknown_field_is_an_error(spark):
     with pytest.raises(ValueError, match="useragent"):
         drop_fields(spark.range(1), "useragent")
