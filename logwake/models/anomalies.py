@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from logwake.functions.geo import grid_cell
 from logwake.functions.requests import bytes_served, is_client_error, is_placeholder, is_server_error
 from logwake.functions.times import utc_day
-from logwake.operators.ranking import top_per_group
+from logwake.operators.ranking import with_running_sums
 from logwake.operators.records import timed
 from logwake.options import require_at_least
-from logwake.sources.folders import materialised
+from logwake.sources.folders import materialised, scratch_folder
 
 MEASURES = ("requests", "total_bytes", "errors", "places")
 
@@ -18,16 +18,24 @@ MEASURES = ("requests", "total_bytes", "errors", "places")
 _VARIANCE_FLOOR = 0.01
 
 
-def unusual_days(records: DataFrame, top: int = 100) -> DataFrame:
-    """The ``top`` most unusual user-days, with their measures, ``score``, ``rank`` and main ``reason``.
+def unusual_days(records: DataFrame, top: int | None = None, folder: str | None = None) -> DataFrame:
+    """All user-days, or the ``top`` most unusual, with their measures, ``score``, ``rank`` and main ``reason``.
 
     Normal behaviour is learned as the mean and covariance of the measures' logarithms over all user-days. The
     score is the Mahalanobis distance from it, so a day also stands out if its measures are each common but do
     not go together, such as many errors in few requests. The reason is the measure that the others explain
-    least. Placeholder ids stand for many people at once and are left out.
+    least. Placeholder ids stand for many people at once and are left out. The result is stored in ``folder``, or
+    else in the shared folder.
     """
-    require_at_least(1, top=top)
-    days = materialised(user_days(records))
+    if top is not None:
+        require_at_least(1, top=top)
+    with scratch_folder(records.sparkSession) as scratch:
+        scored = _scored(materialised(user_days(records), scratch))
+        ranked = with_running_sums(scored, [F.desc("score"), F.asc("user_id"), F.asc("day")], scratch, rank=F.lit(1))
+        return materialised(ranked if top is None else ranked.where(F.col("rank") <= top), folder)
+
+
+def _scored(days: DataFrame) -> DataFrame:
     logarithms = [F.log1p(measure) for measure in MEASURES]
     means, covariances = days.agg(
         F.array(*(F.zeroifnull(F.avg(log)) for log in logarithms)),
@@ -43,9 +51,7 @@ def unusual_days(records: DataFrame, top: int = 100) -> DataFrame:
         F.struct((F.abs(pull) / precision[index][index] ** 0.5).alias("size"), F.lit(measure).alias("measure"))
         for index, (pull, measure) in enumerate(zip(pulls, MEASURES))
     ]
-    scored = days.withColumns({"score": score, "reason": F.greatest(*surprises)["measure"]})
-    order = [F.desc("score"), F.asc("user_id"), F.asc("day")]
-    return top_per_group(scored.orderBy(*order).limit(top), [], order, top)
+    return days.withColumns({"score": score, "reason": F.greatest(*surprises)["measure"]})
 
 
 def user_days(records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logwake.operators.records import timed
 
 _SLICES_PER_CORE = 8
+_ROWS_PER_SLICE = 2_000_000
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 50
 
@@ -25,9 +26,10 @@ def time_cuts(records: DataFrame) -> list[int]:
 
     They come from a sample. That affects only how evenly the work is spread, never a result.
     """
-    slices = min(records.sparkSession.sparkContext.defaultParallelism * _SLICES_PER_CORE, _MAX_SLICES)
+    size, cores = records.count(), records.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(cores * _SLICES_PER_CORE, size // _ROWS_PER_SLICE), _MAX_SLICES)
     wanted = slices * _SAMPLES_PER_SLICE
-    sample = timed(records.select("timestamp").sample(fraction=wanted / max(records.count(), wanted), seed=1))
+    sample = timed(records.select("timestamp").sample(fraction=wanted / max(size, wanted), seed=1))
     shares = [number / slices for number in range(1, slices)]
     return sample.agg(F.percentile_approx(F.unix_micros("event_ts"), shares, 2 * slices)).first()[0] or []
 

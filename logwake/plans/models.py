@@ -34,5 +34,5 @@ def human_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred user-days that depart most from normal behaviour."""
+    """Every user-day, ranked by how far it departs from normal behaviour."""
     return unusual_days(request_logs(spark, data_dir))

@@ -10,7 +10,7 @@ from logwake.operators.graphs import connected_components
 from logwake.operators.joins import join_summary
 from logwake.operators.records import timed
 from logwake.operators.timelines import time_cuts, with_previous, with_slice, with_total_so_far
-from logwake.sources.folders import materialised
+from logwake.sources.folders import materialised, scratch_folder
 
 # Shorter jumps can be errors of the position lookup, and no airliner is faster.
 MIN_JUMP_KM = 500
@@ -55,17 +55,23 @@ def impossible_trips(records: DataFrame) -> DataFrame:
     return trips.where(F.col("km") > F.greatest(F.lit(MIN_JUMP_KM), MAX_SPEED_KMH * hours))
 
 
-def linked_users(records: DataFrame) -> DataFrame:
+def linked_users(records: DataFrame, folder: str | None = None) -> DataFrame:
     """Each user's group: all users reached through any chain of shared addresses, named by its smallest id.
 
     Placeholder users are left out and placeholder addresses link nobody. The users of an address are linked
-    to its smallest user only, which connects the same groups as linking every pair.
+    to its smallest user only, which connects the same groups as linking every pair. The result is stored in
+    ``folder``, or else in the shared folder; nothing else is left behind.
     """
     address = F.when(~is_placeholder("ip"), F.col("ip")).alias("ip")
-    uses = materialised(records.where(~is_placeholder("user_id")).select("user_id", address).distinct())
+    with scratch_folder(records.sparkSession) as scratch:
+        uses = materialised(records.where(~is_placeholder("user_id")).select("user_id", address).distinct(), scratch)
+        return materialised(_user_groups(uses, scratch), folder)
+
+
+def _user_groups(uses: DataFrame, scratch: str) -> DataFrame:
     anchors = uses.groupBy("ip").agg(F.min("user_id").alias("dst"), F.count("*").alias("users"))
     links = join_summary(uses, anchors.where(F.col("users") > 1), ["ip"]).select(F.col("user_id").alias("src"), "dst")
-    components = materialised(connected_components(links)).withColumnRenamed("node", "user_id")
+    components = connected_components(links, scratch).withColumnRenamed("node", "user_id")
 
     groups = components.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
     members = join_summary(components, groups, ["component"])

@@ -1,5 +1,6 @@
 """Approximate answers from sketches, which shuffle summaries of bounded size instead of values."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,15 @@ from logwake.functions.requests import request_path
 from logwake.functions.sketches import distinct_sketch
 from logwake.functions.times import utc_day
 from logwake.operators.records import timed
+from logwake.options import OptionError
 
 # The rank of a reported quantile is off by at most one in so many rows.
 QUANTILE_ACCURACY = 2_000
 
-# With this many counters, an item's count is off by less than 0.04% of the rows.
-TRACKED_ITEMS = 10_000
+# With this many counters per item that could reach the wanted share, a count is off by under a twelfth of that share.
+_COUNTERS_PER_PLACE = 45
+# Spark's limit for one sketch.
+_MAX_COUNTERS = 1_000_000
 _MERGE_GROUPS = 64
 
 
@@ -59,9 +63,12 @@ def heavy_hitters(records: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
     One pass fills a frequent-items sketch per task. The sketches are merged in groups first, so that the last
     task merges a fixed number of them. The default share finds all items above 0.5% and none below 0.4%.
+    Sketches grow as the share falls, and a share too small for any sketch is refused.
     """
+    if not _COUNTERS_PER_PLACE / _MAX_COUNTERS <= min_share <= 1:
+        raise OptionError(f"min_share must lie between {_COUNTERS_PER_PLACE / _MAX_COUNTERS} and 1, got {min_share}")
     dimensions = ("user_id", "ip", "path")
-    tracked = F.lit(TRACKED_ITEMS)
+    tracked = F.lit(math.floor(_COUNTERS_PER_PLACE / min_share))
     partial = (
         records.withColumn("path", request_path())
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group"))
@@ -71,7 +78,7 @@ def heavy_hitters(records: DataFrame, min_share: float = 0.0045) -> DataFrame:
         )
     )
     # One place more than can reach the share, since the rows without a path take one.
-    places = F.lit(min(int(1 / min_share) + 1, TRACKED_ITEMS))
+    places = F.lit(int(1 / min_share) + 1)
     return (
         partial.unpivot("rows", list(dimensions), "dimension", "sketch")
         .groupBy("dimension")

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
+from logwake.options import OptionError
 from logwake.plans import live, reports
 from logwake.reports.estimates import daily_user_sketches, heavy_hitters, unique_users
 from tests.comparing import query, rows_of
@@ -71,3 +72,10 @@ def test_heavy_hitters_among_far_more_items_than_counters(spark):
     records = spark.range(400_000, numPartitions=3).select(item.alias("user_id"), item.alias("ip"))
     found = rows_of(heavy_hitters(records.withColumn("http_request", F.lit("-"))))
     assert found == [(dimension, "heavy", pytest.approx(2000, abs=400)) for dimension in ("ip", "user_id")]
+
+
+def test_heavy_hitters_are_complete_at_a_small_share_or_refused(spark):
+    records = spark.range(15_000, numPartitions=2).selectExpr("string(id) AS user_id", "'' AS ip", "'' AS http_request")
+    assert heavy_hitters(records, min_share=0.00005).where("dimension = 'user_id'").count() == 15_000
+    with pytest.raises(OptionError):
+        heavy_hitters(records, min_share=0.000001)

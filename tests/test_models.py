@@ -118,6 +118,7 @@ def test_planted_oddities_are_the_most_unusual_days(spark):
         "traveller": "places",
     }
     assert [day.rank for day in days] == [1, 2, 3] and days[0].score >= days[1].score >= days[2].score
+    assert sorted(day.rank for day in unusual_days(frame(spark, ordinary + planted)).collect()) == list(range(1, 304))
 
 
 def test_page_importance_is_within_a_thousandth_of_the_solved_equations(spark, data_dir):
