@@ -11,12 +11,12 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.jobs import batch, loading, maintenance, privacy
+from logwake.jobs import addresses, batch, loading, maintenance, privacy
 from logwake.options import OptionError, require_locations
 from logwake.plans.catalog import all_plans
 from logwake.session import new_session
 from logwake.sources.tables import replace_table
-from logwake.streaming import ingest, late_traffic, monitors, quotas, recovery, traffic, users
+from logwake.streaming import ingest, late_deliveries, late_traffic, monitors, quotas, recovery, traffic, users
 from logwake.streaming.progress import ProgressLog
 from logwake.streaming.runner import StreamRunner, await_all
 
@@ -51,6 +51,7 @@ JOBS = (
     loading.load_new_files,
     loading.merge_logs,
     loading.update_user_totals,
+    addresses.update_address_history,
     loading.backfill_minutes,
     loading.recover_dead_letters,
     loading.republish,
@@ -63,6 +64,7 @@ JOBS = (
     traffic.live_traffic_sql,
     late_traffic.late_traffic,
     late_traffic.pane_history,
+    late_deliveries.route_deliveries,
     ingest.land_topic,
     ingest.parse_topic,
     ingest.collect_dead_letters,

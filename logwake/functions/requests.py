@@ -19,6 +19,12 @@ def request_path(request: Column | str = "http_request") -> Column:
     return F.nullif(F.regexp_extract(request, _REQUEST_LINE, 1), F.lit(""))
 
 
+def query_parameter(name: str) -> Column:
+    """The undecoded value of the first ``name=`` in a well-formed request's query string; empty if there is none."""
+    query = F.regexp_extract("http_request", r"\A[^ ]++ [^ ?]*+\?([^ ]*+)", 1)
+    return F.regexp_extract(query, rf"(?:\A|&)\Q{name}\E=([^&]*+)", 1)
+
+
 def agent_family(user_agent: Column | str = "user_agent") -> Column:
     """The browser's or crawler's name without version or ASCII case; 'unknown' if there is none."""
     name = F.trim(F.substring_index(user_agent, "/", 1))

@@ -1,15 +1,16 @@
-"""Plans that run the streaming jobs over the data folder's messages, in order of publish time."""
+"""Plans that run the streaming jobs over the data folder's messages, in the order in which they arrived."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logwake.plans.staging import arrivals, replay
-from logwake.sources.dataset import history_path
-from logwake.sources.folders import new_folder
+from logwake.plans.staging import arrivals, played_back, replay
+from logwake.sources.dataset import history_path, message_deliveries
+from logwake.sources.folders import make_folder, new_folder
 from logwake.sources.tables import read_table
-from logwake.streaming import ingest, late_traffic, monitors, quotas, recovery, traffic, users
+from logwake.streaming import ingest, late_deliveries, late_traffic, monitors, quotas, recovery, traffic, users
 from logwake.streaming.dead_letters import read_dead_letters
 from logwake.streaming.runner import await_all
 
@@ -62,6 +63,16 @@ def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, _table_of(spark, data_dir, ingest.audit_topic))
 
 
+def route_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct windows in a catalog table as deliveries arrive out of order; return what became of each late one."""
+    out, table = new_folder(spark, "route_deliveries"), f"window_counts_{uuid.uuid4().hex}"
+    spark.catalog.createTable(table, make_folder(spark, f"{out}/counts"), "parquet", late_deliveries.PANE)
+    tables = {"table": table, "expired_table": f"{out}/expired"}
+    for runner, source in played_back(message_deliveries(spark, data_dir), "received_at"):
+        await_all(late_deliveries.route_deliveries(spark, runner, source=source, **tables))
+    return late_deliveries.read_late_deliveries(spark, **tables)
+
+
 def live_processing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the audit table, watch it, and return the lag per minute. Replayed history is of course far behind."""
     out = new_folder(spark, "processing_lag")

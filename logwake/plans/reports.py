@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwake.reports import abuse, audience, delivery, estimates, navigation, pages, places, quality, traffic
-from logwake.sources.dataset import log_lines, log_messages, request_logs
+from logwake.reports.attribution import referral_credit
+from logwake.sources.dataset import log_lines, log_messages, message_deliveries, request_logs
 from logwake.sources.folders import new_folder
 from logwake.sources.tables import read_table, replace_table
 
@@ -23,6 +24,16 @@ def unmatched_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.one_sided_records(log_lines(spark, data_dir), log_messages(spark, data_dir))
 
 
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how many messages waited for the consumer and for how long the oldest had."""
+    return delivery.backlog(message_deliveries(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed checkouts credited to referral sources, by first touch, last touch and equal shares."""
+    return referral_credit(request_logs(spark, data_dir))
+
+
 def allowed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an allowed lateness of 0 to 7 days would keep and drop."""
     return delivery.lateness_profile(log_messages(spark, data_dir))

@@ -32,10 +32,15 @@ def log_table(spark: SparkSession, data_dir: str) -> Iterator[str]:
 
 def arrivals(spark: SparkSession, data_dir: str) -> Iterator[tuple[StreamRunner, str]]:
     """Play the stored messages into a topic. After each instalment, yields a runner and the topic's folder."""
-    messages = log_messages(spark, data_dir)
+    return played_back(log_messages(spark, data_dir), "publish_time")
+
+
+def played_back(messages: DataFrame, arrival: str) -> Iterator[tuple[StreamRunner, str]]:
+    """Like ``arrivals``, for any messages in the order of their ``arrival`` time."""
+    spark = messages.sparkSession
     with scratch_folder(spark) as scratch:
         runner = StreamRunner(f"{scratch}/checkpoint", available_now=True, state_partitions=_state_partitions(messages))
-        for _ in land_messages(messages, f"{scratch}/topic"):
+        for _ in land_messages(messages, f"{scratch}/topic", arrival=arrival):
             yield runner, f"{scratch}/topic"
 
 

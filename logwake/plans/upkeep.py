@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwake.jobs import loading, maintenance, privacy
+from logwake.jobs import addresses, loading, maintenance, privacy
 from logwake.operators.parsing import accepted, validate_messages
 from logwake.operators.traffic import count_per_window, is_on_time, labelled
 from logwake.plans.staging import log_files, log_table
@@ -52,6 +52,18 @@ def upsert_user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.user_totals_table(table).read(spark)
 
 
+def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start each user's addresses over time from the history, merge in the log files as they land, and return them."""
+    table = f"{new_folder(spark, 'update_address_history')}/table"
+    with scratch_folder(spark) as scratch:
+        inbox, checkpoint = f"{scratch}/inbox", f"{scratch}/checkpoint"
+        for _ in land_log_files(log_lines(spark, data_dir), inbox):
+            addresses.update_address_history(
+                spark, history=history_path(data_dir), input_path=inbox, table=table, checkpoint=checkpoint
+            )
+    return read_table(spark, table)
+
+
 def backfill_minute_traffic(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 2), last_day: date = date(2025, 3, 5)
 ) -> DataFrame:

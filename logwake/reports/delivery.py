@@ -12,6 +12,7 @@ from logwake.operators.parsing import accepted, parse_messages, parse_records, p
 from logwake.operators.ranking import exact_percentiles
 from logwake.operators.records import timed
 from logwake.operators.traffic import deadline, is_on_time
+from logwake.sources.folders import materialised
 
 
 def lateness_profile(messages: DataFrame, max_days: int = 7) -> DataFrame:
@@ -136,3 +137,48 @@ def clock_skew(messages: DataFrame) -> DataFrame:
     )
     counts = shifts.distinct().groupBy("day", "shift_minutes").agg(F.count("*").alias("messages"))
     return with_share(counts, ["day"], "messages")
+
+
+def backlog(deliveries: DataFrame) -> DataFrame:
+    """Per minute: the messages ``published`` and ``received``, those still ``waiting`` and the ``oldest_wait_ms``.
+
+    A message is received at its first delivery, but not before it was published. Every minute of a day with a
+    publication or a receipt gets a row. The running figures go through each day, and then through one row per day.
+    """
+    millis_per_minute, minutes_per_day = 1000 * MINUTE, DAY // MINUTE
+    published = F.unix_millis(F.min("publish_time"))
+    times = F.array(published, F.greatest(published, F.unix_millis(F.min("received_at"))))
+    messages = deliveries.groupBy("message_id").agg(published.alias("since"), times.alias("times"))
+    events = messages.select("since", F.posexplode("times").alias("is_receipt", "millis"))
+    is_receipt = F.col("is_receipt") == 1
+    busy = events.groupBy(F.floor(F.col("millis") / millis_per_minute).alias("minute")).agg(
+        F.count_if(~is_receipt).alias("published"),
+        F.count_if(is_receipt).alias("received"),
+        F.min(F.when(is_receipt, F.col("since"))).alias("since"),
+    )
+    busy = materialised(busy.withColumn("growth", F.col("published") - F.col("received")))
+
+    # Whatever is received after a minute is waiting at its end, if it has been published by then.
+    calendar, in_day = Window.orderBy("day"), Window.partitionBy("day").orderBy("minute")
+    later_days, later_in_day = Window.orderBy(F.desc("day")), Window.partitionBy("day").orderBy(F.desc("minute"))
+    days = (
+        busy.groupBy(F.floor(F.col("minute") / minutes_per_day).alias("day"))
+        .agg(F.sum("growth").alias("growth"), F.min("since").alias("since"))
+        .select(
+            "day",
+            (F.sum("growth").over(calendar) - F.col("growth")).alias("waiting_before"),
+            F.min("since").over(later_days.rowsBetween(Window.unboundedPreceding, -1)).alias("since_after"),
+        )
+    )
+    midnight = F.col("day") * minutes_per_day
+    minutes = days.withColumn("minute", F.explode(F.sequence(midnight, midnight + minutes_per_day - 1)))
+    end = (F.col("minute") + 1) * millis_per_minute
+    waiting = F.col("waiting_before") + F.zeroifnull(F.sum("growth").over(in_day))
+    oldest = F.least("since_after", F.min("since").over(later_in_day.rowsBetween(Window.unboundedPreceding, -1)))
+    return minutes.join(busy, "minute", "left").select(
+        F.timestamp_millis(end).alias("window_end"),
+        F.zeroifnull("published").alias("published"),
+        F.zeroifnull("received").alias("received"),
+        waiting.alias("waiting"),
+        F.when(oldest < end, end - oldest).alias("oldest_wait_ms"),
+    )

@@ -29,6 +29,9 @@ MESSAGE = StructType(
     ]
 )
 
+# A message as one consumer received it. Deliveries arrive in order of ``received_at``, ties by their id.
+DELIVERY = StructType([StructField("delivery_id", LongType()), StructField("received_at", TimestampType()), *MESSAGE])
+
 AUDIT = StructType(
     [
         StructField("user_id", StringType()),

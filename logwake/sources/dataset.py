@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.schemas import MESSAGE, RECORD
+from logwake.schemas import DELIVERY, MESSAGE, RECORD
 
 _LOG_LINES = "source_file string, file_time timestamp, value string"
 _BOT_REVIEWS = "review_id bigint, user_id string, reviewed_at timestamp, is_bot boolean"
@@ -28,6 +28,11 @@ def log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE).parquet(f"{data_dir}/log_messages.parquet")
 
 
+def message_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages as one consumer received them, out of publish order."""
+    return spark.read.schema(DELIVERY).parquet(f"{data_dir}/message_deliveries.parquet")
+
+
 def bot_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts given by hand on whether a user is a bot."""
     return spark.read.schema(_BOT_REVIEWS).parquet(f"{data_dir}/bot_reviews.parquet")

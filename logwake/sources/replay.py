@@ -21,13 +21,15 @@ INSTALMENTS = 2
 _CLOCK_SLACK_SECONDS = 3600
 
 
-def land_messages(messages: DataFrame, topic: str, instalments: int = INSTALMENTS) -> Iterator[int]:
-    """Land messages in a topic folder by publish time, pausing after each instalment. The last closes it."""
+def land_messages(
+    messages: DataFrame, topic: str, instalments: int = INSTALMENTS, arrival: str = "publish_time"
+) -> Iterator[int]:
+    """Land messages in a topic folder by their ``arrival`` time, pausing after each instalment. The last closes it."""
 
     def write(rows: DataFrame, folder: str, partition: str) -> None:
         rows.write.partitionBy(partition).parquet(folder)
 
-    for instalment in _land(messages, "publish_time", write, topic, instalments):
+    for instalment in _land(messages, arrival, write, topic, instalments):
         if instalment == instalments - 1:
             close_topic(messages.sparkSession, topic)
         yield instalment

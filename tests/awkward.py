@@ -15,7 +15,8 @@ USERS = ["crawler"] * 6 + ["7", "7 ", "", "-", "unknown", "Émile", "ｚ", "\U00
 ADDRESSES = ["192.0.2.1"] * 4 + ["192.0.2.2", "2001:db8::1", "", "-", "unknown"]
 POSITIONS = [(1.5, -0.5), (1.5, -2.5), (-1.5, 179.5), (90.0, 180.0), (48.1, 11.6), (0.0, 7.0)]
 NO_POSITIONS = [(None, None), (None, 3.0), (0.0, 0.0), (90.5, 0.0), (1.0, -180.5)]
-PATHS = ["/", "/?x=1", "/catalog/", "/catalog/a", "/cart", "/Cart", "/checkout", "/checkout/done", "/é", "/\U0001f600"]
+PATHS = ["/", "/?x=1&ref=a", "/catalog/", "/catalog/a", "/cart", "/Cart?ref=é", "/checkout", "/checkout/done"]
+PATHS += ["/é", "/\U0001f600"]
 REQUESTS = [f"GET {path} HTTP/1.1" for path in PATHS] * 2 + ["", "GET /", "GET  /cart HTTP/1.1", "GET * HTTP/1.1"]
 AGENTS = ["Name/1.0 (x)", " NAME /2", "Ünï/1", "", " - ", "/1", 'say "{hi}": 1', "tab\tand\\slash"]
 STATUSES = [200] * 4 + [500] * 3 + [199, 299, 399, 400, 404, 404, 499, 599, 600, 0]
@@ -23,6 +24,7 @@ SIZES = [-1, 0, 150, 151, 400, 401, 2_500_000, 5_000_000, 1, 5_000_000_000]
 BAD_TIMES = ["", "-", "2025-02-30T00:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01 00:00:00", "2025-03-01T00:00Z"]
 OFFSETS = [-3600, -1800, -900, -300, -60, -30, 0, 30, 60, 300, 900, 1800, 3600, 5400]
 DELAYS = [0, 0, 0, 1, 39.999, 40, 69.999, 70, 86400, 86400.001, 86469.999, 86470, -86400, -86400.001, 700_000]
+WAITS = [0, 0, 0, 0, -1, 30, 60, 3600, 200_000]
 CLOSING = {"http_request": "DELETE /account?sure HTTP/1.1", "http_response": 204}
 
 REWRITES = [
@@ -59,7 +61,13 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> str:
     sent = draw.choices(list(zip(instants, recent)), k=800)
     messages = [_message(draw, number, *request) for number, request in enumerate(sent)]
     messages += draw.choices(messages, k=80)
-    return write_data_folder(folder, request_logs=history, log_lines=lines, log_messages=messages)
+    deliveries = [
+        message | {"delivery_id": -number, "received_at": message["publish_time"] + timedelta(0, draw.choice(WAITS))}
+        for number, message in enumerate(messages)
+    ]
+    return write_data_folder(
+        folder, request_logs=history, log_lines=lines, log_messages=messages, message_deliveries=deliveries
+    )
 
 
 def _history(draw: random.Random) -> list[dict]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from logwake.plans.catalog import expected_sql, with_shared_sql
 
-TABLES = ("request_logs", "log_lines", "log_messages", "bot_reviews")
+TABLES = ("request_logs", "log_lines", "log_messages", "message_deliveries", "bot_reviews")
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

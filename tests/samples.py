@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from logwake.schemas import MESSAGE, RECORD
+from logwake.schemas import DELIVERY, MESSAGE, RECORD
 from logwake.sources.topics import close_topic
 from logwake.streaming.runner import StreamRunner, await_all
 
@@ -20,6 +20,7 @@ _INSTANT = pa.timestamp("us", tz="UTC")
 SCHEMAS = {
     "request_logs": to_arrow_schema(RECORD),
     "log_messages": to_arrow_schema(MESSAGE),
+    "message_deliveries": to_arrow_schema(DELIVERY),
     "log_lines": pa.schema({"source_file": pa.string(), "file_time": _INSTANT, "value": pa.string()}),
     "bot_reviews": pa.schema(
         {"review_id": pa.int64(), "user_id": pa.string(), "reviewed_at": _INSTANT, "is_bot": pa.bool_()}
@@ -64,6 +65,11 @@ def message(seconds: float, published: float | None = None, value: str | None =
     }
 
 
+def delivery(sent: dict, received: float) -> dict:
+    """A message as a consumer got it. Each call gives a larger ``delivery_id``."""
+    return sent | {"delivery_id": next(_message_ids), "received_at": at(received)}
+
+
 def frame(spark, rows: list[dict], table: str = "request_logs"):
     """Rows as a DataFrame with the schema of one of a data folder's tables."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
@@ -96,7 +102,7 @@ class LiveJob:
         self.queries = []
 
     def publish(self, *messages: dict) -> None:
-        rows = pa.Table.from_pylist(list(messages), SCHEMAS["log_messages"])
+        rows = pa.Table.from_pylist(list(messages), SCHEMAS["message_deliveries"])
         pq.write_table(rows, self.topic / f"{uuid.uuid4().hex}.parquet")
 
     def run(self) -> None:

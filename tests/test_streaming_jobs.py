@@ -16,12 +16,12 @@ from logwake.functions.times import DAY, HOUR
 from logwake.options import OptionError
 from logwake.session import session_settings
 from logwake.sources.tables import read_table
-from logwake.streaming import ingest, late_traffic, monitors, quotas, recovery, traffic, users
+from logwake.streaming import ingest, late_deliveries, late_traffic, monitors, quotas, recovery, traffic, users
 from logwake.streaming.dead_letters import read_dead_letters
 from logwake.streaming.progress import MessagesOutOfOrder
 from logwake.streaming.runner import StreamRunner, await_all
 from tests.comparing import in_order, rows_of
-from tests.samples import LiveJob, at, frame, line, message, record
+from tests.samples import LiveJob, at, delivery, frame, line, message, record
 
 YEAR = 365 * DAY
 
@@ -186,6 +186,25 @@ def test_tables_that_are_kept_current_refuse_a_catalog_name(spark, tmp_path, kee
         LiveJob(spark, tmp_path, keeping, table="some_name").run()
 
 
+def test_an_overtaken_delivery_corrects_its_window_at_once_and_an_expired_one_is_kept(spark, tmp_path):
+    tables = {"table": "routed_counts", "expired_table": f"{tmp_path}/expired"}
+    job = LiveJob(spark, tmp_path, late_deliveries.route_deliveries, **tables)
+
+    def first_window():
+        panes = read_table(spark, "routed_counts").where(F.col("window_end") == at(60))
+        return rows_of(panes.select("pageviews", "outcome", "overtaken"))
+
+    # The junk payload is made up; even it moves the clock.
+    job.deliver(delivery(message(5), received=70), delivery(message(70, value="junk"), received=70))
+    job.deliver(delivery(message(6), received=71))
+    job.lose_last_commit()
+    too_late = delivery(message(7, published=DAY + 70), received=DAY + 71)
+    job.deliver(delivery(message(8, published=DAY + 69.999), received=DAY + 70), too_late)
+    assert first_window() == [(1, "on_time", None), (2, "corrected", True), (3, "corrected", False)]
+    assert rows_of(read_table(spark, tables["expired_table"]).select(*too_late)) == [tuple(too_late.values())]
+    assert spark.read.parquet(f"{job.runner.checkpoint}/carried/0").where("window_end IS NOT NULL").isEmpty()
+
+
 def test_the_pane_history_has_a_total_for_each_message_of_a_flood(spark, tmp_path):
     job = LiveJob(spark, tmp_path, late_traffic.pane_history)
     job.deliver(*[message(0, published=100)] * 25_000, message(0, published=200))

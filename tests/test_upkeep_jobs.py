@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logwake.functions.times import DAY
-from logwake.jobs import batch, loading, maintenance, privacy
+from logwake.jobs import addresses, batch, loading, maintenance, privacy
 from logwake.options import OptionError
 from logwake.plans import upkeep
 from logwake.session import session_settings
@@ -91,6 +91,20 @@ def test_user_totals_take_each_file_once_and_the_history_only_at_first(spark, tm
     ]
 
 
+def test_a_late_record_splits_a_stay_and_a_repeated_file_changes_nothing(spark, tmp_path, table):
+    history = [record(seconds, ip="b") for seconds in (-10, 10, 30, DAY)] + [record(15, ip="-"), record(DAY, ip="c")]
+    frame(spark, history).write.parquet(f"{tmp_path}/history")
+    options = {"history": f"{tmp_path}/history", "table": table, "checkpoint": f"{tmp_path}/checkpoint"}
+    for name in ("a.json", "copy.json"):
+        inbox = write_log_file(tmp_path / "in" / name, [line(20, ip="a")])
+        addresses.update_address_history(spark, input_path=inbox, **options)
+        assert rows_of(read_table(spark, table)) == [
+            ("u1", "a", at(20), at(30), at(20)),
+            ("u1", "b", at(-10), at(20), at(10)),
+            ("u1", "b", at(30), None, at(DAY)),
+        ]
+
+
 def test_backfill_replaces_only_the_chosen_days(spark, tmp_path, table):
     live = LiveJob(spark, tmp_path, live_traffic, table=str(tmp_path / "live"), audit_table=str(tmp_path / "audit"))
     live.publish(*(message(day * DAY) for day in range(4)))
