@@ -9,12 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from logwake.llm.ragged import Ragged
+from logwake.llm.ragged import Ragged, offsets_of
 from logwake.llm.word_hashes import hashed_words, scrambled
 
 _BIN_BITS = 8
 BINS = 2**_BIN_BITS
 
+# A shingle in more than one of this many sets gets a column of bits, so those take as many times a block's shingles.
+_FREQUENT_ONE_IN = 16
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Per text the sorted hashes of its distinct runs of ``width`` words, with A to Z in lower case.
@@ -62,30 +65,32 @@ class Banding:
 def merged_labels(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Each set's label after merging, under the smallest, all labels that an exactly confirmed link connects.
 
-    Each set in turn is the centre of a star of the later ones. Sets that it is already connected with are skipped,
-    and so are those with too many shingles of their own to be similar, so most blocks are done after one star.
+    Each set in turn is the centre of a star of the later ones that it is not yet connected with, so most blocks are
+    done after one star. Shingles that many sets have are counted as bits, and the others from lists of their holders.
     """
-
-    def is_similar(common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return threshold.denominator * common >= threshold.numerator * (both_sizes - common)
-
     everything = Ragged.of_rows(sets)
+    sizes = everything.lengths
+    owners = np.repeat(np.arange(len(sets)), sizes)
     _, numbers, copies = np.unique(everything.values, return_inverse=True, return_counts=True)
-    shared = Ragged(numbers, everything.offsets).where(copies[numbers] > 1)
-    sizes, n_shared, shared_lists = everything.lengths, shared.lengths, shared.to_lists()
+
+    is_frequent = copies > max(1, len(sets) // _FREQUENT_ONE_IN)
+    as_bit = is_frequent[numbers]
+    matrix = np.zeros((len(sets), 64 * (is_frequent.sum() // 64 + 1)), bool)
+    matrix[owners[as_bit], offsets_of(is_frequent)[numbers[as_bit]]] = True
+    bits = np.packbits(matrix, axis=1).view(np.uint64)
+
+    in_list = ~as_bit & (copies[numbers] > 1)
+    listed = Ragged(numbers, everything.offsets).where(in_list)
+    holders = Ragged(owners[in_list][listed.values.argsort()], offsets_of(np.bincount(listed.values))).to_lists()
 
     labels = labels.copy()
-    in_centre = np.zeros(len(copies), bool)
-    for centre, own in enumerate(shared):
-        later = slice(centre + 1, None)
-        could_link = is_similar(np.minimum(n_shared[later], len(own)), sizes[later] + sizes[centre])
-        others = centre + 1 + np.flatnonzero(could_link & (labels[later] != labels[centre]))
+    for centre, own in enumerate(listed):
+        others = centre + 1 + np.flatnonzero(labels[centre + 1 :] != labels[centre])
         if len(others):
-            theirs = Ragged.of_lists(shared_lists.take(others))
-            in_centre[own] = True
-            common = np.add.reduceat(in_centre[theirs.values], theirs.offsets[:-1], dtype=np.int64)
-            in_centre[own] = False
-            linked = labels[[centre, *others[is_similar(common, sizes[others] + sizes[centre])]]]
+            common = np.bincount(holders.take(own).flatten(), minlength=len(sets))[others]
+            common += np.bitwise_count(bits[others] & bits[centre]).sum(axis=1, dtype=np.int64)
+            in_either = sizes[centre] + sizes[others] - common
+            linked = labels[[centre, *others[threshold.denominator * common >= threshold.numerator * in_either]]]
             labels[np.isin(labels, linked)] = linked.min()
     return labels
 

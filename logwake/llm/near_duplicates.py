@@ -5,15 +5,15 @@
    A node has at most one edge per band, however large its buckets are.
 3. A task gets a star's texts and confirms its edges. Members that the hub does not connect are compared there too,
    so a star loses none of the links that all pairs of its buckets would give.
-4. A star too large for a task is cut into blocks, each with the hub. If that leaves it in several components,
-   the members outside the largest are compared with all others, block by block.
+4. A star too large for a task is cut into blocks, each with the star's most central member. If that leaves it in
+   several components, the members outside the largest are compared with all others, block by block.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -129,9 +129,11 @@ class _Search:
         wanted = broadcast_if_few(self._stored(members.select("key", "node").distinct()))
         texts = self._keyed_texts().join(wanted, "key").select("node", "text").dropDuplicates(["node"])
 
-        stars = members.groupBy("hub").agg(self._blocks_for(F.sum(_weight())).alias("blocks"))
-        is_hub, blocks = F.col("node") == F.col("hub"), F.col("blocks")
-        own_blocks = F.when(is_hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_one_of(blocks)))
+        stars = members.groupBy("hub").agg(
+            self._blocks_for(F.sum(_weight())).alias("blocks"), F.max(F.struct("company", "node")).alias("centre")
+        )
+        is_centre, blocks = F.col("node") == F.col("centre.node"), F.col("blocks")
+        own_blocks = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_one_of(blocks)))
         seats = join_summary(members, stars, ["hub"]).withColumn("block", F.explode(own_blocks))
         links = self._confirmed(seats.withColumn("label", F.col("node")), texts)
         components = connected_components(links, self.scratch)
@@ -166,8 +168,10 @@ class _Search:
     def _sides(self, members: DataFrame) -> DataFrame:
         """The members of stars with several components. Adds ``is_main``, for the heaviest, and each side's blocks."""
         members = members.select("hub", "node", "n_shingles", "label")
-        weights = members.groupBy("hub", "label").agg(F.sum(_weight()).alias("weight"))
+        sizes = F.sum(_weight()).alias("weight"), F.min("n_shingles").alias("smallest")
+        weights = members.groupBy("hub", "label").agg(*sizes)
         stars = weights.groupBy("hub").agg(
+            F.min("smallest").alias("smallest"),
             F.max(F.struct("weight", "label"))["label"].alias("main_label"),
             self._blocks_for(F.max("weight")).alias("main_blocks"),
             self._blocks_for(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
@@ -189,9 +193,11 @@ class _Search:
         sets = self._stored(with_batch_columns(nodes, as_lists, "shingles array<bigint>", F.col("text")).drop("text"))
         occurrences = sets.withColumn("shingle", F.explode("shingles"))
         spread = occurrences.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_shared"))
-        shared = join_summary(occurrences, spread.where("is_shared"), ["shingle"]).groupBy("node", "n_shingles").count()
-        able = shared.where(threshold.denominator * F.col("count") >= threshold.numerator * F.col("n_shingles"))
-        return self._stored(members.join(able, "node", "left_semi"))
+        shared = join_summary(occurrences, spread.where("is_shared"), ["shingle"]).groupBy("node").count()
+        # At best a partner has all of those, and no more shingles than the star's smallest member.
+        least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
+        is_able = threshold.denominator * F.col("count") >= threshold.numerator * least_union
+        return self._stored(members.join(shared, "node").where(is_able).drop("count"))
 
     def _confirmed(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """Edges ``src`` to ``dst`` that connect the labels of the linked nodes within each ``hub`` and ``block``."""
@@ -212,10 +218,12 @@ class _Search:
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """``hub`` and ``node`` for each member of a star, the hub itself included."""
+    """``hub`` and ``node`` for each member of a star, the hub included. ``company`` sums the sizes of its buckets."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    return join_summary(entries, buckets.where(F.col("size") > 1), ["bucket"]).select("hub", "node").distinct()
+    shared = join_summary(entries, buckets.where(F.col("size") > 1), ["bucket"])
+    edges = shared.groupBy("hub", "node").agg(F.sum("size").alias("company"))
+    return edges.withColumn("company", F.sum("company").over(Window.partitionBy("node")))
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
