@@ -88,31 +88,34 @@ def _with_cut(documents: DataFrame, name: str, units: Units, rank: Column | None
         parts = (F.isnull(rank), rank, F.isnull("doc_id"), F.col("doc_id"))
         place = F.struct(*(part.alias(f"order_{index}") for index, part in enumerate(parts)))
 
-    place_name, taken_name = spare_name(), spare_name()
-    taken = _taken_digests(documents.select(place.alias("place"), "text"), units).toDF(place_name, taken_name)
-    joined = documents.withColumn(place_name, place).join(taken, place_name, "left")
+    # With the text's hash in the key, a list is no longer than one text's units even if many rows share a place.
+    key = F.struct(place.alias("place"), F.hash("text").alias("content"))
+    key_name, taken_name = spare_name(), spare_name()
+    texts = documents.select(key["place"].alias("place"), key["content"].alias("content"), "text")
+    taken = _taken_digests(texts, units).select(F.struct("place", "content"), "digests").toDF(key_name, taken_name)
+    joined = documents.withColumn(key_name, key).join(taken, key_name, "left")
 
     def cut(texts: pa.Array, digests: pa.Array) -> list[pa.Array]:
         rows = zip(hashed_words(texts, _normalised), Ragged.of_lists(digests))
         return [pa.array([_cut(words, _repeated_words(words, units, taken)) for words, taken in rows], _CUT)]
 
     schema = f"{name} {from_arrow_type(_CUT).simpleString()}"
-    return with_batch_columns(joined, cut, schema, text_of(), F.col(taken_name)).drop(place_name, taken_name)
+    return with_batch_columns(joined, cut, schema, text_of(), F.col(taken_name)).drop(key_name, taken_name)
 
 
 def _taken_digests(texts: DataFrame, units: Units) -> DataFrame:
-    """Per ``place``, the sorted digests of those of its units that an earlier place has too."""
+    """Per ``place`` and ``content``, the sorted digests of the units that an earlier place has too."""
 
     def digests(batch: pa.Array) -> list[pa.Array]:
         return [Ragged.of_rows([_digests(words, units) for words in hashed_words(batch, _normalised)]).to_lists()]
 
     with scratch_folder(texts.sparkSession) as scratch:
         hashed = with_batch_columns(texts, digests, "digests array<bigint>", text_of()).drop("text")
-        occurrences = materialised(hashed, scratch).select("place", F.explode("digests").alias("digest"))
+        occurrences = materialised(hashed, scratch).select("place", "content", F.explode("digests").alias("digest"))
         groups = occurrences.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
         shared = join_summary(occurrences, groups.where(F.col("size") > 1), ["digest"])
-        later = shared.where(F.col("place") != F.col("earliest"))
-        return materialised(later.groupBy("place").agg(F.sort_array(F.collect_set("digest")).alias("digests")))
+        later = shared.where(F.col("place") != F.col("earliest")).groupBy("place", "content")
+        return materialised(later.agg(F.sort_array(F.collect_set("digest")).alias("digests")))
 
 
 def _normalised(words: pa.Array) -> pa.Array:
