@@ -15,9 +15,11 @@ import logwake
 from logwake.llm.decisions import spare_name
 from logwake.sources.folders import new_folder, write_bytes
 
-# Array code needs some ten times its input as working memory, so it is handed about this much at a time.
+# Array code needs several times its input as working memory, so it is handed about this much at a time.
 SLICE_BYTES = 4 * 2**20
 
+Batch = pa.Array | pa.RecordBatch
+
 _ARCHIVE = "logwake-library.zip"
 _SHIPPING_LOCK = threading.Lock()
 
@@ -37,6 +39,8 @@ def with_batch_columns(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arguments in in_slices(batches):
             yield pa.StructArray.from_arrays(compute(*arguments.flatten()), names)
+        # The worker may now sit idle beside others.
+        pa.default_memory_pool().release_unused()
 
     packed = F.struct(*(column.alias(f"input_{index}") for index, column in enumerate(inputs)))
     result = spare_name()
@@ -45,12 +49,12 @@ def with_batch_columns(
     return extended.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
-def in_slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Halve batches until each part is a single row or at most ``SLICE_BYTES``. Empty ones are left out."""
+def in_slices(batches: Iterable[Batch], limit: int = SLICE_BYTES) -> Iterator[Batch]:
+    """Halve batches until each part is a single row or at most ``limit`` bytes. Empty ones are left out."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
+        if len(batch) > 1 and batch.nbytes > limit:
             half = len(batch) // 2
-            yield from in_slices([batch.slice(0, half), batch.slice(half)])
+            yield from in_slices([batch.slice(0, half), batch.slice(half)], limit)
         elif len(batch):
             yield batch
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from logwake.llm.batches import in_slices, with_batch_columns
+from logwake.llm.batches import with_batch_columns
 from logwake.llm.decisions import broadcast_if_few, matching, spare_name, without
 from logwake.llm.expressions import row_key, text_of
 from logwake.llm.minhash import Banding, merged_labels, shingle_sets
@@ -205,7 +205,7 @@ class _Search:
 
         def confirm(block: pa.Table) -> pa.Table:
             block = block.sort_by("node")
-            sets = [shingles for part in in_slices(block["text"].chunks) for shingles in shingle_sets(part, width)]
+            sets = [shingles for part in block["text"].chunks for shingles in shingle_sets(part, width)]
             before = block["label"].to_numpy()
             after = merged_labels(sets, before, threshold)
             return pa.table({"src": before[before != after], "dst": after[before != after]})

@@ -1,12 +1,13 @@
 """64-bit hashes of words and of runs of words, computed for a whole batch of texts at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
+from logwake.llm.batches import in_slices
 from logwake.llm.ragged import Ragged, is_white_space, offsets_of, python_values
 
 # The constants of the SplitMix64 generator. The first is odd, so it has an inverse modulo 2**64.
@@ -14,6 +15,9 @@ _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
+# Hashing takes some twenty times its text as working memory.
+_SLICE_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Words:
@@ -38,8 +42,20 @@ class Words:
         return self.run_hashes(firsts, firsts + width)
 
 
-def hashed_words(texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]) -> list[Words]:
-    """Split texts at ASCII white space. Each distinct word is normalised and hashed once per batch."""
+def hashed_words(texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]) -> Iterator[Words]:
+    """Split each text at ASCII white space. A distinct word is normalised and hashed once for many texts."""
+    for part in in_slices([texts], _SLICE_BYTES):
+        yield from _hashed_together(part, normalise)
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A permutation of the unsigned 64-bit numbers in which every output bit depends on every input bit."""
+    values = (values ^ (values >> 30)) * _MIXERS[0]
+    values = (values ^ (values >> 27)) * _MIXERS[1]
+    return values ^ (values >> 31)
+
+
+def _hashed_together(texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]) -> list[Words]:
     raw = Ragged.of_bytes(texts)
     in_word = ~is_white_space(raw.values)
     is_edge = np.diff(in_word, prepend=False, append=False)
@@ -61,12 +77,5 @@ def hashed_words(texts: pa.Array, normalise: Callable[[pa.Array], pa.Array]) ->
     ]
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A permutation of the unsigned 64-bit numbers in which every output bit depends on every input bit."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
-
-
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
