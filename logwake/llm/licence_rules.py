@@ -21,8 +21,9 @@ FAMILIES = ("public_domain", "permissive", "copyleft", "unknown", "restricted")
 
 # Only sentences with one of these word parts are looked at.
 CUES = (
-    *("licen", "copyright", "rights", "permi", "redistribut", "warrant", "liable", "domain", "advertising", "commons"),
-    *("gpl", "gfdl", "bsd", "apache", "cc by", "cc-by", "cc0", "under mit", "under isc", "under mpl", "under epl"),
+    "licen", "copyright", "rights", "permi", "redistribut", "warrant", "liable", "domain", "advertising", "endorse",
+    "commons", "gpl", "gfdl", "bsd", "apache", "cc by", "cc-by", "cc0", "under mit", "under isc", "under mpl",
+    "under epl",
 )
 
 # An unrecognised sentence that matches this still states terms, and is reported for review.

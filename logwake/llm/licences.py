@@ -28,16 +28,20 @@ _TAG_LINE = r"((?:spdx-license-identifier|licen[cs]e):[^\n]*)"
 
 
 def scan_licences(
-    documents: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[LicenceRule] = RULES
+    documents: DataFrame,
+    sentences: Mapping[str, str] = SENTENCES,
+    rules: Sequence[LicenceRule] = RULES,
+    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Add ``sentence_ids``, ``licences``, and the most restrictive of those as ``licence`` with its ``family``.
 
     Licences are listed once each, in the order of the rules, which also breaks ties. Sentences that no rule uses
     up add the licence ``unknown``. A text without a notice, null and empty included, gets empty lists, a null
-    licence and the family ``none``. Every row is read on its own and whole, without a shuffle.
+    licence and the family ``none``. Every row is read on its own and whole, without a shuffle. Only sentences
+    that hold one of the ``cues``, in lower case, are matched, so added sentences may need cues of their own.
     """
     ids, found = spare_name(), spare_name()
-    identified = with_computed(documents, **{ids: _sentence_ids(F.lower(text_of()), sentences)})
+    identified = with_computed(documents, **{ids: _sentence_ids(F.lower(text_of()), sentences, cues)})
     matched = with_computed(identified, **{found: _matching_rules(F.col(ids), rules)})
 
     strictest = F.array_max(F.col(found)["strictness"])
@@ -51,11 +55,10 @@ def scan_licences(
     return matched.withColumns(results).drop(ids, found)
 
 
-def _has_cue(text: Column) -> Column:
-    return reduce(or_, map(text.contains, CUES))
+def _sentence_ids(lowered: Column, sentences: Mapping[str, str], cues: Sequence[str]) -> Column:
+    def has_cue(text: Column) -> Column:
+        return reduce(or_, map(text.contains, cues))
 
-
-def _sentence_ids(lowered: Column, sentences: Mapping[str, str]) -> Column:
     def identify(sentence: Column) -> Column:
         def says(pattern: str) -> Column:
             return sentence.rlike(rf"\b(?:{pattern})\b")
@@ -68,8 +71,8 @@ def _sentence_ids(lowered: Column, sentences: Mapping[str, str]) -> Column:
 
     def in_text(text: Column) -> Column:
         pieces = F.split(F.regexp_replace(text, _TAG_LINE, "$1\n"), _SENTENCE_BREAK)
-        ids = F.flatten(F.transform(F.transform(F.filter(pieces, _has_cue), _normalised), identify))
-        return F.when(_has_cue(text), ids).otherwise(F.array())
+        ids = F.flatten(F.transform(F.transform(F.filter(pieces, has_cue), _normalised), identify))
+        return F.when(has_cue(text), ids).otherwise(F.array())
 
     return using(lowered, in_text)
 

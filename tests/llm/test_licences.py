@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwake.llm import plans
-from logwake.llm.licence_rules import RULES, SENTENCES
+from logwake.llm.licence_rules import RULES, SENTENCES, LicenceRule
 from logwake.llm.licences import scan_licences
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, prose, runs_python, table
 
@@ -65,6 +65,14 @@ def test_rules_and_sentences_fit_together():
     assert {name for rule in RULES for name in rule.sentences} == set(SENTENCES)
 
 
+def test_a_caller_can_bring_sentences_and_rules(spark):
+    sentences = {"keep": "keep this notice", "beer": "buy me a beer"}
+    rules = [LicenceRule("Beerware", "permissive", ("keep", "beer"))]
+    texts = ["Keep this notice. Buy me a beer!", "Buy me a beer. Keep this notice."]
+    rows = by_id(scan_licences(table(spark, texts), sentences, rules, cues=["notice", "beer"]))
+    assert [row.licence for row in rows] == ["Beerware", "unknown"]
+
+
 def test_the_strictest_licence_leads_even_at_the_end_of_a_very_long_text(spark):
     text = f"Released under the MIT License. {prose(1, 200_000)}\nLicensed under CC BY-NC 4.0."
     result = scan_licences(table(spark, [text]))
