@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from logwake.options import OptionError
 from logwake.sources.folders import exists, partition_values
-from logwake.sources.tables import in_catalog
+from logwake.sources.tables import empty_table, in_catalog
+
+# A reader has two generations' time to finish before its files are written over.
+_GENERATIONS_KEPT = 3
 
 
 @dataclass(frozen=True)
@@ -17,7 +20,7 @@ class KeyedTable:
     Each upsert writes its rows to a folder ``generation=G/version=V`` of its own, and a key's current row is
     the one with the highest version. Nothing is changed in place, so a failed upsert harms nothing and a
     repeated one only rewrites its folder. The first version of each generation holds the whole table, which
-    keeps reads short; earlier generations are then unused and can be left to the store's clean-up rules.
+    keeps reads short; it replaces the oldest generation, so the table does not grow with its age.
     """
 
     folder: str
@@ -44,6 +47,7 @@ class KeyedTable:
         if version > 0 and version % self.versions_per_generation == 0:
             history = self._history(changes.sparkSession, version - 1)
             changes = self.merged(history.unionByName(changes.withColumn("version", F.lit(version))))
+            empty_table(changes.sparkSession, self._generation_of(version))
         changes.write.mode("overwrite").parquet(self._folder_of(version))
 
     def before(self, version: int, like: DataFrame) -> DataFrame:
@@ -56,15 +60,21 @@ class KeyedTable:
         return history.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")
 
     def _newest_version(self, spark: SparkSession) -> int | None:
-        for generation in sorted(map(int, partition_values(spark, self.folder, "generation")), reverse=True):
-            versions = partition_values(spark, f"{self.folder}/generation={generation}", "version")
-            for version in sorted(map(int, versions), reverse=True):
-                if exists(spark, f"{self._folder_of(version)}/_SUCCESS"):
-                    return version
+        versions = (
+            int(version)
+            for generation in partition_values(spark, self.folder, "generation")
+            for version in partition_values(spark, f"{self.folder}/generation={generation}", "version")
+        )
+        for version in sorted(versions, reverse=True):
+            if exists(spark, f"{self._folder_of(version)}/_SUCCESS"):
+                return version
         return None
 
+    def _generation_of(self, version: int) -> str:
+        return f"{self.folder}/generation={version // self.versions_per_generation % _GENERATIONS_KEPT}"
+
     def _folder_of(self, version: int) -> str:
-        return f"{self.folder}/generation={version // self.versions_per_generation}/version={version}"
+        return f"{self._generation_of(version)}/version={version}"
 
     def _history(self, spark: SparkSession, version: int) -> DataFrame:
         first = version - version % self.versions_per_generation

@@ -47,6 +47,12 @@ def replace_table(rows: DataFrame, table: str) -> None:
         writer.save(table)
 
 
+def empty_table(spark: SparkSession, folder: str) -> None:
+    """Replace a folder's rows by none. Being partitioned, the write leaves not even an empty data file."""
+    nothing = spark.range(0).withColumn("part", F.lit(0))
+    nothing.write.save(folder, "parquet", "overwrite", "part", partitionOverwriteMode="static")
+
+
 def append_once(spark: SparkSession, rows: DataFrame, table: str, batch_id: int, file_format: str = "parquet") -> None:
     """Append a micro-batch to a table, which is created if it is missing. Repeating the call adds nothing.
 
@@ -106,7 +112,7 @@ def swap_in_days(spark: SparkSession, folder: str, file_format: str, append_to:
     if not partition_values(spark, folder, "day"):
         append_to(folder)
         return
-    _clear_waiting_days(spark, folder)
+    empty_table(spark, f"{folder}/{_NEW_DAYS}")
     append_to(f"{folder}/{_NEW_DAYS}")
     write_bytes(spark, f"{folder}/{_NEW_DAYS}/_COMPLETE", b"")
     finish_replacing(spark, folder, file_format)
@@ -119,7 +125,8 @@ def finish_replacing(spark: SparkSession, folder: str, file_format: str = "parqu
         rows = spark.read.load([f"{waiting}/day={day}" for day in days], file_format, basePath=waiting)
         rows.write.save(folder, file_format, "overwrite", "day", partitionOverwriteMode="dynamic")
         move(spark, f"{waiting}/_COMPLETE", f"{waiting}/_IN_PLACE")
-        _clear_waiting_days(spark, folder)
+        # No second copy of a record may outlive the swap.
+        empty_table(spark, waiting)
 
 
 def append_to_days(rows: DataFrame, folder: str) -> None:
@@ -152,12 +159,6 @@ def _waiting_days(spark: SparkSession, folder: str) -> list[str]:
     return partition_values(spark, waiting, "day") if exists(spark, f"{waiting}/_COMPLETE") else []
 
 
-def _clear_waiting_days(spark: SparkSession, folder: str) -> None:
-    """Replace the waiting rows by none, so that no second copy of a record outlives the swap."""
-    nothing = spark.range(0).withColumn("day", F.lit(UNKNOWN_DAY))
-    nothing.write.save(f"{folder}/{_NEW_DAYS}", "parquet", "overwrite", "day", partitionOverwriteMode="static")
-
-
 def _catalog_folder(spark: SparkSession, table: str, schema: StructType, file_format: str) -> str:
     if not spark.catalog.tableExists(table):
         spark.catalog.createTable(table, source=file_format, schema=schema)

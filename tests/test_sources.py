@@ -32,6 +32,14 @@ def test_a_keyed_table_keeps_the_latest_row_across_generations(spark, tmp_path):
     assert rows_of(table.before(2, like=current)) == [(0, 0), (1, 1), (2, 1)]
 
 
+def test_a_keyed_table_does_not_grow_with_its_age(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ("id",), versions_per_generation=1)
+    for version in (0, 1, 2, 3, 3, 4):
+        table.upsert(spark.range(version, version + 1), version)
+    assert rows_of(table.read(spark)) == [(number,) for number in range(5)]
+    assert len(list(tmp_path.glob("*/version=*"))) == 3
+
+
 def test_an_unfinished_upsert_is_not_read(spark, tmp_path):
     table = KeyedTable(str(tmp_path), ("id",), versions_per_generation=1)
     table.upsert(spark.range(1), 0)
