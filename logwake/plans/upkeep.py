@@ -120,9 +120,8 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase closed accounts from the history and the archived lines, and return what was removed per user."""
     with log_table(spark, data_dir) as table, scratch_folder(spark) as scratch:
         write_archive(log_lines(spark, data_dir), f"{scratch}/archive")
-        return privacy.erase_closed_accounts(
-            spark, table=table, archive=f"{scratch}/archive", closed_accounts=f"{scratch}/closed_accounts"
-        )
+        closed = new_folder(spark, "closed_accounts")
+        return privacy.erase_closed_accounts(spark, table=table, archive=f"{scratch}/archive", closed_accounts=closed)
 
 
 def _records_and_bytes(records: DataFrame, *keys: str) -> DataFrame:

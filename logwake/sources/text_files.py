@@ -1,6 +1,6 @@
 """Raw log files, and the archive that keeps their lines."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.functions.times import utc_day
@@ -28,14 +28,14 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str, *partitions: str, mode: str = "error") -> None:
     """Write lines out as text files that read back exactly, without a shuffle.
 
-    Readers strip one byte order mark from the start of a file. If any lines begin with one, a second pass puts
-    them into files of their own, which start with a spare mark.
+    Readers strip one byte order mark from the start of a file. Lines that begin with one are looked for in a
+    second scan and go into files of their own, which start with a spare mark.
     """
-    is_marked, seen = F.col("value").startswith(_BYTE_ORDER_MARK), Observation()
+    is_marked = F.col("value").startswith(_BYTE_ORDER_MARK)
     lines = lines.select(*partitions, "value")
-    ordinary = lines.observe(seen, F.count_if(is_marked).alias("marked")).where(~is_marked)
-    ordinary.write.partitionBy(*partitions).mode(mode).option("partitionOverwriteMode", "static").text(folder)
-    if seen.get["marked"]:
+    lines.where(~is_marked).write.save(folder, "text", mode, list(partitions), partitionOverwriteMode="static")
+    # An ``Observation`` would save that scan, but in Spark 4.1 it leaves the session unusable for MLlib models.
+    if lines.where(is_marked).count():
         file_number = F.floor(F.monotonically_increasing_id() / _MARKED_LINES_PER_FILE)
         content = F.concat(F.lit(_BYTE_ORDER_MARK), F.concat_ws("\n", F.collect_list("value"))).alias("value")
         files = lines.where(is_marked).withColumn("file", file_number).groupBy(*partitions, "file").agg(content)
