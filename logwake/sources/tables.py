@@ -90,7 +90,9 @@ def read_days(spark: SparkSession, folder: str, file_format: str, schema: Struct
         raise OptionError(f"{folder} does not exist")
 
     def load(base: str, days: Iterable[str]) -> DataFrame:
-        return spark.read.load([f"{base}/day={day}" for day in days], file_format, schema, basePath=base)
+        paths = [f"{base}/day={day}" for day in days]
+        # Without a folder to take the day from, the text reader would refuse that column.
+        return spark.read.load(paths, file_format if paths else "parquet", schema, basePath=base)
 
     waiting = _waiting_days(spark, folder)
     settled = load(folder, (day for day in partition_values(spark, folder, "day") if day not in waiting))
