@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from logwake.session import session_settings
 from logwake.sources.folders import materialised
 from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, prose
 
@@ -18,6 +19,18 @@ def write_folder(spark, folder, rows, labels) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Runs a test as a small corpus is joined, and again as one is whose decisions are too many to broadcast."""
+    settings = {}
+    if request.param == "shuffled":
+        monkeypatch.setattr("logwake.llm.decisions.BROADCAST_ROWS", -1)
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.usefixtures("either_join")
 def test_planted_cases_are_caught_stage_by_stage(spark, byte_bpe, tmp_path):
     clean = {index: prose(index, 200) for index in range(100)}
     # Made-up junk, an exact copy, a near copy, and a text that quotes 70 words of another.
