@@ -46,5 +46,9 @@ def by_id(result: DataFrame) -> list:
     return sorted(result.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(result: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString()))
+    return bool(re.search("Python|Pandas|Arrow", plan_of(result)))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from logwake.llm import plans
 from logwake.llm.repeated_text import Units, drop_repeats, remove_repeats
-from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, by_id, prose, table, words
+from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, by_id, plan_of, prose, table, words
 
 EVERY_LINE = Units(min_words=1, passage_words=None)
 
@@ -91,3 +91,11 @@ def test_the_plan_leaves_no_long_repeat_and_cuts_nothing_new(spark, data_dir, sa
             assert doc_id == row.doc_id and at < start + 50
     assert set(windows(" ".join(row.text for row in rows), 1)) == set(windows(" ".join(texts), 1))
     assert 0.05 < sum(bool(row.removed) for row in rows) / len(rows) < 0.3
+
+
+def test_digests_of_many_copies_are_not_broadcast_for_compressing_well(spark, monkeypatch):
+    monkeypatch.setattr("logwake.llm.decisions.BROADCAST_ROWS", 1000)
+    text = prose(0, 2000)
+    result = remove_repeats(table(spark, [text] * 200))
+    assert [row.text for row in by_id(result)] == [text] + [""] * 199
+    assert "Broadcast" not in plan_of(result)
