@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # A key and a few numbers take about 100 bytes in a hash table, so this many come to about 32 MB.
 BROADCAST_ROWS = 320_000
 
-# So many 64-bit numbers in a list take as much room as such a row.
-_NUMBERS_PER_ROW = 12
-
 
 def spare_name() -> str:
     """A column name that no table of the caller has."""
@@ -25,16 +22,6 @@ def broadcast_if_few(decisions: DataFrame) -> DataFrame:
     return F.broadcast(decisions) if decisions.count() <= BROADCAST_ROWS else decisions
 
 
-def broadcast_if_short(decisions: DataFrame, lists: str) -> DataFrame:
-    """Like ``broadcast_if_few``, for stored rows that also have a column of ``lists`` of numbers.
-
-    Beyond the limit Spark is not left the choice. It goes by the size of the files, in which equal lists take next
-    to no room.
-    """
-    weight = decisions.agg(F.zeroifnull(F.sum(1 + F.array_size(lists) / _NUMBERS_PER_ROW))).first()[0]
-    return decisions.hint("broadcast" if weight <= BROADCAST_ROWS else "merge")
-
-
 def matching(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """The documents whose key is in the ``key`` column of the decisions."""
     return _filtered(documents, key, decisions, "left_semi")

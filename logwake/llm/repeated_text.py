@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from logwake.llm.batches import with_batch_columns
-from logwake.llm.decisions import broadcast_if_short, spare_name
+from logwake.llm.decisions import spare_name
 from logwake.llm.expressions import text_of
 from logwake.llm.ragged import Ragged, offsets_of
 from logwake.llm.word_hashes import Words, hashed_words
@@ -92,9 +92,9 @@ def _with_cut(documents: DataFrame, name: str, units: Units, rank: Column | None
     key = F.struct(place.alias("place"), F.hash("text").alias("content"))
     key_name, taken_name = spare_name(), spare_name()
     texts = documents.select(key["place"].alias("place"), key["content"].alias("content"), "text")
-    taken = broadcast_if_short(_taken_digests(texts, units), "digests")
-    keyed = taken.select(F.struct("place", "content").alias(key_name), F.col("digests").alias(taken_name))
-    joined = documents.withColumn(key_name, key).join(keyed, key_name, "left")
+    taken = _taken_digests(texts, units).select(F.struct("place", "content"), "digests").toDF(key_name, taken_name)
+    # Spark would broadcast by the size of the files, in which the equal lists of many copies take next to no room.
+    joined = documents.withColumn(key_name, key).join(taken.hint("merge"), key_name, "left")
 
     def cut(texts: pa.Array, digests: pa.Array) -> list[pa.Array]:
         rows = zip(hashed_words(texts, _normalised), Ragged.of_lists(digests))

@@ -93,8 +93,7 @@ def test_the_plan_leaves_no_long_repeat_and_cuts_nothing_new(spark, data_dir, sa
     assert 0.05 < sum(bool(row.removed) for row in rows) / len(rows) < 0.3
 
 
-def test_digests_of_many_copies_are_not_broadcast_for_compressing_well(spark, monkeypatch):
-    monkeypatch.setattr("logwake.llm.decisions.BROADCAST_ROWS", 1000)
+def test_digests_of_many_copies_are_not_broadcast_for_compressing_well(spark):
     text = prose(0, 2000)
     result = remove_repeats(table(spark, [text] * 200))
     assert [row.text for row in by_id(result)] == [text] + [""] * 199
