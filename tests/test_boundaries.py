@@ -7,7 +7,7 @@ import pytest
 from logwake.functions.times import DAY, HOUR
 from logwake.plans import live, reports
 from tests.comparing import rows_of
-from tests.samples import at, delivery, message, record, write_data_folder
+from tests.samples import at, delivery, line, message, record, write_data_folder
 
 FIRST = date(2025, 3, 1)
 TICK = 1e-6
@@ -21,6 +21,10 @@ def result(spark, tmp_path):
     return run
 
 
+def landed(value: str, seconds: float = 0) -> dict:
+    return {"source_file": f"{seconds}.json", "file_time": at(seconds), "value": value}
+
+
 def test_a_visit_survives_exactly_thirty_minutes_and_midnight(result):
     rows = [record(-900, "/a"), record(900, "/c"), record(900, "/b"), record(2700 + TICK, "/d")]
     assert result(reports.user_sessions, rows) == [
@@ -113,3 +117,100 @@ def test_rejects_are_counted_by_publish_time(result):
     # The payloads and the attribute are damaged on purpose.
     rows = [message(0, timestamp="bad"), message(599.999, value="junk"), message(600) | {"timestamp_attr": None}]
     assert result(live.stream_dead_letter_rate, rows, "log_messages") == [(at(600), 2, 1, 0.5), (at(1200), 1, 1, 1.0)]
+
+
+def test_a_rollup_counts_users_once_per_period_and_keeps_negative_bytes(result):
+    rows = [record(0), record(60 - TICK, num_bytes=-1), record(60, user_id="u1 "), record(timestamp="bad")]
+    totals = [("day", at(0), 3, 399, 2), ("hour", at(0), 3, 399, 2)]
+    minutes = [("minute", at(0), 2, 199, 1), ("minute", at(60), 1, 200, 1)]
+    assert result(reports.traffic_rollup, rows) == totals + minutes
+
+
+def test_a_trend_looks_back_exactly_sixty_minutes_across_midnight(result):
+    rows = [record(-60)] * 200 + [record(0)] * 10 + [record(60)] * 90
+    states = {minute: state for minute, _, _, state in result(reports.minute_traffic_trend, rows)}
+    expected = {-60: "spike", 0: "normal", 60: "spike", 120: "silent", HOUR - 60: "silent", HOUR: "normal"}
+    assert len(states) == 2 * 1440
+    assert {seconds: states[at(seconds)] for seconds in expected} == expected
+
+
+def test_top_paths_ignore_queries_and_break_ties_by_code_point(result):
+    rows = [record(0, f"/{letter}") for letter in "abcdefghijkZ"] + [record(0, "/k?x=1", user_id="u2")]
+    tied = [(FIRST, rank, f"/{letter}", 1, 1) for rank, letter in enumerate("Zabcdefgh", 2)]
+    assert result(reports.top_paths_per_day, rows) == [(FIRST, 1, "/k", 2, 2), *tied]
+
+
+def test_grid_cells_round_down_and_the_edges_are_cells_of_their_own(result):
+    positions = [(-0.5, 0.0), (90.0, 180.0), (0.0, 0.0), (90.1, 1.0), (None, 1.0)]
+    rows = [record(lat=lat, lng=lng) for lat, lng in positions]
+    assert result(reports.geo_grid_traffic, rows) == [(-1, 0, 1, 1, 200), (90, 180, 1, 1, 200)]
+
+
+def test_a_position_is_lent_from_the_same_instant_but_not_from_later_or_to_a_placeholder(result):
+    donors = [record(10, lat=2.0, lng=1.0), record(10, lat=1.0, lng=9.0), record(10, lat=1.0, lng=8.0), record(ip="-")]
+    gaps = [record(10, ip="-", lat=91.0), record(10 - TICK, lat=0.0, lng=0.0), record(10, lat=None)]
+    filled = [row[3:] for row in result(reports.fill_missing_coordinates, donors + gaps)]
+    assert filled == [(None, None), (None, None), (1.0, 8.0)]
+
+
+def test_agent_families_fold_only_ascii_case(result):
+    rows = [record(user_agent=agent) for agent in (" Agent /2", "AGENT", "-", "É/1")]
+    expected = [(FIRST, "agent", 2, 0.5), (FIRST, "unknown", 1, 0.25), (FIRST, "É", 1, 0.25)]
+    assert result(reports.user_agent_share, rows) == expected
+
+
+def test_a_reload_or_a_direct_visit_is_no_broken_link(result):
+    missing = {"path": "/gone", "http_response": 404}
+    rows = [record(0, "/a"), record(1, **missing), record(2, **missing), record(0, user_id="u2", **missing)]
+    assert result(reports.broken_links, rows) == [("/a", "/gone", 1, 1)]
+    assert result(reports.entry_page_bounces, rows) == [("/a", 1, 0, 0.0, 3.0), ("/gone", 1, 1, 1.0, 1.0)]
+
+
+def test_a_message_exactly_at_a_deadline_misses_it(result):
+    rows = [message(0, published=69.999), message(0, published=70), message(60, published=130 + DAY)]
+    by_days = [(0, 1, 2, 0, 2), (1, 2, 1, 1, 1), *((days, 3, 0, 2, 0) for days in range(2, 8))]
+    assert result(reports.allowed_lateness_profile, rows, "log_messages") == by_days
+    by_grace = [(5, 0, 3, 0, 2), (10, 1, 2, 0, 2), (30, 2, 1, 1, 1)]
+    assert result(reports.grace_period_profile, rows, "log_messages")[3:6] == by_grace
+
+
+def test_lag_percentiles_count_a_redelivery_once_and_are_not_interpolated(result):
+    rows = [message(100 - lag, published=100) for lag in (-1, *range(1, 20))]
+    expected = [(at(0), 20, 9_000_000, 18_000_000, 19_000_000, 19_000_000)]
+    assert result(reports.delivery_lag_by_hour, rows + rows[:5], "log_messages") == expected
+
+
+def test_clocks_are_compared_by_their_minutes_and_not_their_distance(result):
+    near, far = (message(sent, timestamp=record(made)["timestamp"]) for sent, made in ((60, 60 - TICK), (59, 0)))
+    expected = [(FIRST, 0, 1, 0.5), (FIRST, 1, 1, 0.5)]
+    assert result(reports.clock_skew_profile, [near, near, far], "log_messages") == expected
+
+
+def test_retries_and_redeliveries_count_on_the_day_of_the_first(result):
+    rows = [message(0)] * 2 + [message(0, published=DAY), message(1)]
+    assert result(reports.repeated_delivery_profile, rows, "log_messages") == [(FIRST, 2, 1, 1, 1.0)]
+
+
+def test_files_are_late_by_calendar_days(result):
+    rows = [landed(line(0), DAY - 1), landed(line(DAY - 1), DAY)]
+    assert result(reports.file_delay_profile, rows, "log_lines") == [(FIRST, 0, 1, 0.5), (FIRST, 1, 1, 1.0)]
+
+
+def test_only_the_last_top_level_value_of_a_name_shows_drift(result):
+    # The last line is damaged on purpose.
+    rows = [landed('{"ip":1,"ip":"2","IP":null}'), landed("{extra:{'ip':[]},ip:''}", 5), landed('{"ip":true} junk')]
+    assert result(reports.schema_drift_report, rows, "log_lines") == [
+        ("IP", "null", 1, at(0), at(0), False),
+        ("extra", "object", 1, at(5), at(5), False),
+        ("ip", "string", 2, at(0), at(5), True),
+    ]
+
+
+def test_files_and_topic_are_matched_by_record_whatever_the_copies_and_delay(spark, tmp_path):
+    lines = [landed(text) for text in (line(0), line(0), line(1, lat=None), line(60))]
+    messages = [message(0, published=70), message(1, lat=None), *[message(120)] * 2]
+    folder = write_data_folder(tmp_path, log_lines=lines, log_messages=messages)
+    minutes = [(at(0), 3, 1, 1, 1), (at(60), 1, 0, 0, 1), (at(120), 0, 2, 0, -2)]
+    assert rows_of(reports.reconcile_batch_stream(spark, folder)) == minutes
+    unmatched = [(*record(60).values(), "files", 1), (*record(120).values(), "topic", 2)]
+    assert rows_of(reports.unmatched_records(spark, folder)) == unmatched
