@@ -16,6 +16,9 @@ from logwake.sources.folders import materialised, scratch_folder
 
 _STEPS_PER_PASS = 4
 
+# A search drops the edges that it no longer needs after this many passes, and then whenever their number has doubled.
+_FIRST_PRUNING = 4
+
 # Scores up to this measured size are broadcast, which saves three of a step's four shuffles.
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_SCORE = 48
@@ -85,18 +88,28 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node`` and ``depth``, the fewest edges from any of the origins, for the nodes that can be reached.
 
     Chains are first replaced by single long edges, so the passes grow with the junctions on a route and not with
-    its length. Each pass writes only the nodes that it brought nearer.
+    its length. Each pass writes only the nodes that it brought nearer. Settled nodes and the edges into them are
+    dropped as the search goes on, so a deep corner of a large graph costs only its own size per pass.
     """
     spark = edges.sparkSession
     with scratch_folder(spark) as scratch:
         frontier = materialised(origins.select("node", F.lit(0).alias("depth")).distinct(), scratch)
         shortcuts = _shortcuts(edges, frontier, scratch)
         reader = spark.read.schema(frontier.schema).option("recursiveFileLookup", True)
+        everything = f"{scratch}/reached"
+        in_play, next_pruning = f"{everything}/0", _FIRST_PRUNING
         for number in count():
-            frontier.write.parquet(f"{scratch}/reached/{number}")
-            frontier, reached = reader.parquet(f"{scratch}/reached/{number}"), reader.parquet(f"{scratch}/reached")
+            frontier.write.parquet(f"{in_play}/{number}")
+            frontier, reached = reader.parquet(f"{in_play}/{number}"), reader.parquet(in_play)
             if frontier.isEmpty():
-                return materialised(reached.groupBy("node").agg(F.min("depth").alias("depth")))
+                return materialised(reader.parquet(everything).groupBy("node").agg(F.min("depth").alias("depth")))
+            if number == next_pruning:
+                in_play, next_pruning = f"{everything}/{number}", 2 * number
+                # Every route still to be found leads on from the frontier.
+                is_settled = F.col("depth") <= frontier.agg(F.min("depth")).first()[0] + 1
+                settled = reached.where(is_settled).select(F.col("node").alias("dst"))
+                shortcuts = materialised(shortcuts.join(settled, "dst", "left_anti"), scratch)
+                reached = materialised(reached.where(~is_settled), in_play)
             offers = shortcuts.join(frontier.withColumnRenamed("node", "src"), "src")
             found = offers.groupBy("dst").agg(F.min(F.col("depth") + F.col("length")).alias("offer"))
             is_no_nearer = (F.col("dst") == F.col("node")) & (F.col("offer") >= F.col("depth"))

@@ -4,7 +4,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from logwake.operators.ranking import exact_percentiles, with_running_sums
 from logwake.operators.records import timed
 from logwake.operators.timelines import gaps_filled, time_cuts, with_previous, with_slice, with_total_so_far
 from logwake.session import session_settings
+from logwake.sources.folders import materialised
 from tests.comparing import in_order, rows_of
 from tests.samples import at, frame, record
 
@@ -154,6 +155,25 @@ def test_long_chains_take_few_passes_and_give_exact_depths(spark, monkeypatch):
     assert len(writes) < 30
 
 
+def test_settled_edges_are_dropped_but_a_detour_can_still_be_overtaken(spark, monkeypatch):
+    ladder = [(node, node + step) for node in range(11) for step in (1, 2)]
+    detour = list(pairwise([0, *range(100, 120), 12]))
+    near_home = [(0, node) for node in range(1000, 1500)]
+    edges_kept = []
+
+    def stored(rows, folder=None):
+        rows = materialised(rows, folder)
+        if sorted(rows.columns) == ["dst", "length", "src"]:
+            edges_kept.append(rows.count())
+        return rows
+
+    monkeypatch.setattr("logwake.operators.graphs.materialised", stored)
+    depths = distances(table(spark, "src dst", ladder + detour + near_home), spark.range(1).toDF("node"))
+    expected = {node: (node + 1) // 2 for node in range(13)} | {node: node - 99 for node in range(100, 120)}
+    assert dict(depths.collect()) == expected | {node: 1 for _, node in near_home}
+    assert edges_kept and max(edges_kept) < len(ladder + detour)
+
+
 def test_dropping_an_unknown_field_is_an_error(spark):
     with pytest.raises(ValueError, match="useragent"):
         drop_fields(spark.range(1), "useragent")
