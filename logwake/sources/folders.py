@@ -37,6 +37,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that a glob leads to, hidden ones included."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().getName() for entry in file_system.globStatus(location) or []]
+
+
 def holds_files(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob leads to a file that Spark would read, at any depth and of any size."""
     file_system, location = _locate(spark, pattern)

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.options import OptionError
-from logwake.sources.folders import exists, partition_values
-from logwake.sources.tables import empty_table, in_catalog
+from logwake.sources.folders import names_matching, partition_values, write_bytes
+from logwake.sources.tables import in_catalog
 
 # A reader has two generations' time to finish before its files are written over.
 _GENERATIONS_KEPT = 3
 
+# A slot is complete once it has an empty file of this name, followed by the version.
+_MARKER = "_version_"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Upserts at the cost of the changed rows, on plain Parquet.
 
-    Each upsert writes its rows to a folder ``generation=G/version=V`` of its own, and a key's current row is
-    the one with the highest version. Nothing is changed in place, so a failed upsert harms nothing and a
-    repeated one only rewrites its folder. The first version of each generation holds the whole table, which
-    keeps reads short; it replaces the oldest generation, so the table does not grow with its age.
+    Each upsert writes its rows to the next of a fixed ring of folders ``generation=G/slot=S``, so the table does
+    not grow with its age. A key's current row is the one with the highest version. No current row is changed in
+    place, so a failed upsert harms nothing and a repeated one only rewrites its slot. The first version of each
+    generation holds the whole table, which keeps reads short.
     """
 
     folder: str
@@ -47,8 +50,9 @@ class KeyedTable:
         if version > 0 and version % self.versions_per_generation == 0:
             history = self._history(changes.sparkSession, version - 1)
             changes = self.merged(history.unionByName(changes.withColumn("version", F.lit(version))))
-            empty_table(changes.sparkSession, self._generation_of(version))
-        changes.write.mode("overwrite").parquet(self._folder_of(version))
+        slot = self._folder_of(version)
+        changes.withColumn("version", F.lit(version).cast("bigint")).write.mode("overwrite").parquet(slot)
+        write_bytes(changes.sparkSession, f"{slot}/{_MARKER}{version}", b"")
 
     def before(self, version: int, like: DataFrame) -> DataFrame:
         """The rows as they were before that version. ``like`` supplies the columns while there are none."""
@@ -60,23 +64,15 @@ class KeyedTable:
         return history.groupBy(*self.keys).agg(latest.alias("row")).select("row.*")
 
     def _newest_version(self, spark: SparkSession) -> int | None:
-        versions = (
-            int(version)
-            for generation in partition_values(spark, self.folder, "generation")
-            for version in partition_values(spark, f"{self.folder}/generation={generation}", "version")
-        )
-        for version in sorted(versions, reverse=True):
-            if exists(spark, f"{self._folder_of(version)}/_SUCCESS"):
-                return version
-        return None
-
-    def _generation_of(self, version: int) -> str:
-        return f"{self.folder}/generation={version // self.versions_per_generation % _GENERATIONS_KEPT}"
+        if not partition_values(spark, self.folder, "generation"):
+            return None
+        markers = names_matching(spark, f"{self.folder}/generation=*/slot=*/{_MARKER}*")
+        return max((int(name.removeprefix(_MARKER)) for name in markers), default=None)
 
     def _folder_of(self, version: int) -> str:
-        return f"{self._generation_of(version)}/version={version}"
+        generation, slot = divmod(version, self.versions_per_generation)
+        return f"{self.folder}/generation={generation % _GENERATIONS_KEPT}/slot={slot}"
 
     def _history(self, spark: SparkSession, version: int) -> DataFrame:
         first = version - version % self.versions_per_generation
-        folders = map(self._folder_of, range(first, version + 1))
-        return spark.read.option("basePath", self.folder).parquet(*folders).drop("generation")
+        return spark.read.parquet(*map(self._folder_of, range(first, version + 1)))

@@ -37,14 +37,14 @@ def test_a_keyed_table_does_not_grow_with_its_age(spark, tmp_path):
     for version in (0, 1, 2, 3, 3, 4):
         table.upsert(spark.range(version, version + 1), version)
     assert rows_of(table.read(spark)) == [(number,) for number in range(5)]
-    assert len(list(tmp_path.glob("*/version=*"))) == 3
+    assert len(list(tmp_path.glob("*/slot=*"))) == 3
 
 
 def test_an_unfinished_upsert_is_not_read(spark, tmp_path):
     table = KeyedTable(str(tmp_path), ("id",), versions_per_generation=1)
     table.upsert(spark.range(1), 0)
     table.upsert(spark.range(2), 1)
-    (tmp_path / "generation=1" / "version=1" / "_SUCCESS").unlink()
+    (tmp_path / "generation=1" / "slot=0" / "_version_1").unlink()
     assert rows_of(table.read(spark)) == [(0,)]
 
 
