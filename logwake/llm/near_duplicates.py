@@ -127,7 +127,9 @@ class _Search:
         """``node`` and ``component`` for the nodes that have a confirmed link."""
         members = self._stored(_stars(nodes).join(nodes.select("node", "key", "n_shingles"), "node"))
         wanted = broadcast_if_few(self._stored(members.select("key", "node").distinct()))
-        texts = self._keyed_texts().join(wanted, "key").select("node", "text").dropDuplicates(["node"])
+        candidates = self._keyed_texts().join(wanted, "key").select("node", "text").dropDuplicates(["node"])
+        # Near copies make deceptively small files, which Spark would broadcast.
+        texts = self._stored(candidates).hint("merge")
 
         stars = members.groupBy("hub").agg(
             self._blocks_for(F.sum(_weight())).alias("blocks"), F.max(F.struct("company", "node")).alias("centre")

@@ -89,3 +89,19 @@ def test_an_empty_table(spark):
 def test_the_plan_matches_all_pairs(spark, data_dir, sample):
     assert [document["doc_id"] for document in sample] == list(range(len(sample)))
     assert by_id(plans.near_duplicates(spark, data_dir)) == all_pairs_groups([row["text"] for row in sample], 85)
+
+
+def test_the_corpus_is_read_twice_however_crowded_its_stars(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    # Pairs of near copies, all with a long passage in common.
+    texts = [f"{prose(0, 200)} {prose(1 + index // 2, 35)} {index}" for index in range(24)]
+    documents = table(spark, texts).coalesce(1)
+    rows = by_id(near_duplicate_groups(documents.mapInArrow(counted, documents.schema), Similarity(block_shingles=900)))
+    assert [row.component_id for row in rows] == [index - index % 2 for index in range(24)]
+    assert rows_read.value == 2 * len(texts)
