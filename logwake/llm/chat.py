@@ -59,11 +59,12 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``ids`` and ``loss_mask`` from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """``conv_id``, ``part``, ``n_parts``, ``ids`` and ``loss_mask`` from ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A conversation is one row, with ``part`` 0. One with more than ``turns_per_part`` turns goes on in further
+    A conversation is one row, with ``part`` 0 of 1. One with more than ``turns_per_part`` turns goes on in further
     parts, so no task has to hold it. Turns are ordered by ``turn``, nulls last, then by role and text; repeated
-    rows all stay. A null role or text is empty, and rows without a ``conv_id`` form one conversation.
+    rows all stay. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Texts are
+    encoded whole at any length, other columns are ignored, and an empty table gives no rows.
     """
     require_at_least(1, turns_per_part=turns_per_part)
     codec = turns.sparkSession.sparkContext.broadcast(_ChatCodec(BytePairCodec(tokenizer_path), template))
@@ -71,12 +72,12 @@ def format_conversations(
     message = F.struct(F.isnull("turn").alias("is_last"), "turn", *content)
     # Inside a struct a null id is equal to itself.
     messages = turns.select(F.struct("conv_id").alias("key"), message.alias("message"))
-    parts = _in_parts(messages, turns_per_part).groupBy("key", "part")
+    parts = _in_parts(messages, turns_per_part).groupBy("key", "part", "n_parts")
     gathered = parts.agg(F.sort_array(F.collect_list("message")).alias("messages"))
 
     schema = "ids array<int>, loss_mask array<boolean>"
     assembled = with_batch_columns(gathered, lambda lists: codec.value.assemble(lists), schema, F.col("messages"))
-    return assembled.select("key.conv_id", "part", "ids", "loss_mask")
+    return assembled.select("key.conv_id", "part", "n_parts", "ids", "loss_mask")
 
 
 def parse_conversations(
@@ -94,17 +95,18 @@ def parse_conversations(
 
 
 def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``. Only long conversations need their turns numbered, which is spread over ranges of the order."""
+    """Add ``part`` and ``n_parts``. Only long conversations need their turns numbered, in ranges of the order."""
     long = materialised(messages.groupBy("key").count().where(F.col("count") > turns_per_part))
-    only_part = F.lit(0).cast("bigint")
+    only_part = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
     if long.isEmpty():
-        return messages.withColumn("part", only_part)
+        return messages.withColumns(only_part)
     order = [F.col("key"), F.col("message")]
     numbered = with_running_sums(matching(messages, F.col("key"), long), order, number=F.lit(1))
-    firsts = numbered.groupBy("key").agg(F.min("number").alias("first"))
+    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    firsts = numbered.groupBy("key").agg(F.min("number").alias("first"), n_parts)
     part = F.floor((F.col("number") - F.col("first")) / turns_per_part)
-    cut = join_summary(numbered, firsts, ["key"]).select(*order, part.alias("part"))
-    return without(messages, F.col("key"), long).withColumn("part", only_part).unionByName(cut)
+    cut = join_summary(numbered, firsts, ["key"]).select(*order, part.alias("part"), "n_parts")
+    return without(messages, F.col("key"), long).withColumns(only_part).unionByName(cut)
 
 
 class _ChatCodec:

@@ -56,6 +56,7 @@ def test_a_long_conversation_goes_on_in_parts(spark, byte_bpe):
     rows = read_back(turns, byte_bpe, turns_per_part=10)
     parts = [(row.conv_id, row.part, len(row.turns)) for row in rows]
     assert parts == [*((1, part, 10) for part in range(9)), (1, 9, 5), (2, 0, 1)]
+    assert [row.n_parts for row in rows] == [10] * 10 + [1]
     assert "".join(row.loss_text for row in rows) == "".join(text for *_, text in long)
 
 
@@ -63,7 +64,7 @@ def test_odd_rows_and_clashing_columns(spark, byte_bpe):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), *[(None, 0, None, None)] * 2]
     turns = spark.createDataFrame(rows, TURNS).withColumns({name: F.lit(3) for name in ("part", "key", "ids")})
     (row,) = read_back(turns, byte_bpe)
-    assert (row.conv_id, row.part, row.loss_text) == (None, 0, "")
+    assert (row.conv_id, row.part, row.n_parts, row.loss_text) == (None, 0, 1, "")
     assert row.turns == [("", ""), ("", ""), ("user", "a"), ("user", "b"), ("user", "last")]
     assert read_back(turns.limit(0), byte_bpe) == []
     nothing = spark.createDataFrame([(None, None)], "ids array<int>, loss_mask array<boolean>")
