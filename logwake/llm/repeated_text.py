@@ -36,8 +36,8 @@ _CUT = pa.struct({"removed": _SPANS, "removed_chars": pa.int64(), "remains": pa.
 class Units:
     """What counts as a repeat.
 
-    ``kind`` is ``line`` or ``paragraph``. Adjacent repeated units are removed if they come to ``min_words`` words,
-    so that short phrases which recur by nature stay; with 1, every repeat goes. A passage of ``passage_words``
+    ``kind`` is ``line`` or ``paragraph``. Every later copy of a whole one is removed, however short. Other repeats
+    need ``min_words`` words, so that short phrases which recur by nature stay. A passage of ``passage_words``
     words that occurs again after its own end is caught wherever it stands, and at most ``passage_words - min_words``
     words remain on either side. With ``None``, only whole lines or paragraphs are compared.
     """
@@ -152,7 +152,7 @@ def _running_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _repeated_words(words: Words, units: Units, taken: np.ndarray) -> np.ndarray:
-    """Rows of first word and stop: the long enough runs of units that are taken, or that came before in this text."""
+    """Rows of first word and stop: the runs of units that are taken, or that came before in this text."""
     kinds = [_whole_units(words, units)]
     if units.passage_words is not None:
         windows = np.arange(len(words) - units.min_words + 1)
@@ -170,8 +170,7 @@ def _repeated_words(words: Words, units: Units, taken: np.ndarray) -> np.ndarray
         edges[firsts[is_repeat] + 1] += 1
         edges[stops[is_repeat] + 1] -= 1
     is_covered = np.cumsum(edges) > 0
-    runs = np.flatnonzero(is_covered[1:] != is_covered[:-1]).reshape(-1, 2)
-    return runs[runs[:, 1] - runs[:, 0] >= units.min_words]
+    return np.flatnonzero(is_covered[1:] != is_covered[:-1]).reshape(-1, 2)
 
 
 def _cut(words: Words, runs: np.ndarray) -> tuple[list[tuple[int, int]], int, str | None]:

@@ -1,7 +1,9 @@
 """Repeats go, their first occurrences stay, and the spans say exactly what was cut."""
 
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logwake.llm import plans
 from logwake.llm.repeated_text import Units, drop_repeats, remove_repeats
 from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, by_id, plan_of, prose, table, words
@@ -23,6 +25,24 @@ def windows(text: str | None, width: int) -> list[str]:
     return [" ".join(found[at : at + width]) for at in range(len(found) - width + 1)]
 
 
+def later_words(texts: list[str], width: int) -> list[set[int]]:
+    """By a plain scan, the positions of each text's words in a later copy of a line or of ``width`` words."""
+    lines, first_seen, result = set(), {}, []
+    for index, text in enumerate(texts):
+        found, at = set(), 0
+        for line in text.lower().split("\n"):
+            key = tuple(words(line))
+            if key in lines:
+                found.update(range(at, at + len(key)))
+            lines.add(key)
+            at += len(key)
+        for at, window in enumerate(windows(text, width)):
+            if first_seen.setdefault(window, (index, at)) <= (index, at - width):
+                found.update(range(at, at + width))
+        result.append(found)
+    return result
+
+
 def test_lines_are_normalised_and_the_earliest_stays(spark):
     texts = ["Héllo World\nown ﬁrst\n\nhéllo world", "é😀\n  HÉLLO \t world\r\nown second"]
     texts += ["own first", "x\n\nown second\ny"]
@@ -43,6 +63,20 @@ def test_every_line_stays_once_as_in_a_plain_scan(spark, sample):
     assert [[words(line) for line in row.text.split("\n") if words(line)] for row in rows] == expected
 
 
+@pytest.mark.parametrize(("kind", "gap"), [("line", "\n"), ("paragraph", "\n\n")])
+def test_later_copies_of_whole_units_go_however_short(spark, kind, gap):
+    copied = [prose(n_words, n_words) for n_words in (1, 2, 9, 35)]
+    texts = [gap.join(copied), *(gap.join([f"a{at}", unit, f"b{at}", f"a{at}"]) for at, unit in enumerate(copied))]
+    rows = by_id(remove_repeats(table(spark, texts), Units(kind)))
+    assert [row.text for row in rows] == [texts[0], *(f"a{at}{gap}b{at}" for at in range(len(copied)))]
+    assert_spans_explain(rows, texts)
+
+
+def test_the_pipeline_stage_cuts_short_lines(spark, data_dir):
+    rows = by_id(corpus_pipeline.cut_repeated_text(spark, table(spark, ["Menu\none", "Menu\ntwo", "menu"]), data_dir))
+    assert [row.text for row in rows] == ["Menu\none", "two"]
+
+
 def test_paragraphs_and_ranks(spark):
     texts = ["a b\nc\n\nd", "a\nb c\n \ne\nd", "d"]
     rank = F.when(F.col("doc_id") < 2, -F.col("doc_id"))
@@ -53,9 +87,11 @@ def test_paragraphs_and_ranks(spark):
 def test_passages_are_caught_anywhere_and_short_phrases_stay(spark):
     passage, in_lines = prose(0, 50), "\n".join(prose(seed, 10) for seed in range(100, 106))
     pasted = [f"{prose(seed, 20 + seed)} {passage} {prose(-seed - 500, 30)}" for seed in range(1, 40)]
-    texts = [f"Home page\n{passage}\n{in_lines}", f"a\n{passage}\nb", f"c\n{in_lines}\nd", "Home page\nclean", *pasted]
+    phrases = f"clean Home page {prose(0, 35)} end"
+    texts = [f"Home page\n{passage}\n{in_lines}", f"a\n{passage}\nb", f"c\n{in_lines}\nd", f"Home page\n{phrases}"]
+    texts += pasted
     rows = by_id(remove_repeats(table(spark, texts)))
-    assert [row.text for row in rows[:4]] == [texts[0], "a\nb", "c\nd", texts[3]]
+    assert [row.text for row in rows[:4]] == [texts[0], "a\nb", "c\nd", phrases]
     for row, text in zip(rows[4:], pasted):
         ((start, end),) = row.removed
         assert text[start:end].strip() in passage and len(words(text[start:end])) >= Units().min_words
@@ -90,7 +126,8 @@ def test_the_plan_leaves_no_long_repeat_and_cuts_nothing_new(spark, data_dir, sa
             doc_id, start = first_seen.setdefault(window, (row.doc_id, at))
             assert doc_id == row.doc_id and at < start + 50
     assert set(windows(" ".join(row.text for row in rows), 1)) == set(windows(" ".join(texts), 1))
-    assert 0.05 < sum(bool(row.removed) for row in rows) / len(rows) < 0.3
+    for row, must_go, may_go in zip(rows, later_words(texts, 50), later_words(texts, 36)):
+        assert bool(must_go) <= bool(row.removed) <= bool(may_go)
 
 
 def test_digests_of_many_copies_are_not_broadcast_for_compressing_well(spark):
