@@ -19,11 +19,11 @@ class LicenceRule:
 # From the fewest conditions on reuse to the most.
 FAMILIES = ("public_domain", "permissive", "copyleft", "unknown", "restricted")
 
-# Only sentences with one of these word parts are looked at.
+# Only sentences with one of these word parts are looked at, so every pattern below has to imply one of them. They are
+# sought before normalising, when anything may stand between two words, so none may span words.
 CUES = (
     "licen", "copyright", "rights", "permi", "redistribut", "warrant", "liable", "domain", "advertising", "endorse",
-    "commons", "gpl", "gfdl", "bsd", "apache", "cc by", "cc-by", "cc0", "under mit", "under isc", "under mpl",
-    "under epl",
+    "commons", "gpl", "gfdl", "bsd", "apache", "cc", "under", "governed", "subject", "covered", "unencumbered",
 )
 
 # An unrecognised sentence that matches this still states terms, and is reported for review.

@@ -3,6 +3,8 @@
 The notices are made up for the tests from the wording of common licences.
 """
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ CASES = {
     "It has a Creative Commons Attribution-ShareAlike 3.0 licence.": ["CC-BY-SA-3.0"],
     "Shared under CC BY 4.0": ["CC-BY-4.0"],
     "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "Distributed under the MPL 2.0.": ["MPL-2.0"],
+    "Subject to the terms of the EPL-2.0.": ["EPL-2.0"],
+    "Shared under CC\nBY-NC 4.0": ["CC-BY-NC-4.0"],
+    "Covered by MPLv2": ["MPL-2.0"],
+    "Governed by BSL-1.0": ["BSL-1.0"],
     "This map is in the public domain.": ["Public-Domain"],
     "Released under the MIT License. Released under the MIT License.": ["MIT"],
     "This file is not licensed under the MIT License.": ["unknown"],
@@ -61,6 +68,16 @@ def test_notice(scanned, text):
     assert scanned[text] == CASES[text]
 
 
+def test_the_cues_change_no_result(spark):
+    grants = ["Under", "Under the", "Governed by", "Subject to", "Covered by", "Licence:", "License-Identifier:", ""]
+    names = [*sorted({rule.licence for rule in RULES}), "MPLv2", "EPL2", "Creative Commons Zero"]
+    notices = [f"{grant} {name}" for grant, name in product(grants, names)]
+    notices += [pattern for pattern in SENTENCES.values() if "(" not in pattern]
+    notices += [*CASES, "Free and unencumbered software released into the public", "Not distributed under those terms"]
+    texts = table(spark, [notice.replace(" ", gap) for notice, gap in product(notices, [" ", "\n * "])])
+    assert by_id(scan_licences(texts)) == by_id(scan_licences(texts, cues=[""]))
+
+
 def test_rules_and_sentences_fit_together():
     assert {name for rule in RULES for name in rule.sentences} == set(SENTENCES)
 
