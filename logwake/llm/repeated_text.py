@@ -5,6 +5,7 @@ earliest occurrence of each stays, and the others are removed. Only digests are
 
 A passage that was pasted into the middle of a line has no line of its own. So windows of words are units too,
 thinned out by winnowing (Schleimer, Wilkerson and Aiken, 2003), which picks the same windows wherever a passage stands.
+Texts that share one of these *anchors* are read again for every window around it, which finds the passage's true ends.
 """
 
 from dataclasses import dataclass
@@ -38,8 +39,8 @@ class Units:
 
     ``kind`` is ``line`` or ``paragraph``. Every later copy of a whole one is removed, however short. Other repeats
     need ``min_words`` words, so that short phrases which recur by nature stay. A passage of ``passage_words``
-    words that occurs again after its own end is caught wherever it stands, and at most ``passage_words - min_words``
-    words remain on either side. With ``None``, only whole lines or paragraphs are compared.
+    words that occurs again after its own end is removed from its first word to its last, wherever it stands; a
+    shorter one from another text may be missed. With ``None``, only whole lines or paragraphs are compared.
     """
 
     kind: str = "line"
@@ -108,15 +109,40 @@ def _taken_digests(texts: DataFrame, units: Units) -> DataFrame:
     """Per ``place`` and ``content``, the sorted digests of the units that an earlier place has too."""
 
     def digests(batch: pa.Array) -> list[pa.Array]:
-        return [Ragged.of_rows([_digests(words, units) for words in hashed_words(batch, _normalised)]).to_lists()]
+        rows = [_digests(words, units) for words in hashed_words(batch, _normalised)]
+        return [Ragged.of_rows(column).to_lists() for column in zip(*rows)]
 
     with scratch_folder(texts.sparkSession) as scratch:
-        hashed = with_batch_columns(texts, digests, "digests array<bigint>", text_of()).drop("text")
-        occurrences = materialised(hashed, scratch).select("place", "content", F.explode("digests").alias("digest"))
-        groups = occurrences.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
-        shared = join_summary(occurrences, groups.where(F.col("size") > 1), ["digest"])
-        later = shared.where(F.col("place") != F.col("earliest")).groupBy("place", "content")
-        return materialised(later.agg(F.sort_array(F.collect_set("digest")).alias("digests")))
+        schema = "digests array<bigint>, anchors array<bigint>"
+        hashed = materialised(with_batch_columns(texts, digests, schema, text_of()).drop("text"), scratch)
+        found = hashed.drop("anchors")
+        if units.passage_words is not None:
+            around = _windows_around(texts, _listed(_shared(hashed, "anchors")), units)
+            found = found.unionByName(materialised(around, scratch))
+        return materialised(_listed(_shared(found, "digests").where(F.col("place") != F.col("earliest"))))
+
+
+def _shared(lists: DataFrame, column: str) -> DataFrame:
+    """Each occurrence of a ``digest`` that is listed more than once, with the ``earliest`` place that has it."""
+    occurrences = lists.select("place", "content", F.explode(column).alias("digest"))
+    groups = occurrences.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
+    return join_summary(occurrences, groups.where(F.col("size") > 1), ["digest"])
+
+
+def _listed(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("place", "content").agg(F.sort_array(F.collect_set("digest")).alias("digests"))
+
+
+def _windows_around(texts: DataFrame, anchors: DataFrame, units: Units) -> DataFrame:
+    """For the texts that have a list of ``anchors``, the digests of all windows near those."""
+
+    def digests(batch: pa.Array, lists: pa.Array) -> list[pa.Array]:
+        rows = zip(hashed_words(batch, _normalised), Ragged.of_lists(lists))
+        return [Ragged.of_rows([_nearby_digests(words, units, shared) for words, shared in rows]).to_lists()]
+
+    matched = texts.join(anchors.withColumnRenamed("digests", "anchors").hint("merge"), ["place", "content"])
+    hashed = with_batch_columns(matched, digests, "digests array<bigint>", text_of(), F.col("anchors"))
+    return hashed.drop("text", "anchors")
 
 
 def _normalised(words: pa.Array) -> pa.Array:
@@ -132,15 +158,32 @@ def _whole_units(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:]
 
 
-def _digests(words: Words, units: Units) -> np.ndarray:
-    """The distinct digests of a text's whole units and of the smallest window in each passage."""
-    found = [words.run_hashes(*_whole_units(words, units))]
+def _digests(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct digests of a text's whole units, and those of its anchors, the smallest window in each passage."""
+    anchors = np.empty(0, np.uint64)
     if units.passage_words is not None:
-        found.append(_running_minima(words.window_hashes(units.min_words), units.passage_words - units.min_words + 1))
-    hashes = np.sort(np.concatenate(found))
+        anchors = _running_minima(words.window_hashes(units.min_words), units.passage_words - units.min_words + 1)
+    return _distinct(words.run_hashes(*_whole_units(words, units))), _distinct(anchors)
+
+
+def _nearby_digests(words: Words, units: Units, anchors: np.ndarray) -> np.ndarray:
+    """The distinct digests of the windows that fit into one passage with any of these anchors."""
+    hashes = words.window_hashes(units.min_words).view(np.int64)
+    matches = np.flatnonzero(_is_among(hashes, anchors))
+    firsts, reach = np.arange(len(hashes)), units.passage_words - units.min_words
+    is_near = np.searchsorted(matches, firsts - reach, "left") < np.searchsorted(matches, firsts + reach, "right")
+    return _distinct(hashes[is_near])
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
     return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1])).view(np.int64)
 
 
+def _is_among(values: np.ndarray, in_order: np.ndarray) -> np.ndarray:
+    return np.searchsorted(in_order, values, "left") < np.searchsorted(in_order, values, "right")
+
+
 def _running_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` consecutive values, by doubling."""
     covered = 1
@@ -161,7 +204,7 @@ def _repeated_words(words: Words, units: Units, taken: np.ndarray) -> np.ndarray
     edges = np.zeros(len(words) + 2, np.int64)
     for firsts, stops in kinds:
         hashes = words.run_hashes(firsts, stops).view(np.int64)
-        is_repeat = np.searchsorted(taken, hashes, "left") < np.searchsorted(taken, hashes, "right")
+        is_repeat = _is_among(hashes, taken)
         in_order = np.sort(hashes)
         if (in_order[1:] == in_order[:-1]).any():
             _, originals, groups = np.unique(hashes, return_index=True, return_inverse=True)

@@ -98,6 +98,16 @@ def test_passages_are_caught_anywhere_and_short_phrases_stay(spark):
     assert_spans_explain(rows, texts)
 
 
+def test_passages_are_cut_to_their_true_ends(spark):
+    source = words(prose(0, 4000))
+    passages = [" ".join(source[100 * at + 7 : 101 * at + 57]) for at in range(30)]
+    sides = [(prose(100 + at, 1 + at), prose(200 + at, 30 - at)) for at in range(30)]
+    texts = [" ".join(source), *(f"{left} {passage} {right}" for passage, (left, right) in zip(passages, sides))]
+    rows = by_id(remove_repeats(table(spark, texts)))
+    assert [row.text for row in rows] == [texts[0], *map(" ".join, sides)]
+    assert_spans_explain(rows, texts)
+
+
 def test_awkward_and_very_long_texts(spark):
     texts = [*AWKWARD_TEXTS, f"{prose(1, 100_000)} and {prose(1, 60)} again"]
     rows = by_id(remove_repeats(table(spark, texts)))
@@ -126,8 +136,9 @@ def test_the_plan_leaves_no_long_repeat_and_cuts_nothing_new(spark, data_dir, sa
             doc_id, start = first_seen.setdefault(window, (row.doc_id, at))
             assert doc_id == row.doc_id and at < start + 50
     assert set(windows(" ".join(row.text for row in rows), 1)) == set(windows(" ".join(texts), 1))
-    for row, must_go, may_go in zip(rows, later_words(texts, 50), later_words(texts, 36)):
-        assert bool(must_go) <= bool(row.removed) <= bool(may_go)
+    for row, text, must_go, may_go in zip(rows, texts, later_words(texts, 50), later_words(texts, 36)):
+        gone = {at for start, end in row.removed for at in range(len(words(text[:start])), len(words(text[:end])))}
+        assert must_go <= gone <= may_go
 
 
 def test_digests_of_many_copies_are_not_broadcast_for_compressing_well(spark):
