@@ -1,15 +1,15 @@
 """Keeping a table of which address each user had from when to when."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.requests import is_placeholder
-from logwake.functions.times import MINUTE, utc_day, window_start
+from logwake.functions.times import utc_day
 from logwake.jobs.intake import usable_records
 from logwake.operators.caching import cached
 from logwake.operators.parsing import parse_records
 from logwake.operators.records import timed
-from logwake.operators.timelines import with_previous
+from logwake.operators.timelines import time_cuts, with_slice
 from logwake.options import beside, require_locations
 from logwake.sources.folders import exists, make_folder, write_bytes
 from logwake.sources.tables import append_to_days, days_of, read_days, read_table, replace_days, replace_table
@@ -17,7 +17,10 @@ from logwake.sources.text_files import stream_lines
 from logwake.streaming.runner import StreamRunner, await_all
 
 _SIGHTINGS = "user_id string, ip string, event_ts timestamp, day string"
-_STAYS = "user_id string, ip string, valid_from timestamp, last_seen timestamp, day string"
+_STAYS = (
+    "user_id string, ip string, valid_from timestamp, valid_to timestamp, last_seen timestamp, "
+    "moved boolean, day string"
+)
 
 
 def update_address_history(
@@ -38,12 +41,10 @@ def update_address_history(
 
     def merge(records: DataFrame) -> None:
         with cached(_sightings(records)) as fresh:
-            append_to_days(fresh, sightings)
+            append_to_days(fresh, sightings, order=["user_id", "event_ts"])
             touched = read_days(spark, sightings, "parquet", _SIGHTINGS).where(F.col("day").isin(days_of(fresh)))
-        instants = touched.groupBy("user_id", "day", "event_ts").agg(F.min("ip").alias("ip"))
-        moments = instants.withColumns({"valid_from": F.col("event_ts"), "last_seen": F.col("event_ts")})
-        replace_days(_joined_up(moments, F.struct("user_id", "day"), slice_seconds=1).drop("valid_to"), daily_stays)
-        replace_table(_joined_up(read_days(spark, daily_stays, "parquet", _STAYS), F.struct("user_id"), MINUTE), table)
+        replace_days(_stays_by_day(touched), daily_stays)
+        replace_table(_joined_up(read_days(spark, daily_stays, "parquet", _STAYS), "user_id").drop("moved"), table)
 
     def apply(lines: DataFrame, batch_id: int) -> None:
         with usable_records(parse_records(lines), ["user_id", "ip", "timestamp"], f"{rejects}/batch={batch_id}") as new:
@@ -57,22 +58,41 @@ def update_address_history(
 
 def _sightings(records: DataFrame) -> DataFrame:
     known = timed(records.where(~is_placeholder("user_id") & ~is_placeholder("ip")))
-    return known.select("user_id", "ip", "event_ts", utc_day("event_ts").cast("string").alias("day")).distinct()
+    return known.select("user_id", "ip", "event_ts").distinct().withColumn("day", utc_day("event_ts").cast("string"))
 
 
-def _joined_up(stays: DataFrame, key: Column, slice_seconds: int) -> DataFrame:
-    """Each key's consecutive stays at one address as one. A stay is known by the change that ends it."""
-    pieces = stays.select(key.alias("key"), "valid_from", "ip", "last_seen")
-    # A piece without an address, after the key's last, ends its final stay.
-    just_after = F.timestamp_micros(F.unix_micros(F.max("last_seen")) + 1)
-    ends = pieces.groupBy("key").agg(just_after.alias("valid_from"))
-    sliced = pieces.unionByName(ends, True).withColumn("slice", window_start("valid_from", slice_seconds))
+def _stays_by_day(sightings: DataFrame) -> DataFrame:
+    """Each user's stays within each day. The sightings are shuffled once, by slice, and only stays travel on."""
+    in_slice = ("user_id", "day", "slice")
+    sliced = with_slice(sightings, "event_ts", time_cuts(sightings, "event_ts")).repartition(*in_slice)
+    instants = sliced.groupBy(*in_slice, F.col("event_ts").alias("valid_from")).agg(F.min("ip").alias("ip"))
+    moments = instants.withColumns(
+        {"valid_to": F.lit(None).cast("timestamp"), "last_seen": F.col("valid_from"), "moved": F.lit(False)}
+    )
+    return _joined_up(_joined_up(moments, *in_slice), "user_id", "day")
+
+
+def _joined_up(stays: DataFrame, *keys: str) -> DataFrame:
+    """Each key's stays, from those that were found in separate stretches of its time.
 
-    changes = (
-        with_previous(sliced, "key", ["valid_from", "ip", "last_seen"])
-        .where(~F.col("ip").eqNullSafe(F.col("previous.ip")))
-        .select("key", "slice", "valid_from", "ip", F.col("previous.last_seen").alias("last_seen"))
+    A stay has ``moved`` once another is known to precede it, and ``valid_to`` once another is known to follow. With
+    both it is settled and is kept apart, so only the first and last stay of each stretch meet in the key's task.
+    """
+    is_settled = F.col("moved") & F.isnotnull("valid_to")
+    in_order = Window.partitionBy(*keys, "apart").orderBy("valid_from")
+    linked = stays.withColumn("apart", F.when(is_settled, F.col("valid_from"))).withColumns(
+        {
+            "moved": F.col("moved") | (F.col("ip") != F.lag("ip").over(in_order)),
+            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+        }
+    )
+    return (
+        linked.withColumn("moves", F.count_if("moved").over(in_order))
+        .groupBy(*keys, "apart", "moves", "ip")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .select(*keys, "ip", "valid_from", "valid_to", "last_seen", (F.col("moves") > 0).alias("moved"))
     )
-    valid_to = F.when(F.isnotnull("ip"), F.col("valid_from")).alias("valid_to")
-    ended = with_previous(changes, "key", ["valid_from", "ip"]).where(F.isnotnull("previous"))
-    return ended.select("key.*", "previous.ip", "previous.valid_from", valid_to, "last_seen")

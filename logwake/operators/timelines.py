@@ -21,15 +21,17 @@ _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 50
 
 
-def time_cuts(records: DataFrame) -> list[int]:
+def time_cuts(records: DataFrame, time: str | None = None) -> list[int]:
     """Instants, in epoch microseconds, that cut the records into slices of about equal size.
 
-    They come from a sample. That affects only how evenly the work is spread, never a result.
+    They come from a sample. That affects only how evenly the work is spread, never a result. ``time`` names a
+    column of instants to use in place of the records' ``timestamp``.
     """
     size, cores = records.count(), records.sparkSession.sparkContext.defaultParallelism
     slices = min(max(cores * _SLICES_PER_CORE, size // _ROWS_PER_SLICE), _MAX_SLICES)
     wanted = slices * _SAMPLES_PER_SLICE
-    sample = timed(records.select("timestamp").sample(fraction=wanted / max(size, wanted), seed=1))
+    drawn = records.select(time or "timestamp").sample(fraction=wanted / max(size, wanted), seed=1)
+    sample = drawn.toDF("event_ts") if time else timed(drawn)
     shares = [number / slices for number in range(1, slices)]
     return sample.agg(F.percentile_approx(F.unix_micros("event_ts"), shares, 2 * slices)).first()[0] or []
 

@@ -1,6 +1,6 @@
 """Parquet tables. A table is named by its folder or, if the name has no slash, by its catalog name."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -131,10 +131,10 @@ def finish_replacing(spark: SparkSession, folder: str, file_format: str = "parqu
         empty_table(spark, waiting)
 
 
-def append_to_days(rows: DataFrame, folder: str) -> None:
-    """Add rows to their days."""
+def append_to_days(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+    """Add rows to their days. Each new file is sorted by ``order``, as like rows side by side compress better."""
     finish_replacing(rows.sparkSession, folder)
-    _by_day(rows).mode("append").parquet(folder)
+    _by_day(rows, order).mode("append").parquet(folder)
 
 
 def files_of_days(spark: SparkSession, folder: str, days: Iterable[str]) -> set[str]:
@@ -168,6 +168,7 @@ def _catalog_folder(spark: SparkSession, table: str, schema: StructType, file_fo
     return [row.data_type for row in details if row.col_name == "Location"][-1]
 
 
-def _by_day(rows: DataFrame) -> DataFrameWriter:
+def _by_day(rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
     # Rebalancing gathers a quiet day into one file and splits a busy one over as many tasks as it needs.
-    return rows.hint("rebalance", "day").write.partitionBy("day")
+    gathered = rows.hint("rebalance", "day")
+    return (gathered.sortWithinPartitions("day", *order) if order else gathered).write.partitionBy("day")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logwake.jobs import addresses
 from logwake.operators.joins import with_share
 from logwake.operators.parsing import accepted, parse_timed_records
 from logwake.operators.records import filtered_records
@@ -12,6 +13,7 @@ from logwake.operators.traffic import minute_views
 from logwake.plans import reports, steps
 from logwake.session import session_settings
 from logwake.sources.dataset import log_lines
+from tests.samples import frame, record
 
 
 @pytest.fixture
@@ -67,6 +69,29 @@ def test_reports_scan_once_and_aggregate_before_the_first_shuffle(spark, data_di
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_address_history_shuffles_its_stored_sightings_once(spark, tmp_path, executed, monkeypatch):
+    shuffles = {}
+
+    def watched(write):
+        def write_and_note(rows, folder):
+            keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", executed(rows))
+            shuffles[write.__name__] = [re.sub(r"#\d+", "", names) for names in reversed(keys)]
+            write(rows, folder)
+
+        return write_and_note
+
+    for write in (addresses.replace_days, addresses.replace_table):
+        monkeypatch.setattr(addresses, write.__name__, watched(write))
+    options = {name: str(tmp_path / name) for name in ("history", "input_path", "table", "checkpoint")}
+    frame(spark, [record(seconds, ip="ab"[seconds // 5]) for seconds in range(10)]).write.parquet(options["history"])
+    (tmp_path / "input_path").mkdir()
+    addresses.update_address_history(spark, **options)
+    assert shuffles == {
+        "replace_days": ["user_id, day, slice", "user_id, day, apart"],
+        "replace_table": ["user_id, apart"],
+    }
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, executed):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

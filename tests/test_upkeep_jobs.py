@@ -1,8 +1,10 @@
 """Jobs that change stored tables: each must be safe to stop and to repeat."""
 
 import os
+import random
 from dataclasses import replace
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -20,7 +22,7 @@ from logwake.sources.tables import append_to_days, read_log_table, read_table, r
 from logwake.sources.text_files import read_archive
 from logwake.streaming.ingest import land_topic, parse_topic
 from logwake.streaming.traffic import live_traffic, live_traffic_sql
-from tests.comparing import query, rows_of
+from tests.comparing import in_order, query, rows_of
 from tests.samples import LiveJob, at, frame, line, message, record, write_log_file
 
 
@@ -105,6 +107,34 @@ def test_a_late_record_splits_a_stay_and_a_repeated_file_changes_nothing(spark,
         ]
 
 
+def test_stays_are_joined_up_across_slices_days_and_runs(spark, tmp_path, table):
+    draw = random.Random(3)
+    instants = [day * DAY + step / 4 for day in (0, 1, 5) for step in range(-200, 200)]
+    users = draw.choices(["busy", "quiet", "rare"], [100, 10, 1], k=1500)
+    seen = [(user, draw.choice(instants), draw.choice("abbbbbbc")) for user in users]
+    late = [sighting for sighting in seen[1000:] if sighting[1] < DAY]
+    seen = seen[:1000]
+    frame(spark, [record(when, user_id=user, ip=ip) for user, when, ip in seen]).write.parquet(f"{tmp_path}/history")
+    inbox = write_log_file(tmp_path / "in" / "a.json", [line(when, user_id=user, ip=ip) for user, when, ip in late])
+    addresses.update_address_history(
+        spark, history=f"{tmp_path}/history", input_path=inbox, table=table, checkpoint=f"{tmp_path}/checkpoint"
+    )
+
+    expected = []
+    for user in set(users):
+        smallest = {at(when): ip for name, when, ip in sorted(seen + late, reverse=True) if name == user}
+        runs = [(ip, list(times)) for ip, times in groupby(sorted(smallest), smallest.get)]
+        ends = [times[0] for _, times in runs[1:]] + [None]
+        expected += [(user, ip, times[0], end, times[-1]) for (ip, times), end in zip(runs, ends)]
+    assert rows_of(read_table(spark, table)) == in_order(expected)
+
+
+def test_appended_days_are_sorted_on_request(spark, table):
+    rows = with_log_day(frame(spark, [record(num_bytes=size) for size in (3, 1, 2)]))
+    append_to_days(rows, table, order=["num_bytes"])
+    assert [row.num_bytes for row in read_log_table(spark, table).collect()] == [1, 2, 3]
+
+
 def test_backfill_replaces_only_the_chosen_days(spark, tmp_path, table):
     live = LiveJob(spark, tmp_path, live_traffic, table=str(tmp_path / "live"), audit_table=str(tmp_path / "audit"))
     live.publish(*(message(day * DAY) for day in range(4)))
