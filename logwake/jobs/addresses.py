@@ -41,9 +41,14 @@ def update_address_history(
 
     def merge(records: DataFrame) -> None:
         with cached(_sightings(records)) as fresh:
+            days = days_of(fresh)
+            # The cuts take two passes, so they are chosen while the new sightings are still at hand.
+            earlier = read_days(spark, sightings, "parquet", _SIGHTINGS, only=days)
+            cuts = time_cuts(earlier.unionByName(fresh), "event_ts")
             append_to_days(fresh, sightings, order=["user_id", "event_ts"])
-            touched = read_days(spark, sightings, "parquet", _SIGHTINGS).where(F.col("day").isin(days_of(fresh)))
-        replace_days(_stays_by_day(touched), daily_stays)
+        # Read from the sorted files, the sightings compress better in the shuffle.
+        touched = read_days(spark, sightings, "parquet", _SIGHTINGS, only=days)
+        replace_days(_stays_by_day(touched, cuts), daily_stays)
         replace_table(_joined_up(read_days(spark, daily_stays, "parquet", _STAYS), "user_id").drop("moved"), table)
 
     def apply(lines: DataFrame, batch_id: int) -> None:
@@ -61,10 +66,10 @@ def _sightings(records: DataFrame) -> DataFrame:
     return known.select("user_id", "ip", "event_ts").distinct().withColumn("day", utc_day("event_ts").cast("string"))
 
 
-def _stays_by_day(sightings: DataFrame) -> DataFrame:
+def _stays_by_day(sightings: DataFrame, cuts: list[int]) -> DataFrame:
     """Each user's stays within each day. The sightings are shuffled once, by slice, and only stays travel on."""
     in_slice = ("user_id", "day", "slice")
-    sliced = with_slice(sightings, "event_ts", time_cuts(sightings, "event_ts")).repartition(*in_slice)
+    sliced = with_slice(sightings, "event_ts", cuts).repartition(*in_slice)
     instants = sliced.groupBy(*in_slice, F.col("event_ts").alias("valid_from")).agg(F.min("ip").alias("ip"))
     moments = instants.withColumns(
         {"valid_to": F.lit(None).cast("timestamp"), "last_seen": F.col("valid_from"), "moved": F.lit(False)}

@@ -1,6 +1,6 @@
 """Parquet tables. A table is named by its folder or, if the name has no slash, by its catalog name."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -81,16 +81,19 @@ def read_log_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_days(spark, folder, "parquet", LOG_TABLE)
 
 
-def read_days(spark: SparkSession, folder: str, file_format: str, schema: StructType | str) -> DataFrame:
+def read_days(
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, only: Collection[str] | None = None
+) -> DataFrame:
     """A table that is kept by day. One that is not is refused, as jobs would miss its rows.
 
-    Days whose replacement was interrupted are read from their complete new copy.
+    Days whose replacement was interrupted are read from their complete new copy. If ``only`` names some days,
+    the files of the others are not even listed.
     """
     if not exists(spark, folder):
         raise OptionError(f"{folder} does not exist")
 
     def load(base: str, days: Iterable[str]) -> DataFrame:
-        paths = [f"{base}/day={day}" for day in days]
+        paths = [f"{base}/day={day}" for day in days if only is None or day in only]
         # Without a folder to take the day from, the text reader would refuse that column.
         return spark.read.load(paths, file_format if paths else "parquet", schema, basePath=base)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logwake.functions.times import DAY
 from logwake.jobs import addresses, batch, loading, maintenance, privacy
+from logwake.operators.timelines import time_cuts
 from logwake.options import OptionError
 from logwake.plans import upkeep
 from logwake.session import session_settings
@@ -129,6 +130,34 @@ def test_stays_are_joined_up_across_slices_days_and_runs(spark, tmp_path, table)
     assert rows_of(read_table(spark, table)) == in_order(expected)
 
 
+def test_slices_are_cut_over_the_touched_days_without_reading_new_sightings_back(spark, tmp_path, table, monkeypatch):
+    sampled = []
+
+    def noting_sources(sightings, time):
+        from_files = spark.read.schema("user_id string").parquet(*sightings.inputFiles())
+        sampled.append({"rows": sightings.count(), "from_files": from_files.count()})
+        return time_cuts(sightings, time)
+
+    monkeypatch.setattr(addresses, "time_cuts", noting_sources)
+    frame(spark, [record(0), record(1), record(DAY)]).write.parquet(f"{tmp_path}/history")
+    inbox = write_log_file(tmp_path / "in" / "a.json", [line(2), line(3)])
+    addresses.update_address_history(
+        spark, history=f"{tmp_path}/history", input_path=inbox, table=table, checkpoint=f"{tmp_path}/checkpoint"
+    )
+    assert sampled == [{"rows": 3, "from_files": 0}, {"rows": 4, "from_files": 2}]
+
+
+def test_nulls_repeats_and_files_without_a_sighting_make_no_stay(spark, tmp_path, table):
+    history = [record(0), record(0), record(1, user_id="?"), record(2, ip="?"), record(timestamp="?", ip="b")]
+    frame(spark, history).replace("?", None).write.parquet(f"{tmp_path}/history")
+    # These lines are made up to be unusable.
+    inbox = write_log_file(tmp_path / "in" / "a.json", ["", "junk", line(3, ip="-")])
+    addresses.update_address_history(
+        spark, history=f"{tmp_path}/history", input_path=inbox, table=table, checkpoint=f"{tmp_path}/checkpoint"
+    )
+    assert rows_of(read_table(spark, table)) == [("u1", "192.0.2.1", at(0), None, at(0))]
+
+
 def test_appended_days_are_sorted_on_request(spark, table):
     rows = with_log_day(frame(spark, [record(num_bytes=size) for size in (3, 1, 2)]))
     append_to_days(rows, table, order=["num_bytes"])
