@@ -1,8 +1,9 @@
 """Jobs that limit who can see what: an export without personal data, a sample, and erasure."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.functions.geo import grid_cell
@@ -20,7 +21,7 @@ from logwake.sources.tables import (
     replace_days,
     replace_table,
 )
-from logwake.sources.text_files import read_archive, replace_archive_days
+from logwake.sources.text_files import has_byte_order_mark, read_archive, replace_archive_days
 
 
 class ErasureError(RuntimeError):
@@ -68,22 +69,26 @@ def erase_closed_accounts(spark: SparkSession, *, table: str, archive: str, clos
     finish_replacing(spark, table)
     finish_replacing(spark, archive, "text")
 
+    records = read_log_table(spark, table).withColumn("archived", F.lit(False))
+    lines = _archived_records(spark, archive).withColumns({"archived": F.lit(True), "marked": has_byte_order_mark()})
+
     with scratch_folder(spark) as scratch:
-        in_table = materialised(_census(read_log_table(spark, table)), scratch)
-        in_archive = materialised(_census(_archived_records(spark, archive)), scratch)
-        closing = in_table.unionByName(in_archive).where("closes").select("user_id").distinct()
+        census = materialised(_census(records.unionByName(lines, allowMissingColumns=True)), scratch)
+        closing = census.where("closes").select("user_id").distinct()
         newly_closed = closing.join(read_so_far(spark, closed_accounts, "user_id string"), "user_id", "left_anti")
         newly_closed.hint("rebalance").write.mode("append").parquet(closed_accounts)
-        closed = spark.read.parquet(closed_accounts)
-
-        _erase(in_table, closed, table, read_log_table, replace_days, "parquet")
-        _erase(in_archive, closed, archive, _archived_records, replace_archive_days, "text")
-
-        removed = in_table.withColumnRenamed("rows", "records_removed").unionByName(
-            in_archive.withColumnRenamed("rows", "lines_removed"), allowMissingColumns=True
-        )
-        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("records_removed", "lines_removed")]
-        report = removed.join(closed, "user_id", "left_semi").groupBy("user_id").agg(*totals)
+        closed = read_so_far(spark, closed_accounts, "user_id string")
+
+        tally = materialised(_tally(census, closed), scratch)
+        days = _affected_days(tally)
+        table_days, archive_days = [day for day in days if not day.archived], [day for day in days if day.archived]
+        replace_lines = partial(replace_archive_days, may_be_marked=any(day.marked for day in archive_days))
+        _erase(table_days, closed, table, read_log_table, replace_days, "parquet")
+        _erase(archive_days, closed, archive, _archived_records, replace_lines, "text")
+
+        counted = {"records_removed": ~F.col("archived"), "lines_removed": F.col("archived")}
+        totals = [F.zeroifnull(F.sum(F.when(counts, F.col("rows")))).alias(name) for name, counts in counted.items()]
+        report = tally.where(F.isnotnull("user_id")).groupBy("user_id").agg(*totals)
         return materialised(report, f"{closed_accounts}/_reports")
 
 
@@ -94,29 +99,47 @@ def _archived_records(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _census(records: DataFrame) -> DataFrame:
-    """Per user and day: the number of ``rows``, and whether one ``closes`` the account."""
+    """Per user and day of the table or the archive: the number of ``rows``, and whether one ``closes`` the account.
+
+    ``marked`` says whether an archived line among them begins with a byte order mark.
+    """
     closes = (
         F.col("http_request").startswith("DELETE ")
         & (request_path() == "/account")
         & F.col("http_response").between(200, 299)
         & ~is_placeholder("user_id")
     )
-    return records.groupBy("user_id", "day").agg(F.count("*").alias("rows"), F.bool_or(closes).alias("closes"))
+    return records.groupBy("archived", "user_id", "day").agg(
+        F.count("*").alias("rows"), F.bool_or(closes).alias("closes"), F.bool_or("marked").alias("marked")
+    )
+
+
+def _tally(census: DataFrame, closed: DataFrame) -> DataFrame:
+    """The census of the closed accounts. All else on a day is summed up in one row without a ``user_id``."""
+    going = census.withColumn("user_id", F.when(F.col("user_id").isin(closed), F.col("user_id")))
+    sums = F.sum("rows").alias("rows"), F.bool_or("marked").alias("marked")
+    return going.groupBy("archived", "user_id", "day").agg(*sums)
+
+
+def _affected_days(tally: DataFrame) -> list[Row]:
+    """The days of the table and of the archive that hold a closed account, and whether they will be ``emptied``."""
+    goes = F.isnotnull("user_id")
+    days = tally.groupBy("archived", "day").agg(
+        F.bool_or(goes).alias("affected"), F.bool_and(goes).alias("emptied"), F.bool_or("marked").alias("marked")
+    )
+    return days.where("affected").collect()
 
 
 def _erase(
-    census: DataFrame,
+    affected: list[Row],
     closed: DataFrame,
     folder: str,
     read: Callable[[SparkSession, str], DataFrame],
     replace: Callable[[DataFrame, str], None],
     file_format: str,
 ) -> None:
-    """Rewrite the days on which the census shows a closed account, and check the outcome."""
-    spark = census.sparkSession
-    marked = census.join(closed.withColumn("goes", F.lit(True)), "user_id", "left")
-    days = marked.groupBy("day").agg(F.count("goes").alias("going"), F.count("*").alias("users"))
-    affected = days.where(F.col("going") > 0).collect()
+    """Rewrite the affected days without the closed accounts, and check the outcome."""
+    spark = closed.sparkSession
     if not affected:
         return
 
@@ -124,6 +147,6 @@ def _erase(
         return read(spark, folder).where(F.col("day").isin([row.day for row in affected]))
 
     replace(affected_rows().join(closed, "user_id", "left_anti"), folder)
-    empty_days(spark, folder, [row.day for row in affected if row.going == row.users], file_format)
+    empty_days(spark, folder, [row.day for row in affected if row.emptied], file_format)
     if affected_rows().join(closed, "user_id", "left_semi").count():
         raise ErasureError(f"{folder} still holds records of closed accounts; was it written to meanwhile?")

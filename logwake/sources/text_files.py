@@ -1,6 +1,6 @@
 """Raw log files, and the archive that keeps their lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.functions.times import utc_day
@@ -25,17 +25,25 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(spark.readStream.options(**EVERY_FILE).text(path))
 
 
-def write_lines(lines: DataFrame, folder: str, *partitions: str, mode: str = "error") -> None:
+def has_byte_order_mark() -> Column:
+    """Whether a line begins with a byte order mark."""
+    return F.col("value").startswith(_BYTE_ORDER_MARK)
+
+
+def write_lines(
+    lines: DataFrame, folder: str, *partitions: str, mode: str = "error", may_be_marked: bool = True
+) -> None:
     """Write lines out as text files that read back exactly, without a shuffle.
 
     Readers strip one byte order mark from the start of a file. Lines that begin with one are looked for in a
-    second scan and go into files of their own, which start with a spare mark.
+    second scan and go into files of their own, which start with a spare mark. A caller that knows there are none
+    saves that scan with ``may_be_marked=False``.
     """
-    is_marked = F.col("value").startswith(_BYTE_ORDER_MARK)
+    is_marked = has_byte_order_mark() if may_be_marked else F.lit(False)
     lines = lines.select(*partitions, "value")
     lines.where(~is_marked).write.save(folder, "text", mode, list(partitions), partitionOverwriteMode="static")
     # An ``Observation`` would save that scan, but in Spark 4.1 it leaves the session unusable for MLlib models.
-    if lines.where(is_marked).count():
+    if may_be_marked and lines.where(is_marked).count():
         file_number = F.floor(F.monotonically_increasing_id() / _MARKED_LINES_PER_FILE)
         content = F.concat(F.lit(_BYTE_ORDER_MARK), F.concat_ws("\n", F.collect_list("value"))).alias("value")
         files = lines.where(is_marked).withColumn("file", file_number).groupBy(*partitions, "file").agg(content)
@@ -55,9 +63,13 @@ def write_archive(lines: DataFrame, folder: str) -> None:
     write_lines(lines.withColumn("day", utc_day("file_time")), folder, "day", mode="overwrite")
 
 
-def replace_archive_days(lines: DataFrame, folder: str) -> None:
+def replace_archive_days(lines: DataFrame, folder: str, may_be_marked: bool = True) -> None:
     """Replace only the days that ``lines`` has lines for. They may be read from the archive itself."""
-    swap_in_days(lines.sparkSession, folder, "text", lambda target: write_lines(lines, target, "day", mode="append"))
+
+    def append_to(target: str) -> None:
+        write_lines(lines, target, "day", mode="append", may_be_marked=may_be_marked)
+
+    swap_in_days(lines.sparkSession, folder, "text", append_to)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

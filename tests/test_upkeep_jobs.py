@@ -20,7 +20,7 @@ from logwake.plans import upkeep
 from logwake.session import session_settings
 from logwake.sources import tables
 from logwake.sources.tables import append_to_days, read_log_table, read_table, replace_days, with_log_day
-from logwake.sources.text_files import read_archive
+from logwake.sources.text_files import read_archive, write_archive
 from logwake.streaming.ingest import land_topic, parse_topic
 from logwake.streaming.traffic import live_traffic, live_traffic_sql
 from tests.comparing import in_order, query, rows_of
@@ -317,6 +317,45 @@ def test_erasure_is_finished_after_a_crash_and_then_removes_nothing(spark, tmp_p
     assert data_files(table, "2025-03-03") == untouched
 
 
+@pytest.mark.parametrize("marked", [False, True])
+def test_erasure_scans_again_for_byte_order_marks_only_if_it_saw_one(spark, tmp_path, table, monkeypatch, marked):
+    store(spark, table, [record(http_request="DELETE /account HTTP/1.1")])
+    # The junk line is made up.
+    texts = [line(), line(user_id="other"), "\N{BYTE ORDER MARK}" * marked + "junk"]
+    lines = [{"source_file": "a", "file_time": at(0), "value": text} for text in texts]
+    archive = str(tmp_path / "archive")
+    write_archive(frame(spark, lines, "log_lines"), archive)
+    old_files = {path.name for path in data_files(archive, "2025-03-01")}
+    counted, count = set(), type(spark.range(0)).count
+
+    def noting_files(rows):
+        counted.update(Path(path).name for path in rows.inputFiles())
+        return count(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "count", noting_files)
+    privacy.erase_closed_accounts(spark, table=table, archive=archive, closed_accounts=f"{table}_closed")
+    assert bool(counted & old_files) == marked
+    assert read_archive(spark, archive).count() == 2
+
+
+def test_erasure_keeps_odd_rows_and_counts_each_repeat_once(spark, tmp_path, table):
+    closing = record(user_id="gone", http_request="DELETE /account HTTP/1.1")
+    kept = [record(DAY, user_id="?", http_request=closing["http_request"]), record(http_request="?", timestamp="?")]
+    records = frame(spark, [*kept, closing, closing, record(DAY, user_id="listed")]).replace("?", None)
+    append_to_days(with_log_day(records), table)
+    # Made-up invalid lines, which belong to nobody.
+    kept_lines = [line(user_id="gone", ip=None), line(user_id=None), "", "junk", "junk"]
+    texts = {0: [*kept_lines, line(user_id="gone")], DAY: [line(user_id="listed")] * 2}
+    lines = [{"source_file": "a", "file_time": at(when), "value": text} for when in texts for text in texts[when]]
+    options = {"table": table, "archive": f"{tmp_path}/archive", "closed_accounts": f"{tmp_path}/closed"}
+    write_archive(frame(spark, lines, "log_lines"), options["archive"])
+    frame(spark, [record(user_id="listed")] * 2).select("user_id").write.parquet(options["closed_accounts"])
+
+    assert rows_of(privacy.erase_closed_accounts(spark, **options)) == [("gone", 2, 1), ("listed", 1, 2)]
+    assert rows_of(read_log_table(spark, table).drop("day")) == rows_of(frame(spark, kept).replace("?", None))
+    assert sorted(row.value for row in read_archive(spark, options["archive"]).collect()) == sorted(kept_lines)
+
+
 def test_erasure_fails_if_records_remain(spark, tmp_path, table, monkeypatch):
     store(spark, table, [record(user_id="other"), record(http_request="DELETE /account HTTP/1.1")])
     archive = str(tmp_path / "archive")
