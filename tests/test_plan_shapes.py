@@ -13,7 +13,8 @@ from logwake.operators.traffic import minute_views
 from logwake.plans import reports, steps
 from logwake.session import session_settings
 from logwake.sources.dataset import log_lines
-from tests.samples import frame, record
+from logwake.streaming import late_deliveries
+from tests.samples import LiveJob, delivery, frame, message, record
 
 
 @pytest.fixture
@@ -92,6 +93,26 @@ def test_address_history_shuffles_its_stored_sightings_once(spark, tmp_path, exe
     }
 
 
+def test_deliveries_are_cached_by_one_scan_and_corrections_numbered_once(spark, tmp_path, monkeypatch, capsys):
+    plans = []
+
+    def watched(write, position):
+        def note_and_write(*args):
+            capsys.readouterr()
+            args[position].explain()
+            plans.append(capsys.readouterr().out)
+            return write(*args)
+
+        return note_and_write
+
+    monkeypatch.setattr(late_deliveries, "materialised", watched(late_deliveries.materialised, 0))
+    monkeypatch.setattr(late_deliveries, "append_once", watched(late_deliveries.append_once, 1))
+    job = LiveJob(spark, tmp_path, late_deliveries.route_deliveries, expired_table=f"{tmp_path}/expired")
+    job.deliver(delivery(message(5, published=70), received=70))
+    assert plans[0].count("InMemoryTableScan") == 1
+    assert sum(plan.count("windowspecdefinition(_range") for plan in plans) == 1
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, executed):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

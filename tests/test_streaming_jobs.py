@@ -205,6 +205,26 @@ def test_an_overtaken_delivery_corrects_its_window_at_once_and_an_expired_one_is
     assert spark.read.parquet(f"{job.runner.checkpoint}/carried/0").where("window_end IS NOT NULL").isEmpty()
 
 
+def test_repeats_nulls_and_an_empty_batch_leave_the_corrected_totals_right(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, late_deliveries.route_deliveries, expired_table=f"{tmp_path}/expired")
+    # The junk payload and the gaps are made up.
+    first = [delivery(message(5), received=5), delivery(message(70, value="junk"), received=70)]
+    repeated = [delivery(message(6), received=71)] * 2
+    gaps = [delivery(message(7), received=72) | {name: None} for name in ("publish_time", "timestamp_attr", "value")]
+    job.deliver(*first, *repeated, *gaps, delivery(message(-30), received=73))
+    job.deliver()
+    job.deliver(delivery(message(8), received=80))
+    panes = read_table(spark, job.table).select("window_end", "pageviews", "outcome", "overtaken")
+    assert rows_of(panes) == [
+        (at(0), 1, "corrected", True),
+        (at(60), 1, "on_time", None),
+        (at(60), 2, "corrected", True),
+        (at(60), 3, "corrected", True),
+        (at(60), 4, "corrected", None),
+        (at(60), 5, "corrected", True),
+    ]
+
+
 def test_the_pane_history_has_a_total_for_each_message_of_a_flood(spark, tmp_path):
     job = LiveJob(spark, tmp_path, late_traffic.pane_history)
     job.deliver(*[message(0, published=100)] * 25_000, message(0, published=200))
